@@ -47,11 +47,11 @@ def map_labels(observations: DataFrame) -> DataFrame:
     units = most_frequent(tests, ["test", "unit_key"], "unit_name", "total_results")
     only_units = units.groupBy("test").agg(F.when(F.count("*") == 1, F.min("unit_name")).alias("only_unit"))
     return (
-        tests.drop("unit_name")
+        tests.withColumnRenamed("unit_name", "own_unit")
         .join(names, "test", "left")
         .join(units, ["test", "unit_key"], "left")
         .join(only_units, "test", "left")
-        .withColumn("test_unit", F.coalesce("unit_name", "only_unit"))
+        .withColumn("test_unit", F.coalesce("unit_name", "only_unit", "own_unit"))
         .select(*LABEL, "total_results", "test_code", "test_name", "test_unit", "matched_by")
     )
 

@@ -13,7 +13,6 @@ stream batch harmless. A table must have one writer at a time, on a file system
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chartmill.operators.frames import conform, no_rows
 from chartmill.schemas import Columns, ddl
@@ -42,12 +41,14 @@ class Table:
         return self._version(1)
 
     def read(self, tag_prefix: str = "") -> DataFrame:
-        """The rows stored as of now under tags with that prefix; none if the table was never loaded."""
+        """The rows stored as of now under tags with that prefix; none if the table was never loaded.
+
+        The loads are named one by one. Spark takes two scans of the same folder for the same rows,
+        and would mix up reads from before and after an append.
+        """
         versions = self.versions()
-        if not versions:
-            return no_rows(self.spark, self.columns)
-        rows = self.spark.read.schema(ddl({**self.columns, "load": "string"})).parquet(versions[-1])
-        return (rows.where(F.col("load").startswith(tag_prefix)) if tag_prefix else rows).drop("load")
+        loads = files.matching(self.spark, versions[-1], f"load={tag_prefix}*") if versions else []
+        return self.read_files(*loads) if loads else no_rows(self.spark, self.columns)
 
     def stream(self) -> DataFrame:
         """The newest version's rows and later appends, as a stream. After a rewrite, start it afresh."""
@@ -87,6 +88,10 @@ class Table:
             self.write_files(rows, f"{staging.path}/load={tag}")
             files.rename(self.spark, staging.path, self._version(newest + 1))
 
+    def read_files(self, *folders: str) -> DataFrame:
+        """The rows in some of the table's folders."""
+        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows into a new folder with the table's columns, matched by name."""
         conform(rows, self.columns).write.parquet(folder)
@@ -109,7 +114,7 @@ class StagedRows:
 
     def read(self) -> DataFrame:
         """The rows as written. A DataFrame taken before `commit` is not valid after it."""
-        return self.table.spark.read.schema(ddl(self.table.columns)).parquet(self.folder)
+        return self.table.read_files(self.folder)
 
     def commit(self) -> None:
         """Make the rows part of the table."""

@@ -5,6 +5,7 @@ would grow without end. The tables themselves are the state.
 """
 
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,21 +36,36 @@ def ingest_stream(
     """
     warehouse.create_tables()
 
-    def load_batch(kind: ResourceKind, pages: DataFrame, tag: str) -> None:
-        run_at = clock()
-        load = stage_pages(pages, kind, warehouse, run_at, tag)
-        load.commit()
-        warehouse.log([LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded)], tag)
-
     def follow(kind: ResourceKind) -> bool:
+        loader = _BatchLoader(kind, warehouse, clock)
         try:
             pages = stream_pages(warehouse.spark, landing, kind.resource_type, max_files_per_batch)
-            start_batches(pages, partial(load_batch, kind), f"{checkpoint}/{kind.table}", interval).awaitTermination()
+            start_batches(pages, loader.load, f"{checkpoint}/{kind.table}", interval).awaitTermination()
         except Exception as error:
             logger.exception("Streaming into %s failed", kind.table)
-            warehouse.log([LogEntry.failure(clock(), kind.table, error)])
+            warehouse.log([LogEntry.failure(clock(), kind.table, loader.error or error)])
             return False
         return True
 
     outcomes = run_together(warehouse.spark, [partial(follow, kind) for kind in RESOURCE_KINDS])
     return [kind.table for kind, succeeded in zip(RESOURCE_KINDS, outcomes) if not succeeded]
+
+
+@dataclass
+class _BatchLoader:
+    """Loads one kind's batches. It keeps a batch's own error, which Spark would bury in a stack trace."""
+
+    kind: ResourceKind
+    warehouse: Warehouse
+    clock: Clock
+    error: Exception | None = None
+
+    def load(self, pages: DataFrame, tag: str) -> None:
+        try:
+            run_at = self.clock()
+            load = stage_pages(pages, self.kind, self.warehouse, run_at, tag)
+            load.commit()
+            self.warehouse.log([LogEntry(run_at, self.kind.table, load.records_extracted, load.records_loaded)], tag)
+        except Exception as error:
+            self.error = error
+            raise
