@@ -74,6 +74,7 @@ SECTIONS: dict[str, list[Report]] = {
         lab_values.reference_range_coverage,
         lab_values.lab_unit_conflicts,
         lab_values.lab_value_outliers,
+        dosage.implausible_doses,
         labels.harmonize_test_names,
         labels.harmonized_lab_summary,
         duplicates.duplicate_patient_clusters,
@@ -99,6 +100,7 @@ SECTIONS: dict[str, list[Report]] = {
         clean.clean_medications,
         clean.clean_encounters,
         audit.cleaning_change_audit,
+        audit.load_reconciliation,
         versions.dedup_first_wins,
         versions.ignored_corrections,
     ],

@@ -1,7 +1,8 @@
 """One batch of raw resources on its way into a table. Batch jobs and streams share this."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
@@ -12,84 +13,94 @@ from chartmill.ingest.flatten import flatten
 from chartmill.ingest.validate import explain_rejects, parse_resources
 from chartmill.operators.dedup import new_records
 from chartmill.schemas import ResourceKind
+from chartmill.session import attempt_together, finished_results
 from chartmill.sources.tables import StagedRows
 from chartmill.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
 class CheckedBatch:
-    """Raw resources, parsed, validated and cleaned once, and cached for the length of a `with` block.
+    """Cached resources of one kind, with the number accepted and rejected and the last one's position."""
 
-    `order` names the columns that give the order of arrival. The cache keeps its lineage, so the
-    part on a lost executor is simply computed again.
-    """
-
-    def __init__(self, raw: DataFrame, kind: ResourceKind, order: Sequence[str]):
-        self.kind = kind
-        self.order = order
-        text_of_rejects = F.when(~F.col("accepted"), F.col("resource"))
-        self._rows = clean(flatten(parse_resources(raw, kind), kind), kind).withColumn("resource", text_of_rejects)
-
-    def __enter__(self) -> "CheckedBatch":
-        self._rows.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.accepted, self.rejected, self.last_arrival = self._rows.agg(
-                F.count_if("accepted"), F.count_if(~F.col("accepted")), F.max(self._complete_position())
-            ).first()
-        except BaseException:
-            self._rows.unpersist()
-            raise
-        return self
-
-    def __exit__(self, *error) -> None:
-        self._rows.unpersist()
+    rows: DataFrame
+    kind: ResourceKind
+    order: Sequence[str]
+    accepted: int
+    rejected: int
+    last_arrival: Row | None
 
     def records(self) -> DataFrame:
-        """The accepted records, repeats included, with the input's other columns."""
-        return self._rows.where("accepted").drop("accepted", "resource", "resource_type", "unreadable_body")
+        """The accepted records, repeats included, after the columns that give their order."""
+        return self.rows.where("accepted").select(*self.order, *self.kind.record_columns)
 
     def rejects(self) -> DataFrame:
         """Everything else, in the columns of the rejects table."""
-        return explain_rejects(self._rows, self.kind)
+        return explain_rejects(self.rows, self.kind)
 
     def records_missing_from(self, stored: DataFrame) -> DataFrame:
         """The records that a load into `stored` inserts."""
         return new_records(self.records(), self.accepted, stored, self.kind.key, self.order)
 
-    def _complete_position(self) -> Column:
-        return F.when(F.col(self.order[-1]).isNotNull(), F.struct(*self.order))
+
+@contextmanager
+def checked_batch(raw: DataFrame, kind: ResourceKind, order: Sequence[str]) -> Iterator[CheckedBatch]:
+    """Parse, validate and clean raw resources once, and keep them cached for the `with` block.
+
+    `order` names the columns that give the order of arrival. Only rejects keep their JSON text. The
+    cache keeps its lineage, so the part on a lost executor is simply computed again.
+    """
+    accepted = F.col("accepted")
+    rows = clean(flatten(parse_resources(raw, kind), kind), kind)
+    rows = rows.withColumn("resource", F.when(~accepted, F.col("resource"))).persist(StorageLevel.MEMORY_AND_DISK)
+    # An unreadable page has no place within its page and is no arrival.
+    position = F.when(F.col(order[-1]).isNotNull(), F.struct(*order))
+    try:
+        figures = rows.agg(F.count_if(accepted), F.count_if(~accepted), F.max(position)).first()
+        yield CheckedBatch(rows, kind, order, *figures)
+    finally:
+        rows.unpersist()
 
 
-@dataclass
+@dataclass(frozen=True)
 class StagedLoad:
-    """A load whose files are written but not yet visible."""
+    """A load whose files are written but not yet visible. `rejects` is None if there are none."""
 
     records_extracted: int
+    records_loaded: int
     last_arrival: Row | None
-    records_loaded: int = 0
-    records: StagedRows | None = field(default=None, repr=False)
-    rejects: StagedRows | None = field(default=None, repr=False)
+    rejects: StagedRows | None
+    records: StagedRows
 
     def commit(self) -> None:
         """Publish the rejects and then the records, so that stored records never lack their rejects."""
-        for part in filter(None, (self.rejects, self.records)):
-            part.commit()
+        if self.rejects:
+            self.rejects.commit()
+        self.records.commit()
 
     def discard(self) -> None:
         """Drop whatever was not committed."""
-        for part in filter(None, (self.rejects, self.records)):
-            part.discard()
+        if self.rejects:
+            self.rejects.discard()
+        self.records.discard()
 
 
 def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag: str) -> StagedLoad:
-    """Write a batch's new records and its rejects. The count of new records is taken from the files."""
+    """Write a batch's rejects and its new records. The count of new records is taken from the files."""
     table = warehouse.table(batch.kind.table)
-    load = StagedLoad(batch.accepted, batch.last_arrival)
+
+    def stage_rejects() -> StagedRows | None:
+        if not batch.rejected:
+            return None
+        return warehouse.rejects.stage(batch.rejects().hint("rebalance"), f"{tag}-{batch.kind.table}")
+
+    def stage_records() -> StagedRows:
+        return table.stage(batch.records_missing_from(table.read()).withColumn("loaded_at", loaded_at), tag)
+
+    attempts = attempt_together(warehouse.spark, [stage_records, stage_rejects])
     try:
-        if batch.rejected:
-            load.rejects = warehouse.rejects.stage(batch.rejects().hint("rebalance"), f"{tag}-{batch.kind.table}")
-        load.records = table.stage(batch.records_missing_from(table.read()).withColumn("loaded_at", loaded_at), tag)
-        load.records_loaded = load.records.read().count()
+        records, rejects = (attempt.result() for attempt in attempts)
+        return StagedLoad(batch.accepted, records.read().count(), batch.last_arrival, rejects, records)
     except BaseException:
-        load.discard()
+        for written in filter(None, finished_results(attempts)):
+            written.discard()
         raise
-    return load

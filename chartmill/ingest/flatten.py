@@ -17,10 +17,12 @@ from chartmill.sources.datasets import read_raw_resources
 
 def _at(path: str) -> Column:
     """The value at a dotted path in `document`, where `name[0]` is an array's first element."""
-    value = F.col("document")
+    value = "document"
     for step in path.split("."):
-        value = F.get(value[step.removesuffix("[0]")], 0) if step.endswith("[0]") else value[step]
-    return value
+        value = f"{value}.`{step.removesuffix('[0]')}`"
+        if step.endswith("[0]"):
+            value = f"get({value}, 0)"
+    return F.expr(value)
 
 
 def _concept_label(concept: str) -> Column:

@@ -44,23 +44,27 @@ def unnest_pages(pages: DataFrame) -> DataFrame:
         "resource_type",
         unreadable.alias("unreadable"),
         F.when(unreadable, F.col("body")).alias("unreadable_body"),
-        F.col("bundle.entry.resource").alias("resources"),
-        _typed_entries(F.col("body")).alias("typed_entries"),
-    )
-    entries = parsed.select("*", F.posexplode_outer("resources").alias("entry_pos", "text"))
-    as_json = F.to_json(F.get("typed_entries", "entry_pos")["resource"])
-    resource = F.when(as_json.startswith('"') & ~F.col("unreadable"), as_json).otherwise(F.col("text"))
-    return entries.where(F.col("unreadable") | F.col("text").isNotNull()).select(
-        *PAGE_ORDER, "resource_type", resource.alias("resource"), "unreadable_body"
+        _resource_texts().alias("resources"),
     )
+    entries = parsed.select("*", F.posexplode_outer("resources").alias("entry_pos", "resource"))
+    kept = entries.where(F.col("unreadable") | F.col("resource").isNotNull())
+    return kept.select(*PAGE_ORDER, "resource_type", "resource", "unreadable_body")
 
 
-def _typed_entries(body: Column) -> Column:
-    """The entries with their JSON types, on the rare pages that may hold a double-encoded resource.
+def _resource_texts() -> Column:
+    """The JSON text of each entry's resource.
 
-    Read as text, a JSON string that contains an object cannot be told from the object itself.
+    Read as text, a JSON string loses its quotes, so a double-encoded resource would pass for an
+    object. The rare pages that have one are read again, with types, to put the quotes back.
     """
-    return F.when(body.contains('"{'), F.from_json(body, "entry array<struct<resource variant>>")["entry"])
+
+    def keep_quotes(text: Column, typed: Column) -> Column:
+        return F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(text)
+
+    body, texts = F.col("body"), F.col("bundle.entry.resource")
+    has_double_encoding = body.contains('"{') & body.rlike(r'"resource"\s*:\s*"\{')
+    typed_values = F.from_json(body, "entry array<struct<resource variant>>")["entry"]["resource"]
+    return F.when(has_double_encoding, F.zip_with(texts, typed_values, keep_quotes)).otherwise(texts)
 
 
 def list_entries(pages: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.ingest.clean import read_clean_records
 from chartmill.operators.dedup import first_arrivals
 from chartmill.operators.frames import stack
+from chartmill.operators.prefilter import possibly_in
 from chartmill.operators.skew import salted_join
 from chartmill.schemas import OBSERVATION, RESOURCE_KINDS
 from chartmill.sources.datasets import read_table
@@ -25,10 +26,11 @@ def find_ignored_corrections(arrivals: DataFrame, stored: DataFrame) -> DataFram
     has_id = F.col("observation_id").isNotNull()
     version = F.struct(*CORRECTABLE_COLUMNS, "is_abnormal")
     sent = materialize(arrivals.where(has_id).select("arrival_id", "observation_id", version.alias("new")))
+    stored_versions = possibly_in(stored, sent, sent.count(), "observation_id")
     kept = (
         sent.groupBy("observation_id")
         .agg(F.min_by("new", "arrival_id").alias("first"), F.count("*").alias("times_sent"))
-        .join(stored.select("observation_id", version.alias("stored")), "observation_id", "left")
+        .join(stored_versions.select("observation_id", version.alias("stored")), "observation_id", "left")
         .where(F.col("stored").isNotNull() | (F.col("times_sent") > 1))
         .select(
             "observation_id",

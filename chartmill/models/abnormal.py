@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.text import null_if_empty, strip
 from chartmill.models.logistic import fit_probability
+from chartmill.operators.quantiles import most_frequent
 from chartmill.operators.skew import Lookup
-from chartmill.reports.labs import numeric_results
+from chartmill.reports.labs import TEST, numeric_results
 from chartmill.sources.datasets import read_table
 
 TRAIN_BEFORE = date(2025, 1, 1)
@@ -23,25 +24,40 @@ def score_results(observations: DataFrame, train_before: date = TRAIN_BEFORE) ->
     """
     has_bound = F.col("reference_low").isNotNull() | F.col("reference_high").isNotNull()
     is_training = has_bound & (F.col("loaded_at") < F.lit(train_before).cast("timestamp_ntz"))
-    by_code = F.concat(F.lit("code "), null_if_empty(F.col("code")))
-    by_name = F.concat(F.lit("name "), F.lower(strip(F.col("test_name"))))
     results = numeric_results(observations).where(F.col("observation_id").isNotNull())
     results = results.withColumn("unit", null_if_empty(F.lower("unit")))
-
-    typical_ranges = (
-        results.where(is_training)
-        .withColumn("test", F.explode(F.array(by_code, by_name)))
-        .where(F.col("test").isNotNull())
-        .groupBy("test", "unit")
-        .agg(*(F.percentile_approx(f"reference_{side}", 0.5, 100).alias(f"typical_{side}") for side in ("low", "high")))
-    )
-    placed = Lookup(typical_ranges, ["test", "unit"]).join(results.withColumn("test", F.coalesce(by_code, by_name)), "left")
+    ranges = Lookup(_typical_ranges(results.where(is_training)), ["test", "unit"])
+    placed = ranges.join(results.withColumn("test", F.coalesce(*_test_keys())), "left")
     probability = fit_probability(placed.where(is_training), _features(), F.col("is_abnormal"))
     return placed.where(~is_training).select(
         "observation_id", F.when(has_bound, F.col("is_abnormal")).alias("is_abnormal"), probability.alias("probability")
     )
 
 
+def _test_keys() -> list[Column]:
+    """A test is known by its code or, in a result without one, by its name."""
+    return [
+        F.concat(F.lit("code "), null_if_empty(F.col("code"))),
+        F.concat(F.lit("name "), F.lower(strip(F.col("test_name")))),
+    ]
+
+
+def _typical_ranges(training: DataFrame) -> DataFrame:
+    """Per test key and unit, the most frequent low and the most frequent high bound."""
+    keys = ["test", "unit"]
+    bounds = (
+        training.groupBy("code", *TEST, "reference_low", "reference_high")
+        .agg(F.count("*").alias("results"))
+        .withColumn("test", F.explode(F.array_compact(F.array(*_test_keys()))))
+        .unpivot([*keys, "results"], ["reference_low", "reference_high"], "side", "bound")
+    )
+    typical = [
+        F.max(F.when(F.col("side") == f"reference_{side}", F.col("bound"))).alias(f"typical_{side}")
+        for side in ("low", "high")
+    ]
+    return most_frequent(bounds, [*keys, "side"], "bound", "results").groupBy(*keys).agg(*typical)
+
+
 def _features() -> dict[str, Column]:
     """The excess over the typical range in widths of that range, on a coarse and on a fine scale.
 

@@ -21,7 +21,8 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
     cells = materialize(
         training.groupBy(point.alias("point"), label.cast("double").alias("label")).agg(F.count("*").alias("weight"))
     )
-    rows, positives = (total or 0 for total in cells.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first())
+    outcomes = dict(cells.groupBy("label").sum("weight").collect())
+    rows, positives = sum(outcomes.values()), outcomes.get(1.0, 0)
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
     solver = LogisticRegression(weightCol="weight", regParam=1 / rows, tol=1e-4)

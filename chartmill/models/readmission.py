@@ -29,7 +29,8 @@ def score_stays(encounters: DataFrame, patients: DataFrame, train_before: date =
     stays = materialize(_describe_stays(encounters, patients))
     risk = fit_probability(stays.where(F.col("last_day") < train_before), _features(), F.col("readmitted"))
     scored = stays.where(F.col("last_day") > train_before + timedelta(READMISSION_DAYS))
-    return scored.select("encounter_id", F.col("last_day").cast("string").alias("end_date"), "readmitted", risk.alias("risk"))
+    end_date = F.col("last_day").cast("string")
+    return scored.select("encounter_id", end_date.alias("end_date"), "readmitted", risk.alias("risk"))
 
 
 def _describe_stays(encounters: DataFrame, patients: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def _describe_stays(encounters: DataFrame, patients: DataFrame) -> DataFrame:
         *(F.when(F.col("class") == code, 1).otherwise(0).alias(label) for label, code in ENCOUNTER_CLASSES.items()),
     ).dropna()
     births = patients.select("patient_id", leading_year(F.col("birth_date")).alias("birth_year")).dropna()
-    return salted_join(sum_within_periods(years_before, begun, "patient_id"), births, ["patient_id"], "left", years_before)
+    with_counts = sum_within_periods(years_before, begun, "patient_id")
+    return salted_join(with_counts, births, ["patient_id"], "left", sized_by=years_before)
 
 
 def _features() -> dict[str, Column]:

@@ -38,7 +38,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its other parents under its least parent."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return salted_join(edges, _least_parents(edges), ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
+    with_least = salted_join(edges, _least_parents(edges), ["node"])
+    return with_least.select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -18,8 +18,8 @@ def shared_pairs(holdings: DataFrame, items_per_tile: int = _ITEMS_PER_TILE) ->
     - An item with one owner is in no such pair and is left out.
     - The owner with the most items is never paired up. Any pair of theirs that counts also comes
       from someone else, so their share is added from a flag on the two items.
-    - The other item lists are cut into tiles. Equal tiles are merged, and no task gets more than
-      one tile of a long list at a time.
+    - The other item lists are cut into tiles. Equal tiles are merged, and the tiles of a long list
+      are spread over the tasks.
     """
     held = materialize(holdings.select("owner", "item").distinct())
     sizes = held.groupBy("owner").agg(F.count("*").alias("items"))
@@ -27,7 +27,8 @@ def shared_pairs(holdings: DataFrame, items_per_tile: int = _ITEMS_PER_TILE) ->
     is_widest = F.col("owner") == F.lit(widest)
     per_item = held.groupBy("item").agg(F.count("*").alias("owners"), F.bool_or(is_widest).alias("widest_has"))
     common = Lookup(per_item.where(F.col("owners") > 1), ["item"])
-    baskets = common.join(held.where(~is_widest)).groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    paired_up = common.join(held.where(~is_widest))
+    baskets = paired_up.groupBy("owner").agg(F.sort_array(F.collect_list("item")).alias("items"))
     pairs = _count_pairs(baskets, items_per_tile)
     for side in ("a", "b"):
         pairs = pairs.join(common.rows.toDF(f"item_{side}", f"owners_{side}", f"widest_has_{side}"), f"item_{side}")
@@ -44,7 +45,8 @@ def _count_pairs(baskets: DataFrame, items_per_tile: int) -> DataFrame:
         baskets.where(size > 1)
         .withColumn("row_start", F.explode(F.sequence(F.lit(1), size, step)))
         .withColumn("column_start", F.explode(F.sequence("row_start", size, step)))
-        .groupBy(F.slice("items", "row_start", step).alias("rows"), F.slice("items", "column_start", step).alias("columns"))
+        .withColumns({"rows": F.slice("items", "row_start", step), "columns": F.slice("items", "column_start", step)})
+        .groupBy("rows", "columns")
         .agg(F.count("*").alias("baskets"))
     )
     return (

@@ -5,10 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.session import broadcast_bytes
-
-# What one 64-bit hash takes in a broadcast hash table.
-_BYTES_PER_BROADCAST_ROW = 32
+from chartmill.operators.prefilter import possibly_in
 
 
 def _earliest(records: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -31,28 +28,18 @@ def first_arrivals(records: DataFrame, key: str, order: Sequence[str]) -> DataFr
     has_no_id = F.col(key).isNull()
     own_group = F.when(has_no_id, F.struct(F.spark_partition_id().alias("input_partition"), *order))
     winners = _earliest(records.withColumn("_own_group", own_group), [key, "_own_group"], order)
-    ones = F.array_repeat(F.lit(1).cast("long"), F.col("copies").cast("int"))
-    return winners.select(*records.columns, F.explode(F.when(has_no_id, ones).otherwise(F.array("copies"))).alias("copies"))
+    one_by_one = F.array_repeat(F.lit(1).cast("long"), F.col("copies").cast("int"))
+    copies = F.explode(F.when(has_no_id, one_by_one).otherwise(F.array("copies")))
+    return winners.select(*records.columns, copies.alias("copies"))
 
 
 def new_records(batch: DataFrame, batch_rows: int, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """What a load inserts: the first record of each id that is not stored, and all without an id.
 
-    `batch` is read several times and should be cached; `batch_rows` is its counted size.
+    `batch` is read several times and should be cached; `batch_rows` is its counted size. Picking
+    the first records and joining them with the stored ids share one shuffle.
     """
     with_id = batch.where(F.col(key).isNotNull())
-    taken = _possible_clashes(stored.select(key), with_id, batch_rows, key)
+    taken = possibly_in(stored.select(key), with_id, batch_rows, key)
     unseen = _earliest(with_id, [key], order).drop("copies").join(taken, key, "left_anti")
     return unseen.unionByName(batch.where(F.col(key).isNull()).hint("rebalance"))
-
-
-def _possible_clashes(stored_ids: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
-    """The stored ids, less those that are certainly not in the batch.
-
-    A load is usually far smaller than its table. Sending the batch's hashes to the scan of the
-    stored ids then saves shuffling them. A larger batch is joined with all stored ids.
-    """
-    if batch_rows * _BYTES_PER_BROADCAST_ROW > broadcast_bytes(batch.sparkSession):
-        return stored_ids
-    hashes = batch.select(F.xxhash64(key).alias("_hash"))
-    return stored_ids.join(F.broadcast(hashes), F.xxhash64(key) == F.col("_hash"), "left_semi")

@@ -34,6 +34,18 @@ def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     return conform(spark.range(0), columns).limit(0)
 
 
+def as_cells(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row per cell of all but the `kept` columns: `column_name`, and `text_value` or `number_value`."""
+
+    def cell(name: str, data_type: str) -> Column:
+        text, number = (f"`{name}`", "NULL") if data_type == "string" else ("NULL", f"`{name}`")
+        values = F.expr(f"string({text}) AS text_value"), F.expr(f"double({number}) AS number_value")
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    cells = [cell(name, data_type) for name, data_type in rows.dtypes if name not in kept]
+    return rows.select(*kept, F.inline(F.array(*cells)))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int | None) -> DataFrame:
     """The rows in order, cut after `limit` of them unless that is None."""
     ordered = rows.orderBy(*order)

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import CheckedBatch, stage_load
+from chartmill.ingest.batches import checked_batch, stage_load
 from chartmill.reports.overview import count_records
 from chartmill.schemas import ResourceKind
-from chartmill.session import attempt_together
+from chartmill.session import attempt_together, finished_results
 from chartmill.sources import files
 from chartmill.sources.warehouse import LogEntry, Warehouse
 
@@ -23,8 +23,9 @@ def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) ->
     """
     warehouse.create_tables()
     tag = files.unique_name("backfill")
-    attempts = attempt_together(warehouse.spark, [partial(_load_days, raw[kind], kind, warehouse, tag) for kind in raw])
-    entries = [entry for attempt in attempts if attempt.exception() is None for entry in attempt.result()]
+    loads = [partial(_load_days, resources, kind, warehouse, tag) for kind, resources in raw.items()]
+    attempts = attempt_together(warehouse.spark, loads)
+    entries = [entry for days in finished_results(attempts) for entry in days]
     run_ids = warehouse.log(sorted(entries, key=lambda entry: entry.run_at))
     for attempt in attempts:
         attempt.result()
@@ -34,7 +35,7 @@ def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) ->
 def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse, tag: str) -> list[LogEntry]:
     """Store one kind; return one log entry per day."""
     dated = raw.select("arrival_id", "resource", F.to_date("fetched_at").cast("timestamp_ntz").alias("loaded_at"))
-    with CheckedBatch(dated, kind, ["loaded_at", "arrival_id"]) as batch:
+    with checked_batch(dated, kind, ["loaded_at", "arrival_id"]) as batch:
         extracted = dict(batch.records().groupBy("loaded_at").count().collect())
         load = stage_load(batch, warehouse, F.col("loaded_at"), tag)
     load.commit()

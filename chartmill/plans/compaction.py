@@ -6,7 +6,7 @@ from math import ceil
 from chartmill.sources import files
 from chartmill.sources.tables import Table
 
-DEFAULT_FILE_BYTES = 256 * 2**20
+DEFAULT_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)

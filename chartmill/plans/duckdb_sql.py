@@ -15,7 +15,8 @@ def entries(kind: ResourceKind, restriction: str = "") -> str:
 
 def page_records(kind: ResourceKind, restriction: str = "") -> str:
     """The accepted, cleaned records among `entries`."""
-    return f"WITH taken AS MATERIALIZED {entries(kind, restriction)} FROM ({cleaned('taken', kind, 'page_id, entry_pos')})"
+    records = cleaned("taken", kind, "page_id, entry_pos")
+    return f"WITH taken AS MATERIALIZED {entries(kind, restriction)} SELECT * FROM ({records})"
 
 
 def inserted(kind: ResourceKind, order: str = "page_id, entry_pos") -> str:

@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import CheckedBatch, StagedLoad, stage_load
+from chartmill.ingest.batches import StagedLoad, checked_batch, stage_load
 from chartmill.ingest.pages import PAGE_ORDER, unnest_first_entries, unnest_pages
 from chartmill.reports.overview import count_records
 from chartmill.schemas import RESOURCE_KINDS, WAREHOUSE_TABLES, ResourceKind
-from chartmill.session import attempt_together
+from chartmill.session import attempt_together, finished_results
 from chartmill.sources import files
 from chartmill.sources.landing import read_pages
 from chartmill.sources.warehouse import SUCCESS, Clock, LogEntry, Warehouse, utc_now
@@ -67,12 +67,15 @@ def load_landing(
         return stage_pages(read_pages(spark, landing, kind.resource_type), kind, warehouse, run_at, tag, max_records)
 
     attempts = attempt_together(spark, [partial(stage, kind) for kind in kinds])
+    outcomes = []
     try:
-        return [_commit_and_log(attempt, kind, warehouse, run_at) for kind, attempt in zip(kinds, attempts)]
+        for kind, attempt in zip(kinds, attempts, strict=True):
+            outcomes.append(_commit(attempt, kind, run_at))
     finally:
-        for attempt in attempts:
-            if attempt.exception() is None:
-                attempt.result().discard()
+        run_ids = warehouse.log([entry for entry, _ in outcomes])
+        for load in finished_results(attempts):
+            load.discard()
+    return [LoadResult(run_id, *outcome) for run_id, outcome in zip(run_ids, outcomes, strict=True)]
 
 
 def stage_pages(
@@ -85,25 +88,20 @@ def stage_pages(
 ) -> StagedLoad:
     """Unnest, validate, flatten and clean pages of one kind, and write what is new."""
     entries = unnest_pages(pages) if max_records is None else unnest_first_entries(pages, max_records)
-    with CheckedBatch(entries, kind, PAGE_ORDER) as batch:
+    with checked_batch(entries, kind, PAGE_ORDER) as batch:
         return stage_load(batch, warehouse, F.lit(loaded_at.isoformat()).cast("timestamp_ntz"), tag)
 
 
-def _commit_and_log(
-    attempt: Future[StagedLoad], kind: ResourceKind, warehouse: Warehouse, run_at: datetime
-) -> LoadResult:
+def _commit(attempt: Future[StagedLoad], kind: ResourceKind, run_at: datetime) -> tuple[LogEntry, Row | None]:
+    """Publish a load if it could be staged; return its log entry and the last entry that it took."""
     try:
         load = attempt.result()
         load.commit()
     except Exception as error:
         logger.exception("Loading %s failed", kind.table)
-        entry, last_entry = LogEntry.failure(run_at, kind.table, error), None
-    else:
-        logger.info("Inserted %d of %d records into %s", load.records_loaded, load.records_extracted, kind.table)
-        entry = LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded)
-        last_entry = load.last_arrival
-    (run_id,) = warehouse.log([entry])
-    return LoadResult(run_id, entry, last_entry)
+        return LogEntry.failure(run_at, kind.table, error), None
+    logger.info("Inserted %d of %d records into %s", load.records_loaded, load.records_extracted, kind.table)
+    return LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded), load.last_arrival
 
 
 def summarize_run(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:

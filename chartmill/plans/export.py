@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.operators.frames import stack
+from chartmill.operators.frames import as_cells, stack
 from chartmill.reports import encounters, labs, medications, population
 from chartmill.session import run_together
 from chartmill.sources.csv_files import read_csv, write_csv
@@ -31,20 +31,10 @@ def export_reports(spark: SparkSession, folder: str, output: str) -> dict[str, D
     return {name: read_csv(spark, f"{output}/{name}", export.report.schema) for name, export in exports.items()}
 
 
-def _cells(records: DataFrame, file_name: str) -> DataFrame:
-    def cell(name: str, data_type: str) -> Column:
-        text, number = (F.col(name), F.lit(None)) if data_type == "string" else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            text.cast("string").alias("text_value"),
-            number.cast("double").alias("number_value"),
-        )
-
-    cells = F.array(*(cell(name, data_type) for name, data_type in records.drop("row_no").dtypes))
-    return records.select(F.lit(file_name).alias("file_name"), "row_no", F.inline(cells))
-
-
 def export_report_csvs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the reports, by default to scratch space, and list every cell of the written files."""
     written = export_reports(spark, folder, output or scratch_path(spark, "export"))
-    return stack(_cells(records, name) for name, records in written.items())
+    return stack(
+        as_cells(records.withColumn("file_name", F.lit(name)), "file_name", "row_no")
+        for name, records in written.items()
+    )

@@ -1,13 +1,19 @@
-"""What cleaning does to the raw values."""
+"""What a load does to its input: which values cleaning touches, and where every record ends up."""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.ingest.clean import CLEANING_RULES, clean
-from chartmill.ingest.flatten import flat_records
+from chartmill.ingest.flatten import flat_records, flatten
+from chartmill.ingest.validate import parse_resources
 from chartmill.operators.frames import stack
+from chartmill.operators.prefilter import possibly_in
 from chartmill.schemas import RESOURCE_KINDS, ResourceKind
-from chartmill.sources.datasets import read_raw_resources
+from chartmill.session import run_together
+from chartmill.sources.datasets import read_raw_resources, read_table
+from chartmill.sources.scratch import materialize
 
 
 def audit_cleaning(flat: DataFrame, kind: ResourceKind) -> DataFrame:
@@ -29,6 +35,40 @@ def audit_cleaning(flat: DataFrame, kind: ResourceKind) -> DataFrame:
     return compared.agg(F.array(*map(counts, columns)).alias("columns")).select(F.inline("columns"))
 
 
+def reconcile_load(raw: DataFrame, stored: DataFrame, kind: ResourceKind) -> DataFrame:
+    """One row that accounts for every raw resource; the last five counts add up to `received`.
+
+    `repeats` came earlier in the same input. `already_stored` are first arrivals of a known id.
+    """
+    accepted, has_id, rows = F.col("accepted"), F.col(kind.key).isNotNull(), F.col("rows")
+    records = clean(flatten(parse_resources(raw, kind), kind), kind)
+    record_id = F.when(accepted, F.col(kind.key)).alias(kind.key)
+    ids = materialize(records.groupBy(accepted, record_id).agg(F.count("*").alias("rows")))
+    known = possibly_in(stored, ids, ids.count(), kind.key).select(kind.key, F.lit(True).alias("is_stored"))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0))
+
+    return ids.join(known, kind.key, "left").agg(
+        F.lit(kind.table).alias("table_name"),
+        total(rows).alias("received"),
+        total(F.when(~accepted, rows)).alias("rejected"),
+        total(F.when(has_id, rows - 1)).alias("repeats"),
+        F.count("is_stored").alias("already_stored"),
+        F.count_if(has_id & F.col("is_stored").isNull()).alias("new_with_id"),
+        total(F.when(accepted & ~has_id, rows)).alias("new_without_id"),
+    )
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Why loading a snapshot's raw resources inserts fewer records than it receives, table by table."""
+
+    def reconcile(kind: ResourceKind) -> DataFrame:
+        return reconcile_load(read_raw_resources(spark, folder, kind), read_table(spark, folder, kind.table), kind)
+
+    return stack(run_together(spark, [partial(reconcile, kind) for kind in RESOURCE_KINDS]))
+
+
 def cleaning_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each cleaned column of a snapshot's raw resources, how many values cleaning touches."""
     return stack(

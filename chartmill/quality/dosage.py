@@ -1,17 +1,15 @@
-"""Reading free-text dosing instructions in English. For analysis only, never for dispensing.
-
-Instructions repeat a great deal, so each distinct text is read once and joined back.
-"""
-
-from collections.abc import Mapping
+"""Doses: reading free-text instructions in English, and spotting slips. For analysis, never for dispensing."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import null_if_empty
+from chartmill.operators.quantiles import value_summary
 from chartmill.operators.skew import Lookup
 from chartmill.sources.datasets import read_table
 
+_PRESCRIPTION = ("medication_id", "patient_id", "medication_name", "dose_unit", "dose_value")
+
 _NUMBER = r"\d+(?:\.\d+)?"
 _HOURS_IN = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
 _PERIOD = f"({'|'.join(_HOURS_IN)})"
@@ -50,25 +48,51 @@ _TIMES_OF_DAY = ("morning|breakfast", "noon|midday|lunch", "afternoon", "evening
 _AS_NEEDED = r"\b(?:as|when|if) (?:needed|required|necessary)\b|\bprn\b"
 _CHANGING = r"\btaper|\btitrat|\bthen\b"
 
+_AT_MOST = r"\b(?:at most|up to|no more than|max\w*\.?(?: of)?)"
+_PER_PERIOD = f"(?:an?|per|every|each) {_PERIOD}"
+_DOSE_LIMIT = f"{_AT_MOST} ({_NUMBER})(?: times| doses)? {_PER_PERIOD}"
+_PIECE_LIMIT = f"{_AT_MOST} ({_NUMBER}) {_PIECES} {_PER_PERIOD}"
+_TIMES_PER_PERIOD = rf"\b({_NUMBER}) times {_PER_PERIOD}"
+_INTERVAL = rf"\b(?:every|each) (?:({_NUMBER})(?: ?(?:-|to) ?{_NUMBER})? )?{_PERIOD}"
+_PIECES_PER_DOSE = rf"^(?:take |give |use |inhale )?({_NUMBER}) (?:{_PIECES}|at|in|with|every|each|{_NUMBER} times)\b"
+
+# '1-0-2' gives the units for morning, noon and evening, and a fourth number those for the night.
+_SLOTS = r"(?<![\d.-])(\d(?:\.\d+)?(?:-\d(?:\.\d+)?){2,3})(?![\d-])"
 
-def _look_up(key: Column, table: Mapping[str, int]) -> Column:
-    return F.coalesce(*(F.when(key == name, value) for name, value in table.items()))
+
+def _plain_wording(instruction: Column) -> Column:
+    text = F.trim(F.regexp_replace(F.lower(instruction), r"(?U)\s+", " "))
+    for pattern, wording in _PLAIN_WORDING.items():
+        text = F.regexp_replace(text, pattern, wording)
+    return text
 
 
-def _found(text: Column, pattern: str, group: int = 1) -> Column:
-    return null_if_empty(F.regexp_extract(text, pattern, group))
+def _clues(text: Column) -> dict[str, Column]:
+    """What each way of writing a schedule finds in the text, per day; null where it finds nothing."""
 
+    def found(pattern: str, group: int = 1) -> Column:
+        return null_if_empty(F.regexp_extract(text, pattern, group))
 
-def _times_per_day(text: Column, pattern: str) -> Column:
-    """For a pattern that captures a count and the period in which it applies."""
-    return _found(text, pattern).cast("double") * 24 / _look_up(_found(text, pattern, 2), _HOURS_IN)
+    def hours(pattern: str) -> Column:
+        return F.coalesce(*(F.when(found(pattern, 2) == period, length) for period, length in _HOURS_IN.items()))
 
+    def number_or_one(pattern: str) -> Column:
+        return F.coalesce(found(pattern).cast("double"), F.lit(1.0))
 
-def _intervals_per_day(text: Column) -> Column:
-    """'every 8 hours' gives 3. Of a range, the shortest interval counts."""
-    pattern = rf"\b(?:every|each) (?:({_NUMBER})(?: ?(?:-|to) ?{_NUMBER})? )?{_PERIOD}"
-    length = F.coalesce(_found(text, pattern).cast("double"), F.lit(1))
-    return F.try_divide(F.lit(24), length * _look_up(_found(text, pattern, 2), _HOURS_IN))
+    def per_day(pattern: str) -> Column:
+        return found(pattern).cast("double") * 24 / hours(pattern)
+
+    times_of_day = sum(text.rlike(rf"\b(?:{words})s?\b").cast("int") for words in _TIMES_OF_DAY)
+    return {
+        "slots": F.split(found(_SLOTS), "-").cast("array<double>"),
+        "stated_times": per_day(_TIMES_PER_PERIOD),
+        "times_of_day": F.when(times_of_day > 0, times_of_day),
+        # Of a range such as 'every 4-6 hours', the shortest interval counts.
+        "intervals": F.try_divide(F.lit(24), number_or_one(_INTERVAL) * hours(_INTERVAL)),
+        "dose_limit": per_day(_DOSE_LIMIT),
+        "piece_limit": per_day(_PIECE_LIMIT),
+        "pieces": number_or_one(_PIECES_PER_DOSE),
+    }
 
 
 def read_instructions(texts: DataFrame) -> DataFrame:
@@ -77,38 +101,22 @@ def read_instructions(texts: DataFrame) -> DataFrame:
     `schedule` is 'regular', 'as_needed' (the figures are then the stated upper limit, if any),
     'changing' for a taper, 'unrecognized' or 'missing'. The last three have no figures.
     """
-    plain = F.trim(F.regexp_replace(F.lower("frequency"), r"(?U)\s+", " "))
-    for pattern, wording in _PLAIN_WORDING.items():
-        plain = F.regexp_replace(plain, pattern, wording)
-
-    text, slots, interval = F.col("text"), F.col("slots"), F.col("interval")
-    named_times = sum(text.rlike(rf"\b(?:{words})s?\b").cast("int") for words in _TIMES_OF_DAY)
-    clues = {
-        # '1-0-2' gives the units for morning, noon and evening, and optionally night.
-        "slots": F.split(_found(text, rf"(?<![\d.-])(\d(?:\.\d+)?(?:-\d(?:\.\d+)?){{2,3}})(?![\d-])"), "-").cast("array<double>"),
-        "limit": _times_per_day(text, rf"\b(?:at most|up to|no more than|max\w*\.?(?: of)?) ({_NUMBER})(?: times| doses)? (?:a|per|every) {_PERIOD}"),
-        "piece_limit": _times_per_day(text, rf"\b(?:at most|up to|no more than|max\w*\.?(?: of)?) ({_NUMBER}) {_PIECES} (?:a|per|every) {_PERIOD}"),
-        "counted": _times_per_day(text, rf"\b({_NUMBER}) times (?:an?|per|every|each) {_PERIOD}"),
-        "named": F.when(named_times > 0, named_times),
-        "interval": _intervals_per_day(text),
-        "pieces": F.coalesce(
-            _found(text, rf"^(?:(?:take|give|use|apply|inhale) )?({_NUMBER}) (?:{_PIECES}|at|in|with|every|each|{_NUMBER} times)\b").cast("double"),
-            F.lit(1.0),
-        ),
-    }
-    used_slots = F.array_size(F.array_remove(slots, 0.0))
-    scheduled = F.coalesce(used_slots, F.col("counted"), F.col("named") * F.least(interval, F.lit(1.0)), interval)
-    doses = F.least(scheduled, F.coalesce("limit", F.try_divide("piece_limit", "pieces")))
+    text = F.col("text")
+    clues = _clues(text)
+    used_slots = F.array_size(F.array_remove("slots", 0.0))
+    share_of_days = F.least("intervals", F.lit(1.0))
+    scheduled = F.coalesce(used_slots, "stated_times", F.col("times_of_day") * share_of_days, "intervals")
+    doses = F.least(scheduled, F.coalesce("dose_limit", F.try_divide("piece_limit", "pieces")))
     schedule = (
-        F.when(F.coalesce(text, F.lit("")) == "", "missing")
+        F.when(null_if_empty(text).isNull(), "missing")
         .when(text.rlike(_CHANGING), "changing")
         .when(text.rlike(_AS_NEEDED), "as_needed")
         .when(doses.isNotNull(), "regular")
         .otherwise("unrecognized")
     )
-    units_per_slot = F.try_divide(F.aggregate(slots, F.lit(0.0), lambda total, units: total + units), used_slots)
+    units_per_slot = F.try_divide(F.aggregate("slots", F.lit(0.0), lambda total, units: total + units), used_slots)
     return (
-        texts.withColumn("text", plain)
+        texts.withColumn("text", _plain_wording(F.col("frequency")))
         .withColumns(clues)
         .withColumn("schedule", schedule)
         .withColumn("doses_per_day", F.when(F.col("schedule") != "changing", doses))
@@ -118,13 +126,31 @@ def read_instructions(texts: DataFrame) -> DataFrame:
 
 
 def daily_amounts(medications: DataFrame) -> DataFrame:
-    """Every prescription with its instruction read, and `daily_amount` in its dose unit where known."""
+    """Every prescription with its instruction read, and `daily_amount` in its dose unit where known.
+
+    `dose_value` is taken as the strength of one unit. Instructions repeat a great deal, so each
+    distinct text is read once and joined back.
+    """
     instructions = Lookup(read_instructions(medications.select("frequency").distinct()), ["frequency"])
-    prescriptions = medications.select("medication_id", "patient_id", "medication_name", "dose_value", "dose_unit", "frequency")
     amount = F.col("dose_value") * F.col("units_per_dose") * F.col("doses_per_day")
-    return instructions.join(prescriptions).withColumn("daily_amount", amount)
+    return instructions.join(medications.select(*_PRESCRIPTION, "frequency")).withColumn("daily_amount", amount)
+
+
+def find_implausible_doses(medications: DataFrame, factor: float = 10, min_prescriptions: int = 5) -> DataFrame:
+    """The doses at least `factor` times above or below the median of their medication and unit."""
+    keys = ["medication_name", "dose_unit"]
+    dosed = medications.select(*_PRESCRIPTION).dropna(subset=["medication_name", "dose_value"])
+    usual = value_summary(dosed, keys, "dose_value").where(F.col("value_count") >= min_prescriptions)
+    medians = Lookup(usual.where(F.col("median") > 0).select(*keys, F.col("median").alias("median_dose")), keys)
+    compared = medians.join(dosed).withColumn("times_median", F.col("dose_value") / F.col("median_dose"))
+    return compared.where((F.col("times_median") >= factor) | (F.col("times_median") <= 1 / factor))
 
 
 def parse_dosage_instructions(spark: SparkSession, folder: str) -> DataFrame:
     """Doses per day and a daily amount for each prescription, from its free-text instruction."""
     return daily_amounts(read_table(spark, folder, "medications"))
+
+
+def implausible_doses(spark: SparkSession, folder: str) -> DataFrame:
+    """Doses far from their medication's usual one, such as milligrams entered as micrograms."""
+    return find_implausible_doses(read_table(spark, folder, "medications"))

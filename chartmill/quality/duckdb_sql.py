@@ -58,6 +58,24 @@ CLEANING_CHANGES = union_all(
     for kind in RESOURCE_KINDS
 )
 
+LOAD_RECONCILIATION = union_all(
+    f"""SELECT '{kind.table}' AS table_name, (SELECT count(*) FROM {kind.raw_table}) AS received,
+               (SELECT count(*) FROM {kind.raw_table}) - count(*) AS rejected,
+               count(id) - count(DISTINCT id) AS repeats,
+               count(DISTINCT id) FILTER (is_stored) AS already_stored,
+               count(DISTINCT id) FILTER (is_stored IS NOT TRUE) AS new_with_id, count(*) - count(id) AS new_without_id
+        FROM (SELECT {kind.key} AS id, id IN (SELECT {kind.key} FROM {kind.table}) AS is_stored
+              FROM ({cleaned(kind.raw_table, kind)}))"""
+    for kind in RESOURCE_KINDS
+)
+
+IMPLAUSIBLE_DOSES = """
+    SELECT medication_id, patient_id, medication_name, dose_unit, dose_value,
+           median(dose_value) OVER alike AS median_dose, dose_value / median_dose AS times_median
+    FROM medications WHERE medication_name IS NOT NULL AND dose_value IS NOT NULL
+    WINDOW alike AS (PARTITION BY medication_name, dose_unit)
+    QUALIFY count(*) OVER alike >= 5 AND median_dose > 0 AND (times_median >= 10 OR times_median <= 0.1)"""
+
 RANGE_COVERAGE = f"""
     SELECT test_name, unit, count(*) AS total_results,
            count(*) FILTER (reference_low IS NOT NULL AND reference_high IS NOT NULL) AS both_bounds,

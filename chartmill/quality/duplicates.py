@@ -38,20 +38,22 @@ def cluster_patients(patients: DataFrame) -> DataFrame:
 def _link_near_spellings(spellings: DataFrame) -> DataFrame:
     """Links that connect exactly the spellings one edit apart, found without comparing any two.
 
-    A key is a stem and a gap in it. A name has that key if it is the stem, or the stem with one
-    character put into the gap. Any two names with the same key are one edit apart, and any two
-    names one edit apart share a key. So linking each name to the least one of each of its keys is
-    enough, and no key has more names than there are characters.
+    A name yields one stem for each character left out, and itself as the stem with gap 0. Two names
+    are one edit apart if they have the same stem with the same gap, or one is a stem of the other.
+    So each name is linked to the name that equals its stem, or else to the least name with that stem
+    and gap. No stem and gap has more names than there are characters.
     """
-    name, gap = F.col("name"), F.col("gap")
-    without_character = F.concat(F.left(name, gap), F.substr(name, gap + 2))
-    stem = F.when(F.length("stem") <= _LONGEST_PLAIN_STEM, F.col("stem")).otherwise(F.sha2("stem", 384))
-    keys = (
+    name, gap, stem = F.col("name"), F.col("gap"), F.col("stem")
+    without_character = F.concat(F.left(name, gap - 1), F.substr(name, gap + 1))
+    stems = (
         spellings.select("node", *_SPELLING, F.explode(F.sequence(F.lit(0), F.length(name))).alias("gap"))
-        .withColumn("stem", F.explode(F.array_distinct(F.array(name, without_character))))
-        .select("node", "birth_date", "gap", stem.alias("stem"))
+        .select("node", "birth_date", gap, without_character.alias("stem"))
+        .withColumn("stem", F.when(F.octet_length(stem) <= _LONGEST_PLAIN_STEM, stem).otherwise(F.sha2(stem, 384)))
     )
-    return keys.select("node", F.min("node").over(Window.partitionBy("birth_date", "gap", "stem")).alias("neighbour"))
+    same_stem = Window.partitionBy("stem", "birth_date").orderBy("gap")
+    whole_name = F.min(F.when(gap == 0, F.col("node"))).over(same_stem)
+    least_with_gap = F.min("node").over(same_stem.rangeBetween(Window.currentRow, Window.currentRow))
+    return stems.select("node", F.coalesce(whole_name, least_with_gap).alias("neighbour"))
 
 
 def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:

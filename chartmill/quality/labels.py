@@ -39,8 +39,8 @@ def map_labels(observations: DataFrame) -> DataFrame:
     `test_name` and `test_unit` are the test's most frequent spellings. A missing unit is filled in
     if the test has only one. Different units stay apart, as values are never converted.
     """
-    matched = materialize(_match_codes(materialize(_distinct_labels(observations))))
-    tests = matched.withColumn("test", F.coalesce(F.concat(F.lit("code "), "test_code"), F.concat(F.lit("name "), "name_key")))
+    test = F.coalesce(F.concat(F.lit("code "), "test_code"), F.concat(F.lit("name "), "name_key"))
+    tests = materialize(_match_codes(materialize(_distinct_labels(observations))).withColumn("test", test))
     # An abbreviation names a test only if the test has no full name.
     weighed = tests.withColumn("weight", F.when(F.col("is_abbreviated"), 0).otherwise(F.col("total_results")))
     names = most_frequent(weighed, ["test"], "name", "weight").withColumnRenamed("name", "test_name")
@@ -77,9 +77,8 @@ def _distinct_labels(observations: DataFrame) -> DataFrame:
     )
     # The three signs kept tell tests apart, as in 'CD4+' or 'Neutrophils %' and 'Neutrophils #'.
     words = F.trim(F.regexp_replace(F.lower("name"), r"[^\p{L}\p{M}\p{N}+%#]+", " "))
-    return readable.withColumns(
-        {"name_key": null_if_empty(words), "unit_key": F.lower("unit_name"), "is_abbreviated": F.col("name").endswith(".")}
-    )
+    keyed = readable.withColumns({"name_key": null_if_empty(words), "unit_key": F.lower("unit_name")})
+    return keyed.withColumn("is_abbreviated", F.col("name").endswith("."))
 
 
 def _agreed_codes(coded: DataFrame, keys: Sequence[str], name: str, min_share: float) -> DataFrame:
@@ -95,8 +94,9 @@ def _match_codes(labels: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.sequence(F.lit(_SHORTEST_ABBREVIATION), F.length("name_key"))))
         .withColumn("name_key", F.left("name_key", "length"))
     )
+    name_and_unit = ["name_key", "unit_key"]
     candidates = (
-        labels.join(_agreed_codes(coded, ["name_key", "unit_key"], "by_name_and_unit", MIN_AGREEMENT), ["name_key", "unit_key"], "left")
+        labels.join(_agreed_codes(coded, name_and_unit, "by_name_and_unit", MIN_AGREEMENT), name_and_unit, "left")
         .join(_agreed_codes(coded, ["name_key"], "by_name", MIN_AGREEMENT), "name_key", "left")
         .join(_agreed_codes(beginnings, ["name_key"], "by_beginning", 1.0), "name_key", "left")
     )
@@ -107,7 +107,8 @@ def _match_codes(labels: DataFrame) -> DataFrame:
     }
     ways = {**codes, "spelling": F.col("name_key")}
     matched_by = F.coalesce(*(F.when(found.isNotNull(), way) for way, found in ways.items()), F.lit("none"))
-    return candidates.select(*labels.columns, F.coalesce(*codes.values()).alias("test_code"), matched_by.alias("matched_by"))
+    test_code = F.coalesce(*codes.values())
+    return candidates.select(*labels.columns, test_code.alias("test_code"), matched_by.alias("matched_by"))
 
 
 def harmonize(observations: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Profiles of the stored tables: gaps, dates, dangling references and late loads."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.functions.dates import date_kind, real_day
-from chartmill.operators.frames import literal_rows, stack
+from chartmill.operators.frames import as_cells, literal_rows, stack
 from chartmill.reports.patients import count_by_patient
 from chartmill.schemas import EVENT_KINDS
 from chartmill.sources.datasets import Tables, read_clinical_tables
@@ -22,26 +22,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     One scan counts every (column, value), so a much repeated value is reduced before the shuffle.
     """
-
-    def cell(name: str, data_type: str) -> Column:
-        text, number = (F.col(name), F.lit(None)) if data_type == "string" else (F.lit(None), F.col(name))
-        return F.struct(
-            F.lit(name).alias("column_name"), text.cast("string").alias("text"), number.cast("double").alias("number")
-        )
-
-    cells = rows.select(F.inline(F.array(*(cell(*column) for column in rows.dtypes))))
-    values = cells.groupBy("column_name", "text", "number").agg(F.count("*").alias("rows"))
+    values = as_cells(rows).groupBy("column_name", "text_value", "number_value").agg(F.count("*").alias("rows"))
     every_column = literal_rows(
         rows.sparkSession, {"column_name": "string", "rows": "bigint"}, [(name, 0) for name in rows.columns]
     )
-    is_null = F.col("text").isNull() & F.col("number").isNull()
+    is_null = F.col("text_value").isNull() & F.col("number_value").isNull()
     return (
         stack([values, every_column])
         .groupBy("column_name")
         .agg(
             F.sum("rows").alias("total_rows"),
             F.sum(F.when(is_null, F.col("rows")).otherwise(0)).alias("null_rows"),
-            F.sum(F.when(F.col("text") == "", F.col("rows")).otherwise(0)).alias("empty_rows"),
+            F.sum(F.when(F.col("text_value") == "", F.col("rows")).otherwise(0)).alias("empty_rows"),
             F.count_if(~is_null).alias("distinct_values"),
         )
     )

@@ -18,7 +18,8 @@ AGE_BANDS = f"""
 
 REGION_TOTALS = union_all(
     f"""SELECT '{level}' AS level, {places}, count(*) AS total_patients,
-               count(*) FILTER (gender = 'female') AS female_patients, count(*) FILTER (gender = 'male') AS male_patients
+               count(*) FILTER (gender = 'female') AS female_patients,
+               count(*) FILTER (gender = 'male') AS male_patients
         FROM patients GROUP BY ALL HAVING count(*) > 0"""
     for level, places in {
         "city": "country, state, city",
@@ -155,7 +156,8 @@ DOSE_PROFILES = """
 def monthly_encounters(encounters: str) -> str:
     """The encounters of every month, in all and by class."""
     return f"""
-        SELECT left(start_date, 7) AS month, count(*) AS total_encounters, count(*) FILTER (class = 'AMB') AS ambulatory,
+        SELECT left(start_date, 7) AS month, count(*) AS total_encounters,
+               count(*) FILTER (class = 'AMB') AS ambulatory,
                count(*) FILTER (class = 'IMP') AS inpatient, count(*) FILTER (class = 'EMER') AS emergency
         FROM {encounters} WHERE start_date IS NOT NULL GROUP BY ALL"""
 

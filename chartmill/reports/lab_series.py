@@ -25,23 +25,25 @@ def latest_two_results(observations: DataFrame) -> DataFrame:
     shuffle, so a long series never gathers in one place. Its length is counted separately for
     the same reason.
     """
-    results = _identified_and_dated(numeric_results(observations)).select(
-        F.struct(*SERIES).alias("series"), "observation_id", "effective_date", "value", "is_abnormal"
-    )
-    newest_first = Window.partitionBy("series").orderBy(*(F.desc(name) for name in SERIES_ORDER))
+    # A unit that is never null lets the join reuse the partitioning of the window and of the count.
+    series = ["patient_id", "test_name", "unit_key"]
+    unit_key = F.coalesce(F.concat(F.lit("in "), "unit"), F.lit(""))
+    results = _identified_and_dated(numeric_results(observations)).withColumn("unit_key", unit_key)
+    newest_first = Window.partitionBy(*series).orderBy(*(F.desc(name) for name in SERIES_ORDER))
+    previous = {
+        "previous_value": F.lead("value").over(newest_first),
+        "previous_date": F.lead("effective_date").over(newest_first),
+    }
     latest = (
         results.withColumn("recency", F.row_number().over(newest_first))
         .where(F.col("recency") <= 2)
-        .withColumns(
-            {
-                "previous_value": F.lead("value").over(newest_first),
-                "previous_date": F.lead("effective_date").over(newest_first),
-            }
-        )
+        .withColumns(previous)
         .where(F.col("recency") == 1)
     )
-    lengths = results.groupBy("series").agg(F.count("*").alias("total_results"))
-    return latest.join(lengths, "series").select("series.*", "*").drop("series", "recency")
+    lengths = results.groupBy(*series).agg(F.count("*").alias("total_results"))
+    return latest.join(lengths, series).select(
+        *SERIES, "observation_id", "effective_date", "value", "is_abnormal", *previous, "total_results"
+    )
 
 
 def find_abnormal_streaks(observations: DataFrame, min_length: int = 3) -> DataFrame:

@@ -62,9 +62,9 @@ def summarize_labs(observations: DataFrame, limit: int | None = 20) -> DataFrame
 def list_abnormal(observations: DataFrame) -> DataFrame:
     """Every result outside its reference range, newest first and undated ones last."""
     abnormal = observations.where("is_abnormal").withColumnRenamed("display", "test_name")
-    return abnormal.select(
-        "observation_id", "patient_id", "test_name", "value", "unit", "reference_low", "reference_high", "effective_date"
-    ).orderBy(F.desc_nulls_last("effective_date"), "observation_id")
+    result = ["test_name", "value", "unit", "reference_low", "reference_high"]
+    listed = abnormal.select("observation_id", "patient_id", *result, "effective_date")
+    return listed.orderBy(F.desc_nulls_last("effective_date"), "observation_id")
 
 
 def track_by_month(observations: DataFrame) -> DataFrame:

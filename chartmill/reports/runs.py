@@ -36,8 +36,8 @@ def weekly_health(run_log: DataFrame) -> DataFrame:
 
 def find_outages(run_log: DataFrame) -> DataFrame:
     """Each stretch of consecutive failed loads of one table, and when that table next loaded."""
-    outages = streaks(run_log.withColumn("failed", F.col("status") != SUCCESS), ["resource"], ["run_at", "run_id"], "failed")
-    return outages.select(
+    flagged = run_log.withColumn("failed", F.col("status") != SUCCESS)
+    return streaks(flagged, ["resource"], ["run_at", "run_id"], "failed").select(
         "resource",
         F.col("first.run_id").alias("first_run_id"),
         F.col("first.run_at").alias("first_failed_at"),

@@ -22,6 +22,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # One load of all four types generates more classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every column expression slows down plan building.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
@@ -44,6 +46,11 @@ def attempt_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]])
         return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
 
 
+def finished_results(attempts: Iterable[Future[Result]]) -> list[Result]:
+    """The results of the attempts that did not fail."""
+    return [attempt.result() for attempt in attempts if attempt.exception() is None]
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark jobs at the same time; return their results or raise the first error."""
     return [attempt.result() for attempt in attempt_together(spark, jobs)]

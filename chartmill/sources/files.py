@@ -65,16 +65,23 @@ class OwnFolder:
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self.path = f"{parent}/{unique_name(prefix)}"
-        self._file_system, self._location = _locate(spark, self.path)
+        self._spark = spark
+
+    def rename(self, target: str) -> None:
+        """Give the folder another name that is not yet taken."""
+        rename(self._spark, self.path, target)
+        self.path = target
 
     def remove(self) -> None:
         """Remove the folder with whatever is still in it."""
-        self._file_system.delete(self._location, True)
+        file_system, location = _locate(self._spark, self.path)
+        file_system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Create the folder now and remove it when the application ends."""
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        make_folder(self._spark, self.path)
+        file_system, location = _locate(self._spark, self.path)
+        file_system.deleteOnExit(location)
 
     def __enter__(self) -> "OwnFolder":
         return self

@@ -64,8 +64,16 @@ def _scan(spark: SparkSession, new_reader, landing: str, resource_type: str) ->
     folder = f"{landing}/{resource_type}"
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder {folder} does not exist")
-    packed = new_reader().json(folder, ddl(LANDED_PAGES), pathGlobFilter=_PACKED_FILES, recursiveFileLookup=True)
-    single = new_reader().text(folder, wholetext=True, pathGlobFilter=_SINGLE_FILES, recursiveFileLookup=True)
+    lines = new_reader().json(
+        folder,
+        ddl({**LANDED_PAGES, "broken_line": "string"}),
+        columnNameOfCorruptRecord="broken_line",
+        pathGlobFilter=_PACKED_FILES,
+        recursiveFileLookup=True,
+    )
+    # A line that is cut off becomes an unreadable page, so that it reaches the rejects with its text.
+    packed = lines.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")
+    texts = new_reader().text(folder, wholetext=True, pathGlobFilter=_SINGLE_FILES, recursiveFileLookup=True)
     page_id = F.regexp_extract("_metadata.file_name", r"^\d+", 0).try_cast("bigint")
-    pages = stack([packed, single.select(page_id.alias("page_id"), F.col("value").alias("body"))])
-    return pages.withColumn("resource_type", F.coalesce("resource_type", F.lit(resource_type)))
+    single = texts.select(page_id.alias("page_id"), F.col("value").alias("body"))
+    return stack([packed, single]).withColumn("resource_type", F.coalesce("resource_type", F.lit(resource_type)))

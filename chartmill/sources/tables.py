@@ -10,6 +10,8 @@ A tag is written once: repeating a write under the same tag changes nothing, whi
 stream batch harmless. A table must have one writer at a time, on a file system with atomic renames.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +24,18 @@ _VERSIONS = "v[0-9]*"
 
 
 class Table:
-    """A table with declared columns in its own folder."""
+    """A table with declared columns in its own folder.
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns):
+    `editions_kept` is for a report that is rewritten again and again: of the versions that this
+    object has written itself, only that many stay.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, columns: Columns, editions_kept: int | None = None):
         self.spark = spark
         self.folder = folder
         self.columns = columns
+        self.editions_kept = editions_kept
+        self._own_versions: list[files.OwnFolder] = []
 
     def versions(self) -> list[str]:
         """The version folders, oldest first. All but the last are superseded and never read."""
@@ -63,12 +71,8 @@ class Table:
         """Write rows where readers cannot see them yet."""
         if stored := self._folder_of(tag):
             return StagedRows(self, tag, stored, None)
-        staging = files.OwnFolder(self.spark, self.folder, "_staging")
-        try:
+        with self._staging() as staging:
             self.write_files(rows, staging.path)
-        except BaseException:
-            staging.remove()
-            raise
         return StagedRows(self, tag, staging.path, staging)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -84,9 +88,12 @@ class Table:
             return
         versions = self.versions()
         newest = int(versions[-1].rpartition("/v")[2]) if versions else 0
-        with files.OwnFolder(self.spark, self.folder, "_staging") as staging:
-            self.write_files(rows, f"{staging.path}/load={tag}")
-            files.rename(self.spark, staging.path, self._version(newest + 1))
+        with self._staging() as version:
+            self.write_files(rows, f"{version.path}/load={tag}")
+            version.rename(self._version(newest + 1))
+        self._own_versions.append(version)
+        if self.editions_kept and len(self._own_versions) > self.editions_kept:
+            self._own_versions.pop(0).remove()
 
     def read_files(self, *folders: str) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -96,6 +103,16 @@ class Table:
         """Write rows into a new folder with the table's columns, matched by name."""
         conform(rows, self.columns).write.parquet(folder)
 
+    @contextmanager
+    def _staging(self) -> Iterator[files.OwnFolder]:
+        """A hidden folder that is removed if the block fails."""
+        staging = files.OwnFolder(self.spark, self.folder, "_staging")
+        try:
+            yield staging
+        except BaseException:
+            staging.remove()
+            raise
+
     def _version(self, number: int) -> str:
         return f"{self.folder}/v{number:08d}"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import CheckedBatch
+from chartmill.ingest.batches import checked_batch
 from chartmill.ingest.versions import ARRIVAL_ORDER
 from chartmill.operators.dedup import new_records
 from chartmill.schemas import OBSERVATION, ddl
@@ -39,7 +39,7 @@ def start_alerts(
     identity = F.coalesce(by_id, F.concat(F.lit("arrival "), F.col("arrival_id").cast("string")))
 
     def raise_alerts(raw: DataFrame, tag: str) -> None:
-        with CheckedBatch(raw, OBSERVATION, ARRIVAL_ORDER) as batch:
+        with checked_batch(raw, OBSERVATION, ARRIVAL_ORDER) as batch:
             results = batch.records().select(identity.alias("identity"), "arrival_id", _alert().alias("alert"))
             earlier = seen.read().select("identity").union(known.select(by_id))
             first_seen = seen.append(new_records(results, batch.accepted, earlier, "identity", ARRIVAL_ORDER), tag)

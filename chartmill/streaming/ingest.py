@@ -35,20 +35,27 @@ def ingest_stream(
     next start retries its pages, while the other types go on.
     """
     warehouse.create_tables()
+    started = []
 
     def follow(kind: ResourceKind) -> bool:
         loader = _BatchLoader(kind, warehouse, clock)
         try:
             pages = stream_pages(warehouse.spark, landing, kind.resource_type, max_files_per_batch)
-            start_batches(pages, loader.load, f"{checkpoint}/{kind.table}", interval).awaitTermination()
+            query = start_batches(pages, loader.load, f"{checkpoint}/{kind.table}", interval)
+            started.append(query)
+            query.awaitTermination()
         except Exception as error:
             logger.exception("Streaming into %s failed", kind.table)
             warehouse.log([LogEntry.failure(clock(), kind.table, loader.error or error)])
             return False
         return True
 
-    outcomes = run_together(warehouse.spark, [partial(follow, kind) for kind in RESOURCE_KINDS])
-    return [kind.table for kind, succeeded in zip(RESOURCE_KINDS, outcomes) if not succeeded]
+    try:
+        outcomes = run_together(warehouse.spark, [partial(follow, kind) for kind in RESOURCE_KINDS])
+    finally:
+        for query in started:
+            query.stop()
+    return [kind.table for kind, succeeded in zip(RESOURCE_KINDS, outcomes, strict=True) if not succeeded]
 
 
 @dataclass

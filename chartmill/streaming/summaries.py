@@ -5,10 +5,9 @@ None of them has a watermark: a late row always updates its group, and the state
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.functions.clinical import ENCOUNTER_CLASSES
-from chartmill.ingest.batches import CheckedBatch
+from chartmill.ingest.batches import checked_batch
 from chartmill.ingest.versions import ARRIVAL_ORDER
 from chartmill.reports.encounters import count_by_month
 from chartmill.reports.labs import lab_statistics
@@ -17,9 +16,12 @@ from chartmill.schemas import ENCOUNTER
 from chartmill.sources.tables import Table
 from chartmill.streaming.sinks import LiveReport, start_batches
 
+# Earlier editions stay for a while, because someone may still be reading them.
+_EDITIONS_KEPT = 10
+
 
 def _publish_aggregate(report: DataFrame, output: str, checkpoint: str, interval: str | None) -> LiveReport:
-    published = Table(report.sparkSession, output, dict(report.dtypes))
+    published = Table(report.sparkSession, output, dict(report.dtypes), _EDITIONS_KEPT)
 
     def publish(edition: DataFrame, tag: str) -> None:
         if published.has(tag):
@@ -41,7 +43,9 @@ def start_run_health(run_log: DataFrame, output: str, checkpoint: str, interval:
     return _publish_aggregate(weekly_health(run_log), output, checkpoint, interval)
 
 
-def start_encounter_trends(arrivals: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> LiveReport:
+def start_encounter_trends(
+    arrivals: DataFrame, output: str, checkpoint: str, interval: str | None = None
+) -> LiveReport:
     """Keep monthly encounter counts current from a stream of raw Encounter resources.
 
     Each id counts once, by its first arrival. A batch adds the counts of its new encounters to the
@@ -50,10 +54,11 @@ def start_encounter_trends(arrivals: DataFrame, output: str, checkpoint: str, in
     spark = arrivals.sparkSession
     counts = ["total_encounters", *ENCOUNTER_CLASSES]
     counted = Table(spark, f"{output}/counted", dict.fromkeys(["encounter_id", "class", "start_date"], "string"))
-    published = Table(spark, f"{output}/trends", {"month": "string", **dict.fromkeys(counts, "bigint")})
+    columns = {"month": "string", **dict.fromkeys(counts, "bigint")}
+    published = Table(spark, f"{output}/trends", columns, _EDITIONS_KEPT)
 
     def add_batch(raw: DataFrame, tag: str) -> None:
-        with CheckedBatch(raw, ENCOUNTER, ARRIVAL_ORDER) as batch:
+        with checked_batch(raw, ENCOUNTER, ARRIVAL_ORDER) as batch:
             added = counted.append(batch.records_missing_from(counted.read()), tag)
         both = published.read().unionByName(count_by_month(added))
         published.rewrite(both.groupBy("month").agg(*(F.sum(name).alias(name) for name in counts)), tag)

@@ -22,14 +22,18 @@ _RAW_DATES = [
     "2024-03-05T10:00",
 ]
 _PATIENT_IDS = ["heavy"] * 7 + ["p1", "p2", "p3", "p4", "p5", "p6", "P1", "p1 ", "", "Group/7", None]
-_REFERENCES = ["Patient/heavy"] * 4 + ["Patient/", " Patient/p1\t", "PatPatient/ient/p2", "http://x/Patient/p3", " ", ""]
+_REFERENCES = ["Patient/heavy"] * 4 + [
+    "Patient/", " Patient/p1\t", "PatPatient/ient/p2", "http://x/Patient/p3", " ", ""
+]
 _LABELS = ["Pulse"] * 6 + ["pulse", "Pulse ", "", None, "VÃ©lorin", "VÃ\x83Â©lorin", 'A, "B"\r\nC', "Ｚ", "😀", "#1\\"]
 _UNITS = ["/min"] * 5 + ["mg", "", None]
 _VALUES = [None, -0.0, 0.0, 1.005, -1.005, 2.675, 0.1 + 0.2, 5.0, 5.0, 6.25, 7.0, 7.5, 8.0, 9.0, 9.0000001, 123456.789]
 _QUANTITIES = [5, 9, 7.25, -1, 1e3, "10", " 4.5\xa0", "1e1", "<5.0", "5,5", "NaN", "Infinity", "1.5d", "", True, None]
 _CLASSES = ["IMP"] * 4 + ["AMB", "AMB", "EMER", "imp", "IMP ", "unknown"]
 _STATUSES = ["active"] * 5 + ["completed", "cancelled", "stopped", "", "Active "]
-_NAMES = ["Ann Lee"] * 4 + ["ANN LEE", "An Lee", "A Lee", "Anne Lee", "Anne Le", "Ann Leé", "Nan Lee", "😀 Lee", "Unknown", "", "x"]
+_NAMES = ["Ann Lee"] * 4 + [
+    "ANN LEE", "An Lee", "A Lee", "Anne Lee", "Anne Le", "Ann Leé", "Nan Lee", "😀 Lee", "Unknown", "", "x"
+]
 _WRONG_SHAPES = [None, [], {}, "", "text", 7, [None], [[]], ["text"], [{}, 7]]
 
 
@@ -64,7 +68,9 @@ class _Maker(Random):
 
     def patient(self) -> dict:
         places = dict.fromkeys(["country", "state", "city"], ["A", "B", "", None])
-        births = ["1900-01-01"] * 9 + ["2008-01-01", "2007", "1990", "1989-12", "1970", "1969", "2030", " -12", *_NOT_DAYS]
+        births = ["1900-01-01"] * 9 + [
+            "2008-01-01", "2007", "1990", "1989-12", "1970", "1969", "2030", " -12", *_NOT_DAYS
+        ]
         return self.pick(full_name=_NAMES, gender=["female", "male", "", "unknown"], birth_date=births, **places)
 
     def observation(self) -> dict:
@@ -95,7 +101,9 @@ class _Maker(Random):
 
     def log_row(self, run_id: int) -> dict:
         counts = self.pick(records_extracted=[0, 100], records_loaded=[0, 7])
-        outcome = self.pick(resource=["observations", "patients", "Patients"], status=["success", "Success", "failed: x"])
+        outcome = self.pick(
+            resource=["observations", "patients", "Patients"], status=["success", "Success", "failed: x"]
+        )
         return {"run_id": run_id, "run_at": self.moment(20), **counts, **outcome}
 
     def raw_resources(self, resource_type: str, count: int) -> list[dict]:
@@ -111,7 +119,11 @@ class _Maker(Random):
         for page_id in self.sample(range(-50, 1000), count):
             resource_type, place = self.choice(types), self.randrange(5)
             following = self.choice([f"u{place + 1}"] * 4 + ["u0", None])
-            links = [None, {"relation": "Next", "url": "u9"}, *({"relation": "next", "url": url} for url in (following, "u9"))]
+            links = [
+                None,
+                {"relation": "Next", "url": "u9"},
+                *({"relation": "next", "url": url} for url in (following, "u9")),
+            ]
             entries = [{"resource": self.resource(resource_type)} for _ in range(self.randrange(12))]
             body = {"link": links, "entry": self.sample(entries + [None, {}], len(entries) + 2)}
             if self.random() < 0.15:
@@ -129,7 +141,9 @@ class _Maker(Random):
     def resource(self, resource_type: str):
         prefix = resource_type[:1].lower()
         ids = ["again"] * 5 + [f"{prefix}{self.randrange(20)}"] * 3 + [f"new{self.randrange(60)}"] * 8 + [None, "", 17]
-        header = self.pick(resourceType=[resource_type] * 12 + [None, "OperationOutcome", resource_type.lower()], id=ids)
+        header = self.pick(
+            resourceType=[resource_type] * 12 + [None, "OperationOutcome", resource_type.lower()], id=ids
+        )
         resource = {**header, "unread": [[{}], 1], **self.bend(self.fields(resource_type))}
         no_objects = [None, "withheld", 7, [resource], json.dumps(resource)]
         return self.choice(no_objects) if self.random() < 0.05 else resource
@@ -178,7 +192,9 @@ class _Maker(Random):
                 "intent": "order",
                 "authoredOn": date(),
                 "medicationCodeableConcept": concept(),
-                "dosageInstruction": [{"text": "1-0-1", "route": concept(), "doseAndRate": [{"doseQuantity": quantity()}]}],
+                "dosageInstruction": [
+                    {"text": "1-0-1", "route": concept(), "doseAndRate": [{"doseQuantity": quantity()}]}
+                ],
                 **event,
             },
             "Encounter": {

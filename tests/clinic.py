@@ -45,7 +45,11 @@ OBSERVATIONS = [
         effectiveDateTime="2024-03-05T23:30:00.250-05:00",
     ),
     glucose(100, low=70, high=100, id="o2", subject={"reference": "https://example.org/Patient/p2"}),
-    glucose(65.5, low=70, id="o3", subject={"reference": "Patient/orphan"}, code={"coding": [{"display": ""}], "text": "Glucose"}),
+    glucose(
+        65.5, low=70, id="o3", subject={"reference": "Patient/orphan"}, code={
+            "coding": [{"display": ""}], "text": "Glucose"
+        }
+    ),
     glucose("5.5", "mmol/L", id="o4", subject={"reference": "urn:uuid:abc"}),
     {"id": "o5", "code": {"text": "Note"}, "valueString": "negative"},
 ]
@@ -59,7 +63,11 @@ PRESCRIPTIONS = [
         "medicationCodeableConcept": {"coding": [{"code": "met", "display": "Metformin"}]},
         "authoredOn": "2024-01-02T08:00:00Z",
         "dosageInstruction": [
-            {"text": "twice daily", "route": {"text": "oral"}, "doseAndRate": [{"doseQuantity": {"value": 500, "unit": "mg"}}]}
+            {
+                "text": "twice daily",
+                "route": {"text": "oral"},
+                "doseAndRate": [{"doseQuantity": {"value": 500, "unit": "mg"}}],
+            }
         ],
     },
     {"id": "m2", "status": "completed", "medicationCodeableConcept": {"text": "Metformin"}},
@@ -89,7 +97,9 @@ ENCOUNTERS = [
 
 def land_clinic(landing: Path) -> str:
     """Two pages per type. Page 9 arrives before page 10, although its file name sorts later."""
-    by_type = {"Patient": PATIENTS, "Observation": OBSERVATIONS, "MedicationRequest": PRESCRIPTIONS, "Encounter": ENCOUNTERS}
+    by_type = {
+        "Patient": PATIENTS, "Observation": OBSERVATIONS, "MedicationRequest": PRESCRIPTIONS, "Encounter": ENCOUNTERS
+    }
     for resource_type, resources in by_type.items():
         land(landing, resource_type, 9, bundle(None, *resources[:3], next_url="more"))
         land(landing, resource_type, 10, bundle(*resources[3:]))

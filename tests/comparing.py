@@ -39,7 +39,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str, ordered: bool =
     actual = frame.toArrow()
     with duckdb_over(folder) as connection:
         expected = pa.table(connection.sql(sql))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
     if ordered:
         assert tuples(actual) == tuples(expected)

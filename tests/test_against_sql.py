@@ -9,7 +9,7 @@ from chartmill.ingest import clean, downloads, flatten, pages, versions
 from chartmill.ingest import duckdb_sql as ingest_sql
 from chartmill.plans import adhoc, dry_runs, export
 from chartmill.plans import duckdb_sql as plans_sql
-from chartmill.quality import audit, duplicates, lab_values, profiles
+from chartmill.quality import audit, dosage, duplicates, lab_values, profiles
 from chartmill.quality import duckdb_sql as quality_sql
 from chartmill.reports import duckdb_sql as reports_sql
 from chartmill.reports import encounters, lab_series, labs, medications, overview, patients, population, runs, stays
@@ -44,6 +44,8 @@ SQL = {
     dry_runs.backfill_daily_loads: plans_sql.DAILY_LOAD_COUNTS,
     export.export_report_csvs: plans_sql.EXPORTED_CELLS,
     audit.cleaning_change_audit: quality_sql.CLEANING_CHANGES,
+    audit.load_reconciliation: quality_sql.LOAD_RECONCILIATION,
+    dosage.implausible_doses: quality_sql.IMPLAUSIBLE_DOSES,
     duplicates.duplicate_patient_clusters: quality_sql.DUPLICATE_CLUSTERS,
     lab_values.reference_range_coverage: quality_sql.RANGE_COVERAGE,
     lab_values.lab_unit_conflicts: quality_sql.UNIT_CONFLICTS,
@@ -95,6 +97,8 @@ SIZE_DEPENDENT = [
     dry_runs.etl_full_run,
     dry_runs.ingest_observations,
     versions.ignored_corrections,
+    audit.load_reconciliation,
+    dosage.implausible_doses,
     duplicates.duplicate_patient_clusters,
     lab_values.lab_value_outliers,
     lab_series.persistent_abnormal_results,

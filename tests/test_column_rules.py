@@ -58,7 +58,9 @@ def test_dates_keep_the_day_as_written(check):
 
 def test_other_dates_keep_ten_characters(check):
     cut = {"05.03.2024": "05", "not a date at all": "not a date", "2024-3-5T24:00:00": "2024-3-5T2", ".5": ""}
-    check(normalize_date, {"": None, **cut, **unchanged(None, "1980", "1980-07", "2024-02-30", "2024-2-30", "2024-3-5\n")})
+    check(
+        normalize_date, {"": None, **cut, **unchanged(None, "1980", "1980-07", "2024-02-30", "2024-2-30", "2024-3-5\n")}
+    )
 
 
 def test_only_exact_valid_days_are_real(check):
@@ -70,7 +72,10 @@ def test_only_exact_valid_days_are_real(check):
 def test_patient_references_are_resolved(check):
     resolved = {"Patient/7": "7", "Patient/7/_history/2": "7/_history/2", "PatPatient/ient/7\t": "7", " ": ""}
     lost = dict.fromkeys(["Patient/", "Patient/http1", "http://x/Patient/7", "", None])
-    check(lambda text: local_patient_id(without_patient_prefix(text)), resolved | lost | unchanged("Group/1", "urn:uuid:a"))
+    check(
+        lambda text: local_patient_id(without_patient_prefix(text)),
+        resolved | lost | unchanged("Group/1", "urn:uuid:a"),
+    )
 
 
 def test_only_numeric_text_is_a_number(check):
@@ -104,13 +109,19 @@ def test_abnormal_flag_is_never_null(spark):
 
 @pytest.mark.parametrize(("half_even", "mode"), [(False, ROUND_HALF_UP), (True, ROUND_HALF_EVEN)])
 def test_percentages_are_rounded_exactly(spark, half_even, mode):
-    counts = frame(spark, "part bigint, whole bigint", [(part, whole) for whole in (1, 3, 16, 80, 2000) for part in range(whole + 1)])
+    counts = frame(
+        spark,
+        "part bigint, whole bigint",
+        [(part, whole) for whole in (1, 3, 16, 80, 2000) for part in range(whole + 1)],
+    )
     for part, whole, actual in rows_of(counts.select("*", rounded_percentage(counts.part, counts.whole, half_even))):
         assert actual == float((Decimal(100 * part) / whole).quantize(Decimal("0.1"), mode))
 
 
 def means_of(spark, groups: list[list[float]]) -> list[float]:
-    values = frame(spark, "group bigint, value double", [(group, value) for group, each in enumerate(groups) for value in each])
+    values = frame(
+        spark, "group bigint, value double", [(group, value) for group, each in enumerate(groups) for value in each]
+    )
     return [mean for _, mean in sorted(rows_of(values.repartition(5).groupBy("group").agg(rounded_mean(values.value))))]
 
 
@@ -129,7 +140,10 @@ def test_means_equal_exact_decimal_arithmetic(spark):
         [-0.001],
     ]
     at_random = [
-        [round(random.uniform(-1, 3) * 10 ** random.randrange(11), random.randrange(12)) for _ in range(random.randrange(1, 5))]
+        [
+            round(random.uniform(-1, 3) * 10 ** random.randrange(11), random.randrange(12))
+            for _ in range(random.randrange(1, 5))
+        ]
         for _ in range(500)
     ]
     groups = on_or_near_a_half + at_random

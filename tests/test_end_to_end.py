@@ -26,9 +26,15 @@ def folder(spark, tmp_path_factory) -> str:
     ("table", "first_row"),
     {
         "patients": ("p1", "José Luis Ruiz", "male", "1990-12-31", "Austin", "TX", "US", "Married", "Spanish"),
-        "observations": ("o1", "p1", "final", "laboratory", "glu", "Glucose", 110, "mg/dL", 70, 100, True, "2024-03-05"),
-        "medications": ("m1", "p1", "active", "order", "met", "Metformin", "2024-01-02", 500, "mg", "oral", "twice daily"),
-        "encounters": ("e1", "p1", "finished", "AMB", "Check-up", "2024-01-31", "2024-02-01", "Dr Example", "Cough", "Clinic A"),
+        "observations": (
+            "o1", "p1", "final", "laboratory", "glu", "Glucose", 110, "mg/dL", 70, 100, True, "2024-03-05"
+        ),
+        "medications": (
+            "m1", "p1", "active", "order", "met", "Metformin", "2024-01-02", 500, "mg", "oral", "twice daily"
+        ),
+        "encounters": (
+            "e1", "p1", "finished", "AMB", "Check-up", "2024-01-31", "2024-02-01", "Dr Example", "Cough", "Clinic A"
+        ),
     }.items(),
 )
 def test_every_field_reaches_its_column(spark, folder, table, first_row):

@@ -40,12 +40,16 @@ def test_active_patients(spark, folder):
                     WHERE month BETWEEN r.month - INTERVAL 11 MONTH AND r.month)
             FROM records r GROUP BY month ORDER BY month"""
     )
-    expected = [(month, records, about(in_month), about(in_year)) for month, records, in_month, in_year in exact.fetchall()]
+    expected = [
+        (month, records, about(in_month), about(in_year)) for month, records, in_month, in_year in exact.fetchall()
+    ]
     assert sorted(rows_of(approx_active_patients(spark, folder))) == expected
 
 
 def test_percentiles_are_observed_values_near_their_place(spark, folder):
-    exact = duckdb_over(folder).sql(f"SELECT test_name, unit, list(value ORDER BY value) FROM {numeric_results()} GROUP BY ALL")
+    exact = duckdb_over(folder).sql(
+        f"SELECT test_name, unit, list(value ORDER BY value) FROM {numeric_results()} GROUP BY ALL"
+    )
     values_of = {(name, unit): values for name, unit, values in exact.fetchall()}
     for name, unit, results, *estimates in rows_of(approx_lab_percentiles(spark, folder)):
         values = values_of.pop((name, unit))

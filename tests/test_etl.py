@@ -1,12 +1,16 @@
 """The load job under repeats, caps, faults and stops. The broken pages are made up for the tests."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chartmill.plans.backfill import run_backfill
+from chartmill.plans.dry_runs import ingest_observations
+from chartmill.plans.duckdb_sql import OBSERVATIONS_AFTER_LOAD
 from chartmill.plans.etl import load_landing, run_etl
 from chartmill.plans.restore import restore_tables
 from chartmill.schemas import ENCOUNTER, PATIENT
@@ -14,7 +18,7 @@ from chartmill.sources.landing import land_pages
 from chartmill.sources.tables import Table
 from tests.building import NOON, bundle, land, table_frame
 from tests.clinic import land_clinic
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 COUNTS = ("run_id", "records_extracted", "records_loaded", "record_count")
 
@@ -85,8 +89,18 @@ def test_single_and_packed_files_share_one_order(spark, landing, warehouse):
     assert_same_rows(rows_of(warehouse.read("patients"), "patient_id", "gender"), [("a", "packed"), ("b", "single")])
 
 
+def test_a_cut_off_line_of_a_packed_file_is_a_reject(landing, warehouse):
+    whole = json.dumps({"page_id": 1, "body": bundle({"id": "a"})})
+    (landing / "Patient").mkdir(parents=True)
+    (landing / "Patient" / "part-0.json").write_text(f"{whole}\n{whole[:40]}")
+    load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert rows_of(warehouse.read("patients"), "patient_id") == [("a",)]
+    assert rows_of(warehouse.rejects.read(), "reason", "raw_text") == [("unreadable_page", whole[:40])]
+
+
 @pytest.mark.parametrize(
-    ("cap", "last_entry", "extracted", "loaded"), [(0, None, 0, 0), (3, (3, 0), 2, 1), (4, (3, 1), 3, 2), (9, (3, 2), 4, 3)]
+    ("cap", "last_entry", "extracted", "loaded"),
+    [(0, None, 0, 0), (3, (3, 0), 2, 1), (4, (3, 1), 3, 2), (9, (3, 2), 4, 3)],
 )
 def test_the_cap_counts_entries_before_validation(landing, warehouse, cap, last_entry, extracted, loaded):
     land(landing, "Patient", 1, bundle({"id": "a"}, None, {"resourceType": "Group"}))
@@ -94,7 +108,8 @@ def test_the_cap_counts_entries_before_validation(landing, warehouse, cap, last_
     land(landing, "Patient", 3, bundle({"id": "a"}, {"id": "b"}, {"id": "c"}))
     land(landing, "Patient", 4, "<html>")
     (result,) = load_landing(str(landing), warehouse, max_records=cap, kinds=[PATIENT])
-    assert (result.last_entry, result.entry.records_extracted, result.entry.records_loaded) == (last_entry, extracted, loaded)
+    assert result.last_entry == last_entry
+    assert (result.entry.records_extracted, result.entry.records_loaded) == (extracted, loaded)
 
 
 def test_a_failing_type_is_logged_and_the_others_load(spark, landing, warehouse, monkeypatch):
@@ -122,6 +137,21 @@ def test_a_stopped_run_leaves_whole_loads_and_can_be_run_again(spark, landing, w
     assert rows_of(restarted, *COUNTS) == [(2, 6, 0, 5), (3, 5, 5, 5), (4, 5, 5, 5), (5, 5, 5, 5)]
 
 
+def test_a_lost_cache_and_retried_tasks_change_nothing(spark, awkward, monkeypatch):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    def lose_everything(write, rows) -> None:
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        write(rows.mapInArrow(fail_first_attempt, rows.schema))
+
+    break_writes(monkeypatch, "observations", lose_everything)
+    assert_matches_sql(ingest_observations(spark, awkward), OBSERVATIONS_AFTER_LOAD, awkward)
+
+
 def test_a_run_leaves_nothing_cached(spark, landing, warehouse):
     cached = spark.sparkContext._jsc.getPersistentRDDs().size()
     run_etl(spark, land_clinic(landing), warehouse.folder)
@@ -131,7 +161,9 @@ def test_a_run_leaves_nothing_cached(spark, landing, warehouse):
 @pytest.fixture
 def two_days(spark):
     """Id 'a' arrives first from 2 May, and then late from 1 May."""
-    arrivals = [(2, '{"id": "a", "gender": "second day"}'), (1, '{"id": "a", "gender": "first day"}'), (2, "{}"), (3, "{")]
+    arrivals = [
+        (2, '{"id": "a", "gender": "second day"}'), (1, '{"id": "a", "gender": "first day"}'), (2, "{}"), (3, "{")
+    ]
     rows = [
         {"arrival_id": number, "fetched_at": datetime(2024, 5, day, 23, 30), "resource": text}
         for number, (day, text) in enumerate(arrivals)

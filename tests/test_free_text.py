@@ -91,8 +91,9 @@ def test_harmonized_summary_has_fewer_groups_and_no_fewer_results(spark, sample)
 
 def test_instructions_are_read(spark):
     rows = [{"frequency": text, "dose_value": 10.0} for text in INSTRUCTIONS]
-    read = rows_of(daily_amounts(table_frame(spark, "medications", rows)), "frequency", "schedule", "doses_per_day", "daily_amount")
-    assert {row[0]: row[1:] for row in read} == {text: pytest.approx(expected) for text, expected in INSTRUCTIONS.items()}
+    amounts = daily_amounts(table_frame(spark, "medications", rows))
+    read = {row[0]: row[1:] for row in rows_of(amounts, "frequency", "schedule", "doses_per_day", "daily_amount")}
+    assert read == {text: pytest.approx(expected) for text, expected in INSTRUCTIONS.items()}
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "awkward", "empty"])

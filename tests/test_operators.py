@@ -16,8 +16,10 @@ from chartmill.operators.cooccurrence import shared_pairs
 from chartmill.operators.dedup import first_arrivals, new_records
 from chartmill.operators.history import streaks, with_history, with_next_event
 from chartmill.operators.periods import merge_periods, sum_within_periods
+from chartmill.operators.prefilter import possibly_in
 from chartmill.operators.quantiles import most_frequent, value_summary
 from chartmill.operators.skew import Lookup, find_heavy_keys, salted_join
+from chartmill.session import BROADCAST_BYTES
 from tests.building import frame, session_settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -48,7 +50,9 @@ def test_heavy_keys_are_found_only_above_the_threshold(spark, as_if_huge):
 
 
 def test_history_equals_a_walk_through_each_key(spark, random, either_size):
-    rows = [(random.choice([*KEYS, None, None, None]), place, random.choice([None] * 20 + [1, 5])) for place in range(400)]
+    rows = [
+        (random.choice([*KEYS, None, None, None]), place, random.choice([None] * 20 + [1, 5])) for place in range(400)
+    ]
     amount = F.col("amount")
     actual = with_history(
         frame(spark, "key string, place bigint, amount bigint", random.sample(rows, len(rows))),
@@ -77,7 +81,9 @@ def one_key(spark, as_if_huge):
     """4,000 identical rows, on a session that keeps its 64 shuffle partitions apart."""
     settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
-        yield spark.range(4000, numPartitions=40).select((F.col("id") < 0).alias("key"), (F.col("id") * 0).alias("place"))
+        yield spark.range(4000, numPartitions=40).select(
+            (F.col("id") < 0).alias("key"), (F.col("id") * 0).alias("place")
+        )
 
 
 def test_history_spreads_one_key_of_identical_rows(one_key):
@@ -105,7 +111,10 @@ def test_next_event_is_strictly_later_and_least_of_its_day(spark, random, either
     rows = [(random.choice(KEYS), day(random.randrange(30))) for _ in range(200)]
     events = [(random.choice(KEYS), day(random.randrange(25)), random.choice("xyz")) for _ in range(60)]
     actual = with_next_event(
-        frame(spark, "key string, day date", rows), frame(spark, "key string, day date, name string", events), "key", "day"
+        frame(spark, "key string, day date", rows),
+        frame(spark, "key string, day date, name string", events),
+        "key",
+        "day",
     )
     expected = [
         (key, own_day, min((event for event in by_key(events)[key] if event[0] > own_day), default=None))
@@ -139,12 +148,17 @@ def test_quantiles_are_exact(spark, random, either_size):
 
 def test_most_frequent_skips_nulls_and_takes_the_least_on_a_tie(spark):
     rows = [("a", None)] * 3 + [("a", "y"), ("a", "x"), ("b", "z"), ("b", "z"), ("b", "x"), ("c", None)]
-    assert_same_rows(rows_of(most_frequent(frame(spark, "key string, value string", rows), ["key"], "value")), [("a", "x"), ("b", "z")])
+    assert_same_rows(
+        rows_of(most_frequent(frame(spark, "key string, value string", rows), ["key"], "value")),
+        [("a", "x"), ("b", "z")],
+    )
 
 
 def test_periods_merge_when_they_share_a_day(spark):
     spans = [(0, 10), (1, 2), (5, 6), (10, 11), (12, 12), (12, 12), (20, 21)]
-    periods = frame(spark, "key string, first_day date, last_day date", [("a", day(first), day(last)) for first, last in spans])
+    periods = frame(
+        spark, "key string, first_day date, last_day date", [("a", day(first), day(last)) for first, last in spans]
+    )
     expected = [("a", day(0), day(11), 4), ("a", day(12), day(12), 2), ("a", day(20), day(21), 1)]
     assert_same_rows(rows_of(merge_periods(periods, "key", {"periods": F.lit(1)})), expected)
 
@@ -173,12 +187,23 @@ def test_first_arrival_is_kept_whole(spark):
 
 
 def test_only_unseen_ids_and_all_null_ids_are_new(spark, either_size):
-    batch = frame(spark, "id string, arrival bigint", [("a", 2), ("a", 1), (None, 3), (None, 3), ("b", 4), ("B", 5), ("", 6)])
+    batch = frame(
+        spark, "id string, arrival bigint", [("a", 2), ("a", 1), (None, 3), (None, 3), ("b", 4), ("B", 5), ("", 6)]
+    )
     stored = frame(spark, "id string", [("b",), (None,)])
     expected = [("a", 1), (None, 3), (None, 3), ("B", 5), ("", 6)]
     assert_same_rows(rows_of(new_records(batch, 7, stored, "id", ["arrival"])), expected)
 
 
+@pytest.mark.parametrize(("allowed_bytes", "most_strays"), [(2**20, 400), (2200, 20_000), (100, 98_000)])
+def test_prefilter_keeps_every_match_and_few_others(spark, allowed_bytes, most_strays):
+    table = spark.range(100_000).selectExpr("concat('id-', id) AS key", "id < 2000 AS wanted")
+    with session_settings(spark, {BROADCAST_BYTES: str(allowed_bytes)}):
+        kept = dict(rows_of(possibly_in(table, table.where("wanted"), 2000, "key").groupBy("wanted").count()))
+    assert kept[True] == 2000
+    assert kept[False] <= most_strays
+
+
 def test_components_of_long_chains_stars_and_tangles(spark, random, either_size):
     chain = random.sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 140)), (300, 300)]
@@ -195,14 +220,18 @@ def test_components_of_long_chains_stars_and_tangles(spark, random, either_size)
 def test_chains_are_followed_to_their_end(spark, random, max_nodes_in_one_row):
     groups = {size: {name: name + 1 for name in range(size)} for size in (1, 2, 8, 15, 16)}
     groups |= {100 + group: {name: random.choice([None, *range(14)]) for name in range(12)} for group in range(20)}
-    nodes = [(group, name, following, name, name) for group, links in groups.items() for name, following in links.items()]
+    nodes = [
+        (group, name, following, name, name) for group, links in groups.items() for name, following in links.items()
+    ]
     expected = []
     for group, links in groups.items():
         path = [0]
         while links.get(path[-1]) not in [None, *path]:
             path.append(links[path[-1]])
         expected += [(group, name if name in links else None) for name in path]
-    table = frame(spark, "group bigint, name bigint, next bigint, rank bigint, value bigint", random.sample(nodes, len(nodes)))
+    table = frame(
+        spark, "group bigint, name bigint, next bigint, rank bigint, value bigint", random.sample(nodes, len(nodes))
+    )
     assert_same_rows(rows_of(reachable_nodes(table, max_nodes_in_one_row)), expected)
 
 
@@ -213,4 +242,6 @@ def test_shared_pairs_are_counted_exactly(spark, random, either_size, items_per_
     owners = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     expected = [(a, b, both, owners[a], owners[b], len(baskets)) for (a, b), both in pairs.items() if both > 1]
-    assert_same_rows(rows_of(shared_pairs(frame(spark, "owner string, item bigint", holdings), items_per_tile)), expected)
+    assert_same_rows(
+        rows_of(shared_pairs(frame(spark, "owner string, item bigint", holdings), items_per_tile)), expected
+    )

@@ -36,7 +36,12 @@ def test_reports_read_only_the_columns_they_need(spark, sample, report, scans):
 
 @pytest.mark.parametrize(
     ("report", "shuffles"),
-    [(labs.lab_result_summary, 1), (medications.medication_summary, 1), (encounters.encounter_trends, 1), (runs.run_history, 0)],
+    [
+        (labs.lab_result_summary, 1),
+        (medications.medication_summary, 1),
+        (encounters.encounter_trends, 1),
+        (runs.run_history, 0),
+    ],
 )
 def test_top_rows_need_no_global_sort(spark, sample, report, shuffles):
     plan = plan_of(report(spark, sample))
@@ -67,6 +72,8 @@ def test_only_a_counted_small_batch_is_broadcast(spark, sample):
     stored = read_table(spark, sample, "observations")
     batch = stored.where("is_abnormal")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        small, large = (plan_of(new_records(batch, rows, stored, "observation_id", ["loaded_at"])) for rows in (10**3, 10**10))
+        small, large = (
+            plan_of(new_records(batch, rows, stored, "observation_id", ["loaded_at"])) for rows in (10**3, 10**10)
+        )
     assert small.count("BroadcastExchange") == 1
     assert "Broadcast" not in large and large.count("Exchange hashpartitioning") == 2

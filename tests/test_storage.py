@@ -65,6 +65,15 @@ def test_the_newest_version_is_plain_parquet(spark, table):
     assert spark.read.parquet(table.versions()[-1]).count() == 3
 
 
+def test_a_published_report_drops_only_its_own_old_editions(spark, table):
+    table.rewrite(spark.range(1))
+    restarted = Table(spark, table.folder, table.columns, editions_kept=2)
+    for size in (2, 3, 4):
+        restarted.rewrite(spark.range(size))
+    assert [Path(version).name for version in table.versions()] == ["v00000001", "v00000003", "v00000004"]
+    assert ids(table) == [0, 1, 2, 3]
+
+
 @pytest.fixture
 def fragmented(spark, table) -> Table:
     for _ in range(4):
@@ -98,7 +107,8 @@ def test_compaction_that_stops_midway_changes_nothing(fragmented, monkeypatch):
 
 
 def test_csv_text_survives_any_reader(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', '"', "one\ntwo", "one\r\ntwo", "one\rtwo", " padded\t", " ", "#1", "back\\slash\\", "µ李😀", "", None]
+    line_breaks = ["one\ntwo", "one\r\ntwo", "one\rtwo"]
+    texts = ["a,b", 'say "hi"', '"', *line_breaks, " padded\t", " ", "#1", "back\\slash\\", "µ李😀", "", None]
     report = frame(spark, "text string, place bigint", [(text, place) for place, text in enumerate(texts, 1)])
     write_csv(report.repartition(4), [F.asc("place")], str(tmp_path), "report.csv")
     with open(tmp_path / "report.csv", encoding="utf-8", newline="") as written:
@@ -111,7 +121,9 @@ def test_a_repeated_export_replaces_its_file_and_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
     write_csv(spark.range(3), [F.asc("id")], str(tmp_path), "report.csv")
     write_csv(spark.range(0), [F.asc("id")], str(tmp_path), "report.csv")
-    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"notes.txt": "mine", "report.csv": "id\n"}
+    assert {
+        path.name: path.read_text() for path in tmp_path.glob("[!.]*")
+    } == {"notes.txt": "mine", "report.csv": "id\n"}
 
 
 def session_on(master: str, settings: dict):
