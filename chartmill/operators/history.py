@@ -39,7 +39,7 @@ def with_history(
     if heavy is None:
         return rows.withColumns(measures.windowed(keys, order))
     light = rows.where(~heavy.is_heavy).withColumns(measures.windowed(keys, order))
-    return light.unionByName(_window_in_slices(_slice(rows, keys, order, heavy), keys, order, measures))
+    return light.unionByName(_window_in_slices(rows, keys, order, measures, heavy))
 
 
 @dataclass(frozen=True)
@@ -85,13 +85,17 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str], heavy: He
     return materialize(ranged.drop("_input_partition").withColumn("_slice", F.spark_partition_id()))
 
 
-def _window_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: _Measures) -> DataFrame:
-    slice_keys = [*keys, "_slice"]
+def _window_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: _Measures, heavy: HeavyKeys
+) -> DataFrame:
+    sliced, slice_keys = _slice(rows, keys, order, heavy), [*keys, "_slice"]
     summaries = sliced.groupBy(*slice_keys).agg(*measures.summarized(order))
     across = measures.of_summaries().windowed(keys, ["_slice"])
     carried = summaries.withColumns(across).select(*slice_keys, F.struct(*across).alias("_carried"))
+    # One task per slice. A heavy key compresses so well that adaptive execution would merge them again.
+    within = sliced.repartitionById(heavy.pieces, "_slice").withColumns(measures.windowed(slice_keys, order))
     # `carried` has at most one row per slice plus one per heavy key, and both numbers are bounded.
-    joined = join_on(sliced.withColumns(measures.windowed(slice_keys, order)), F.broadcast(carried), slice_keys)
+    joined = join_on(within, F.broadcast(carried), slice_keys)
     corrected = {
         **{name: F.col(name) + F.col(f"_carried.{name}") for name in measures.totals},
         **{name: F.coalesce(name, f"_carried.{name}") for name in measures.latest},

@@ -72,30 +72,28 @@ def test_history_equals_a_walk_through_each_key(spark, random, either_size):
 
 
 def largest_task_share(rows) -> float:
-    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).agg(F.count("measure")))]
-    return max(sizes) / sum(sizes)
+    sizes = Counter(task for task, _ in rows_of(rows.select(F.spark_partition_id(), "measure")))
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.fixture
 def one_key(spark, as_if_huge):
-    """4,000 identical rows, on a session that keeps its 64 shuffle partitions apart."""
-    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
-        yield spark.range(4000, numPartitions=40).select(
-            (F.col("id") < 0).alias("key"), (F.col("id") * 0).alias("place")
-        )
+    """4,000 identical rows in 40 partitions."""
+    return spark.range(4000, numPartitions=40).selectExpr("id < 0 AS key", "id div 4000 AS place")
 
 
 def test_history_spreads_one_key_of_identical_rows(one_key):
     numbered = with_history(one_key, ["key"], ["place"], totals={"measure": F.lit(1)})
     assert sorted(rows_of(numbered, "measure")) == [(number,) for number in range(4000)]
-    assert largest_task_share(numbered) < 0.2
+    assert largest_task_share(numbered) < 0.1
 
 
 def test_salted_join_spreads_one_key_of_identical_rows(spark, one_key):
-    joined = salted_join(one_key, frame(spark, "key boolean, measure bigint", [(False, 1)]), ["key"])
-    assert joined.count() == 4000
-    assert largest_task_share(joined) < 0.2
+    apart = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, apart):
+        joined = salted_join(one_key, frame(spark, "key boolean, measure bigint", [(False, 1)]), ["key"])
+        assert joined.count() == 4000
+        assert largest_task_share(joined) < 0.2
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
