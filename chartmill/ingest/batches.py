@@ -63,19 +63,28 @@ def checked_batch(raw: DataFrame, kind: ResourceKind, order: Sequence[str]) -> I
 
 @dataclass(frozen=True)
 class StagedLoad:
-    """A load whose files are written but not yet visible. `rejects` is None if there are none."""
+    """A load whose files are written but not yet visible.
+
+    `rejects` is None if there are none. The records are new to the table's loads in `checked_against`.
+    """
 
     records_extracted: int
     records_loaded: int
     last_arrival: Row | None
     rejects: StagedRows | None
     records: StagedRows
+    checked_against: list[str]
 
     def commit(self) -> None:
         """Publish the rejects and then the records, so that stored records never lack their rejects."""
-        if self.rejects:
-            self.rejects.commit()
-        self.records.commit()
+        try:
+            self.records.table.require_unchanged(self.checked_against)
+            if self.rejects:
+                self.rejects.commit()
+            if self.records_loaded:
+                self.records.commit()
+        finally:
+            self.discard()
 
     def discard(self) -> None:
         """Drop whatever was not committed."""
@@ -87,6 +96,7 @@ class StagedLoad:
 def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag: str) -> StagedLoad:
     """Write a batch's rejects and its new records. The count of new records is taken from the files."""
     table = warehouse.table(batch.kind.table)
+    loads = table.loads()
 
     def stage_rejects() -> StagedRows | None:
         if not batch.rejected:
@@ -94,12 +104,12 @@ def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag
         return warehouse.rejects.stage(batch.rejects().hint("rebalance"), f"{tag}-{batch.kind.table}")
 
     def stage_records() -> StagedRows:
-        return table.stage(batch.records_missing_from(table.read()).withColumn("loaded_at", loaded_at), tag)
+        return table.stage(batch.records_missing_from(table.read(loads)).withColumn("loaded_at", loaded_at), tag)
 
     attempts = attempt_together(warehouse.spark, [stage_records, stage_rejects])
     try:
         records, rejects = (attempt.result() for attempt in attempts)
-        return StagedLoad(batch.accepted, records.read().count(), batch.last_arrival, rejects, records)
+        return StagedLoad(batch.accepted, records.read().count(), batch.last_arrival, rejects, records, loads)
     except BaseException:
         for written in filter(None, finished_results(attempts)):
             written.discard()

@@ -36,7 +36,11 @@ def _find_centres(points: DataFrame, segments: int) -> list[list[float]]:
     if len(few) <= segments:
         return [row.point for row in few]
     vectors = located.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=segments, weightCol="weight", maxIter=100, tol=5e-3, seed=0).fit(vectors)
+    # The better start can pick too few centres among points that nearly coincide; the random one cannot.
+    for start in ("k-means||", "random"):
+        model = KMeans(k=segments, initMode=start, weightCol="weight", maxIter=100, tol=5e-3, seed=0).fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -38,8 +38,8 @@ def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse, tag: st
     with checked_batch(dated, kind, ["loaded_at", "arrival_id"]) as batch:
         extracted = dict(batch.records().groupBy("loaded_at").count().collect())
         load = stage_load(batch, warehouse, F.col("loaded_at"), tag)
-    load.commit()
     loaded = dict(load.records.read().groupBy("loaded_at").count().collect())
+    load.commit()
     return [LogEntry(day, kind.table, count, loaded.get(day, 0)) for day, count in extracted.items()]
 
 

@@ -1,11 +1,14 @@
 """Merging the many small files that frequent loads leave behind."""
 
+import logging
 from dataclasses import dataclass
 from math import ceil
 
 from chartmill.sources import files
 from chartmill.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_FILE_BYTES = 128 * 2**20
 
 
@@ -23,11 +26,13 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
 
     The new files become the table's next version in one rename, so a stop loses and doubles no row.
     The old files are left for reports that are still reading them; deleting them later is up to the
-    retention policy. No load may run on the table at the same time.
+    retention policy. If a load commits meanwhile, the compaction fails and changes nothing.
     """
     rows = table.read()
     files_before = len(rows.inputFiles())
     wanted = max(1, ceil(files.total_bytes(table.spark, table.create()) / target_file_bytes))
     if wanted < files_before:
         table.rewrite(rows.coalesce(wanted), files.unique_name("compacted"))
-    return Compaction(files_before, len(table.read().inputFiles()), table.versions()[:-1])
+    files_after = len(table.read().inputFiles())
+    logger.info("Compacted %s from %d files into %d", table.folder, files_before, files_after)
+    return Compaction(files_before, files_after, table.versions()[:-1])

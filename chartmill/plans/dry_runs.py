@@ -4,10 +4,10 @@ Each runs the real job against a private copy in scratch space and returns what
 snapshot itself is only read. The clock stands still, so that a dry run is repeatable.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from chartmill.schemas import (
 from chartmill.session import run_together
 from chartmill.sources.datasets import read_page_archive, read_raw_resources
 from chartmill.sources.landing import land_pages, read_all_pages
-from chartmill.sources.scratch import scratch_path
+from chartmill.sources.scratch import scratch_folder, scratch_path
 from chartmill.sources.warehouse import Warehouse
 
 TRIAL_RECORDS = 100
@@ -42,42 +42,40 @@ def stopped_clock() -> datetime:
     return datetime(2025, 10, 1)
 
 
-class Sandbox(NamedTuple):
-    """A landing folder and a warehouse in scratch space."""
-
-    landing: str
-    warehouse: Warehouse
-
-
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse in scratch space that has no tables yet."""
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def open_sandbox(
+@contextmanager
+def sandbox(
     spark: SparkSession,
     snapshot: str,
     tables: Iterable[str] = WAREHOUSE_TABLES,
     kinds: Sequence[ResourceKind] = RESOURCE_KINDS,
-) -> Sandbox:
-    """Land the snapshot's pages of the given kinds, and copy the given tables."""
-    sandbox = Sandbox(scratch_path(spark, "landing"), scratch_warehouse(spark))
+) -> Iterator[tuple[str, Warehouse]]:
+    """A landing folder with the snapshot's pages of `kinds`, and a warehouse with copies of its `tables`.
+
+    The landing folder lasts for the `with` block. The warehouse stays, so that results can be read.
+    """
+    warehouse = scratch_warehouse(spark)
     wanted = F.col("resource_type").isin([kind.resource_type for kind in kinds])
-    landing = partial(land_pages, read_page_archive(spark, snapshot).where(wanted), sandbox.landing, kinds)
-    run_together(spark, [landing, partial(restore_tables, snapshot, sandbox.warehouse, tables)])
-    return sandbox
+    with scratch_folder(spark, "landing") as landing:
+        land = partial(land_pages, read_page_archive(spark, snapshot).where(wanted), landing.path, kinds)
+        run_together(spark, [land, partial(restore_tables, snapshot, warehouse, tables)])
+        yield landing.path, warehouse
 
 
 def etl_full_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Load all archived pages on top of the snapshot's tables; return the log rows with table sizes."""
-    landing, warehouse = open_sandbox(spark, snapshot)
-    return run_etl(spark, landing, warehouse.folder, stopped_clock)
+    with sandbox(spark, snapshot) as (landing, warehouse):
+        return run_etl(spark, landing, warehouse.folder, stopped_clock)
 
 
 def etl_capped_run(spark: SparkSession, snapshot: str, max_records: int = TRIAL_RECORDS) -> DataFrame:
     """Load only the first entries of each type, as a trial; also tell where each type was cut off."""
-    landing, warehouse = open_sandbox(spark, snapshot)
-    results = load_landing(landing, warehouse, stopped_clock, max_records)
+    with sandbox(spark, snapshot) as (landing, warehouse):
+        results = load_landing(landing, warehouse, stopped_clock, max_records)
     cuts = literal_rows(
         spark,
         {"resource": "string", "last_page_id": "bigint", "last_entry_pos": "int"},
@@ -88,15 +86,15 @@ def etl_capped_run(spark: SparkSession, snapshot: str, max_records: int = TRIAL_
 
 def etl_repeat_run(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build a warehouse from nothing and load the same pages again, to show what a rerun adds."""
-    landing, warehouse = open_sandbox(spark, snapshot, tables=())
-    first = run_etl(spark, landing, warehouse.folder, stopped_clock)
-    second = run_etl(spark, landing, warehouse.folder, stopped_clock)
+    with sandbox(spark, snapshot, tables=()) as (landing, warehouse):
+        first = run_etl(spark, landing, warehouse.folder, stopped_clock)
+        second = run_etl(spark, landing, warehouse.folder, stopped_clock)
     return first.unionByName(second).drop("run_at")
 
 
 def _table_after_load(spark: SparkSession, snapshot: str, kind: ResourceKind) -> DataFrame:
-    landing, warehouse = open_sandbox(spark, snapshot, [kind.table], [kind])
-    (result,) = load_landing(landing, warehouse, stopped_clock, kinds=[kind])
+    with sandbox(spark, snapshot, [kind.table], [kind]) as (landing, warehouse):
+        (result,) = load_landing(landing, warehouse, stopped_clock, kinds=[kind])
     if not result.succeeded:
         raise RuntimeError(f"loading {kind.table} {result.entry.status}")
     return warehouse.read(kind.table)

@@ -27,9 +27,14 @@ def _application_folder(spark: SparkSession, root: str) -> str:
     return folder.path
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> files.OwnFolder:
+    """An unused folder on shared storage, for use in a `with` block that removes it at its end."""
+    return files.OwnFolder(spark, _application_folder(spark, shared_root(spark)), purpose)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_root(spark))}/{files.unique_name(purpose)}"
+    return scratch_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

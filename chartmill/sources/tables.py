@@ -23,6 +23,10 @@ from chartmill.sources import files
 _VERSIONS = "v[0-9]*"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job wrote to a table while this one was computing from it."""
+
+
 class Table:
     """A table with declared columns in its own folder.
 
@@ -34,13 +38,27 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.columns = columns
-        self.editions_kept = editions_kept
+        self._editions_kept = editions_kept
         self._own_versions: list[files.OwnFolder] = []
 
     def versions(self) -> list[str]:
-        """The version folders, oldest first. All but the last are superseded and never read."""
+        """The version folders, oldest first. All but the last are superseded."""
         return files.matching(self.spark, self.folder, _VERSIONS)
 
+    def loads(self, tag_prefix: str = "") -> list[str]:
+        """The folders that hold the table's rows as of now, or those written under tags with a prefix."""
+        versions = self.versions()
+        return files.matching(self.spark, versions[-1], f"load={tag_prefix}*") if versions else []
+
+    def has(self, tag: str) -> bool:
+        """Whether a write under this tag was committed."""
+        return self._folder_of(tag) is not None
+
+    def require_unchanged(self, loads: list[str]) -> None:
+        """Fail unless the table still consists of `loads`. This catches overlapping jobs; it is no lock."""
+        if self.loads() != loads:
+            raise ConcurrentWriteError(f"another job wrote to {self.folder} meanwhile")
+
     def create(self) -> str:
         """Create the table if it is absent; return the folder of its newest version."""
         if versions := self.versions():
@@ -48,32 +66,26 @@ class Table:
         files.make_folder(self.spark, self._version(1))
         return self._version(1)
 
-    def read(self, tag_prefix: str = "") -> DataFrame:
-        """The rows stored as of now under tags with that prefix; none if the table was never loaded.
+    def read(self, loads: list[str] | None = None) -> DataFrame:
+        """The rows stored as of now, or those in the given folders; none if the table was never loaded.
 
-        The loads are named one by one. Spark takes two scans of the same folder for the same rows,
+        The folders are named one by one. Spark takes two scans of the same folder for the same rows,
         and would mix up reads from before and after an append.
         """
-        versions = self.versions()
-        loads = files.matching(self.spark, versions[-1], f"load={tag_prefix}*") if versions else []
-        return self.read_files(*loads) if loads else no_rows(self.spark, self.columns)
+        loads = self.loads() if loads is None else loads
+        return self.spark.read.schema(ddl(self.columns)).parquet(*loads) if loads else no_rows(self.spark, self.columns)
 
     def stream(self) -> DataFrame:
         """The newest version's rows and later appends, as a stream. After a rewrite, start it afresh."""
         reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
         return reader.parquet(self.create())
 
-    def has(self, tag: str) -> bool:
-        """Whether a write under this tag was committed."""
-        return self._folder_of(tag) is not None
-
     def stage(self, rows: DataFrame, tag: str) -> "StagedRows":
         """Write rows where readers cannot see them yet."""
         if stored := self._folder_of(tag):
             return StagedRows(self, tag, stored, None)
-        with self._staging() as staging:
-            self.write_files(rows, staging.path)
-        return StagedRows(self, tag, staging.path, staging)
+        with self._staged(rows, tag) as staging:
+            return StagedRows(self, tag, f"{staging.path}/load={tag}", staging)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows to the table; return them as stored."""
@@ -86,28 +98,25 @@ class Table:
         tag = tag or files.unique_name("rewrite")
         if self.has(tag):
             return
-        versions = self.versions()
+        versions, replaced = self.versions(), self.loads()
         newest = int(versions[-1].rpartition("/v")[2]) if versions else 0
-        with self._staging() as version:
-            self.write_files(rows, f"{version.path}/load={tag}")
+        with self._staged(rows, tag) as version:
+            self.require_unchanged(replaced)
             version.rename(self._version(newest + 1))
         self._own_versions.append(version)
-        if self.editions_kept and len(self._own_versions) > self.editions_kept:
+        if self._editions_kept and len(self._own_versions) > self._editions_kept:
             self._own_versions.pop(0).remove()
 
-    def read_files(self, *folders: str) -> DataFrame:
-        """The rows in some of the table's folders."""
-        return self.spark.read.schema(ddl(self.columns)).parquet(*folders)
-
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows into a new folder with the table's columns, matched by name."""
         conform(rows, self.columns).write.parquet(folder)
 
     @contextmanager
-    def _staging(self) -> Iterator[files.OwnFolder]:
-        """A hidden folder that is removed if the block fails."""
+    def _staged(self, rows: DataFrame, tag: str) -> Iterator[files.OwnFolder]:
+        """A hidden folder with the rows as its only load. It is removed if the write or the block fails."""
         staging = files.OwnFolder(self.spark, self.folder, "_staging")
         try:
+            self.write_files(rows, f"{staging.path}/load={tag}")
             yield staging
         except BaseException:
             staging.remove()
@@ -131,13 +140,14 @@ class StagedRows:
 
     def read(self) -> DataFrame:
         """The rows as written. A DataFrame taken before `commit` is not valid after it."""
-        return self.table.read_files(self.folder)
+        return self.table.read([self.folder])
 
     def commit(self) -> None:
         """Make the rows part of the table."""
         if self.staging:
             target = f"{self.table.create()}/load={self.tag}"
             files.rename(self.table.spark, self.folder, target)
+            self.staging.remove()
             self.folder, self.staging = target, None
 
     def discard(self) -> None:

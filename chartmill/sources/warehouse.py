@@ -71,10 +71,10 @@ class Warehouse:
         return run_ids
 
     def _take_run_ids(self, count: int) -> range:
+        """Ids after all that are logged, and after those that this object's other threads are about to log."""
+        newest = self.read("run_log").select("run_id").orderBy(F.desc("run_id")).first()
+        last_logged = newest.run_id if newest else 0
         with self._run_id_lock:
-            if self._last_run_id is None:
-                newest = self.read("run_log").select("run_id").orderBy(F.desc("run_id")).first()
-                self._last_run_id = newest.run_id if newest else 0
-            first = self._last_run_id + 1
-            self._last_run_id += count
-            return range(first, first + count)
+            last = last_logged if self._last_run_id is None else max(last_logged, self._last_run_id)
+            self._last_run_id = last + count
+        return range(last + 1, last + count + 1)

@@ -33,6 +33,9 @@ def ingest_stream(
     Without an `interval` it stops when all landed pages are done. Each resource type is a stream of
     its own with one log row per batch. A type that fails is logged and stops where it was, so the
     next start retries its pages, while the other types go on.
+
+    Within a batch an id's first version is the one with the lowest page id. Between batches the
+    earlier batch wins, so pages should land in the order of their ids.
     """
     warehouse.create_tables()
     started = []

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from chartmill.operators.frames import stack
 from chartmill.plans.dry_runs import scratch_warehouse
 from chartmill.plans.restore import restore_tables
-from chartmill.schemas import ENCOUNTER, MEDICATION, OBSERVATION, PATIENT, RESOURCE_KINDS
+from chartmill.schemas import ENCOUNTER, MEDICATION, OBSERVATION, PATIENT, RESOURCE_KINDS, ResourceKind
 from chartmill.sources.datasets import read_page_archive, read_raw_resources, read_table
 from chartmill.sources.landing import land_pages
-from chartmill.sources.scratch import scratch_path
+from chartmill.sources.scratch import scratch_folder, scratch_path
+from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.alerts import start_alerts
 from chartmill.streaming.ingest import ingest_stream
 from chartmill.streaming.sinks import STREAM_TAGS, LiveReport
@@ -42,35 +43,37 @@ def in_parts(rows: DataFrame, arrival: str, parts: int = 2) -> list[DataFrame]:
 def replay(rows: DataFrame, arrival: str, start: Callable[..., LiveReport], parts: int = 2) -> DataFrame:
     """Feed the rows to `start(stream, output=..., checkpoint=...)`; return what it published."""
     spark = rows.sparkSession
-    inbox, output, checkpoint = (scratch_path(spark, purpose) for purpose in ("inbox", "output", "checkpoint"))
-    for part in in_parts(rows, arrival, parts):
-        part.write.mode("append").parquet(inbox)
-        report = start(spark.readStream.schema(rows.schema).parquet(inbox), output=output, checkpoint=checkpoint)
-        report.query.awaitTermination()
+    output, checkpoint = scratch_path(spark, "output"), scratch_path(spark, "checkpoint")
+    with scratch_folder(spark, "inbox") as inbox:
+        for part in in_parts(rows, arrival, parts):
+            part.write.mode("append").parquet(inbox.path)
+            stream = spark.readStream.schema(rows.schema).parquet(inbox.path)
+            report = start(stream, output=output, checkpoint=checkpoint)
+            report.query.awaitTermination()
     return report.published.read()
 
 
+def _streamed_records(warehouse: Warehouse, kind: ResourceKind) -> DataFrame:
+    table = warehouse.table(kind.table)
+    return table.read(table.loads(STREAM_TAGS)).select(
+        F.lit(kind.table).alias("table_name"),
+        F.col(kind.key).alias("record_id"),
+        "patient_id",
+        F.col(kind.date_column).alias("record_date"),
+        *(F.col(source).alias(name) for name, source in _DIGEST_COLUMNS[kind].items()),
+    )
+
+
 def stream_ingest(spark: SparkSession, snapshot: str, parts: int = 2) -> DataFrame:
     """Stream the archived pages into a copy of the snapshot's tables; list the records inserted."""
-    landing, checkpoint = scratch_path(spark, "landing"), scratch_path(spark, "checkpoint")
-    warehouse = scratch_warehouse(spark)
+    warehouse, checkpoint = scratch_warehouse(spark), scratch_path(spark, "checkpoint")
     restore_tables(snapshot, warehouse, [kind.table for kind in RESOURCE_KINDS])
-    for pages in in_parts(read_page_archive(spark, snapshot), "page_id", parts):
-        land_pages(pages, landing)
-        if failed := ingest_stream(landing, warehouse, checkpoint):
-            raise RuntimeError(f"streaming into {', '.join(failed)} failed")
-    return stack(
-        warehouse.table(kind.table)
-        .read(tag_prefix=STREAM_TAGS)
-        .select(
-            F.lit(kind.table).alias("table_name"),
-            F.col(kind.key).alias("record_id"),
-            "patient_id",
-            F.col(kind.date_column).alias("record_date"),
-            *(F.col(source).alias(name) for name, source in columns.items()),
-        )
-        for kind, columns in _DIGEST_COLUMNS.items()
-    )
+    with scratch_folder(spark, "landing") as landing:
+        for pages in in_parts(read_page_archive(spark, snapshot), "page_id", parts):
+            land_pages(pages, landing.path)
+            if failed := ingest_stream(landing.path, warehouse, checkpoint):
+                raise RuntimeError(f"streaming into {', '.join(failed)} failed")
+    return stack(_streamed_records(warehouse, kind) for kind in RESOURCE_KINDS)
 
 
 def stream_abnormal_alerts(spark: SparkSession, snapshot: str, parts: int = 2) -> DataFrame:

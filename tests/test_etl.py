@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from chartmill.plans.backfill import run_backfill
 from chartmill.plans.dry_runs import ingest_observations
 from chartmill.plans.duckdb_sql import OBSERVATIONS_AFTER_LOAD
-from chartmill.plans.etl import load_landing, run_etl
+from chartmill.plans.etl import load_landing, run_etl, stage_pages
 from chartmill.plans.restore import restore_tables
 from chartmill.schemas import ENCOUNTER, PATIENT
 from chartmill.sources.landing import land_pages
-from chartmill.sources.tables import Table
+from chartmill.sources.tables import ConcurrentWriteError, Table
+from chartmill.sources.warehouse import LogEntry, Warehouse
 from tests.building import NOON, bundle, land, table_frame
 from tests.clinic import land_clinic
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
@@ -137,6 +138,21 @@ def test_a_stopped_run_leaves_whole_loads_and_can_be_run_again(spark, landing, w
     assert rows_of(restarted, *COUNTS) == [(2, 6, 0, 5), (3, 5, 5, 5), (4, 5, 5, 5), (5, 5, 5, 5)]
 
 
+def test_of_two_overlapping_loads_the_second_stores_nothing(spark, warehouse):
+    pages = table_frame(spark, "bundle_pages", [{"page_id": 1, "body": bundle({"id": "a"})}])
+    first, second = (stage_pages(pages, PATIENT, warehouse, NOON, tag) for tag in ("first", "second"))
+    first.commit()
+    with pytest.raises(ConcurrentWriteError):
+        second.commit()
+    assert warehouse.read("patients").count() == 1
+
+
+def test_run_ids_continue_after_another_job(spark, warehouse):
+    entry = LogEntry(NOON, "patients", 0, 0)
+    jobs = [warehouse, Warehouse(spark, warehouse.folder), warehouse]
+    assert [list(job.log([entry, entry])) for job in jobs] == [[1, 2], [3, 4], [5, 6]]
+
+
 def test_a_lost_cache_and_retried_tasks_change_nothing(spark, awkward, monkeypatch):
     def fail_first_attempt(batches):
         yield from batches

@@ -12,7 +12,7 @@ from chartmill.sources import files
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.datasets import read_table
 from chartmill.sources.scratch import materialize, shared_root
-from chartmill.sources.tables import Table
+from chartmill.sources.tables import ConcurrentWriteError, Table
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -106,6 +106,19 @@ def test_compaction_that_stops_midway_changes_nothing(fragmented, monkeypatch):
     assert ids(fragmented) == sorted([0, 1, 2] * 4)
 
 
+def test_compaction_gives_way_to_a_load_that_commits_meanwhile(spark, fragmented, monkeypatch):
+    late_load, write_files = fragmented.stage(spark.range(7, 8), "late"), fragmented.write_files
+
+    def write_slowly(rows, folder: str) -> None:
+        write_files(rows, folder)
+        late_load.commit()
+
+    monkeypatch.setattr(fragmented, "write_files", write_slowly)
+    with pytest.raises(ConcurrentWriteError):
+        compact(fragmented)
+    assert ids(fragmented) == sorted([0, 1, 2] * 4 + [7])
+
+
 def test_csv_text_survives_any_reader(spark, tmp_path):
     line_breaks = ["one\ntwo", "one\r\ntwo", "one\rtwo"]
     texts = ["a,b", 'say "hi"', '"', *line_breaks, " padded\t", " ", "#1", "back\\slash\\", "µ李😀", "", None]
