@@ -35,7 +35,7 @@ class CheckedBatch:
 
     def rejects(self) -> DataFrame:
         """Everything else, in the columns of the rejects table."""
-        return explain_rejects(self.rows, self.kind)
+        return explain_rejects(self.rows, F.lit(self.kind.resource_type))
 
     def records_missing_from(self, stored: DataFrame) -> DataFrame:
         """The records that a load into `stored` inserts."""

@@ -12,7 +12,7 @@ PAGE_ORDER = ("page_id", "entry_pos")
 
 def _parse(pages: DataFrame) -> DataFrame:
     """Add `bundle`, null unless the body is a JSON object with well-shaped `entry` and `link`."""
-    return with_json_object(pages, "body", BUNDLE_FIELDS, "bundle")
+    return with_json_object(pages, F.col("body"), BUNDLE_FIELDS, "bundle")
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def _resource_texts() -> Column:
 def list_entries(pages: DataFrame) -> DataFrame:
     """The resources on readable pages, with the type and id that each declares. Nothing is validated."""
     entries = unnest_pages(pages).where(F.col("entry_pos").isNotNull())
-    return with_json_object(entries, "resource", "resourceType string, id string", "header").select(
+    return with_json_object(entries, F.col("resource"), "resourceType string, id string", "header").select(
         *PAGE_ORDER,
         "resource_type",
         F.col("header.resourceType").alias("declared_type"),

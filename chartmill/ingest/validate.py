@@ -10,40 +10,54 @@ A resource is rejected on its own and never affects another. The reason is the f
 Missing fields, nulls, empty arrays and undeclared fields are all accepted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import conform
 from chartmill.operators.json_objects import with_json_object
-from chartmill.schemas import REJECTS, ResourceKind
+from chartmill.schemas import REJECTS, RESOURCE_KINDS, ResourceKind
 
 
 def parse_resources(raw: DataFrame, kind: ResourceKind) -> DataFrame:
     """Read the JSON in `resource`; add it as the struct `document`, and the flag `accepted`."""
+    return _parse(raw, F.col("resource"), kind)
+
+
+def _parse(raw: DataFrame, text: Column, kind: ResourceKind) -> DataFrame:
     declared_type = F.coalesce("document.resourceType", F.lit(kind.resource_type))
     accepted = F.col("document").isNotNull() & (declared_type == kind.resource_type)
-    return with_json_object(raw, "resource", kind.json_fields, "document").withColumn("accepted", accepted)
+    return with_json_object(raw, text, kind.json_fields, "document").withColumn("accepted", accepted)
 
 
-def explain_rejects(checked: DataFrame, kind: ResourceKind) -> DataFrame:
+def explain_rejects(checked: DataFrame, expected_type: Column) -> DataFrame:
     """The rows that are not `accepted`, with reason and raw text, in the columns of the rejects table.
 
     Only these few rows are parsed a second time, to tell broken JSON from a wrong shape.
     """
-    rejects = with_json_object(checked.where(~F.col("accepted")), "resource", "resourceType string", "header")
+    rejects = with_json_object(checked.where(~F.col("accepted")), F.col("resource"), "resourceType string", "header")
     raw_text = F.col("resource")
     reason = (
         F.when(F.col("header").isNull(), "unreadable")
-        .when(F.col("header.resourceType") != kind.resource_type, "wrong_type")
+        .when(F.col("header.resourceType") != expected_type, "wrong_type")
         .otherwise("wrong_shape")
     )
     if "unreadable_body" in checked.columns:
         raw_text = F.coalesce(raw_text, "unreadable_body")
         reason = F.when(F.col("entry_pos").isNull(), "unreadable_page").otherwise(reason)
-    explained = {"resource_type": F.lit(kind.resource_type), "reason": reason, "raw_text": raw_text}
+    explained = {"resource_type": expected_type, "reason": reason, "raw_text": raw_text}
     return conform(rejects.withColumns(explained), REJECTS)
 
 
 def find_rejects(raw: DataFrame, kind: ResourceKind) -> DataFrame:
-    """The rejects among raw resources or unnested pages of one kind."""
-    return explain_rejects(parse_resources(raw, kind), kind)
+    """The rejects among raw resources of one kind."""
+    return explain_rejects(parse_resources(raw, kind), F.lit(kind.resource_type))
+
+
+def find_entry_rejects(entries: DataFrame) -> DataFrame:
+    """The rejects among unnested pages of all four kinds, in one scan. Pages of other types are passed over."""
+    expected_type = F.col("resource_type")
+    remaining = entries.where(expected_type.isin([kind.resource_type for kind in RESOURCE_KINDS]))
+    for kind in RESOURCE_KINDS:
+        text_of_this_kind = F.when(expected_type == kind.resource_type, F.col("resource"))
+        remaining = _parse(remaining, text_of_this_kind, kind).where(~F.col("accepted")).drop("document")
+    return explain_rejects(remaining, expected_type)

@@ -1,6 +1,6 @@
 """Strict parsing of a column of JSON objects."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
@@ -10,8 +10,8 @@ _STRICT_JSON = {
 }
 
 
-def with_json_object(rows: DataFrame, text: str, fields: str, parsed: str) -> DataFrame:
-    """Add the struct column `parsed`: the JSON in column `text`, read with the DDL `fields`.
+def with_json_object(rows: DataFrame, text: Column, fields: str, parsed: str) -> DataFrame:
+    """Add the struct column `parsed`: the JSON `text`, read with the DDL `fields`.
 
     It is null unless the text is exactly one well-formed JSON object with arrays and objects
     wherever `fields` declares them.
@@ -20,7 +20,7 @@ def with_json_object(rows: DataFrame, text: str, fields: str, parsed: str) -> Da
     inside a wrapper whose end must be reached. It runs in a generator because Catalyst would
     otherwise copy the call into every filter that it pushes down.
     """
-    wrapped = F.concat(F.lit('{"_values":['), F.col(text), F.lit('],"_ended":true}'))
+    wrapped = F.concat(F.lit('{"_values":['), text, F.lit('],"_ended":true}'))
     schema = f"_values array<struct<{fields}>>, _ended boolean, _corrupt string"
     intact = F.col("_corrupt").isNull() & F.col("_ended") & (F.size("_values") == 1)
     return rows.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.ingest.pages import list_entries, unnest_pages
-from chartmill.ingest.validate import find_rejects
+from chartmill.ingest.validate import find_entry_rejects, find_rejects
 from chartmill.operators.frames import literal_rows, stack
 from chartmill.plans.backfill import run_backfill
 from chartmill.plans.etl import load_landing, run_etl, summarize_run
@@ -141,11 +141,7 @@ def bundle_entries(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def bundle_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """Quarantine the archive's unreadable pages and unloadable entries; return where they are and why."""
-    pages = read_page_archive(spark, snapshot)
-    rejects = stack(
-        find_rejects(unnest_pages(pages.where(F.col("resource_type") == kind.resource_type)), kind)
-        for kind in RESOURCE_KINDS
-    )
+    rejects = find_entry_rejects(unnest_pages(read_page_archive(spark, snapshot)))
     return scratch_warehouse(spark).rejects.append(rejects).select("page_id", "entry_pos", "resource_type", "reason")
 
 

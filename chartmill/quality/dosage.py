@@ -137,9 +137,12 @@ def daily_amounts(medications: DataFrame) -> DataFrame:
 
 
 def find_implausible_doses(medications: DataFrame, factor: float = 10, min_prescriptions: int = 5) -> DataFrame:
-    """The doses at least `factor` times above or below the median of their medication and unit."""
+    """The doses at least `factor` times above or below the median of their medication and unit.
+
+    Prescriptions with an empty name are of all sorts of drugs and have no usual dose.
+    """
     keys = ["medication_name", "dose_unit"]
-    dosed = medications.select(*_PRESCRIPTION).dropna(subset=["medication_name", "dose_value"])
+    dosed = medications.select(*_PRESCRIPTION).where(F.col("medication_name") != "")
     usual = value_summary(dosed, keys, "dose_value").where(F.col("value_count") >= min_prescriptions)
     medians = Lookup(usual.where(F.col("median") > 0).select(*keys, F.col("median").alias("median_dose")), keys)
     compared = medians.join(dosed).withColumn("times_median", F.col("dose_value") / F.col("median_dose"))

@@ -72,7 +72,7 @@ LOAD_RECONCILIATION = union_all(
 IMPLAUSIBLE_DOSES = """
     SELECT medication_id, patient_id, medication_name, dose_unit, dose_value,
            median(dose_value) OVER alike AS median_dose, dose_value / median_dose AS times_median
-    FROM medications WHERE medication_name IS NOT NULL AND dose_value IS NOT NULL
+    FROM medications WHERE medication_name <> '' AND dose_value IS NOT NULL
     WINDOW alike AS (PARTITION BY medication_name, dose_unit)
     QUALIFY count(*) OVER alike >= 5 AND median_dose > 0 AND (times_median >= 10 OR times_median <= 0.1)"""
 

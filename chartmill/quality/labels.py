@@ -3,8 +3,6 @@
 The observations are first reduced to their distinct labels, so all matching works on the vocabulary.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +30,7 @@ def map_labels(observations: DataFrame) -> DataFrame:
     - code: the label has one.
     - name: coded results with the same name, or the same name and unit, agree on a code. Case,
       spacing, punctuation and garbling are ignored.
-    - abbreviation: it ends in a dot and begins the name of exactly one coded test.
+    - abbreviation: it ends in a dot and begins the name of just one coded test, or one with its unit.
     - spelling: no code fits, so it is merged only with other spellings of itself.
     - none: it has neither code nor name.
 
@@ -81,10 +79,13 @@ def _distinct_labels(observations: DataFrame) -> DataFrame:
     return keyed.withColumn("is_abbreviated", F.col("name").endswith("."))
 
 
-def _agreed_codes(coded: DataFrame, keys: Sequence[str], name: str, min_share: float) -> DataFrame:
-    votes = coded.groupBy(*keys, "own_code").agg(F.sum("total_results").alias("votes"))
-    winner = F.when(F.max("votes") >= F.sum("votes") * min_share, F.max_by("own_code", "votes"))
-    return votes.groupBy(*keys).agg(winner.alias(name))
+def _with_agreed_code(labels: DataFrame, coded: DataFrame, min_share: float, name: str) -> DataFrame:
+    """Add as `name` the code on which `coded` agrees for the label's name and unit, or else its name."""
+    agreed = F.when(F.max("votes") >= F.sum("votes") * min_share, F.max_by("own_code", "votes"))
+    for column, keys in {"with_unit": ["name_key", "unit_key"], "without_unit": ["name_key"]}.items():
+        votes = coded.groupBy(*keys, "own_code").agg(F.sum("total_results").alias("votes"))
+        labels = labels.join(votes.groupBy(*keys).agg(agreed.alias(column)), keys, "left")
+    return labels.withColumn(name, F.coalesce("with_unit", "without_unit")).drop("with_unit", "without_unit")
 
 
 def _match_codes(labels: DataFrame) -> DataFrame:
@@ -94,15 +95,11 @@ def _match_codes(labels: DataFrame) -> DataFrame:
         .withColumn("length", F.explode(F.sequence(F.lit(_SHORTEST_ABBREVIATION), F.length("name_key"))))
         .withColumn("name_key", F.left("name_key", "length"))
     )
-    name_and_unit = ["name_key", "unit_key"]
-    candidates = (
-        labels.join(_agreed_codes(coded, name_and_unit, "by_name_and_unit", MIN_AGREEMENT), name_and_unit, "left")
-        .join(_agreed_codes(coded, ["name_key"], "by_name", MIN_AGREEMENT), "name_key", "left")
-        .join(_agreed_codes(beginnings, ["name_key"], "by_beginning", 1.0), "name_key", "left")
-    )
+    by_name = _with_agreed_code(labels, coded, MIN_AGREEMENT, "by_name")
+    candidates = _with_agreed_code(by_name, beginnings, 1.0, "by_beginning")
     codes = {
         "code": F.col("own_code"),
-        "name": F.coalesce("by_name_and_unit", "by_name"),
+        "name": F.col("by_name"),
         "abbreviation": F.when(F.col("is_abbreviated"), F.col("by_beginning")),
     }
     ways = {**codes, "spelling": F.col("name_key")}

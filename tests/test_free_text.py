@@ -24,6 +24,7 @@ LABELS = {
     ("w", "Body weight", "kg"): ("w", "Body weight", "kg", "code"),
     ("w", "Body .", "kg"): ("w", "Body weight", "kg", "code"),
     (None, "Body .", "KG"): ("w", "Body weight", "kg", "name"),
+    (None, "Bod.", "kg"): ("w", "Body weight", "kg", "abbreviation"),
     (None, "Bod.", None): (None, "Bod.", None, "spelling"),
     (None, "CD4+", None): (None, "CD4+", None, "spelling"),
     (None, "cd4+ ", None): (None, "CD4+", None, "spelling"),
