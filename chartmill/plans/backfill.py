@@ -11,7 +11,7 @@ from chartmill.reports.overview import count_records
 from chartmill.schemas import ResourceKind
 from chartmill.session import attempt_together, finished_results
 from chartmill.sources import files
-from chartmill.sources.warehouse import LogEntry, Warehouse
+from chartmill.sources.warehouse import LogEntry, Warehouse, utc_now
 
 
 def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) -> DataFrame:
@@ -19,7 +19,7 @@ def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) ->
 
     An id goes to the first day on which it was fetched, and `loaded_at` is the start of that day.
     Returns, per table and day, the records read and inserted and the table's size after that day.
-    If a kind fails, the others are still stored and logged before its error is raised.
+    If a kind fails, the others are still stored; the failure is logged and then raised.
     """
     warehouse.create_tables()
     tag = files.unique_name("backfill")
@@ -27,8 +27,10 @@ def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) ->
     attempts = attempt_together(warehouse.spark, loads)
     entries = [entry for days in finished_results(attempts) for entry in days]
     run_ids = warehouse.log(sorted(entries, key=lambda entry: entry.run_at))
-    for attempt in attempts:
-        attempt.result()
+    errors = {kind.table: error for kind, attempt in zip(raw, attempts, strict=True) if (error := attempt.exception())}
+    if errors:
+        warehouse.log([LogEntry.failure(utc_now(), table, error) for table, error in errors.items()])
+        raise next(iter(errors.values()))
     return _daily_counts(warehouse, run_ids, [kind.table for kind in raw])
 
 

@@ -5,7 +5,8 @@
 
 The first form is what a simple downloader writes. The second packs many pages into splittable files
 with the columns of `LANDED_PAGES`, and is the one to use for large volumes. In both, `page_id`
-gives the order of arrival. Spark does not list files of zero bytes, so those are passed over.
+gives the order of arrival. All digits of a name make the id, so a zero-padded `<run>-<page>.json`
+works too. Files may be gzipped. Files with other names, and empty ones, are passed over.
 """
 
 from collections.abc import Sequence
@@ -17,8 +18,8 @@ from chartmill.operators.frames import no_rows, stack
 from chartmill.schemas import LANDED_PAGES, RESOURCE_KINDS, ResourceKind, ddl
 from chartmill.sources import files
 
-_PACKED_FILES = "part-*.json*"
-_SINGLE_FILES = "[0-9]*.json*"
+_PACKED_FILES = "part-*.{json,json.gz}"
+_SINGLE_FILES = "[0-9]*.{json,json.gz}"
 _OTHER_TYPES_FOLDER = "Other"
 
 
@@ -74,6 +75,7 @@ def _scan(spark: SparkSession, new_reader, landing: str, resource_type: str) ->
     # A line that is cut off becomes an unreadable page, so that it reaches the rejects with its text.
     packed = lines.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")
     texts = new_reader().text(folder, wholetext=True, pathGlobFilter=_SINGLE_FILES, recursiveFileLookup=True)
-    page_id = F.regexp_extract("_metadata.file_name", r"^\d+", 0).try_cast("bigint")
+    page_id = F.regexp_replace("_metadata.file_name", r"\D", "").try_cast("bigint")
+    page_id = F.coalesce(page_id, F.raise_error(F.concat(F.lit("too many digits in "), "_metadata.file_name")))
     single = texts.select(page_id.alias("page_id"), F.col("value").alias("body"))
     return stack([packed, single]).withColumn("resource_type", F.coalesce("resource_type", F.lit(resource_type)))

@@ -1,6 +1,6 @@
 """Reports that are kept current from a stream. Each batch publishes a whole new edition.
 
-None of them has a watermark: a late row always updates its group, and the state is one row per group.
+None of them has a watermark: however late a row comes, it still updates its group.
 """
 
 from pyspark.sql import DataFrame

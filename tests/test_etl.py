@@ -1,5 +1,6 @@
 """The load job under repeats, caps, faults and stops. The broken pages are made up for the tests."""
 
+import gzip
 import json
 from datetime import datetime
 from pathlib import Path
@@ -90,6 +91,22 @@ def test_single_and_packed_files_share_one_order(spark, landing, warehouse):
     assert_same_rows(rows_of(warehouse.read("patients"), "patient_id", "gender"), [("a", "packed"), ("b", "single")])
 
 
+def test_file_names_give_the_order(landing, warehouse):
+    (landing / "Patient").mkdir(parents=True)
+    for name in ("2-001.json", "1-010.json", "1-009.json.gz", "0-001.json.tmp", "notes.json"):
+        body = bundle({"id": "a", "gender": name}).encode()
+        (landing / "Patient" / name).write_bytes(gzip.compress(body) if name.endswith(".gz") else body)
+    (result,) = load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert result.entry.records_extracted == 3
+    assert rows_of(warehouse.read("patients"), "gender") == [("1-009.json.gz",)]
+
+
+def test_a_page_that_cannot_be_ordered_fails_the_load(landing, warehouse):
+    land(landing, "Patient", 10**20, bundle({"id": "a"}))
+    (result,) = load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert f"too many digits in {10**20}.json" in result.entry.status
+
+
 def test_a_cut_off_line_of_a_packed_file_is_a_reject(landing, warehouse):
     whole = json.dumps({"page_id": 1, "body": bundle({"id": "a"})})
     (landing / "Patient").mkdir(parents=True)
@@ -204,6 +221,9 @@ def test_backfill_stores_the_other_kinds_before_it_fails(warehouse, two_days, mo
     with pytest.raises(Exception, match="disk is full"):
         run_backfill({PATIENT: two_days, ENCOUNTER: two_days}, warehouse)
     assert [warehouse.read(name).count() for name in ("patients", "encounters")] == [0, 2]
+    assert rows_of(
+        warehouse.read("run_log").where("status LIKE 'failed: %disk is full%'"), "resource"
+    ) == [("patients",)]
 
 
 def test_restoring_never_replaces_a_table(awkward, warehouse):
