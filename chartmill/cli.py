@@ -3,7 +3,8 @@
 import argparse
 import logging
 from argparse import Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,11 +15,15 @@ from chartmill.plans.compaction import DEFAULT_FILE_BYTES, compact
 from chartmill.plans.etl import load_landing, summarize_run
 from chartmill.plans.export import export_reports
 from chartmill.plans.restore import restore_tables
-from chartmill.schemas import RESOURCE_KINDS, WAREHOUSE_TABLES
+from chartmill.schemas import RESOURCE_KINDS, STORED_TABLES
 from chartmill.session import build_session
-from chartmill.sources.datasets import read_raw_resources
+from chartmill.sources.datasets import read_raw_resources, read_table
 from chartmill.sources.warehouse import Warehouse
+from chartmill.streaming.alerts import start_alerts
 from chartmill.streaming.ingest import ingest_stream
+from chartmill.streaming.inputs import follow_raw_resources, follow_table
+from chartmill.streaming.sinks import LiveReport
+from chartmill.streaming.summaries import start_encounter_trends, start_lab_summary, start_run_health
 
 _MIB = 2**20
 
@@ -38,6 +43,27 @@ def _stream(options: Namespace) -> int:
     return 1 if failed else 0
 
 
+def _watch(start: Callable[..., LiveReport], stream: DataFrame, options: Namespace) -> None:
+    report = start(stream, output=options.output, checkpoint=options.checkpoint, interval=options.every)
+    report.query.awaitTermination()
+    report.published.read().show(truncate=False)
+
+
+def _watch_table(name: str, start: Callable[..., LiveReport], options: Namespace) -> None:
+    table = Warehouse(build_session(), options.warehouse).table(name)
+    _watch(start, follow_table(table, options.checkpoint), options)
+
+
+def _watch_encounters(options: Namespace) -> None:
+    _watch(start_encounter_trends, follow_raw_resources(build_session(), options.inbox), options)
+
+
+def _alert(options: Namespace) -> None:
+    spark = build_session()
+    start = partial(start_alerts, known=read_table(spark, options.folder, "observations"))
+    _watch(start, follow_raw_resources(spark, options.inbox), options)
+
+
 def _backfill(options: Namespace) -> None:
     spark = build_session()
     raw = {kind: read_raw_resources(spark, options.snapshot, kind) for kind in RESOURCE_KINDS}
@@ -86,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartmill", description="Load FHIR R4 records and report on them.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, summary: str, *folders: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, summary: str, *folders: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(run=run)
         for folder in folders:
@@ -97,14 +123,24 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-records", type=int, help="take only this many entries of each type")
 
     stream = command("stream", _stream, "load only newly landed pages", "landing", "warehouse", "checkpoint")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
     stream.add_argument("--max-files", type=int, help="most files per batch and type")
+    watch_labs = partial(_watch_table, "observations", start_lab_summary)
+    watch_runs = partial(_watch_table, "run_log", start_run_health)
+    targets = ("output", "checkpoint")
+    for streaming in (
+        stream,
+        command("watch-labs", watch_labs, "keep the lab summary current", "warehouse", *targets),
+        command("watch-runs", watch_runs, "keep the weekly run health current", "warehouse", *targets),
+        command("watch-encounters", _watch_encounters, "count arriving raw encounters by month", "inbox", *targets),
+        command("alert", _alert, "alert on arriving abnormal results that a folder lacks", "inbox", "folder", *targets),
+    ):
+        streaming.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
 
     command("restore", _restore, "start a warehouse from a snapshot's tables", "snapshot", "warehouse")
     command("export", _export, "write the four main reports as CSV files", "folder", "output")
 
     merge = command("compact", _compact, "merge a table's small files", "warehouse")
-    merge.add_argument("table", choices=WAREHOUSE_TABLES)
+    merge.add_argument("table", choices=STORED_TABLES)
     merge.add_argument("--file-mib", type=int, default=DEFAULT_FILE_BYTES // _MIB, help="target file size")
 
     backfill = command("backfill", _backfill, "load a snapshot's raw resources day by day", "snapshot", "warehouse")

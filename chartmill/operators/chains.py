@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.skew import Lookup, salted_join
 from chartmill.sources.scratch import materialize
 
-MAX_NODES_WALKED_IN_ONE_ROW = 512
+MAX_NODES_WALKED_IN_ONE_ROW = 2000
 
 
 def reachable_nodes(nodes: DataFrame, max_nodes_in_one_row: int = MAX_NODES_WALKED_IN_ONE_ROW) -> DataFrame:
@@ -17,17 +17,16 @@ def reachable_nodes(nodes: DataFrame, max_nodes_in_one_row: int = MAX_NODES_WALK
     link to a name that has no row ends the walk with a null `value`.
 
     A small group is walked inside one row. Larger groups never come together in a task: they are
-    followed by pointer doubling, in a number of joins that is the logarithm of their size.
+    followed by pointer doubling, in a number of joins that is the logarithm of the longest walk.
     """
     sizes = nodes.groupBy("group").agg(F.count("*").alias("size"))
     large_groups = sizes.where(F.col("size") > max_nodes_in_one_row)
-    largest = large_groups.orderBy(F.desc("size")).first()
-    if largest is None:
+    if large_groups.isEmpty():
         return _walk_in_one_row(nodes)
     marked = Lookup(large_groups, ["group"]).join(nodes, "left")
     small = marked.where(F.col("size").isNull())
     large = materialize(marked.where(F.col("size").isNotNull()))
-    return _walk_in_one_row(small).unionByName(_walk_by_doubling(large, largest.size))
+    return _walk_in_one_row(small).unionByName(_walk_by_doubling(large))
 
 
 def _walk_in_one_row(nodes: DataFrame) -> DataFrame:
@@ -50,17 +49,18 @@ def _walk_in_one_row(nodes: DataFrame) -> DataFrame:
     return walked.select("group", F.explode(values).alias("value"))
 
 
-def _walk_by_doubling(nodes: DataFrame, most_nodes: int) -> DataFrame:
-    """`reached` holds the first `span` nodes of each walk, and `jumps` leads `span` links ahead."""
+def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
+    """After n passes, `reached` holds the first 2**n nodes of each walk and `jumps` leads 2**n links ahead."""
     keys = ["group", "name"]
     reached = nodes.groupBy("group").agg(F.min_by("name", "rank").alias("name"))
     jumps = nodes.where(F.col("next").isNotNull()).select(*keys, "next")
-    span = 1
+    reached_before = None
     while True:
         ahead = reached.join(jumps, keys).select("group", F.col("next").alias("name"))
         reached = materialize(reached.union(ahead).distinct())
-        span *= 2
-        if span > most_nodes:
+        reached_now = reached.count()
+        if reached_now == reached_before:
             return reached.join(nodes, keys, "left").select("group", "value")
+        reached_before = reached_now
         halfway = jumps.select("group", F.col("name").alias("origin"), F.col("next").alias("name"))
         jumps = materialize(salted_join(halfway, jumps, keys).select("group", F.col("origin").alias("name"), "next"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.schemas import WAREHOUSE_TABLES
+from chartmill.schemas import STORED_TABLES
 from chartmill.sources.datasets import read_table
 
 # Per category of observations: its volume, and how many of its patients the other tables know.
@@ -37,18 +37,18 @@ GROUP BY category
 
 
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = CATEGORY_REACH) -> DataFrame:
-    """Run a read-only Spark SQL query over patients, observations, medications, encounters and run_log.
+    """Run a read-only Spark SQL query over patients, observations, medications, encounters, run_log and rejects.
 
     The tables are bound for this statement only, so the session's own views are left alone. The
     statement is nested where Spark's grammar allows only a query, so anything that writes is refused.
     """
-    tables = {name: read_table(spark, folder, name) for name in WAREHOUSE_TABLES}
+    tables = {name: read_table(spark, folder, name) for name in STORED_TABLES}
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {bindings} ({query}\n)", **tables)
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
-    """Offer the five tables, as they are now, as temporary views for interactive work."""
-    for name in WAREHOUSE_TABLES:
+    """Offer the tables, as they are now, as temporary views for interactive work."""
+    for name in STORED_TABLES:
         read_table(spark, folder, name).createOrReplaceTempView(name)

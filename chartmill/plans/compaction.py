@@ -10,6 +10,7 @@ from chartmill.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 DEFAULT_FILE_BYTES = 128 * 2**20
+COMPACTION_TAGS = "compacted"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,7 @@ def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compac
     files_before = len(rows.inputFiles())
     wanted = max(1, ceil(files.total_bytes(table.spark, table.create()) / target_file_bytes))
     if wanted < files_before:
-        table.rewrite(rows.coalesce(wanted), files.unique_name("compacted"))
+        table.rewrite(rows.coalesce(wanted), files.unique_name(COMPACTION_TAGS))
     files_after = len(table.read().inputFiles())
     logger.info("Compacted %s from %d files into %d", table.folder, files_before, files_after)
     return Compaction(files_before, files_after, table.versions()[:-1])

@@ -64,6 +64,8 @@ REJECTS: Columns = {
     **_text("reason", "raw_text"),
 }
 
+STORED_TABLES: Mapping[str, Columns] = {**WAREHOUSE_TABLES, "rejects": REJECTS}
+
 LANDED_PAGES: Columns = {
     "page_id": "bigint",
     "fetch_id": "bigint",

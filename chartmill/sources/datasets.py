@@ -8,7 +8,7 @@ table: exports of the warehouse tables and, optionally, raw input that waits to
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.functions.clinical import abnormal_flag
-from chartmill.schemas import LANDED_PAGES, RAW_RESOURCES, RESOURCE_KINDS, WAREHOUSE_TABLES, ResourceKind, ddl
+from chartmill.schemas import LANDED_PAGES, RAW_RESOURCES, RESOURCE_KINDS, STORED_TABLES, ResourceKind, ddl
 from chartmill.sources import files
 from chartmill.sources.warehouse import Warehouse
 
@@ -16,10 +16,10 @@ Tables = dict[str, DataFrame]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the five warehouse tables. A table that was never loaded reads as empty."""
+    """A warehouse table. A table that was never loaded reads as empty."""
     export = f"{folder}/{name}.parquet"
     if files.exists(spark, export):
-        rows = spark.read.schema(ddl(WAREHOUSE_TABLES[name])).parquet(export)
+        rows = spark.read.schema(ddl(STORED_TABLES[name])).parquet(export)
         # Exports need not carry the flag, since it follows from the value and its bounds.
         return rows.withColumn("is_abnormal", abnormal_flag()) if name == "observations" else rows
     if not files.exists(spark, folder):

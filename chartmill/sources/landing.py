@@ -9,7 +9,7 @@ gives the order of arrival. All digits of a name make the id, so a zero-padded `
 works too. Files may be gzipped. Files with other names, and empty ones, are passed over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from chartmill.operators.frames import no_rows, stack
 from chartmill.schemas import LANDED_PAGES, RESOURCE_KINDS, ResourceKind, ddl
 from chartmill.sources import files
 
+# By default a file stream passes over files that are a week older than the newest one.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 _PACKED_FILES = "part-*.{json,json.gz}"
 _SINGLE_FILES = "[0-9]*.{json,json.gz}"
 _OTHER_TYPES_FOLDER = "Other"
@@ -47,7 +50,7 @@ def read_pages(spark: SparkSession, landing: str, resource_type: str) -> DataFra
 
 def read_all_pages(spark: SparkSession, landing: str) -> DataFrame:
     """The pages in all folders of the landing folder."""
-    names = [path.rpartition("/")[2] for path in files.matching(spark, landing, "[A-Z]*")]
+    names = [files.name_of(path) for path in files.matching(spark, landing, "[A-Z]*")]
     return stack([no_rows(spark, LANDED_PAGES), *(read_pages(spark, landing, name) for name in names)])
 
 
@@ -55,13 +58,13 @@ def stream_pages(
     spark: SparkSession, landing: str, resource_type: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """`read_pages` as a stream. Files are taken oldest first, and none is too old to be taken."""
-    options = {"maxFileAge": "36500d"}
+    options = dict(ANY_FILE_AGE)
     if max_files_per_batch:
         options["maxFilesPerTrigger"] = str(max_files_per_batch)
     return _scan(spark, lambda: spark.readStream.options(**options), landing, resource_type)
 
 
-def _scan(spark: SparkSession, new_reader, landing: str, resource_type: str) -> DataFrame:
+def _scan(spark: SparkSession, new_reader: Callable, landing: str, resource_type: str) -> DataFrame:
     folder = f"{landing}/{resource_type}"
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder {folder} does not exist")

@@ -75,11 +75,6 @@ class Table:
         loads = self.loads() if loads is None else loads
         return self.spark.read.schema(ddl(self.columns)).parquet(*loads) if loads else no_rows(self.spark, self.columns)
 
-    def stream(self) -> DataFrame:
-        """The newest version's rows and later appends, as a stream. After a rewrite, start it afresh."""
-        reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
-        return reader.parquet(self.create())
-
     def stage(self, rows: DataFrame, tag: str) -> "StagedRows":
         """Write rows where readers cannot see them yet."""
         if stored := self._folder_of(tag):
@@ -99,7 +94,7 @@ class Table:
         if self.has(tag):
             return
         versions, replaced = self.versions(), self.loads()
-        newest = int(versions[-1].rpartition("/v")[2]) if versions else 0
+        newest = int(files.name_of(versions[-1]).removeprefix("v")) if versions else 0
         with self._staged(rows, tag) as version:
             self.require_unchanged(replaced)
             version.rename(self._version(newest + 1))

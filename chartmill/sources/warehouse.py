@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import literal_rows
-from chartmill.schemas import REJECTS, WAREHOUSE_TABLES
+from chartmill.schemas import STORED_TABLES, WAREHOUSE_TABLES
 from chartmill.sources.tables import Table
 
 SUCCESS = "success"
@@ -45,13 +45,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.rejects = Table(spark, f"{folder}/rejects", REJECTS)
         self._run_id_lock = Lock()
         self._last_run_id: int | None = None
 
     def table(self, name: str) -> Table:
-        """One of the five warehouse tables."""
-        return Table(self.spark, f"{self.folder}/{name}", WAREHOUSE_TABLES[name])
+        """A clinical table, the run log or the rejects."""
+        return Table(self.spark, f"{self.folder}/{name}", STORED_TABLES[name])
+
+    @property
+    def rejects(self) -> Table:
+        """The pages and resources that could not be loaded."""
+        return self.table("rejects")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table as of now."""

@@ -14,7 +14,7 @@ from chartmill.reports.labs import lab_statistics
 from chartmill.reports.runs import weekly_health
 from chartmill.schemas import ENCOUNTER
 from chartmill.sources.tables import Table
-from chartmill.streaming.sinks import LiveReport, start_batches
+from chartmill.streaming.sinks import LiveReport, small_state, start_batches
 
 # Earlier editions stay for a while, because someone may still be reading them.
 _EDITIONS_KEPT = 10
@@ -30,7 +30,8 @@ def _publish_aggregate(report: DataFrame, output: str, checkpoint: str, interval
         else:
             published.rewrite(edition, tag)
 
-    return LiveReport(start_batches(report, publish, checkpoint, interval, "complete"), published)
+    with small_state(report.sparkSession):
+        return LiveReport(start_batches(report, publish, checkpoint, interval, "complete"), published)
 
 
 def start_lab_summary(observations: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> LiveReport:

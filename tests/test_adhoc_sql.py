@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import ParseException
 
 from chartmill.plans.adhoc import register_views, warehouse_sql
-from chartmill.schemas import WAREHOUSE_TABLES
+from chartmill.schemas import STORED_TABLES
 from tests.comparing import rows_of
 
 
@@ -37,7 +37,7 @@ def test_anything_but_a_query_is_refused(spark, awkward, statement):
 
 
 def test_unloaded_tables_are_empty_with_their_columns(spark, tmp_path):
-    for name, columns in WAREHOUSE_TABLES.items():
+    for name, columns in STORED_TABLES.items():
         answer = warehouse_sql(spark, str(tmp_path), f"SELECT * FROM {name}")
         assert (answer.dtypes, answer.count()) == (list(columns.items()), 0)
 
@@ -47,4 +47,4 @@ def test_views_appear_only_when_asked_for(spark, awkward):
     warehouse_sql(session, awkward, "SELECT * FROM patients")
     assert session.catalog.listTables() == []
     register_views(session, awkward)
-    assert {view.name for view in session.catalog.listTables()} == set(WAREHOUSE_TABLES)
+    assert {view.name for view in session.catalog.listTables()} == set(STORED_TABLES)

@@ -13,6 +13,7 @@ from chartmill.quality import audit, dosage, duplicates, lab_values, profiles
 from chartmill.quality import duckdb_sql as quality_sql
 from chartmill.reports import duckdb_sql as reports_sql
 from chartmill.reports import encounters, lab_series, labs, medications, overview, patients, population, runs, stays
+from chartmill.sources.datasets import read_page_archive
 from chartmill.streaming import duckdb_sql as streaming_sql
 from chartmill.streaming import replays
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over, tuples
@@ -142,6 +143,13 @@ def test_paths_for_large_data_give_the_same_result(spark, awkward, as_if_huge, q
     assert_matches_sql(query(spark, awkward), SQL[query], awkward)
 
 
+@pytest.mark.parametrize("snapshot", ["sample", "awkward"])
+def test_long_downloads_are_traced_like_short_ones(spark, request, snapshot):
+    folder = request.getfixturevalue(snapshot)
+    traced = downloads.trace_downloads(read_page_archive(spark, folder), max_pages_in_one_row=3)
+    assert_matches_sql(traced, ingest_sql.DOWNLOAD_WALKS, folder)
+
+
 @pytest.mark.parametrize("query", ORDERED)
 def test_rows_come_in_the_stated_order(spark, sample, query):
     assert_matches_sql(query(spark, sample), SQL[query], sample, ordered=True)

@@ -30,6 +30,18 @@ def test_a_day_of_operations(spark, tmp_path, run):
 def test_moving_in_from_a_snapshot(tmp_path, awkward, run):
     run("restore", awkward, tmp_path / "warehouse")
     assert run("backfill", awkward, tmp_path / "warehouse").count("2024-01-05") == 4
+    assert "wrong_shape" in run("sql", tmp_path / "warehouse", "SELECT DISTINCT reason FROM rejects")
+
+
+def test_live_reports(tmp_path, awkward, run):
+    def watch(command: str, *sources) -> str:
+        return run(command, *sources, tmp_path / command / "output", tmp_path / command / "checkpoint")
+
+    run("restore", awkward, tmp_path / "warehouse")
+    assert "/min" in watch("watch-labs", tmp_path / "warehouse")
+    assert "2024-01-08" in watch("watch-runs", tmp_path / "warehouse")
+    assert "2024-03" in watch("watch-encounters", f"{awkward}/encounter_resources.parquet")
+    assert "heavy" in watch("alert", f"{awkward}/observation_resources.parquet", awkward)
 
 
 def test_a_failed_load_sets_the_exit_code(tmp_path, run):

@@ -6,14 +6,16 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartmill.plans.compaction import compact
 from chartmill.reports.labs import lab_statistics
 from chartmill.sources.tables import StagedRows, Table
-from chartmill.sources.warehouse import Warehouse
+from chartmill.sources.warehouse import LogEntry, Warehouse
 from chartmill.streaming import duckdb_sql, replays
 from chartmill.streaming.alerts import start_alerts
 from chartmill.streaming.ingest import ingest_stream
-from chartmill.streaming.summaries import start_encounter_trends, start_lab_summary
-from tests.building import bundle, land, table_frame
+from chartmill.streaming.inputs import follow_table
+from chartmill.streaming.summaries import start_encounter_trends, start_lab_summary, start_run_health
+from tests.building import NOON, bundle, land, session_settings, table_frame
 from tests.clinic import glucose
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -113,11 +115,11 @@ def test_encounters_count_once_across_a_crash(feed, monkeypatch, crash_after):
 
 
 def test_lab_summary_follows_the_warehouse_across_a_crash(spark, tmp_path, warehouse, monkeypatch):
-    table = warehouse.table("observations")
+    table, checkpoint = warehouse.table("observations"), str(tmp_path / "checkpoint")
 
     def store_and_refresh(value: float):
         table.append(table_frame(spark, "observations", [{"display": "Pulse", "value": value, "reference_high": 90}]))
-        report = start_lab_summary(table.stream(), str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+        report = start_lab_summary(follow_table(table, checkpoint), str(tmp_path / "output"), checkpoint)
         report.query.awaitTermination()
         return rows_of(report.published.read())
 
@@ -128,6 +130,34 @@ def test_lab_summary_follows_the_warehouse_across_a_crash(spark, tmp_path, wareh
     assert store_and_refresh(71) == rows_of(lab_statistics(table.read())) == [("Pulse", 3, 77, 60, 100, None, 1, 33.3)]
 
 
+def test_a_compaction_makes_no_stream_count_a_row_twice(tmp_path, warehouse):
+    def runs_counted_by(name: str) -> int:
+        checkpoint = str(tmp_path / name / "checkpoint")
+        stream = follow_table(warehouse.table("run_log"), checkpoint)
+        report = start_run_health(stream, str(tmp_path / name / "output"), checkpoint)
+        report.query.awaitTermination()
+        return report.published.read().first().total_runs
+
+    entry = LogEntry(NOON, "patients", 1, 1)
+    warehouse.log([entry])
+    assert runs_counted_by("started early") == 1
+    warehouse.log([entry])
+    assert compact(warehouse.table("run_log")).files_after == 1
+    warehouse.log([entry])
+    assert runs_counted_by("started early") == runs_counted_by("started late") == 3
+
+
+def test_a_live_report_keeps_few_state_partitions_on_a_wide_session(spark, tmp_path, warehouse):
+    run_log, checkpoint = warehouse.table("run_log"), str(tmp_path / "checkpoint")
+    warehouse.log([LogEntry(NOON, "patients", 1, 1)])
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        report = start_run_health(follow_table(run_log, checkpoint), str(tmp_path / "output"), checkpoint)
+        report.query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert report.query.lastProgress.stateOperators[0].numShufflePartitions <= 64
+    assert rows_of(report.published.read(), "resource", "success_rate") == [("patients", 100)]
+
+
 @pytest.mark.parametrize(
     ("replay", "sql"),
     [
