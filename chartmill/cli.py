@@ -1,9 +1,11 @@
 """The command line. A command exits with 1 if any table failed to load."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -91,14 +93,16 @@ def _sql(options: Namespace) -> None:
 
 
 def _report(options: Namespace) -> None:
-    _deliver(catalog.REPORTS[options.name](build_session(), options.folder), options)
+    _deliver(catalog.REPORTS[options.name](build_session(), options.folder, **dict(options.parameters)), options)
 
 
 def _list_reports(_: Namespace) -> None:
     for section, reports in catalog.SECTIONS.items():
         print(section)
         for report in reports:
-            print(f"  {report.__name__:31}{report.__doc__.splitlines()[0]}")
+            optional = list(inspect.signature(report).parameters.values())[2:]
+            defaults = "".join(f" [{parameter.name}={parameter.default}]" for parameter in optional)
+            print(f"  {report.__name__:31}{report.__doc__.splitlines()[0]}{defaults}")
 
 
 def _deliver(result: DataFrame, options: Namespace) -> None:
@@ -108,6 +112,13 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _parameter(assignment: str) -> tuple[str, int | date | None]:
+    name, _, value = assignment.partition("=")
+    if value == "none":
+        return name, None
+    return name, int(value) if value.isdigit() else date.fromisoformat(value)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chartmill", description="Load FHIR R4 records and report on them.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -148,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     report = command("report", _report, "run a report", "folder")
     report.add_argument("name", choices=catalog.REPORTS, metavar="name", help="see the command 'reports'")
+    report.add_argument("parameters", nargs="*", type=_parameter, help="such as limit=none or train_before=2026-01-01")
     for tabular in (backfill, sql, report):
         tabular.add_argument("--output", help="write the whole result to this new Parquet folder")
         tabular.add_argument("--rows", type=int, default=50, help="rows to print when there is no --output")

@@ -70,6 +70,6 @@ def _features() -> dict[str, Column]:
     return {"far_outside": F.tanh(excess * 2), "just_outside": F.tanh(excess * 20)}
 
 
-def predict_abnormal_results(spark: SparkSession, folder: str) -> DataFrame:
+def predict_abnormal_results(spark: SparkSession, folder: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """The chance that each result is abnormal, for those without a range and those held out by date."""
-    return score_results(read_table(spark, folder, "observations"))
+    return score_results(read_table(spark, folder, "observations"), train_before)

@@ -74,6 +74,6 @@ def _season() -> Column:
     return F.coalesce((observed + _SEASON_PRIOR) / (expected + _SEASON_PRIOR), F.lit(1.0))
 
 
-def forecast_encounter_volume(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_encounter_volume(spark: SparkSession, folder: str, first_month: date = FIRST_FORECAST_MONTH) -> DataFrame:
     """Ambulatory, inpatient and emergency volume six months ahead, next to what happened."""
-    return forecast_volume(read_table(spark, folder, "encounters"))
+    return forecast_volume(read_table(spark, folder, "encounters"), first_month)

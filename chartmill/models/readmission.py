@@ -67,6 +67,6 @@ def _features() -> dict[str, Column]:
     }
 
 
-def predict_readmission(spark: SparkSession, folder: str) -> DataFrame:
+def predict_readmission(spark: SparkSession, folder: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Each recent inpatient stay's risk of readmission as known at discharge, next to what happened."""
-    return score_stays(read_table(spark, folder, "encounters"), read_table(spark, folder, "patients"))
+    return score_stays(read_table(spark, folder, "encounters"), read_table(spark, folder, "patients"), train_before)

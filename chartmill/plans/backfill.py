@@ -46,6 +46,7 @@ def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse, tag: st
 
 
 def _daily_counts(warehouse: Warehouse, run_ids: range, tables: list[str]) -> DataFrame:
+    """The backfill's log rows, one per table and day, with sizes counted back from the present ones."""
     logged = warehouse.read("run_log").where(F.col("run_id").between(run_ids.start, run_ids.stop - 1))
     sizes = count_records({name: warehouse.read(name) for name in tables})
     from_this_day_on = Window.partitionBy("table_name").orderBy(F.desc("run_at"))

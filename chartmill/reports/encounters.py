@@ -55,9 +55,9 @@ def rank_providers(encounters: DataFrame) -> DataFrame:
     )
 
 
-def encounter_trends(spark: SparkSession, folder: str) -> DataFrame:
+def encounter_trends(spark: SparkSession, folder: str, limit: int | None = 12) -> DataFrame:
     """Encounter volume by class for the latest 12 months that have data."""
-    return latest_months(read_table(spark, folder, "encounters"))
+    return latest_months(read_table(spark, folder, "encounters"), limit)
 
 
 def encounter_class_breakdown(spark: SparkSession, folder: str) -> DataFrame:

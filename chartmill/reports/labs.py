@@ -99,14 +99,14 @@ def compare_demographics(observations: DataFrame, patients: DataFrame, as_of_yea
     )
 
 
-def lab_result_summary(spark: SparkSession, folder: str) -> DataFrame:
+def lab_result_summary(spark: SparkSession, folder: str, limit: int | None = 20) -> DataFrame:
     """Volume, value range and abnormal rate of the 20 most frequent tests."""
-    return summarize_labs(read_table(spark, folder, "observations"))
+    return summarize_labs(read_table(spark, folder, "observations"), limit)
 
 
 def top_lab_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent tests with their abnormal rates."""
-    return summarize_labs(read_table(spark, folder, "observations"), limit=10)
+    return lab_result_summary(spark, folder, limit=10)
 
 
 def abnormal_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,14 +79,14 @@ def profile_doses(medications: DataFrame) -> DataFrame:
     return join_on(doses, routes, keys, "left")
 
 
-def medication_summary(spark: SparkSession, folder: str) -> DataFrame:
+def medication_summary(spark: SparkSession, folder: str, limit: int | None = 20) -> DataFrame:
     """Prescription volume and status counts of the 20 most prescribed medications."""
-    return summarize_medications(read_table(spark, folder, "medications"))
+    return summarize_medications(read_table(spark, folder, "medications"), limit)
 
 
 def top_medications(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 most prescribed medications with their status counts."""
-    return summarize_medications(read_table(spark, folder, "medications"), limit=15)
+    return medication_summary(spark, folder, limit=15)
 
 
 def medication_status_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,9 +47,9 @@ def find_outages(run_log: DataFrame) -> DataFrame:
     )
 
 
-def run_history(spark: SparkSession, folder: str) -> DataFrame:
+def run_history(spark: SparkSession, folder: str, limit: int | None = 20) -> DataFrame:
     """The newest 20 rows of the run log."""
-    return newest_runs(read_table(spark, folder, "run_log"))
+    return newest_runs(read_table(spark, folder, "run_log"), limit)
 
 
 def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:

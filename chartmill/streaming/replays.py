@@ -35,8 +35,9 @@ _DIGEST_COLUMNS = {
 
 def in_parts(rows: DataFrame, arrival: str, parts: int = 2) -> list[DataFrame]:
     """All rows, cut into consecutive parts of about equal size by the non-null column `arrival`."""
-    (cuts,) = rows.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)])).first()
-    after_cut = [F.lit(True), *(F.col(arrival) > F.lit(cut) for cut in cuts or []), F.lit(False)]
+    (ends,) = rows.agg(F.percentile_approx(arrival, [(part + 1) / parts for part in range(parts)])).first()
+    cuts = ends[:-1] if ends else []
+    after_cut = [F.lit(True), *(F.col(arrival) > F.lit(cut) for cut in cuts), F.lit(False)]
     return [rows.where(after_start & ~after_end) for after_start, after_end in pairwise(after_cut)]
 
 

@@ -49,5 +49,11 @@ def test_a_failed_load_sets_the_exit_code(tmp_path, run):
     run("stream", tmp_path / "nowhere", tmp_path / "warehouse", tmp_path / "checkpoint", exit_code=1)
 
 
+def test_reports_take_parameters(awkward, run):
+    assert run("report", awkward, "run_history", "limit=3").count("|2024-") == 3
+    assert run("report", awkward, "run_history", "limit=none", "--rows", 999).count("|2024-") == 150
+    assert run("report", awkward, "forecast_encounter_volume", "first_month=2030-02-01").count("2030-07") == 3
+
+
 def test_every_report_is_listed(run):
     assert set(catalog.REPORTS) <= set(run("reports").split())
