@@ -62,7 +62,9 @@ def _resource_texts() -> Column:
         return F.when(F.schema_of_variant(typed) == "STRING", F.to_json(typed)).otherwise(text)
 
     body, texts = F.col("body"), F.col("bundle.entry.resource")
-    has_double_encoding = body.contains('"{') & body.rlike(r'"resource"\s*:\s*"\{')
+    opens_with_brace = body.contains('"{') | body.contains('"\\u007')
+    opens_with_space = F.ascii(F.array_min(texts)) <= ord(" ")
+    has_double_encoding = (opens_with_brace | opens_with_space) & body.rlike(r'"resource"\s*:\s*"')
     typed_values = F.from_json(body, "entry array<struct<resource variant>>")["entry"]["resource"]
     return F.when(has_double_encoding, F.zip_with(texts, typed_values, keep_quotes)).otherwise(texts)
 

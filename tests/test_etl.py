@@ -80,6 +80,14 @@ def test_rejects_keep_their_text_and_spare_their_neighbours(landing, warehouse):
     )
 
 
+@pytest.mark.parametrize("opening", ["{", " {", r"\n{", r"\u007b"])
+def test_a_double_encoded_resource_is_no_object(landing, warehouse, opening):
+    land(landing, "Patient", 1, bundle({"id": "kept"}, '<"id": "encoded"}').replace("<", opening))
+    load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert rows_of(warehouse.read("patients"), "patient_id") == [("kept",)]
+    assert rows_of(warehouse.rejects.read(), "entry_pos", "reason") == [(1, "unreadable")]
+
+
 def test_single_and_packed_files_share_one_order(spark, landing, warehouse):
     land(landing, "Patient", 2, bundle({"id": "a", "gender": "single"}, {"id": "b", "gender": "single"}))
     packed = [
