@@ -79,10 +79,11 @@ class Lookup:
     """A computed dimension with one row per key, stored and measured once.
 
     Joining broadcasts it if it is small, so that the facts are not shuffled, and is salted otherwise.
+    `is_stored` says that the dimension is a plain scan already.
     """
 
-    def __init__(self, dimension: DataFrame, keys: Sequence[str]):
-        self.rows = materialize(dimension)
+    def __init__(self, dimension: DataFrame, keys: Sequence[str], is_stored: bool = False):
+        self.rows = dimension if is_stored else materialize(dimension)
         self.keys = keys
         size = self.rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
         self._is_small = size <= broadcast_bytes(dimension.sparkSession)
