@@ -1,5 +1,5 @@
 """Preparing a text corpus for language-model training: filtering, deduplication, mixing and tokenizing.
 
-Every operator returns the rows that it was given, with their columns, and adds its results. A result
-takes the place of an input column of the same name; no other column name can disturb an operator.
+Unless it says otherwise, an operator returns the rows that it was given, with their columns, and adds its
+results. A result takes the place of an input column of the same name; no other name can disturb an operator.
 """

@@ -1,18 +1,27 @@
-"""Byte-pair encoding of words by speculating and verifying.
+"""Byte-pair encoding of many words at once, by speculating and verifying.
 
 A sequence of tokens is the encoding of its bytes exactly if every two neighbours are the encoding of
-theirs (Berglund and van der Merwe, "Formalizing BPE Tokenization", NCMA 2023). So the longest matching
-tokens are proposed, all neighbours are tested at once, and only words that fail are merged pair by pair.
+theirs. So the longest matching tokens are proposed, all neighbours are tested together, and only the words
+that fail are merged pair by pair.
+
+Words lie end to end in one array of bytes. An encoding is an array of the same length, which has a token's
+id where the token starts and `INSIDE` everywhere else.
 """
 
 from collections.abc import Sequence
 from heapq import heappop, heappush
-from itertools import chain
 
 import numpy as np
+import pandas as pd
+
+from chartmill.llm.arrays import ranges
+
+INSIDE = -1
+
+_NEVER = np.iinfo(np.int32).max
 
-_NEVER = np.iinfo(np.int64).max
-_ONLY_A_PREFIX = -1
+# Words up to this length are merged side by side. That takes one pass per merge, too many for a long word.
+_SHORT_WORD = 64
 
 
 class BytePairs:
@@ -20,59 +29,88 @@ class BytePairs:
 
     def __init__(self, tokens: Sequence[bytes], merges: Sequence[tuple[int, int]]):
         ids = {token: number for number, token in enumerate(tokens)}
-        self._byte_ids = [ids[bytes([byte])] for byte in range(256)]
-        self._merged = [ids[tokens[left] + tokens[right]] for left, right in merges]
+        lefts, rights = np.array(merges, np.int64).reshape(-1, 2).T
         self._size = len(tokens)
-        self._ranks = {left * self._size + right: rank for rank, (left, right) in enumerate(merges)}
-        self._pair_keys, self._pair_ranks = np.array([*sorted(self._ranks.items()), (_NEVER, _NEVER)]).T.copy()
+        self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)])
+        self._merged = np.array([ids[tokens[left] + tokens[right]] for left, right in merges], np.int64)
+        self._pairs = pd.Index(lefts * self._size + rights)
 
         # Of each token: the rank of the merge that makes it (-1 for a byte), and its two parts.
-        lefts, rights = np.array(merges, np.int64).reshape(-1, 2).T
-        order = np.arange(len(merges))
+        ranks = np.arange(len(merges))
         self._made_at, self._left, self._right = np.full((3, self._size), -1)
-        self._made_at[self._merged], self._left[self._merged], self._right[self._merged] = order, lefts, rights
+        self._made_at[self._merged], self._left[self._merged], self._right[self._merged] = ranks, lefts, rights
         parts_made_at = np.maximum(self._made_at[lefts], self._made_at[rights])
-        if len(set(self._merged)) < len(merges) or (parts_made_at >= order).any():
+        if len(set(self._merged)) < len(merges) or (parts_made_at >= ranks).any():
             raise ValueError("each token must be made by one merge, after the merges that make its parts")
 
         # Only tokens that are the encoding of their own bytes may be proposed.
-        reachable = set(self._byte_ids)
-        for token, parts, is_reached in zip(self._merged, merges, self._stay_apart(lefts, rights, order), strict=True):
-            if is_reached and reachable.issuperset(parts):
-                reachable.add(token)
-        self._prefixes = {tokens[n][:end]: _ONLY_A_PREFIX for n in reachable for end in range(2, len(tokens[n]))}
-        self._prefixes |= {tokens[n]: n for n in reachable}
-
-    def encode(self, words: Sequence[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        proposals = [self.propose(word) for word in words]
-        tokens = np.fromiter(chain.from_iterable(proposals), np.int64)
-        owners = np.repeat(np.arange(len(words)), [len(proposal) for proposal in proposals])
-        seams = np.flatnonzero(owners[:-1] == owners[1:])
-        failing = owners[seams[~self.compatible(tokens[seams], tokens[seams + 1])]]
-        for owner in np.unique(failing).tolist():
-            proposals[owner] = self.merge(words[owner])
-        return proposals
-
-    def propose(self, word: bytes) -> list[int]:
-        """The word cut greedily into the longest tokens that match."""
-        tokens, start = [], 0
-        while start < len(word):
-            longest, longest_end = self._byte_ids[word[start]], start + 1
-            for end in range(start + 2, len(word) + 1):
-                token = self._prefixes.get(word[start:end])
-                if token is None:
-                    break
-                if token != _ONLY_A_PREFIX:
-                    longest, longest_end = token, end
-            tokens.append(longest)
-            start = longest_end
-        return tokens
+        proposable = set(self._byte_ids.tolist())
+        intact = self._stay_apart(lefts, rights, ranks)
+        for token, parts, is_intact in zip(self._merged.tolist(), merges, intact, strict=True):
+            if is_intact and proposable.issuperset(parts):
+                proposable.add(token)
+
+        # A trie of those tokens. Nodes 0 to 255 are the bytes, and edge n leads to node 256 + n.
+        prefixes = {tokens[token][: end + 1] for token in proposable for end in range(len(tokens[token]))}
+        nodes = {prefix: node for node, prefix in enumerate(sorted(prefixes, key=lambda prefix: (len(prefix), prefix)))}
+        self._edges = pd.Index([nodes[prefix[:-1]] * 256 + prefix[-1] for prefix in list(nodes)[256:]], np.int64)
+        self._node_tokens = np.array([ids[prefix] if ids.get(prefix) in proposable else INSIDE for prefix in nodes])
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The encoding of the words, none of them empty, that `offsets` cut from `data`."""
+        sizes = np.diff(offsets)
+        encoding = self.propose(data, offsets)
+        places = np.flatnonzero(encoding != INSIDE)
+        tokens, words = encoding[places], np.repeat(np.arange(len(sizes)), sizes)[places]
+        seams = np.flatnonzero(words[:-1] == words[1:])
+        failing = np.unique(words[seams[~self.compatible(tokens[seams], tokens[seams + 1])]])
+        redone = ranges(offsets[failing], sizes[failing])
+        encoding[redone] = self.merge(data[redone], sizes[failing])
+        return encoding
+
+    def propose(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The words cut greedily, from the left, into the longest tokens that match."""
+        tokens, ends = self._longest_matches(data, np.repeat(offsets[1:], np.diff(offsets)))
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[offsets] = True
+        jumps = np.append(ends, len(data))
+        while not is_start[reached := jumps[is_start]].all():
+            is_start[reached] = True
+            jumps = jumps[jumps]
+        return np.where(is_start[:-1], tokens, INSIDE)
 
     def compatible(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """For each pair of tokens, whether their bytes together encode to just that pair."""
         return self._stay_apart(lefts, rights, np.full(len(lefts), _NEVER))
 
+    def merge(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The exact encoding of words: merge the neighbours of the lowest rank, leftmost first, while any can."""
+        encoding = self._byte_ids[data]
+        starts, is_short = np.cumsum(sizes) - sizes, sizes <= _SHORT_WORD
+        short = ranges(starts[is_short], sizes[is_short])
+        encoding[short] = self._merge_side_by_side(encoding[short], np.repeat(starts[is_short], sizes[is_short]))
+        for start, size in zip(starts[~is_short], sizes[~is_short], strict=True):
+            encoding[start : start + size] = self._merge_by_queue(encoding[start : start + size].tolist())
+        return encoding
+
+    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        ranks = self._pairs.get_indexer(lefts * self._size + rights)
+        return np.where(ranks < 0, _NEVER, ranks)
+
+    def _longest_matches(self, data: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The longest token at every byte, and where it ends."""
+        tokens, ends = self._byte_ids[data], np.arange(1, len(data) + 1)
+        starts, nodes, depth = np.arange(len(data)), data.astype(np.int64), 1
+        while len(starts):
+            has_more = starts + depth < word_ends[starts]
+            starts = starts[has_more]
+            edges = self._edges.get_indexer(nodes[has_more] * 256 + data[starts + depth])
+            starts, nodes, depth = starts[edges >= 0], edges[edges >= 0] + 256, depth + 1
+            is_token = self._node_tokens[nodes] != INSIDE
+            found = starts[is_token]
+            tokens[found], ends[found] = self._node_tokens[nodes[is_token]], found + depth
+        return tokens, ends
+
     def _stay_apart(self, lefts: np.ndarray, rights: np.ndarray, deadlines: np.ndarray) -> np.ndarray:
         """Whether no merge of a rank below the deadline crosses the seam between two tokens.
 
@@ -82,9 +120,7 @@ class BytePairs:
         apart = np.ones(len(lefts), bool)
         pending = np.arange(len(lefts))
         while len(pending):
-            keys = lefts * self._size + rights
-            places = np.searchsorted(self._pair_keys, keys)
-            crossed = (self._pair_keys[places] == keys) & (self._pair_ranks[places] < deadlines)
+            crossed = self._ranks(lefts, rights) < deadlines
             apart[pending[crossed]] = False
             left_at, right_at = self._made_at[lefts], self._made_at[rights]
             undo_left = left_at > right_at
@@ -95,16 +131,33 @@ class BytePairs:
             pending = pending[going]
         return apart
 
-    def merge(self, word: bytes) -> list[int]:
-        """The exact encoding: merge the neighbours of the lowest rank, leftmost first, while any can merge."""
-        tokens: list[int | None] = [*(self._byte_ids[byte] for byte in word), None]
+    def _merge_side_by_side(self, encoding: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """In each pass, every word that can still merge does its next merge."""
+        places = np.arange(len(encoding))
+        while len(places):
+            tokens = encoding[places]
+            firsts = np.flatnonzero(np.diff(words, prepend=-1))
+            ranks = self._ranks(tokens, np.roll(tokens, -1))
+            ranks[firsts - 1] = _NEVER
+            best_ranks, best = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), firsts), 2**32)
+            can_merge = best_ranks < _NEVER
+            best = best[can_merge]
+            encoding[places[best]], encoding[places[best + 1]] = self._merged[best_ranks[can_merge]], INSIDE
+            going = np.repeat(can_merge, np.diff(firsts, append=len(words)))
+            going[best + 1] = False
+            places, words = places[going], words[going]
+        return encoding
+
+    def _merge_by_queue(self, word: list[int]) -> list[int]:
+        tokens = [*word, INSIDE]
         after, before = list(range(1, len(tokens) + 1)), list(range(-1, len(word)))
         queue: list[tuple[int, int]] = []
 
         def rank_at(place: int) -> int | None:
-            if place < 0 or tokens[place] is None or tokens[after[place]] is None:
+            if tokens[place] == INSIDE or tokens[after[place]] == INSIDE:
                 return None
-            return self._ranks.get(tokens[place] * self._size + tokens[after[place]])
+            pair = tokens[place] * self._size + tokens[after[place]]
+            return self._pairs.get_loc(pair) if pair in self._pairs else None
 
         def offer(place: int) -> None:
             if (rank := rank_at(place)) is not None:
@@ -116,9 +169,9 @@ class BytePairs:
             rank, place = heappop(queue)
             if rank_at(place) == rank:
                 absorbed = after[place]
-                tokens[place], tokens[absorbed] = self._merged[rank], None
+                tokens[place], tokens[absorbed] = int(self._merged[rank]), INSIDE
                 after[place] = after[absorbed]
                 before[after[place]] = place
                 offer(before[place])
                 offer(place)
-        return [token for token in tokens if token is not None]
+        return tokens[:-1]

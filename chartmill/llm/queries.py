@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.corpus import read_corpus_table
 from chartmill.llm.domains import OTHER
+from chartmill.llm.embedding_duplicates import link_embeddings
+from chartmill.llm.jaccard_join import similarity_classes
 from chartmill.llm.licenses import scan_licenses
 from chartmill.llm.main_text import extract_main_text
 from chartmill.llm.mixing import draw_copies, fit_mixture
 from chartmill.llm.quality_rules import judge_quality, learn_quality_rules
+from chartmill.llm.repeated_passages import find_repeats
 from chartmill.llm.sharding import assign_shards, numbered_shards
+from chartmill.llm.shingles import Similarity
 from chartmill.llm.tokenizing import Tokenizer, encode_documents, load_tokenizer, tokenizer_udf
 from chartmill.llm.url_filter import UrlRule, fit_url_model, judge_urls, label_by_host_words
 
@@ -60,6 +64,24 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     return drawn.select("doc_id", "source", "n_tokens", "domain", "posterior", "rate", "n_copies")
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a SHA-256 digest of the rest."""
+    n_removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return find_repeats(_texts(spark, folder)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.93, its class, and whether it is the one kept of the class."""
+    linked = link_embeddings(read_corpus_table(spark, folder, "embeddings"))
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with its shard."""
     return assign_shards(read_corpus_table(spark, folder, "documents"), numbered_shards(SHARDS))
@@ -73,6 +95,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", digests(F.col("token_ids")).alias("digests")).select("doc_id", "digests.*")
 
 
+def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where documents that share 90% of their three-word shingles are linked."""
+    return similarity_classes(_texts(spark, folder), Similarity(words=3, percent=90))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether the fixed and the learned quality rules keep it."""
     docs = _texts(spark, folder)

@@ -2,7 +2,7 @@
 
 import json
 import os
-from array import array
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import count
@@ -11,23 +11,21 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.llm.byte_pairs import BytePairs
+from chartmill.llm.arrays import byte_lengths, cut_bytes, joined_bytes, offsets_of, slices
+from chartmill.llm.byte_pairs import INSIDE, BytePairs
 from chartmill.llm.columns import utf8
-from chartmill.llm.workers import batch_udf, slices
-
-# How byte-level vocabularies cut a text into words.
-_WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from chartmill.llm.word_splitting import word_offsets
+from chartmill.llm.workers import batch_udf
 
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100 on.
 _PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 
-_SLICE_SIZE = 2**18
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_CHARACTERS = 2**23
+# Each distinct word of a slice is encoded once.
+_BYTES_PER_SLICE = 2**21
+_TOKENS_PER_SLICE = 2**18
 
 
 class Tokenizer:
@@ -52,50 +50,48 @@ class Tokenizer:
             tokens[number] = token.encode()
         self._spellings = pa.array([*tokens, b""], pa.binary())
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        self._forget_words()
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The token ids of each text, which is given as UTF-8 bytes."""
-        packed: list[bytes] = []
-        for part in slices(pc.binary_length(texts).to_numpy(), _SLICE_SIZE):
-            split = [self._split(text.decode(errors="replace")) for text in texts[part].to_pylist()]
-            self._learn_words(set().union(*split))
-            packed += (b"".join(map(self._known.__getitem__, words)) for words in split)
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), np.int32))
+        parts = (self._encode_slice(texts[part]) for part in slices(byte_lengths(texts), _BYTES_PER_SLICE))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped; bytes that are no UTF-8 become U+FFFD."""
         lengths = pc.list_value_length(token_ids).fill_null(0).to_numpy()
         unknown = len(self._spellings) - 1
         texts = [pa.array([], pa.string())]
-        for part in slices(lengths, _SLICE_SIZE):
+        for part in slices(lengths, _TOKENS_PER_SLICE):
             ids = token_ids[part].flatten().fill_null(unknown).to_numpy()
             spellings = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            offsets = pa.array(np.append(0, np.cumsum(lengths[part])), pa.int32())
-            joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spellings), b"")
+            joined = pc.binary_join(_lists(spellings, offsets_of(lengths[part])), b"")
             texts.append(pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()))
         return pa.concat_arrays(texts)
 
-    def _split(self, text: str) -> list[str]:
-        words = []
-        for place, piece in enumerate(self._added_pattern.split(text)):
-            words += [piece] if place % 2 else _WORDS.findall(piece, concurrent=False)
-        return words
-
-    def _learn_words(self, words: set[str]) -> None:
-        """Encode those of the words that are not remembered. The memory is bounded and changes no result."""
-        if len(self._known) > _REMEMBERED_WORDS or self._known_characters > _REMEMBERED_CHARACTERS:
-            self._forget_words()
-        new = list(words.difference(self._known))
-        for word, ids in zip(new, self.byte_pairs.encode([word.encode() for word in new]), strict=True):
-            self._known[word] = array("i", ids).tobytes()
-        self._known_characters += sum(map(len, new))
-
-    def _forget_words(self) -> None:
-        self._known = {token: array("i", [number]).tobytes() for token, number in self._added.items()}
-        self._known_characters = 0
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
+        """Encode the passages between added tokens, and put those tokens back between them."""
+        pieces = [self._added_pattern.split(text.decode(errors="replace")) for text in texts.to_pylist()]
+        passages = pa.array([passage for own in pieces for passage in own[::2]], pa.string())
+        ids, offsets = self._encode_passages(*joined_bytes(passages))
+        first_passages = offsets_of([len(own) // 2 + 1 for own in pieces])
+        added = [self._added[token] for own in pieces for token in own[1::2]]
+        ids = np.insert(ids, np.delete(offsets, first_passages), added)
+        return _lists(ids, offsets[first_passages] + first_passages - np.arange(len(first_passages)))
+
+    def _encode_passages(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all passages, end to end, and their offsets."""
+        cuts = word_offsets(data, offsets)
+        words = cut_bytes(data, cuts).dictionary_encode()
+        distinct_data, distinct_offsets = joined_bytes(words.dictionary)
+        encoding = self.byte_pairs.encode(distinct_data, distinct_offsets)
+        is_token = encoding != INSIDE
+        by_word = _lists(encoding[is_token].astype(np.int32), offsets_of(is_token)[distinct_offsets]).take(words.indices)
+        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+
+
+def _lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
 def _require_plain_byte_level(definition: dict) -> None:

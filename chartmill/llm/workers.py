@@ -4,13 +4,14 @@ from collections.abc import Callable, Iterator, Sequence
 from os import pathsep
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Batches = Iterator[pa.RecordBatch]
+
 _ROWS_IN_PYTHON = 256
 
 
@@ -34,17 +35,10 @@ def row_udf(function: Callable, returns: str) -> Callable[..., Column]:
     return batch_udf(each_row, returns)
 
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]], returns: str
-) -> DataFrame:
-    """All rows that `function` yields for the Arrow batches of `rows`."""
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], returns: str) -> DataFrame:
+    """All rows that `function` yields for the Arrow batches of each partition of `rows`."""
     _let_local_workers_import(rows.sparkSession)
-
-    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from function(batch)
-
-    return rows.mapInArrow(each_batch, returns)
+    return rows.mapInArrow(function, returns)
 
 
 def map_groups(
@@ -59,12 +53,6 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(each_group, returns)
 
 
-def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
-    """Consecutive ranges of items that weigh about `budget` each; an item is never divided."""
-    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // budget, prepend=-1)).tolist()
-    return map(slice, starts, [*starts[1:], len(sizes)])
-
-
 def _let_local_workers_import(spark: SparkSession) -> None:
     """Put this package on the path of a local session's workers. A cluster gets it by `--py-files`."""
     context = spark.sparkContext
