@@ -20,7 +20,7 @@ from chartmill.llm.classes import linked_classes
 from chartmill.llm.columns import boxed, unboxed, utf8, with_fields
 from chartmill.llm.shingles import BANDS, Similarity, bitmap_signatures, overlap, overlap_bounds
 from chartmill.llm.steps import Store, stored_steps
-from chartmill.llm.tiles import TILE, hashed_block, in_tiles, tile_pairs
+from chartmill.llm.tiles import TILE, block_size_for, hashed_block, in_tiles, tile_pairs
 from chartmill.llm.workers import map_groups, row_udf
 from chartmill.operators.skew import Lookup, find_heavy_keys, salted_join
 from chartmill.sources.scratch import materialize
@@ -31,13 +31,13 @@ _GROUP = ["leader", "band"]
 _SHINGLES_PER_BLOCK = 2**21
 
 
-def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
+def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
     """Just `doc_id`, `n_shingles` and `component_id` for each row: the least id that similar texts lead to.
 
     Words are split at ASCII white space, with A-Z read as a-z, and texts of any length are read whole. A null
     or wordless text has no shingles and is linked with nothing. A row without an id is not compared and has a
     null component. Rows that share an id count as one document with the links of all. No documents give no
-    rows. A tile holds two blocks of about `block_size` documents, which changes no result.
+    rows. A tile holds two blocks of at most about `block_size` documents, which changes no result.
     """
     with stored_steps(docs) as store:
         join = _Join(docs, similarity, block_size, store)
@@ -46,7 +46,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), b
         return materialize(join.classes().join(sizes, "left").select("doc_id", "n_shingles", component))
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
     """The links behind `similarity_classes`, as ids `one` < `other` with their `jaccard` similarity.
 
     Documents with equal sets are linked only to the least of them, which has all their other links.
@@ -55,7 +55,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), block_
         return materialize(_Join(docs, similarity, block_size, store).all_links())
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 256) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
     """The least document of each of the `similarity_classes`, with exactly its own columns.
 
     Of rows that are equal in id and text, one stays. Apart from that, rows without an id all stay.
@@ -68,7 +68,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     if repeated_ids.rows.isEmpty():
         return unboxed(kept)
     kept = repeated_ids.join(kept, "left")
-    one_each = kept.where(F.col("count") > 1).groupBy("node", "row.text").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    repeats = kept.where(F.col("count") > 1).groupBy("node", "row.text")
+    one_each = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
     return unboxed(kept.where(F.col("count").isNull()).select("row").union(one_each.select("row")))
 
 
@@ -77,7 +78,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, block_size: int, store: Store):
         self._similarity, self._store = similarity, store
-        self._block_size = F.greatest(F.least(F.expr(f"{_SHINGLES_PER_BLOCK} >> band"), F.lit(block_size)), F.lit(1))
+        self._largest_block = F.expr(f"greatest(1, least({block_size}, shiftright({_SHINGLES_PER_BLOCK}, band)))")
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"))
         sketch = row_udf(partial(_sketch, similarity), "n_shingles long, digest binary, keys array<long>")
         self.sketches = store(with_fields(texts, sketch("text")).drop("text"))
@@ -90,44 +91,43 @@ class _Join:
 
         keys = sets.where(~is_copy).select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
         self._members = store(self._groups(keys))
-        self._crowded = Lookup(self._members.groupBy(*_GROUP).count().where(F.col("count") > self._block_size), _GROUP)
 
-        needed = Lookup(self._members.select("node").distinct(), ["node"]).join(texts.withColumnRenamed("doc_id", "node"))
-        shingles = row_udf(partial(_packed_shingles, similarity), "binary")("text")
-        self._shingles = store(needed.distinct().select("node", shingles.alias("shingles")))
+        needed = Lookup(self._members.select(F.col("node").alias("doc_id")).distinct(), ["doc_id"]).join(texts)
+        shingles = row_udf(partial(_packed_shingles, similarity), "binary")("text").alias("shingles")
+        self._shingles = store(needed.distinct().select(F.col("doc_id").alias("node"), shingles))
 
     def all_links(self) -> DataFrame:
         """Every link, from all tiles of all groups."""
-        members, blocks = self._crowded.join(self._members, "left"), self._blocks(F.coalesce("count", F.lit(1)))
-        links = self._compare(members.withColumn("known", F.col("node")), _block_among(blocks), blocks, blocks, False)
+        tiles = in_tiles(self._sized(self._members), _block_among("blocks"), F.col("blocks"), F.col("blocks"))
+        links = self._compare(tiles.withColumn("known", F.col("node")), merge=False)
         return links.union(self._copy_links).groupBy("one", "other").agg(F.max("jaccard").alias("jaccard"))
 
     def classes(self) -> Lookup:
         """The classes, found without comparing documents that are already known to be in one.
 
-        Every member is first compared with its group's first block. That settles a small group, and ties a
-        large group of near copies together in linear time. Only those outside a group's largest class are
-        then compared with all others.
+        Each document is first compared with one block of its first group. That ties a crowd of near copies
+        together in linear time. Then, in every group, those outside its largest class are compared with all.
         """
-        members, blocks = self._crowded.join(self._members, "left"), self._blocks(F.coalesce("count", F.lit(1)))
-        links = self._compare(members.withColumn("known", F.col("node")), _block_among(blocks), blocks, F.lit(1), True)
+        first_groups = self._store(self._members.groupBy("node", "band").agg(F.min("leader").alias("leader")))
+        tiles = in_tiles(self._sized(first_groups), _block_among("blocks"), F.col("blocks"), F.lit(1))
+        links = self._compare(tiles.withColumn("known", F.col("node")), merge=True)
         classes = linked_classes(self._store(links.union(self._copy_links)))
-        if self._crowded.rows.isEmpty():
-            return classes
 
-        members = classes.join(self._crowded.join(self._members), "left")
-        members = members.select(*_GROUP, "node", F.coalesce("root", "node").alias("known"))
-        largest = F.max(F.struct("count", "known"))
+        members = classes.join(self._members, "left").select(*_GROUP, "node", F.coalesce("root", "node").alias("known"))
+        largest, size = F.max(F.struct("count", "known")), F.sum("count")
         shares = members.groupBy(*_GROUP, "known").count().groupBy(*_GROUP)
         shares = shares.agg(
             largest["known"].alias("largest"),
-            self._blocks(largest["count"]).alias("inside"),
-            self._blocks(F.sum("count") - largest["count"]).alias("outside"),
+            self._blocks(largest["count"], size).alias("inside"),
+            self._blocks(size - largest["count"], size).alias("outside"),
         )
-        members = Lookup(shares.where(F.col("outside") > 0), _GROUP).join(members)
         inside, outside = F.col("inside"), F.col("outside")
-        block = F.when(F.col("known") == F.col("largest"), outside + _block_among(inside)).otherwise(_block_among(outside))
-        more = self._compare(members, block, outside + inside, outside, True)
+        unsettled = Lookup(shares.where(outside > 0), _GROUP)
+        if unsettled.rows.isEmpty():
+            return classes
+        is_inside = F.col("known") == F.col("largest")
+        block = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
+        more = self._compare(in_tiles(unsettled.join(members), block, outside + inside, outside), merge=True)
         return linked_classes(self._store(more.select("one", "other").union(classes.rows)))
 
     def _groups(self, keys: DataFrame) -> DataFrame:
@@ -143,21 +143,25 @@ class _Join:
             .distinct()
         )
 
-    def _blocks(self, members: Column) -> Column:
-        return F.ceil(members / self._block_size)
+    def _blocks(self, members: Column, group_size: Column) -> Column:
+        return F.ceil(members / block_size_for(group_size, self._largest_block))
+
+    def _sized(self, members: DataFrame) -> DataFrame:
+        """The members with the number of `blocks` of their group."""
+        sizes = members.groupBy(*_GROUP).agg(self._blocks(F.count("*"), F.count("*")).alias("blocks"))
+        return Lookup(sizes.where(F.col("blocks") > 1), _GROUP).join(members, "left").fillna({"blocks": 1})
 
-    def _compare(self, members: DataFrame, block: Column, blocks: Column, open_blocks: Column, merge: bool) -> DataFrame:
-        tiles = in_tiles(members.join(self._shingles, "node"), block, blocks, open_blocks)
+    def _compare(self, tiles: DataFrame, merge: bool) -> DataFrame:
         return map_groups(
-            tiles.select(*_GROUP, *TILE, "block", "node", "known", "shingles"),
+            tiles.select(*_GROUP, *TILE, "block", "node", "known").join(self._shingles, "node"),
             [*_GROUP, *TILE],
             partial(_tile_links, self._similarity, merge),
             "one long, other long, jaccard double",
         )
 
 
-def _block_among(blocks: Column) -> Column:
-    return hashed_block(blocks, "leader", "node")
+def _block_among(blocks: str) -> Column:
+    return hashed_block(F.col(blocks), "leader", "node")
 
 
 def _shared_keys(keys: DataFrame, sized_by: DataFrame) -> DataFrame:

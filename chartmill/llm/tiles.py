@@ -11,6 +11,13 @@ from pyspark.sql import functions as F
 
 TILE = ["low", "high"]
 
+_SMALLEST_BLOCK = 32
+
+
+def block_size_for(members: Column, largest: Column) -> Column:
+    """The square root of a group's size, within bounds: a group then makes many tasks and yet few copies."""
+    return F.least(F.greatest(F.sqrt(members), F.lit(_SMALLEST_BLOCK)), largest)
+
 
 def hashed_block(blocks: Column, *keys: str) -> Column:
     """A number below `blocks` that depends on the keys alone."""
