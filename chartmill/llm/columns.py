@@ -1,24 +1,35 @@
 """Column helpers that keep an operator's working columns apart from its caller's."""
 
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GIVEN = "given:"
 
-def boxed(rows: DataFrame, /, **working: Column) -> DataFrame:
-    """The caller's columns packed into the struct `row`, beside the given working columns."""
-    return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in working.items()))
 
+def set_aside(rows: DataFrame, /, **working: Column) -> DataFrame:
+    """The caller's columns under names that no operator uses, beside the operator's working columns."""
+    return rows.select("*", *working.values()).toDF(*map(given, rows.columns), *working)
 
-def unboxed(rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
+
+def given(name: str) -> str:
+    """The name under which one of the caller's columns is set aside. It never needs quoting."""
+    return _GIVEN + quote(name, safe="").replace(".", "%2E")
+
+
+def all_given(rows: DataFrame) -> list[str]:
+    """The names of all columns that were set aside."""
+    return [name for name in rows.columns if name.startswith(_GIVEN)]
+
+
+def restored(rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
     """The caller's columns again, followed by the results, which replace columns of the same name."""
     results = {name: F.col(name) for name in kept} | computed
-    carried = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(
-        *(F.col("row").getField(name).alias(name) for name in carried),
-        *(column.alias(name) for name, column in results.items()),
-    )
+    names = {aside: unquote(aside.removeprefix(_GIVEN)) for aside in all_given(rows)}
+    carried = {name: F.col(aside) for aside, name in names.items() if name.lower() not in results}
+    return rows.select(*(column.alias(name) for name, column in (carried | results).items()))
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

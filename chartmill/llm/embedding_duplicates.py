@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.classes import least_reachable, linked_classes
-from chartmill.llm.columns import boxed, unboxed
+from chartmill.llm.columns import restored, set_aside
 from chartmill.llm.projection_forest import Forest, as_matrix, grow_leaves
 from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.tiles import TILE, hashed_block, in_tiles, tile_pairs
@@ -50,8 +50,8 @@ def link_embeddings(embeddings: DataFrame, forest: Forest = Forest()) -> DataFra
         n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
         linked = counts.join(items, "left").select(F.col("id").alias("node"), n_links.alias("n_links"))
         results = Lookup(classes.join(linked.where(F.col("n_links") > 0), "left"), ["node"])
-    return unboxed(
-        results.join(boxed(embeddings, node=F.col("vec_id").cast("long")), "left"),
+    return restored(
+        results.join(set_aside(embeddings, node=F.col("vec_id").cast("long")), "left"),
         n_links=F.coalesce("n_links", F.lit(0)),
         component_id=F.coalesce("root", "node"),
         kept=F.col("root").isNull(),

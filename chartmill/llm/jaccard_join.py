@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from chartmill.llm.classes import linked_classes
-from chartmill.llm.columns import boxed, unboxed, utf8, with_fields
+from chartmill.llm.columns import all_given, given, restored, set_aside, utf8, with_fields
 from chartmill.llm.shingles import BANDS, Similarity, bitmap_signatures, overlap, overlap_bounds
 from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.tiles import TILE, block_size_for, hashed_block, in_tiles, tile_pairs
@@ -62,15 +62,16 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     """
     with stored_steps(docs) as store:
         classes = _Join(docs, similarity, block_size, store).classes()
-    rows = boxed(docs, node=F.col("doc_id").cast("long"))
+    rows = set_aside(docs, node=F.col("doc_id").cast("long"))
     repeated_ids = Lookup(rows.groupBy("node").count().where(F.col("count") > 1), ["node"])
     kept = classes.join(rows, "left").where(F.col("root").isNull())
     if repeated_ids.rows.isEmpty():
-        return unboxed(kept)
+        return restored(kept)
     kept = repeated_ids.join(kept, "left")
-    repeats = kept.where(F.col("count") > 1).groupBy("node", "row.text")
-    one_each = repeats.agg(F.min_by("row", F.to_json("row")).alias("row"))
-    return unboxed(kept.where(F.col("count").isNull()).select("row").union(one_each.select("row")))
+    row = F.struct(*all_given(kept))
+    repeats = kept.where(F.col("count") > 1).groupBy("node", given("text"))
+    one_each = repeats.agg(F.min_by(row, F.to_json(row)).alias("row")).select("row.*")
+    return restored(kept.where(F.col("count").isNull())).union(restored(one_each))
 
 
 class _Join:

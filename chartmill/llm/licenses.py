@@ -17,7 +17,7 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.columns import boxed, or_empty, unboxed, with_fields
+from chartmill.llm.columns import or_empty, restored, set_aside, with_fields
 from chartmill.llm.license_templates import NAMING_PHRASES, TEMPLATES, LicenseTemplate
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -58,7 +58,7 @@ def scan_licenses(
     entries = [_entry(template, wording, idf) for template, wording in zip(templates, wordings, strict=True)]
     sought = sorted({*postings, *(_split(phrase)[0] for phrase in phrases)})
 
-    rows = boxed(docs, text=F.col("text"))
+    rows = set_aside(docs, text=F.col("text"))
     for name, step in {
         "words": _words("text"),
         "hits": F.array_compact(F.transform("words", lambda word, place: F.when(word.isin(sought), place))),
@@ -66,7 +66,7 @@ def scan_licenses(
         "matches": F.filter(_verified_places(postings, entries), lambda match: match.score >= min_score),
     }.items():
         rows = with_fields(rows, F.struct(step.alias(name)))
-    return unboxed(
+    return restored(
         rows,
         n_words=F.size("words").cast("long"),
         n_base=F.size("named").cast("long"),

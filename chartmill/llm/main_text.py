@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from chartmill.llm.columns import boxed, unboxed, utf8, with_fields
+from chartmill.llm.columns import given, restored, set_aside, utf8, with_fields
 from chartmill.llm.page_trees import Block, Region, parse_page
 from chartmill.llm.steps import stored_steps
 from chartmill.llm.tree_matching import align
@@ -60,9 +60,9 @@ def extract_main_text(pages: DataFrame, wrappers: Lookup | None = None) -> DataF
     or whose URL is null, is judged by its markup alone. Null or empty HTML gives an empty text; broken HTML is
     read as far as it goes, and nothing is cut for length. Repeated rows stay repeated; no pages give no rows.
     """
-    wrapped = (wrappers or induce_wrappers(pages)).join(boxed(pages, host=host_of("url")), "left")
-    text = row_udf(_main_text, "string")(utf8("row.html"), "exemplar", "constants")
-    return unboxed(with_fields(wrapped, F.struct(text.alias("text"))), "text", n_chars=F.length("text").cast("long"))
+    wrapped = (wrappers or induce_wrappers(pages)).join(set_aside(pages, host=host_of("url")), "left")
+    text = row_udf(_main_text, "string")(utf8(given("html")), "exemplar", "constants")
+    return restored(with_fields(wrapped, F.struct(text.alias("text"))), "text", n_chars=F.length("text").cast("long"))
 
 
 def _candidates(html: bytes) -> tuple[str, list[Block]]:

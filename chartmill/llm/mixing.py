@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.columns import boxed, unboxed
+from chartmill.llm.columns import restored, set_aside
 from chartmill.llm.domains import domain_posteriors, fit_domain_model
 from chartmill.operators.skew import join_on
 from chartmill.sources.scratch import materialize
@@ -79,13 +79,13 @@ def draw_copies(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     empty: it has no tokens and takes the priors. Texts of any length are read whole. A null id is an id like
     any other. Repeated rows each count towards the totals and draw alike. No documents give no rows.
     """
-    return unboxed(_drawn(docs, mixture, seed), "n_tokens", "domain", "posteriors", "rate", "n_copies")
+    return restored(_drawn(docs, mixture, seed), "n_tokens", "domain", "posteriors", "rate", "n_copies")
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """The mixed corpus: each document as often as `draw_copies` says, with exactly its own columns."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
-    return unboxed(_drawn(docs, mixture, seed).select("row", copies))
+    return restored(_drawn(docs, mixture, seed).select("*", copies))
 
 
 def _text_hash() -> Column:
@@ -95,7 +95,7 @@ def _text_hash() -> Column:
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 32) / 2**32
     drawn = mixture.rates.withColumn("n_copies", F.floor(F.col("rate") + chance))
-    return join_on(boxed(docs, doc_id=F.col("doc_id"), text_hash=_text_hash()), drawn, ["doc_id", "text_hash"])
+    return join_on(set_aside(docs, doc_id=F.col("doc_id"), text_hash=_text_hash()), drawn, ["doc_id", "text_hash"])
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.columns import boxed, unboxed, utf8, with_fields
+from chartmill.llm.columns import restored, set_aside, utf8, with_fields
 from chartmill.llm.corpus import labelled_sample
 from chartmill.llm.decision_lists import Rule, first_match, learn_rules
 from chartmill.llm.workers import row_udf
@@ -62,16 +62,16 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     so null ids and repeated rows need no care. No documents give no rows.
     """
     rejected_by = F.when(_base_failed(), "base").otherwise(first_match(rules, _statistics()))
-    judged = _with_counts(boxed(docs, text=F.col("text"))).withColumn("rejected_by", rejected_by)
+    judged = _with_counts(set_aside(docs, text=F.col("text"))).withColumn("rejected_by", rejected_by)
     judged = judged.withColumns({"base_failed": _base_failed(), "kept": F.col("rejected_by").isNull()})
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return unboxed(judged, *counts, "base_failed", "kept", "rejected_by")
+    return restored(judged, *counts, "base_failed", "kept", "rejected_by")
 
 
 def keep_good_documents(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The documents that `judge_quality` keeps, with exactly their own columns."""
-    counted = _with_counts(boxed(docs, text=F.col("text")))
-    return unboxed(counted.where(~_base_failed() & first_match(rules, _statistics()).isNull()))
+    counted = _with_counts(set_aside(docs, text=F.col("text")))
+    return restored(counted.where(~_base_failed() & first_match(rules, _statistics()).isNull()))
 
 
 def _base_failed() -> Column:

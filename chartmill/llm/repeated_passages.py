@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.anchors import LONGEST_RUN, Runs, anchored_runs
 from chartmill.llm.arrays import byte_lengths, cut_bytes, joined_bytes, offsets_of, ranges, slices
-from chartmill.llm.columns import boxed, unboxed, utf8, with_fields
+from chartmill.llm.columns import given, restored, set_aside, utf8, with_fields
 from chartmill.llm.radix_sort import repeated_windows
 from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.workers import Batches, map_batches, map_groups, row_udf
@@ -55,8 +55,8 @@ def find_repeats(docs: DataFrame, window: int = 100, bucket_size: int = 2000) ->
     Rows with the same id and text are one document and get the same result; different texts under one id are
     ordered by their hash. No documents give no rows.
     """
-    kept_bytes = F.coalesce(row_udf(_kept_bytes, "binary")(_text_to_cut(), "spans"), utf8("row.text"))
-    return unboxed(_with_spans(docs, window, bucket_size), "spans", kept_bytes=kept_bytes)
+    kept_bytes = F.coalesce(row_udf(_kept_bytes, "binary")(_text_to_cut(), "spans"), utf8(given("text")))
+    return restored(_with_spans(docs, window, bucket_size), "spans", kept_bytes=kept_bytes)
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, bucket_size: int = 2000) -> DataFrame:
@@ -67,16 +67,16 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_size: int = 2000)
     """
     rest = row_udf(_kept_text, "string")(_text_to_cut(), "spans")
     rows = with_fields(_with_spans(docs, window, bucket_size), F.struct(rest.alias("rest")))
-    edited = F.col("row").withField("text", F.coalesce("rest", "row.text"))
-    return unboxed(rows.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S")).select(edited.alias("row")))
+    rows = rows.where(F.col("rest").isNull() | F.col("rest").rlike(r"\S"))
+    return restored(rows.withColumn(given("text"), F.coalesce("rest", given("text"))))
 
 
 def _with_spans(docs: DataFrame, window: int, bucket_size: int) -> DataFrame:
     if window < 1:
         raise ValueError("the window must have at least one byte")
     grams = [ceil(share * window) for share in _GRAM_SHARES]
-    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
-    texts = rows.select(*_DOCUMENT, utf8("row.text").alias("text"))
+    rows = set_aside(docs, doc_id=F.col("doc_id").cast("long"), text_hash=F.xxhash64("text"))
+    texts = rows.select(*_DOCUMENT, utf8(given("text")).alias("text"))
     with stored_steps(docs) as store:
         suspects = store(_runs_with_shared_anchors(texts, window, grams[0]))
         wanted = salted_join(texts, suspects, _DOCUMENT).withColumn("start", F.lit(0))
@@ -200,7 +200,7 @@ def _spans(window: int, suspects: list[int], earliest: list[int] | None) -> list
 
 def _text_to_cut() -> Column:
     """The bytes of a text that has spans. The other texts need not go through Python."""
-    return F.when(F.size("spans") > 0, utf8("row.text"))
+    return F.when(F.size("spans") > 0, utf8(given("text")))
 
 
 def _between(spans: list[dict], text: bytes) -> list[bytes]:

@@ -13,7 +13,7 @@ from math import isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.columns import boxed, unboxed
+from chartmill.llm.columns import restored, set_aside
 
 SLOTS = 65_537
 
@@ -62,8 +62,8 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], slots: int = SLOTS) ->
         .select("slot", F.get(F.lit(names), F.col("owner").cast("int")).alias("shard"))
     )
     key = F.coalesce(F.col("doc_id").cast("string"), "text")
-    slotted = boxed(docs, slot=F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
-    return unboxed(slotted.join(F.broadcast(table), "slot", "left"), "slot", "shard")
+    slotted = set_aside(docs, slot=F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
+    return restored(slotted.join(F.broadcast(table), "slot", "left"), "slot", "shard")
 
 
 def write_shards(docs: DataFrame, path: str, shards: Sequence[str], slots: int = SLOTS) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.columns import boxed, or_empty, unboxed
+from chartmill.llm.columns import or_empty, restored, set_aside
 from chartmill.llm.urls import host_of, path_of, query_of
 from chartmill.operators.skew import Lookup
 from chartmill.sources.scratch import materialize
@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     is null and a score above `threshold` blocks. Each row is judged by its `url` alone, of any length; a
     null URL counts as empty. Repeated rows stay repeated, and no pages give no rows.
     """
-    rows = boxed(pages, url=or_empty("url"), host=host_of("url"), path=path_of("url"))
+    rows = set_aside(pages, url=or_empty("url"), host=host_of("url"), path=path_of("url"))
     if model.trees:
         rows = model.trees.transform(_with_features(rows, model.suffixes, model.block_rate))
         score = vector_to_array(F.col("probability"))[1]
@@ -81,7 +81,7 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
     rows = rows.withColumns({"block_score": score, "deciding": _deciding_rule(rules)})
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     verdict = F.coalesce("deciding.verdict", learned)
-    return unboxed(rows, "host", "path", rule=F.col("deciding.rule"), verdict=verdict, block_score=F.col("block_score"))
+    return restored(rows, "host", "path", rule=F.col("deciding.rule"), verdict=verdict, block_score=F.col("block_score"))
 
 
 def _deciding_rule(rules: Sequence[UrlRule]) -> Column:

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
-# Names that the operators use for their own columns, and one that needs quoting.
+from chartmill.sources.scratch import materialize
+
+# Names that the operators use for their own columns, and names that need quoting.
 CLASHING_NAMES = (
     "row node root count key keys band leader digest words hits named matches place word feature label quality "
-    "text_hash start runs bucket rest exemplar constants features probability query owner col pos n_lines _salt a.b"
+    "text_hash start runs bucket rest exemplar constants features probability query owner col pos n_lines _salt a.b "
+    "given:text"
 ).split()
 
 
@@ -28,7 +31,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 def with_clashing_columns(rows: DataFrame, *more: str) -> DataFrame:
     extra = [name for name in [*CLASHING_NAMES, *more] if name not in rows.columns]
-    return rows.select("*", *(F.lit("mine").alias(name) for name in extra))
+    return materialize(rows.select("*", *(F.lit("mine").alias(name) for name in extra)).coalesce(3))
 
 
 def collect_intact(result: DataFrame, *columns: str, but: Sequence[str] = ()) -> list[tuple]:

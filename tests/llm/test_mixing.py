@@ -29,7 +29,8 @@ def test_expected_tokens_meet_the_targets(corpus):
     drawn = collect_intact(draw_copies(corpus[0], mixture), "doc_id", "n_tokens", "domain", "posteriors", "rate", "n_copies")
     assert len(drawn) == corpus[0].count()
     assert all(0 <= rate <= 4 and abs(copies - rate) < 1 for *_, rate, copies in drawn)
-    assert all(domain == DOMAINS[doc_id] for doc_id, _, domain, *_ in drawn if doc_id in range(len(DOMAINS)))
+    predicted = {doc_id: domain for doc_id, _, domain, *_ in drawn}
+    assert [predicted[doc_id] for doc_id in range(len(DOMAINS))] == [name.replace("spam", "other") for name in DOMAINS]
 
     expected = Counter()
     for doc_id, tokens, _, posteriors, rate, _ in drawn:
