@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from chartmill.session import broadcast_bytes, heavy_group_rows
 from chartmill.sources.scratch import materialize
 
-# A key beyond the heaviest 2,000 holds under 0.05% of the rows and needs no splitting.
-_MAX_HEAVY_KEYS = 2000
+# Beyond this many keys per shuffle partition, a key holds less than a tenth of an average task's rows.
+_HEAVY_KEYS_PER_SHUFFLE_PARTITION = 10
+_FEWEST_HEAVY_KEYS_SOUGHT = 2000
 _SAMPLED_ROWS_AT_THRESHOLD = 100
 _MAX_PIECES_PER_SHUFFLE_PARTITION = 4
 
@@ -30,7 +31,7 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     The estimate only chooses how rows are distributed. No result depends on it.
     """
     spark = rows.sparkSession
-    threshold = heavy_group_rows(spark)
+    threshold, partitions = heavy_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     key_hash = F.xxhash64(*keys)
     heaviest = (
@@ -40,11 +41,11 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
         .agg((F.count("*") / fraction).alias("rows"))
         .where(F.col("rows") > threshold)
         .orderBy(F.desc("rows"))
-        .take(_MAX_HEAVY_KEYS)
+        .take(max(_HEAVY_KEYS_PER_SHUFFLE_PARTITION * partitions, _FEWEST_HEAVY_KEYS_SOUGHT))
     )
     if not heaviest:
         return None
-    most_pieces = _MAX_PIECES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_pieces = _MAX_PIECES_PER_SHUFFLE_PARTITION * partitions
     pieces = min(ceil(sum(key.rows for key in heaviest) / threshold), most_pieces)
     return HeavyKeys(key_hash.isin([key.key_hash for key in heaviest]), pieces)
 
@@ -70,7 +71,8 @@ def salted_join(
     if heavy is None:
         return join_on(facts, dimension, keys, how)
     salts = F.when(heavy.is_heavy, heavy.pieces).otherwise(1)
-    spread = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts))
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type and "variant" not in data_type]
+    spread = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
