@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.clinical import ENCOUNTER_CLASSES
 from chartmill.functions.dates import real_day
-from chartmill.operators.frames import literal_rows
 from chartmill.sources.datasets import read_table
+from chartmill.sources.scratch import materialize
 
 FIRST_FORECAST_MONTH = date(2025, 1, 1)
 
-_HISTORY_MONTHS = 48
+# A month's weight in the fit halves with every so many months of age.
+_HALF_LIFE_MONTHS = 24
 
 # Each seasonal factor starts from this many imagined encounters on trend, which damps thin data.
 _SEASON_PRIOR = 30
@@ -22,17 +23,17 @@ def forecast_volume(encounters: DataFrame, first_month: date = FIRST_FORECAST_MO
     """Forecast each class from `first_month` on, using only earlier encounters, next to what happened.
 
     The model is a straight line per class times a factor per month of the year, which the classes
-    share. Line and factors are fitted in turn. After one aggregation there is only one row per
-    class and month left.
+    share. Line and factors are fitted in turn, on all earlier months, of which the recent ones weigh
+    more. After one aggregation there is only one row per class and month left.
     """
     monthly = _monthly_counts(encounters, first_month, months).coalesce(1)
     step, count = F.col("step"), F.col("actual_encounters")
-    first_with_data = F.min(F.when(count > 0, step)).over(Window.partitionBy("class"))
-    fitted = monthly.withColumns({"known": F.when(step.between(first_with_data, -1), count), "season": F.lit(1.0)})
+    fitted = monthly.withColumn("known", F.when(step < 0, count))
+    fitted = fitted.withColumns({"weight": _weight(), "season": F.lit(1.0)})
     for _ in range(2):
-        fitted = fitted.withColumn("trend", _trend()).withColumn("season", _season())
+        fitted = _with_trend(fitted).withColumn("season", _season())
     return (
-        fitted.withColumn("trend", _trend())
+        _with_trend(fitted)
         .where(step >= 0)
         .select(
             "class",
@@ -45,32 +46,46 @@ def forecast_volume(encounters: DataFrame, first_month: date = FIRST_FORECAST_MO
 
 def _monthly_counts(encounters: DataFrame, first_month: date, months: int) -> DataFrame:
     """One row for every class and `step`, the months since `first_month`, also where nothing happened."""
-    codes, steps = list(ENCOUNTER_CLASSES.values()), range(-_HISTORY_MONTHS, months)
+    codes = list(ENCOUNTER_CLASSES.values())
     step = (F.year("day") - first_month.year) * 12 + F.month("day") - first_month.month
     started = encounters.where(F.col("class").isin(codes)).withColumn("day", real_day(F.col("start_date")))
-    columns = {"class": "string", "step": "int", "encounters": "int"}
-    zeros = literal_rows(encounters.sparkSession, columns, [(code, step, 0) for code in codes for step in steps])
-    return (
-        started.select("class", step.alias("step"), F.lit(1).alias("encounters"))
-        .where(F.col("step").between(steps[0], steps[-1]))
-        .unionByName(zeros)
-        .groupBy("class", "step")
-        .agg(F.sum("encounters").alias("actual_encounters"))
-    )
+    counts = materialize(started.groupBy("class", step.alias("step")).count()).where(F.col("step") < months)
+    steps = counts.select(F.explode(F.sequence(F.least(F.min("step"), F.lit(0)), F.lit(months - 1))).alias("step"))
+    zeros = steps.select(F.explode(F.lit(codes)).alias("class"), "step", F.lit(0).alias("count"))
+    return counts.union(zeros).groupBy("class", "step").agg(F.sum("count").alias("actual_encounters"))
+
+
+def _weight() -> Column:
+    """The weight of a known month; null before the class's first encounter.
+
+    A stray early date must not make the empty years after it count as a time without patients. So an
+    empty month is as old as the last month with encounters, and a month has its full weight only once
+    as many encounters have been recorded as a typical month has.
+    """
+    known, of_class = F.col("known"), Window.partitionBy("class")
+    last_busy = F.max(F.when(known > 0, F.col("step")))
+    age = last_busy.over(of_class) - last_busy.over(of_class.orderBy("step"))
+    typical = F.try_divide(F.sum(known.cast("double") * known).over(of_class), F.sum(known).over(of_class))
+    recorded = F.least(F.try_divide(F.sum(known).over(of_class.orderBy("step")), typical), F.lit(1.0))
+    return F.when(known.isNotNull(), F.pow(0.5, age / _HALF_LIFE_MONTHS) * recorded**2)
+
+
+def _with_trend(monthly: DataFrame) -> DataFrame:
+    """Add the class's weighted least-squares line through its months without season; level if there is one."""
 
+    def mean(value: Column) -> Column:
+        of_class = Window.partitionBy("class")
+        return F.sum(value * F.col("weight")).over(of_class) / F.sum("weight").over(of_class)
 
-def _trend() -> Column:
-    """The class's least-squares line through its known months without season; level if there is one month."""
-    of_class = Window.partitionBy("class")
-    adjusted, step = F.col("known") / F.col("season"), F.col("step")
-    line = F.regr_intercept(adjusted, step).over(of_class) + F.regr_slope(adjusted, step).over(of_class) * step
-    return F.greatest(F.coalesce(line, F.avg(adjusted).over(of_class)), F.lit(0.0))
+    adjusted, offset, level = F.col("known") / F.col("season"), F.col("offset"), F.col("level")
+    centred = monthly.withColumns({"offset": F.col("step") - mean(F.col("step")), "level": mean(adjusted)})
+    slope = F.coalesce(F.try_divide(mean(offset * (adjusted - level)), mean(offset * offset)), F.lit(0.0))
+    return centred.withColumn("trend", F.greatest(level + slope * offset, F.lit(0.0)))
 
 
 def _season() -> Column:
     of_month = Window.partitionBy(F.pmod("step", F.lit(12)))
-    observed = F.sum("known").over(of_month)
-    expected = F.sum(F.when(F.col("known").isNotNull(), F.col("trend"))).over(of_month)
+    observed, expected = (F.sum(F.col(count) * F.col("weight")).over(of_month) for count in ("known", "trend"))
     return F.coalesce((observed + _SEASON_PRIOR) / (expected + _SEASON_PRIOR), F.lit(1.0))
 
 
