@@ -10,130 +10,179 @@ from chartmill.sources.datasets import read_table
 
 _PRESCRIPTION = ("medication_id", "patient_id", "medication_name", "dose_unit", "dose_value")
 
-_NUMBER = r"\d+(?:\.\d+)?"
+_NUMBER = r"\d++(?:\.\d++)?"
 _HOURS_IN = {"hour": 1, "day": 24, "week": 7 * 24, "month": 30 * 24}
-_PERIOD = f"({'|'.join(_HOURS_IN)})"
-_PIECES = r"(?:tab(?:let)?|cap(?:sule)?|pill|puff|drop|spray|sachet|patch|dose)(?:e?s)?"
+_PIECES = r"(?:tab(?:let)?|cap(?:sule)?|pill|puff|drop|spray|pump|vial|ampo?ule|sachet|patch|dose)(?:e?s)?\b"
+_NUMBER_WORDS = (
+    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
+    "seventeen eighteen nineteen twenty"
+).split()
+_FRACTIONS = {r"½|\b1/2\b|\b(?:a )?half\b": "5", r"¾|\b3/4\b": "75", r"¼|\b1/4\b|\b(?:a )?quarter\b": "25"}
 
 # Number words, fractions and prescription shorthand, rewritten in this order into plain wording.
 _PLAIN_WORDING = {
-    r"\b(\d+) ?(?:½|\b1/2\b)": "$1.5",
-    r"½|\b1/2\b|\b(?:one[- ])?half(?: an?)?\b": "0.5",
-    r"¼|\b1/4\b": "0.25",
-    r"¾|\b3/4\b": "0.75",
-    r"\bone\b": "1",
-    r"\btwo\b": "2",
-    r"\bthree\b": "3",
-    r"\bfour\b": "4",
-    r"\bfive\b": "5",
-    r"\bsix\b": "6",
-    r"\beight\b": "8",
-    r"\btwelve\b": "12",
+    r"\bone[- ](half|quarter)\b": "$1",
+    **{rf"\b{word}\b": str(number) for number, word in enumerate(_NUMBER_WORDS)},
+    **{rf"\b(\d+)(?: and)? ?(?:{fraction})": f"$1.{digits}" for fraction, digits in _FRACTIONS.items()},
+    **{rf" ?(?:{fraction})(?: of)?(?: an?\b)?": f" 0.{digits}" for fraction, digits in _FRACTIONS.items()},
     r"\bonce\b": "1 times",
     r"\btwice\b": "2 times",
-    r"(\d) ?x\b": "$1 times",
+    r"\bthrice\b": "3 times",
+    r"(\d) ?(?:x|time)\b": "$1 times",
     r"\bb\.?i\.?d\b": "2 times a day",
     r"\bt\.?i\.?d\b": "3 times a day",
     r"\bq\.?i\.?d\b": "4 times a day",
-    r"\bqod\b": "every 2 days",
+    r"\bq\.?o\.?d\b": "every 2 days",
     r"\bq ?(\d+(?:-\d+)?) ?h(?:rs?)?\b": "every $1 hours",
-    r"\bq?hs\b|\bnightly\b": "at night",
-    r"\bqam\b": "in the morning",
+    r"(\d) ?h(?:rs?)?\b": "$1 hours",
+    r"\b(?:q\.?)?h\.?s\b|\bnightly\b": "at night",
+    r"\bq\.?a\.?m\b": "in the morning",
     r"\bevery other\b": "every 2",
-    r"\bqd\b|\bdaily\b": "every day",
+    r"\bq\.?d\b|\bdaily\b": "every day",
     r"\b(hour|week|month)ly\b": "every $1",
+    rf"\bfor {_NUMBER} (?:day|week|month)s?\b": "",
 }
 
 _TIMES_OF_DAY = ("morning|breakfast", "noon|midday|lunch", "afternoon", "evening|dinner", "night|bedtime")
-_AS_NEEDED = r"\b(?:as|when|if) (?:needed|required|necessary)\b|\bprn\b"
+_WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+_CLOCK_TIME = r"\b\d\d?(?::\d\d(?: ?[ap]m)?| ?[ap]m)\b"
+_AS_NEEDED = r"\b(?:as|when|if) (?:needed|required|necessary)\b|\bp\.?r\.?n\b"
 _CHANGING = r"\btaper|\btitrat|\bthen\b"
 
 _AT_MOST = r"\b(?:at most|up to|no more than|max\w*\.?(?: of)?)"
-_PER_PERIOD = f"(?:an?|per|every|each) {_PERIOD}"
-_DOSE_LIMIT = f"{_AT_MOST} ({_NUMBER})(?: times| doses)? {_PER_PERIOD}"
-_PIECE_LIMIT = f"{_AT_MOST} ({_NUMBER}) {_PIECES} {_PER_PERIOD}"
-_TIMES_PER_PERIOD = rf"\b({_NUMBER}) times {_PER_PERIOD}"
-_INTERVAL = rf"\b(?:every|each) (?:({_NUMBER})(?: ?(?:-|to) ?{_NUMBER})? )?{_PERIOD}"
-_PIECES_PER_DOSE = rf"^(?:take |give |use |inhale )?({_NUMBER}) (?:{_PIECES}|at|in|with|every|each|{_NUMBER} times)\b"
+_PERIOD = f"({'|'.join(_HOURS_IN)})s?"
+_PER_PERIOD = f"(?:an?|per|every|each|in) (?:({_NUMBER}) )?{_PERIOD}"
+
+# Ways to give a rate, in the order in which they are taken out of the text. The groups of each are how many
+# (by default one), in how many periods (by default one), and the period.
+_RATES = {
+    "dose_limit": f"{_AT_MOST} ({_NUMBER})(?: times| doses?)? {_PER_PERIOD}",
+    "piece_limit": f"{_AT_MOST} ({_NUMBER}) {_PIECES} {_PER_PERIOD}",
+    "stated_times": rf"\b({_NUMBER}) times {_PER_PERIOD}",
+    "shortest_intervals": rf"\b()every ({_NUMBER}) ?(?:-|to|or) ?{_NUMBER} {_PERIOD}",
+    "intervals": rf"\b()(?:an?|per|every|each) (?:({_NUMBER}) )?{_PERIOD}",
+}
+_TAKEN_OUT = " @ "
 
 # '1-0-2' gives the units for morning, noon and evening, and a fourth number those for the night.
-_SLOTS = r"(?<![\d.-])(\d(?:\.\d+)?(?:-\d(?:\.\d+)?){2,3})(?![\d-])"
+_SLOTS = r"(?<![\d.-])(\d(?:\.\d+)?(?:- ?\d(?:\.\d+)?){2,3})(?![\d-])"
+
+# A number is a quantity if pieces, a time or a rate follow it.
+_QUANTITY = rf"(?<![\d./:-])({_NUMBER}) *+(?:{_PIECES}|(?=@|(?:at|in|on|with|every|each)\b))"
+_UNEXPLAINED = r"\p{N}|\b(?:(?:thir|for|fif|six|seven|eigh|nine)ty|hundred|dozen|thirds?|quarters|second|alternate)\b"
 
 
 def _plain_wording(instruction: Column) -> Column:
-    text = F.trim(F.regexp_replace(F.lower(instruction), r"(?U)\s+", " "))
+    text = F.regexp_replace(F.lower(instruction), r"(?U)\s+", " ")
     for pattern, wording in _PLAIN_WORDING.items():
         text = F.regexp_replace(text, pattern, wording)
-    return text
+    return F.trim(text)
 
 
-def _clues(text: Column) -> dict[str, Column]:
-    """What each way of writing a schedule finds in the text, per day; null where it finds nothing."""
+def _per_day(pattern: str) -> Column:
+    """The rate that a pattern of `_RATES` finds in the `rest` of the text; null if it finds none."""
+    count, periods = (
+        F.coalesce(F.regexp_extract("rest", pattern, group).try_cast("double"), F.lit(1.0)) for group in (1, 2)
+    )
+    period = F.regexp_extract("rest", pattern, 3)
+    hours = F.coalesce(*(F.when(period == name, length) for name, length in _HOURS_IN.items()))
+    return F.try_divide(24 * count, periods * hours)
+
+
+def _named(text: Column, choices: tuple[str, ...]) -> Column:
+    return sum(text.rlike(rf"\b(?:{words})s?\b").cast("int") for words in choices)
+
+
+def _moments(text: Column) -> Column:
+    """The number of clock times or of times of day in a text, whichever is greater."""
+    return F.greatest(F.regexp_count(text, F.lit(_CLOCK_TIME)), _named(text, _TIMES_OF_DAY))
+
+
+def _with_clues(texts: DataFrame) -> DataFrame:
+    """Add what each way of writing finds, and take its words out of the `rest` of the text."""
+    rows = texts.withColumn("text", _plain_wording(F.col("frequency"))).withColumn("rest", F.col("text"))
+    slots = F.split(null_if_empty(F.regexp_extract("rest", _SLOTS, 1)), "-").cast("array<double>")
+    for name, clue, pattern in [*((name, _per_day(rate), rate) for name, rate in _RATES.items()), ("slots", slots, _SLOTS)]:
+        rows = rows.withColumns({name: clue, "rest": F.regexp_replace("rest", pattern, _TAKEN_OUT)})
+    return rows.withColumns(
+        {
+            "moments": _moments(F.col("rest")),
+            "weekdays": F.nullifzero(_named(F.col("rest"), _WEEKDAYS)),
+            "quantities": F.regexp_extract_all("rest", F.lit(_QUANTITY)).cast("array<double>"),
+            "moments_after": F.transform(F.split("rest", _QUANTITY), _moments),
+            "has_stray_number": F.regexp_replace("rest", f"{_CLOCK_TIME}|{_QUANTITY}", "").rlike(_UNEXPLAINED),
+        }
+    )
+
 
-    def found(pattern: str, group: int = 1) -> Column:
-        return null_if_empty(F.regexp_extract(text, pattern, group))
+def _total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
-    def hours(pattern: str) -> Column:
-        return F.coalesce(*(F.when(found(pattern, 2) == period, length) for period, length in _HOURS_IN.items()))
 
-    def number_or_one(pattern: str) -> Column:
-        return F.coalesce(found(pattern).cast("double"), F.lit(1.0))
+def _units_per_dose() -> Column:
+    """The mean quantity of a dose. Of several quantities, each must be followed by its own times of day."""
+    stated = F.size("quantities")
+    own_moments = F.slice("moments_after", 2, stated)
+    each_has_its_own = (F.array_min(own_moments) > 0) & (_total(own_moments) == F.col("moments"))
+    varying = F.try_divide(_total(F.zip_with("quantities", own_moments, lambda units, times: units * times)), "moments")
+    per_slot = F.try_divide(_total("slots"), F.array_size(F.array_remove("slots", 0.0)))
+    return (
+        F.when(F.col("slots").isNotNull(), F.when(stated == 0, per_slot))
+        .when(stated <= 1, F.coalesce(F.get("quantities", 0), F.lit(1.0)))
+        .when(each_has_its_own & F.col("weekdays").isNull(), varying)
+    )
 
-    def per_day(pattern: str) -> Column:
-        return found(pattern).cast("double") * 24 / hours(pattern)
 
-    times_of_day = sum(text.rlike(rf"\b(?:{words})s?\b").cast("int") for words in _TIMES_OF_DAY)
-    return {
-        "slots": F.split(found(_SLOTS), "-").cast("array<double>"),
-        "stated_times": per_day(_TIMES_PER_PERIOD),
-        "times_of_day": F.when(times_of_day > 0, times_of_day),
-        # Of a range such as 'every 4-6 hours', the shortest interval counts.
-        "intervals": F.try_divide(F.lit(24), number_or_one(_INTERVAL) * hours(_INTERVAL)),
-        "dose_limit": per_day(_DOSE_LIMIT),
-        "piece_limit": per_day(_PIECE_LIMIT),
-        "pieces": number_or_one(_PIECES_PER_DOSE),
-    }
+def _scheduled_doses() -> Column:
+    """Doses a day: those of a day on which any are taken, times the share of such days."""
+    on_weekdays = F.col("weekdays") * F.least("intervals", F.lit(1 / 7))
+    share_of_days = F.coalesce(on_weekdays, F.when(F.col("intervals") <= 1, F.col("intervals")))
+    within_day = F.coalesce(
+        F.array_size(F.array_remove("slots", 0.0)),
+        "stated_times",
+        F.when(F.col("intervals") > 1, F.col("intervals")),
+        F.nullifzero("moments"),
+    )
+    less_than_daily = F.when(F.col("stated_times") < 1, F.col("stated_times"))
+    return F.coalesce(less_than_daily, within_day * share_of_days, within_day, share_of_days)
 
 
 def read_instructions(texts: DataFrame) -> DataFrame:
     """Add `schedule`, `doses_per_day` and `units_per_dose` for the instruction in `frequency`.
 
     `schedule` is 'regular', 'as_needed' (the figures are then the stated upper limit, if any),
-    'changing' for a taper, 'unrecognized' or 'missing'. The last three have no figures.
+    'changing' for a taper, 'unrecognized' or 'missing'. The last three have no figures. A dose is one
+    unit only if no quantity is given: a range, or any number that is not accounted for, is 'unrecognized'.
     """
-    text = F.col("text")
-    clues = _clues(text)
-    used_slots = F.array_size(F.array_remove("slots", 0.0))
-    share_of_days = F.least("intervals", F.lit(1.0))
-    scheduled = F.coalesce(used_slots, "stated_times", F.col("times_of_day") * share_of_days, "intervals")
-    doses = F.least(scheduled, F.coalesce("dose_limit", F.try_divide("piece_limit", "pieces")))
+    text, units, doses = F.col("text"), F.col("units"), F.col("doses")
+    limit = F.least("dose_limit", F.try_divide("piece_limit", units), "shortest_intervals")
     schedule = (
-        F.when(null_if_empty(text).isNull(), "missing")
+        F.when(~F.coalesce(F.col("frequency").rlike(r"(?U)\S"), F.lit(False)), "missing")
         .when(text.rlike(_CHANGING), "changing")
+        .when(F.col("has_stray_number") | units.isNull(), "unrecognized")
         .when(text.rlike(_AS_NEEDED), "as_needed")
-        .when(doses.isNotNull(), "regular")
+        .when(F.col("scheduled").isNotNull() & F.col("shortest_intervals").isNull(), "regular")
         .otherwise("unrecognized")
     )
-    units_per_slot = F.try_divide(F.aggregate("slots", F.lit(0.0), lambda total, units: total + units), used_slots)
+    has_figures = F.col("schedule").isin("regular", "as_needed") & doses.isNotNull()
     return (
-        texts.withColumn("text", _plain_wording(F.col("frequency")))
-        .withColumns(clues)
-        .withColumn("schedule", schedule)
-        .withColumn("doses_per_day", F.when(F.col("schedule") != "changing", doses))
-        .withColumn("units_per_dose", F.when(F.col("doses_per_day").isNotNull(), F.coalesce(units_per_slot, "pieces")))
-        .drop("text", *clues)
+        _with_clues(texts)
+        .withColumns({"units": _units_per_dose(), "scheduled": _scheduled_doses()})
+        .withColumns({"schedule": schedule, "doses": F.least("scheduled", limit)})
+        .withColumns({"doses_per_day": F.when(has_figures, doses), "units_per_dose": F.when(has_figures, units)})
+        .select(*texts.columns, "schedule", "doses_per_day", "units_per_dose")
     )
 
 
-def daily_amounts(medications: DataFrame) -> DataFrame:
-    """Every prescription with its instruction read, and `daily_amount` in its dose unit where known.
+def daily_amounts(prescriptions: DataFrame) -> DataFrame:
+    """Every row with its `frequency` read, and `daily_amount` in its dose unit where known.
 
     `dose_value` is taken as the strength of one unit. Instructions repeat a great deal, so each
     distinct text is read once and joined back.
     """
-    instructions = Lookup(read_instructions(medications.select("frequency").distinct()), ["frequency"])
+    instructions = Lookup(read_instructions(prescriptions.select("frequency").distinct()), ["frequency"])
     amount = F.col("dose_value") * F.col("units_per_dose") * F.col("doses_per_day")
-    return instructions.join(medications.select(*_PRESCRIPTION, "frequency")).withColumn("daily_amount", amount)
+    return instructions.join(prescriptions).withColumn("daily_amount", amount)
 
 
 def find_implausible_doses(medications: DataFrame, factor: float = 10, min_prescriptions: int = 5) -> DataFrame:
@@ -151,7 +200,7 @@ def find_implausible_doses(medications: DataFrame, factor: float = 10, min_presc
 
 def parse_dosage_instructions(spark: SparkSession, folder: str) -> DataFrame:
     """Doses per day and a daily amount for each prescription, from its free-text instruction."""
-    return daily_amounts(read_table(spark, folder, "medications"))
+    return daily_amounts(read_table(spark, folder, "medications").select(*_PRESCRIPTION, "frequency"))
 
 
 def implausible_doses(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Finding one person stored under several ids, which loading by id cannot catch."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chartmill.functions.clinical import UNKNOWN_NAME
@@ -11,7 +11,6 @@ from chartmill.sources.datasets import read_table
 from chartmill.sources.scratch import materialize
 
 _SPELLING = ["birth_date", "name"]
-_LONGEST_PLAIN_STEM = 64
 
 
 def cluster_patients(patients: DataFrame) -> DataFrame:
@@ -43,12 +42,12 @@ def _link_near_spellings(spellings: DataFrame) -> DataFrame:
     So each name is linked to the name that equals its stem, or else to the least name with that stem
     and gap. No stem and gap has more names than there are characters.
     """
-    name, gap, stem = F.col("name"), F.col("gap"), F.col("stem")
-    without_character = F.concat(F.left(name, gap - 1), F.substr(name, gap + 1))
+    gap = F.col("gap")
+    characters = F.posexplode(F.array_prepend(F.regexp_extract_all("name", F.lit("(?s)."), 0), ""))
     stems = (
-        spellings.select("node", *_SPELLING, F.explode(F.sequence(F.lit(0), F.length(name))).alias("gap"))
-        .select("node", "birth_date", gap, without_character.alias("stem"))
-        .withColumn("stem", F.when(F.octet_length(stem) <= _LONGEST_PLAIN_STEM, stem).otherwise(F.sha2(stem, 384)))
+        spellings.repartition("node")
+        .select("node", "birth_date", characters.alias("gap", "character"))
+        .withColumn("stem", F.struct(_stem_hash(seed=1), _stem_hash(seed=2)))
     )
     same_stem = Window.partitionBy("stem", "birth_date").orderBy("gap")
     whole_name = F.min(F.when(gap == 0, F.col("node"))).over(same_stem)
@@ -56,6 +55,19 @@ def _link_near_spellings(spellings: DataFrame) -> DataFrame:
     return stems.select("node", F.coalesce(whole_name, least_with_gap).alias("neighbour"))
 
 
+def _stem_hash(seed: int) -> Column:
+    """64 bits for the name without the character at `gap`, in constant time per gap.
+
+    A text's hash is the XOR of a hash of each character with its place. Leaving a character out moves those
+    after it up by one place, so running totals give every stem's hash without building the stem.
+    """
+    gap, name = F.col("gap"), Window.partitionBy("node")
+    in_place, moved_up = (F.when(gap > 0, F.xxhash64(F.lit(seed), place, "character")) for place in (gap, gap - 1))
+    before = F.bit_xor(in_place).over(name.orderBy("gap")).bitwiseXOR(in_place)
+    after = F.bit_xor(moved_up).over(name).bitwiseXOR(F.bit_xor(moved_up).over(name.orderBy("gap")))
+    return F.coalesce(before.bitwiseXOR(after), F.bit_xor(in_place).over(name), F.lit(0))
+
+
 def duplicate_patient_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of patient records that probably describe one person."""
     return cluster_patients(read_table(spark, folder, "patients"))

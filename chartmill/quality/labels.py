@@ -18,7 +18,6 @@ LABEL = ("code", "display", "unit")
 # A name stands for a code if at least this share of the coded results with that name have it.
 MIN_AGREEMENT = 0.95
 
-_GARBLING_LAYERS = 3
 _SHORTEST_ABBREVIATION = 3
 
 
@@ -55,10 +54,11 @@ def map_labels(observations: DataFrame) -> DataFrame:
 
 
 def _repair_words(text: Column) -> Column:
-    """Unlike cleaning, this also repairs text garbled more than once or in some words only."""
-    layers = F.sequence(F.lit(1), F.lit(_GARBLING_LAYERS))
+    """Unlike cleaning, this also repairs text garbled any number of times or in some words only."""
 
     def repair(word: Column) -> Column:
+        # Each repair at least halves the characters beyond ASCII, so a word's length bounds its layers.
+        layers = F.sequence(F.lit(0), F.log2(F.length(word) + 1).cast("int"))
         return F.aggregate(layers, word, lambda garbled, _: repair_encoding(garbled))
 
     return F.array_join(F.transform(F.split(text, " "), repair), " ")
@@ -90,9 +90,13 @@ def _with_agreed_code(labels: DataFrame, coded: DataFrame, min_share: float, nam
 
 def _match_codes(labels: DataFrame) -> DataFrame:
     coded = labels.where(F.col("own_code").isNotNull() & F.col("name_key").isNotNull())
+    # A name is cut only to the lengths of the abbreviations that open like it.
+    opening, length = F.left("name_key", F.lit(_SHORTEST_ABBREVIATION)).alias("opening"), F.length("name_key")
+    abbreviations = labels.where(F.col("is_abbreviated") & (length >= _SHORTEST_ABBREVIATION))
     beginnings = (
-        coded.where(F.length("name_key") >= _SHORTEST_ABBREVIATION)
-        .withColumn("length", F.explode(F.sequence(F.lit(_SHORTEST_ABBREVIATION), F.length("name_key"))))
+        coded.select("*", opening)
+        .join(abbreviations.select(opening, length.alias("length")).distinct(), "opening")
+        .where(F.col("length") <= length)
         .withColumn("name_key", F.left("name_key", "length"))
     )
     by_name = _with_agreed_code(labels, coded, MIN_AGREEMENT, "by_name")

@@ -1,9 +1,12 @@
-"""Test labels and dosing instructions. All labels, garbled ones included, are made up for the tests."""
+"""Test labels, names and dosing instructions. All of them, garbled ones included, are made up for the tests."""
+
+from time import perf_counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartmill.quality.dosage import daily_amounts, parse_dosage_instructions
+from chartmill.quality.duplicates import cluster_patients
 from chartmill.quality.labels import harmonize, harmonized_lab_summary, map_labels
 from chartmill.reports.labs import lab_statistics
 from chartmill.sources.datasets import read_table
@@ -47,6 +50,28 @@ INSTRUCTIONS = {
     "Take two tablets three times daily": ("regular", 3, 60),
     "1 tab b.i.d.": ("regular", 2, 20),
     "3x per day": ("regular", 3, 30),
+    "Apply 2 drops twice daily": ("regular", 2, 40),
+    "twice daily, 2 tablets": ("regular", 2, 40),
+    "ten tablets daily": ("regular", 1, 100),
+    "2 tablets in the morning and 1 at night": ("regular", 2, 30),
+    "1 tablet every Monday morning": ("regular", 1 / 7, 10 / 7),
+    "5 tabs every Tuesday and Friday": ("regular", 2 / 7, 100 / 7),
+    "twice a week, on Monday and Friday": ("regular", 2 / 7, 20 / 7),
+    "one and a half vials twice daily, morning and evening; do not drive.": ("regular", 2, 30),
+    "2 1/2 tabs every twelve hrs for 60 days": ("regular", 2, 50),
+    "half a tablet daily at 8:00 and 20:00": ("regular", 2, 10),
+    "daily at 8 am, six ampoules": ("regular", 1, 60),
+    "Take ¼ tablet QOD": ("regular", 0.5, 1.25),
+    "3 tablets a day": ("regular", 1, 30),
+    "2 caps PRN, at most four doses in 24 hours": ("as_needed", 4, 80),
+    "1-2 tablets daily": ("unrecognized", None, None),
+    "one or two tablets daily": ("unrecognized", None, None),
+    "1 tablet 2-3 times a day": ("unrecognized", None, None),
+    "1 tablet every 4 to 6 hours": ("unrecognized", None, None),
+    "1 tablet twice daily 30": ("unrecognized", None, None),
+    "thirty drops daily": ("unrecognized", None, None),
+    "20 mg daily": ("unrecognized", None, None),
+    "2 tablets": ("unrecognized", None, None),
     "when needed, at most 3 a day": ("as_needed", 3, 30),
     "2 puffs q4-6h PRN, max 8 puffs per day": ("as_needed", 4, 80),
     "as needed": ("as_needed", None, None),
@@ -67,6 +92,25 @@ def test_labels_map_to_their_test(spark):
     assert {row[:3]: row[3:] for row in mapped} == LABELS
 
 
+def test_a_label_maps_to_its_test_however_often_it_was_garbled(spark):
+    names = ["Vélorin"]
+    for _ in range(9):
+        names.append(names[-1].encode().decode("latin-1"))
+    rows = [{"code": "v", "display": "Vélorin"}, *({"display": name} for name in names)]
+    assert set(rows_of(map_labels(table_frame(spark, "observations", rows)), "test_code", "test_name")) == {("v", "Vélorin")}
+
+
+def test_very_long_names_and_labels_are_matched_whole_and_quickly(spark):
+    name, started = "abcdefghi😀" * 10_000, perf_counter()
+    names = [name, name[:500] + name[501:], name[:-1] + "x", "xx" + name[2:]]
+    patients = [{"patient_id": str(n), "full_name": text, "birth_date": "1980-01-02"} for n, text in enumerate(names)]
+    clusters = rows_of(cluster_patients(table_frame(spark, "patients", patients)))
+    assert sorted(clusters) == [("0", "0", 3), ("1", "0", 3), ("2", "0", 3)]
+    labels = table_frame(spark, "observations", [{"code": "c", "display": name}, {"display": name[:70_001] + "."}])
+    assert sorted(rows_of(map_labels(labels), "test_code", "matched_by")) == [("c", "abbreviation"), ("c", "code")]
+    assert perf_counter() - started < 90
+
+
 def test_hidden_codes_are_recovered_from_names(spark, large_sample):
     coded = read_table(spark, large_sample, "observations").where("code IS NOT NULL AND display != ''")
     is_hidden = F.pmod(F.hash("observation_id"), F.lit(4)) == 0
@@ -102,3 +146,10 @@ def test_every_prescription_is_kept_and_understood(spark, request, either_size,
     folder = request.getfixturevalue(snapshot)
     understood = parse_dosage_instructions(spark, folder).where("schedule != 'unrecognized'")
     assert understood.count() == read_table(spark, folder, "medications").count()
+
+
+def test_hand_typed_orders_are_read_unless_they_are_vague(spark, sample):
+    read = daily_amounts(spark.read.parquet(f"{sample}/pharmacy_orders.parquet"))
+    schedules = dict(rows_of(read.groupBy("schedule").count()))
+    assert schedules["unrecognized"] < 0.12 * sum(schedules.values())
+    assert read.where(r"schedule = 'regular' AND lower(frequency) RLIKE '\\b(or|to \\d|directed|then)\\b'").isEmpty()
