@@ -1,10 +1,18 @@
 """Answering a caller's own SQL over the warehouse tables."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chartmill.schemas import STORED_TABLES
+from chartmill.session import in_session, private_session
 from chartmill.sources.datasets import read_table
 
+# What a query must not contain, by Spark's class for it: either can run any code.
+_FORBIDDEN = {"ScriptTransformation": "TRANSFORM", "CallMethodViaReflection": "reflect and java_method"}
+
+_EXPLAIN = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+EXPLAIN\s*(?:FORMATTED|EXTENDED|CODEGEN|COST)?", re.I | re.S)
+
 # Per category of observations: its volume, and how many of its patients the other tables know.
 CATEGORY_REACH = """
 WITH tested AS (
@@ -37,15 +45,36 @@ GROUP BY category
 
 
 def warehouse_sql(spark: SparkSession, folder: str, statement: str = CATEGORY_REACH) -> DataFrame:
-    """Run a read-only Spark SQL query over patients, observations, medications, encounters, run_log and rejects.
+    """Run read-only Spark SQL over patients, observations, medications, encounters, run_log and rejects.
 
-    The tables are bound for this statement only, so the session's own views are left alone. The
-    statement is nested where Spark's grammar allows only a query, so anything that writes is refused.
+    The statement may be a query, EXPLAIN of a query, DESCRIBE or SHOW. Any other is refused before it
+    runs, and so is a query that starts a script or calls Java. The tables are bound for this statement
+    only, so the session's own views are left alone. A query can still read whatever the session can.
     """
-    tables = {name: read_table(spark, folder, name) for name in STORED_TABLES}
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} ({query}\n)", **tables)
+    session = private_session(spark)
+    is_query = _require_read_only(session, statement)
+    register_views(session, folder)
+    answer = session.sql(statement)
+    if is_query:
+        plan = answer._jdf.queryExecution().analyzed().toJSON()
+        if found := re.search(rf'"class":"[\w.]*\.({"|".join(_FORBIDDEN)})"', plan):
+            raise ValueError(f"a read-only query cannot use {_FORBIDDEN[found[1]]}")
+    return in_session(answer, spark)
+
+
+def _require_read_only(spark: SparkSession, statement: str) -> bool:
+    """Raise unless Spark's parser takes the statement for one that only reads; tell whether it is a query."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    plan = parser.parsePlan(statement)
+    if plan.nodeName().startswith(("Describe", "Show")):
+        return False
+    is_query = plan.nodeName() != "ExplainCommand"
+    if not is_query:
+        plan, statement = plan.logicalPlan(), _EXPLAIN.sub("", statement, count=1)
+    # The grammar of a bare query has no closing semicolon. Both readings must give the same kind of plan.
+    if parser.parseQuery(statement.replace(";", " ")).nodeName() != plan.nodeName():
+        raise ValueError("only queries, EXPLAIN, DESCRIBE and SHOW are allowed")
+    return is_query
 
 
 def register_views(spark: SparkSession, folder: str) -> None:

@@ -1,11 +1,13 @@
 """The Spark session, the library's own settings, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 HEAVY_GROUP_ROWS = "spark.chartmill.heavyGroupRows"
 BROADCAST_BYTES = "spark.chartmill.broadcastBytes"
@@ -30,6 +32,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session, whose settings and views can change without the original's changing."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows or stream, run by another session of the application."""
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def heavy_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is split over several tasks."""
     return int(spark.conf.get(HEAVY_GROUP_ROWS, "250000"))
@@ -40,10 +53,29 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
+@contextmanager
+def started_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> Iterator[list[Future[Result]]]:
+    """Start independent Spark jobs and give their futures. Any that still run when the block ends are cancelled."""
+    context, tag = spark.sparkContext, f"chartmill-{uuid4().hex}"
+
+    def tagged(job: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return job()
+
+    with ThreadPoolExecutor(thread_name_prefix="chartmill") as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), job) for job in jobs]
+        try:
+            yield futures
+        finally:
+            while wait(futures, timeout=0.2).not_done:
+                context.cancelJobsWithTag(tag)
+
+
 def attempt_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Future[Result]]:
     """Run independent Spark jobs at the same time; return their finished futures, in order."""
-    with ThreadPoolExecutor(thread_name_prefix="chartmill") as pool:
-        return [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with started_together(spark, jobs) as futures:
+        wait(futures)
+        return futures
 
 
 def finished_results(attempts: Iterable[Future[Result]]) -> list[Result]:

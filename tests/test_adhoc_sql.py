@@ -12,6 +12,10 @@ from tests.comparing import rows_of
     ("statement", "expected"),
     [
         ("SELECT count(*) FROM run_log;", [(150,)]),
+        ("SELECT count(*) FROM run_log; -- total", [(150,)]),
+        ("SHOW COLUMNS IN run_log", [(name,) for name in STORED_TABLES["run_log"]]),
+        ("DESCRIBE run_log", [(name, data_type, None) for name, data_type in STORED_TABLES["run_log"].items()]),
+        ("SELECT transform(array('reflect'), word -> upper(word))[0]", [("REFLECT",)]),
         ("SELECT '{patients}' -- braces and a comment", [("{patients}",)]),
         ("WITH patients AS (SELECT 7) SELECT * FROM patients", [(7,)]),
         ("SELECT DISTINCT is_abnormal FROM observations ORDER BY 1 DESC", [(True,), (False,)]),
@@ -36,6 +40,30 @@ def test_anything_but_a_query_is_refused(spark, awkward, statement):
         warehouse_sql(spark, awkward, statement)
 
 
+def test_a_query_can_be_explained(spark, awkward):
+    ((plan,),) = rows_of(warehouse_sql(spark, awkward, "/* why */ explain formatted SELECT gender FROM patients;"))
+    assert "Scan parquet" in plan
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT TRANSFORM(1) USING 'touch <path>' AS (x)",
+        "WITH made AS (SELECT TRANSFORM(1) USING 'touch <path>' AS (x)) SELECT (SELECT max(x) FROM made)",
+        "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+        "SELECT * FROM patients WHERE city IN (SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'random'))",
+        "SELECT try_reflect('java.lang.Math', 'random')",
+        "FROM patients INSERT OVERWRITE DIRECTORY '<path>' USING csv SELECT city",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '<path>' USING csv SELECT * FROM one",
+        "EXPLAIN EXECUTE IMMEDIATE \"INSERT OVERWRITE DIRECTORY '<path>' USING csv SELECT 1\"",
+    ],
+)
+def test_writes_and_code_hidden_in_a_query_are_refused(spark, awkward, tmp_path, statement):
+    with pytest.raises((ParseException, ValueError)):
+        warehouse_sql(spark, awkward, statement.replace("<path>", str(tmp_path / "written")))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_unloaded_tables_are_empty_with_their_columns(spark, tmp_path):
     for name, columns in STORED_TABLES.items():
         answer = warehouse_sql(spark, str(tmp_path), f"SELECT * FROM {name}")
