@@ -1,6 +1,4 @@
-"""Number parsing, and percentages and means that are rounded exactly."""
-
-from functools import reduce
+"""Number parsing, and percentages that are rounded exactly."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,7 +6,6 @@ from pyspark.sql import functions as F
 from chartmill.functions.text import strip
 
 _NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_MILLION = 10**6
 
 
 def parse_number(text: Column) -> Column:
@@ -34,39 +31,3 @@ def rounded_percentage(part: Column, whole: Column, half_even: bool = False) ->
     if half_even:
         tenths = F.when(shifted % (whole * 2) == 0, tenths - tenths % 2).otherwise(tenths)
     return tenths / 10.0
-
-
-def rounded_mean(value: Column) -> Column:
-    """Aggregate: the mean of doubles as written in decimal, to two places, halves away from zero.
-
-    A sum of doubles depends on row order, which flips the last digit of a mean that lies on a
-    half, and a sum of decimals is several times slower. So each value is cut into groups of six
-    digits, which are summed as integers and put together once per group. This is exact for 12
-    digits before and 18 after the point; a group with a larger value gets the mean of its doubles.
-    """
-    sums = [F.sum(digits).cast("decimal(38,0)") for digits in _digit_groups(value)]
-    total = reduce(lambda high, low: F.try_add(F.try_multiply(high, F.lit(_MILLION)), low), sums)
-    half_hundredths = whole_quotient(total, F.count(value).cast("decimal(19,0)") * (5 * 10**15))
-    hundredths = whole_quotient(half_hundredths + F.signum(half_hundredths).cast("long"), 2)
-    exact = F.when(F.max(F.abs(value)) < 1e12, hundredths / 100.0)
-    return F.coalesce(exact, F.round(F.avg(value), 2))
-
-
-def _digit_groups(value: Column) -> list[Column]:
-    """The value in units of 1e-18 as five signed groups of six digits, most significant first.
-
-    Values of up to six decimals, which is nearly all of them, never become a decimal object.
-    """
-    scaled = F.rint(value * 1e6)
-    is_short = (F.abs(value) < 1e9) & (scaled / 1e6 == value)
-    scaled_exactly = value.try_cast("decimal(30,18)") * F.lit(_MILLION).cast("decimal(7,0)")
-    millionths = F.when(is_short, scaled.cast("long")).otherwise(scaled_exactly.cast("long"))
-    fraction = (scaled_exactly % 1).cast("decimal(13,12)")
-    rest = F.when(is_short, 0).otherwise((fraction * _MILLION**2).cast("long"))
-    return [
-        whole_quotient(millionths, _MILLION**2),
-        whole_quotient(millionths, _MILLION) % _MILLION,
-        millionths % _MILLION,
-        whole_quotient(rest, _MILLION),
-        rest % _MILLION,
-    ]

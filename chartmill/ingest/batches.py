@@ -13,9 +13,9 @@ from chartmill.ingest.flatten import flatten
 from chartmill.ingest.validate import explain_rejects, parse_resources
 from chartmill.operators.dedup import new_records
 from chartmill.schemas import ResourceKind
-from chartmill.session import attempt_together, finished_results
+from chartmill.session import attempt_together, finished_results, heavy_group_rows
 from chartmill.sources.tables import StagedRows
-from chartmill.sources.warehouse import Warehouse
+from chartmill.sources.warehouse import LogEntry, Warehouse
 
 
 @dataclass(frozen=True)
@@ -86,6 +86,15 @@ class StagedLoad:
         finally:
             self.discard()
 
+    def commit_and_log(self, warehouse: Warehouse, entries: Sequence[LogEntry]) -> range:
+        """Commit the load together with its log entries; return their run ids."""
+        try:
+            with warehouse.logging(entries, self.records.tag) as run_ids:
+                self.commit()
+                return run_ids
+        finally:
+            self.discard()
+
     def discard(self) -> None:
         """Drop whatever was not committed."""
         if self.rejects:
@@ -94,17 +103,24 @@ class StagedLoad:
 
 
 def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag: str) -> StagedLoad:
-    """Write a batch's rejects and its new records. The count of new records is taken from the files."""
+    """Write a batch's rejects and its new records under a tag that no other load or table shares.
+
+    A large load is written in ranges of ids, so that later searches for an id skip all its files but one.
+    The count of new records is taken from the files.
+    """
     table = warehouse.table(batch.kind.table)
     loads = table.loads()
 
     def stage_rejects() -> StagedRows | None:
         if not batch.rejected:
             return None
-        return warehouse.rejects.stage(batch.rejects().hint("rebalance"), f"{tag}-{batch.kind.table}")
+        return warehouse.rejects.stage(batch.rejects().hint("rebalance"), tag)
 
     def stage_records() -> StagedRows:
-        return table.stage(batch.records_missing_from(table.read(loads)).withColumn("loaded_at", loaded_at), tag)
+        records = batch.records_missing_from(table.read(loads)).withColumn("loaded_at", loaded_at)
+        if batch.accepted > heavy_group_rows(warehouse.spark):
+            records = records.repartitionByRange(batch.kind.key, *batch.order)
+        return table.stage(records, tag)
 
     attempts = attempt_together(warehouse.spark, [stage_records, stage_rejects])
     try:

@@ -1,6 +1,8 @@
 """Bundle pages: which can be read, where they link to, and the resources that they carry."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.json_objects import with_json_object
@@ -12,7 +14,8 @@ PAGE_ORDER = ("page_id", "entry_pos")
 
 def _parse(pages: DataFrame) -> DataFrame:
     """Add `bundle`, null unless the body is a JSON object with well-shaped `entry` and `link`."""
-    return with_json_object(pages, F.col("body"), BUNDLE_FIELDS, "bundle")
+    body = F.when(~F.col("is_broken"), F.col("body")) if "is_broken" in pages.columns else F.col("body")
+    return with_json_object(pages, body, BUNDLE_FIELDS, "bundle")
 
 
 def describe_pages(pages: DataFrame) -> DataFrame:
@@ -82,15 +85,32 @@ def list_entries(pages: DataFrame) -> DataFrame:
 
 
 def unnest_first_entries(pages: DataFrame, count: int) -> DataFrame:
-    """`unnest_pages` up to and including the `count`-th entry in order of arrival."""
+    """`unnest_pages` up to and including the `count`-th entry in order of arrival.
+
+    Only the earliest pages are parsed, and more of them for as long as they have too few entries.
+    """
     if count <= 0:
         return unnest_pages(pages).limit(0)
-    places = unnest_pages(pages).where(F.col("entry_pos").isNotNull()).select(*PAGE_ORDER)
-    found, last = places.orderBy(*PAGE_ORDER).limit(count).agg(F.count("*"), F.max(F.struct(*PAGE_ORDER))).first()
-    if found < count:
-        return unnest_pages(pages)
-    early_pages = unnest_pages(pages.where(F.col("page_id") <= last.page_id))
-    return early_pages.where((F.col("page_id") < last.page_id) | (F.col("entry_pos") <= last.entry_pos))
+
+    def through(page_id: int) -> DataFrame:
+        return unnest_pages(pages.where(F.col("page_id").isNull() | (F.col("page_id") <= page_id)))
+
+    def earliest(rows: DataFrame, order: Sequence[str], wanted: int) -> Row:
+        first = rows.select(*order).dropna().orderBy(*order).limit(wanted)
+        return first.agg(F.count("*").alias("found"), F.max(F.struct(*order)).alias("last")).first()
+
+    pages_wanted = count
+    while True:
+        early = earliest(pages, ["page_id"], pages_wanted)
+        has_more = early.found == pages_wanted
+        entries = through(early.last.page_id) if has_more else unnest_pages(pages)
+        found, last = earliest(entries, PAGE_ORDER, count)
+        if found == count:
+            is_later = F.col("page_id").eqNullSafe(last.page_id) & (F.col("entry_pos") > last.entry_pos)
+            return through(last.page_id).where(~F.coalesce(is_later, F.lit(False)))
+        if not has_more:
+            return entries
+        pages_wanted *= 8
 
 
 def bundle_page_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Strict parsing of a column of JSON objects."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,12 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+# Keys that no text can know.
+_VALUES, _END = (f"_{token_hex(8)}" for _ in range(2))
+
 
 def with_json_object(rows: DataFrame, text: Column, fields: str, parsed: str) -> DataFrame:
     """Add the struct column `parsed`: the JSON `text`, read with the DDL `fields`.
@@ -16,13 +22,14 @@ def with_json_object(rows: DataFrame, text: Column, fields: str, parsed: str) ->
     It is null unless the text is exactly one well-formed JSON object with arrays and objects
     wherever `fields` declares them.
 
-    `from_json` stops after the first value and would accept trailing junk, so the text is parsed
-    inside a wrapper whose end must be reached. It runs in a generator because Catalyst would
-    otherwise copy the call into every filter that it pushes down.
+    `from_json` stops after the first value and would accept trailing junk, so the text is parsed as
+    the first element of an array whose second element must be an end mark. A text that closes the
+    array itself can neither reopen it nor forge the mark. The call runs in a generator because
+    Catalyst would otherwise copy it into every filter that it pushes down.
     """
-    wrapped = F.concat(F.lit('{"_values":['), text, F.lit('],"_ended":true}'))
-    schema = f"_values array<struct<{fields}>>, _ended boolean, _corrupt string"
-    intact = F.col("_corrupt").isNull() & F.col("_ended") & (F.size("_values") == 1)
-    return rows.select("*", F.inline_outer(F.array(F.from_json(wrapped, schema, _STRICT_JSON)))).select(
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    wrapper = F.from_json(wrapped, f"{_VALUES} array<struct<{fields}, {_END} boolean>>, _corrupt string", _STRICT_JSON)
+    intact = F.expr(f"_corrupt IS NULL AND get(_values, 1).{_END}")
+    return rows.select("*", F.inline_outer(F.array(wrapper)).alias("_values", "_corrupt")).select(
         *rows.columns, F.when(intact, F.get("_values", 0)).alias(parsed)
     )

@@ -1,31 +1,62 @@
 """Narrowing a large table to the keys of a smaller batch before a join."""
 
+from collections.abc import Sequence
+from itertools import pairwise
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.operators.frames import stack
 from chartmill.session import broadcast_bytes
+from chartmill.sources.scratch import materialize
 
 _MASKS_PER_BLOCK = 8
 _BYTES_PER_BLOCK = 96
 
-# Of the rows that should be dropped, about 0.1% get through at the first density and 15% at the second.
+# Of the rows that should be dropped, about 0.1% get through at this density.
 _KEYS_PER_BLOCK = 32
-_MOST_KEYS_PER_BLOCK = 100
+
+# A few kilobytes of masks are used even where the broadcast size allows none.
+_FEWEST_BLOCKS_ALLOWED = 20
+_MOST_NAMED_KEYS = 128
 
 
 def possibly_in(table: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
     """The rows of `table` less most of those whose key is not in `batch`, of counted size `batch_rows`.
 
-    A batch is usually far smaller than its table, yet too large to broadcast. Its keys are summed up
-    as bit masks (a blocked Bloom filter), one to three bytes per key, which are applied while the
-    table is scanned, so that the table is not shuffled. If even the masks would be too large, the
-    table is returned whole.
+    The table is filtered while it is scanned and is never shuffled. A few keys are named to the scan,
+    which then skips the files and pages that cannot have them. More are summed up as bit masks (a
+    blocked Bloom filter) of three bytes per key. If even those would be too large to broadcast, the
+    keys are taken one range at a time; of files that are sorted by key, each turn reads just its range.
     """
-    blocks = min(ceil((batch_rows + 1) / _KEYS_PER_BLOCK), broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK)
-    if batch_rows >= blocks * _MOST_KEYS_PER_BLOCK:
-        return table
+    if batch_rows <= _MOST_NAMED_KEYS:
+        return table.where(_is_any_of(key, [value for (value,) in batch.select(key).collect()]))
+    most_blocks = max(broadcast_bytes(table.sparkSession) // _BYTES_PER_BLOCK, _FEWEST_BLOCKS_ALLOWED)
+    turns = ceil(batch_rows / (most_blocks * _KEYS_PER_BLOCK))
+    blocks = ceil(batch_rows / turns / _KEYS_PER_BLOCK)
+    if turns == 1:
+        return _masked(table, batch, key, blocks)
+    ranges = _key_ranges(batch, key, turns)
+    return stack(materialize(_masked(table.where(within), batch.where(within), key, blocks)) for within in ranges)
+
+
+def _is_any_of(key: str, values: Sequence) -> Column:
+    """Equalities in a balanced tree. Parquet's page index tests each of those, but of a list only the ends."""
+    if len(values) <= 1:
+        return F.col(key) == values[0] if values else F.lit(False)
+    return _is_any_of(key, values[::2]) | _is_any_of(key, values[1::2])
+
+
+def _key_ranges(batch: DataFrame, key: str, count: int) -> list[Column]:
+    """Conditions that divide all possible keys into ranges with about equal shares of the batch."""
+    shares = batch.select(key).dropna().repartitionByRange(count, key).withColumn("_share", F.spark_partition_id())
+    starts = sorted(start for _, start in shares.groupBy("_share").agg(F.min(key)).collect())
+    reached = [F.lit(True), *(F.col(key) >= start for start in starts[1:]), F.lit(False)]
+    return [this & ~following for this, following in pairwise(reached)]
+
+
+def _masked(table: DataFrame, batch: DataFrame, key: str, blocks: int) -> DataFrame:
     block = F.pmod(F.hash(key), F.lit(blocks))
     bits = {
         f"_mask_{number}": f"shiftleft(1L, int(shiftright(xxhash64(`{key}`), {6 * number}) & 63))"

@@ -1,7 +1,6 @@
 """Catching up on many days of fetched resources in one job."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from chartmill.ingest.batches import checked_batch, stage_load
 from chartmill.reports.overview import count_records
 from chartmill.schemas import ResourceKind
-from chartmill.session import attempt_together, finished_results
 from chartmill.sources import files
 from chartmill.sources.warehouse import LogEntry, Warehouse, utc_now
 
@@ -19,35 +17,36 @@ def run_backfill(raw: Mapping[ResourceKind, DataFrame], warehouse: Warehouse) ->
 
     An id goes to the first day on which it was fetched, and `loaded_at` is the start of that day.
     Returns, per table and day, the records read and inserted and the table's size after that day.
-    If a kind fails, the others are still stored; the failure is logged and then raised.
+    Each kind is stored and logged before the next begins. If one fails, the others are still stored;
+    the failure is logged and then raised.
     """
-    warehouse.create_tables()
-    tag = files.unique_name("backfill")
-    loads = [partial(_load_days, resources, kind, warehouse, tag) for kind, resources in raw.items()]
-    attempts = attempt_together(warehouse.spark, loads)
-    entries = [entry for days in finished_results(attempts) for entry in days]
-    run_ids = warehouse.log(sorted(entries, key=lambda entry: entry.run_at))
-    errors = {kind.table: error for kind, attempt in zip(raw, attempts, strict=True) if (error := attempt.exception())}
+    warehouse.prepare()
+    run_ids, errors = [], []
+    for kind, resources in raw.items():
+        try:
+            run_ids += _load_days(resources, kind, warehouse)
+        except Exception as error:
+            warehouse.log([LogEntry.failure(utc_now(), kind.table, error)])
+            errors.append(error)
     if errors:
-        warehouse.log([LogEntry.failure(utc_now(), table, error) for table, error in errors.items()])
-        raise next(iter(errors.values()))
+        raise errors[0]
     return _daily_counts(warehouse, run_ids, [kind.table for kind in raw])
 
 
-def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse, tag: str) -> list[LogEntry]:
-    """Store one kind; return one log entry per day."""
+def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse) -> range:
+    """Store one kind and log one entry per day; return their run ids."""
     dated = raw.select("arrival_id", "resource", F.to_date("fetched_at").cast("timestamp_ntz").alias("loaded_at"))
     with checked_batch(dated, kind, ["loaded_at", "arrival_id"]) as batch:
         extracted = dict(batch.records().groupBy("loaded_at").count().collect())
-        load = stage_load(batch, warehouse, F.col("loaded_at"), tag)
+        load = stage_load(batch, warehouse, F.col("loaded_at"), files.unique_name("backfill"))
     loaded = dict(load.records.read().groupBy("loaded_at").count().collect())
-    load.commit()
-    return [LogEntry(day, kind.table, count, loaded.get(day, 0)) for day, count in extracted.items()]
+    entries = [LogEntry(day, kind.table, count, loaded.get(day, 0)) for day, count in sorted(extracted.items())]
+    return load.commit_and_log(warehouse, entries)
 
 
-def _daily_counts(warehouse: Warehouse, run_ids: range, tables: list[str]) -> DataFrame:
+def _daily_counts(warehouse: Warehouse, run_ids: list[int], tables: list[str]) -> DataFrame:
     """The backfill's log rows, one per table and day, with sizes counted back from the present ones."""
-    logged = warehouse.read("run_log").where(F.col("run_id").between(run_ids.start, run_ids.stop - 1))
+    logged = warehouse.read("run_log").where(F.col("run_id").isin(run_ids))
     sizes = count_records({name: warehouse.read(name) for name in tables})
     from_this_day_on = Window.partitionBy("table_name").orderBy(F.desc("run_at"))
     loaded_later = F.sum("records_loaded").over(from_this_day_on) - F.col("records_loaded")

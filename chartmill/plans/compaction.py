@@ -12,6 +12,10 @@ logger = logging.getLogger(__name__)
 DEFAULT_FILE_BYTES = 128 * 2**20
 COMPACTION_TAGS = "compacted"
 
+# Merged loads are merged again while they are small, and each merge leaves a superseded copy behind.
+_TIDY_FILE_BYTES = 16 * 2**20
+_LOADS_BEFORE_TIDYING = 24
+
 
 @dataclass(frozen=True)
 class Compaction:
@@ -23,17 +27,33 @@ class Compaction:
 
 
 def compact(table: Table, target_file_bytes: int = DEFAULT_FILE_BYTES) -> Compaction:
-    """Rewrite a table into files near the target size, unless it already has that few.
+    """Rewrite the loads whose files average under half the target size into files near that size.
 
-    The new files become the table's next version in one rename, so a stop loses and doubles no row.
-    The old files are left for reports that are still reading them; deleting them later is up to the
-    retention policy. If a load commits meanwhile, the compaction fails and changes nothing.
+    The new files and the other loads, which are not touched, become the table's next version in one
+    rename, so a stop loses and doubles no row. The old files are left for reports that are still
+    reading them; deleting them later is up to the retention policy. If a load commits meanwhile, the
+    compaction fails and changes nothing.
     """
-    rows = table.read()
-    files_before = len(rows.inputFiles())
-    wanted = max(1, ceil(files.total_bytes(table.spark, table.create()) / target_file_bytes))
-    if wanted < files_before:
-        table.rewrite(rows.coalesce(wanted), files.unique_name(COMPACTION_TAGS))
+    files_before = len(table.read().inputFiles())
+    _merge_small_loads(table, target_file_bytes)
     files_after = len(table.read().inputFiles())
     logger.info("Compacted %s from %d files into %d", table.folder, files_before, files_after)
-    return Compaction(files_before, files_after, table.versions()[:-1])
+    return Compaction(files_before, files_after, table.superseded())
+
+
+def tidy(table: Table) -> None:
+    """Merge the smallest loads once many have gathered, so that reading a table does not slow down with each."""
+    if table.count_new_loads() >= _LOADS_BEFORE_TIDYING:
+        _merge_small_loads(table, _TIDY_FILE_BYTES)
+
+
+def _merge_small_loads(table: Table, target_file_bytes: int) -> None:
+    loads = table.loads()
+    sizes = files.folder_sizes(table.spark, loads)
+    small = {load: size for load, size in sizes.items() if 2 * size.bytes <= size.files * target_file_bytes}
+    wanted = max(1, ceil(sum(size.bytes for size in small.values()) / target_file_bytes))
+    if wanted < sum(size.files for size in small.values()):
+        rows = table.read(list(small))
+        merged = rows.repartitionByRange(wanted, table.key) if table.key and wanted > 1 else rows.coalesce(wanted)
+        kept = [load for load in loads if load not in small]
+        table.rewrite(merged, files.unique_name(COMPACTION_TAGS), kept, based_on=loads)

@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Sequence
 from concurrent.futures import Future
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import StagedLoad, checked_batch, stage_load
+from chartmill.ingest.batches import CheckedBatch, StagedLoad, checked_batch, stage_load
 from chartmill.ingest.pages import PAGE_ORDER, unnest_first_entries, unnest_pages
+from chartmill.plans.compaction import tidy
 from chartmill.reports.overview import count_records
 from chartmill.schemas import RESOURCE_KINDS, WAREHOUSE_TABLES, ResourceKind
-from chartmill.session import attempt_together, finished_results
+from chartmill.session import started_together
 from chartmill.sources import files
 from chartmill.sources.landing import read_pages
 from chartmill.sources.warehouse import SUCCESS, Clock, LogEntry, Warehouse, utc_now
@@ -57,51 +59,45 @@ def load_landing(
 ) -> list[LoadResult]:
     """Load the given kinds and log one row for each. A kind that fails does not stop the others.
 
-    The kinds are computed side by side and then committed in order, so a stop at any moment leaves
-    whole loads only.
+    The pages of all kinds are parsed side by side, but each kind is stored and logged before the next
+    one's records are written. A stop at any moment leaves whole loads only, and loses no finished one.
     """
-    spark, run_at, tag = warehouse.spark, clock(), files.unique_name("run")
-    warehouse.create_tables()
+    spark, run_at = warehouse.spark, clock()
+    warehouse.prepare()
+    with ExitStack() as caches:
 
-    def stage(kind: ResourceKind) -> StagedLoad:
-        return stage_pages(read_pages(spark, landing, kind.resource_type), kind, warehouse, run_at, tag, max_records)
+        def parse(kind: ResourceKind) -> CheckedBatch:
+            pages = read_pages(spark, landing, kind.resource_type)
+            entries = unnest_pages(pages) if max_records is None else unnest_first_entries(pages, max_records)
+            return caches.enter_context(checked_batch(entries, kind, PAGE_ORDER))
 
-    attempts = attempt_together(spark, [partial(stage, kind) for kind in kinds])
-    outcomes = []
-    try:
-        for kind, attempt in zip(kinds, attempts, strict=True):
-            outcomes.append(_commit(attempt, kind, run_at))
-    finally:
-        run_ids = warehouse.log([entry for entry, _ in outcomes])
-        for load in finished_results(attempts):
-            load.discard()
-    return [LoadResult(run_id, *outcome) for run_id, outcome in zip(run_ids, outcomes, strict=True)]
-
-
-def stage_pages(
-    pages: DataFrame,
-    kind: ResourceKind,
-    warehouse: Warehouse,
-    loaded_at: datetime,
-    tag: str,
-    max_records: int | None = None,
-) -> StagedLoad:
+        with started_together(spark, [partial(parse, kind) for kind in kinds]) as batches:
+            return [_load(batch, kind, warehouse, run_at) for kind, batch in zip(kinds, batches, strict=True)]
+
+
+def stage_pages(pages: DataFrame, kind: ResourceKind, warehouse: Warehouse, loaded_at: datetime, tag: str) -> StagedLoad:
     """Unnest, validate, flatten and clean pages of one kind, and write what is new."""
-    entries = unnest_pages(pages) if max_records is None else unnest_first_entries(pages, max_records)
-    with checked_batch(entries, kind, PAGE_ORDER) as batch:
-        return stage_load(batch, warehouse, F.lit(loaded_at.isoformat()).cast("timestamp_ntz"), tag)
+    with checked_batch(unnest_pages(pages), kind, PAGE_ORDER) as batch:
+        return stage_load(batch, warehouse, _timestamp(loaded_at), tag)
+
+
+def _timestamp(moment: datetime) -> Column:
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _commit(attempt: Future[StagedLoad], kind: ResourceKind, run_at: datetime) -> tuple[LogEntry, Row | None]:
-    """Publish a load if it could be staged; return its log entry and the last entry that it took."""
+def _load(batch: Future[CheckedBatch], kind: ResourceKind, warehouse: Warehouse, run_at: datetime) -> LoadResult:
+    """Store and log one kind, or log why it could not be stored."""
     try:
-        load = attempt.result()
-        load.commit()
+        tidy(warehouse.table(kind.table))
+        load = stage_load(batch.result(), warehouse, _timestamp(run_at), files.unique_name("run"))
+        entry = LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded)
+        (run_id,) = load.commit_and_log(warehouse, [entry])
     except Exception as error:
         logger.exception("Loading %s failed", kind.table)
-        return LogEntry.failure(run_at, kind.table, error), None
+        failure = LogEntry.failure(run_at, kind.table, error)
+        return LoadResult(warehouse.log([failure]).start, failure)
     logger.info("Inserted %d of %d records into %s", load.records_loaded, load.records_extracted, kind.table)
-    return LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded), load.last_arrival
+    return LoadResult(run_id, entry, load.last_arrival)
 
 
 def summarize_run(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:

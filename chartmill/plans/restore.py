@@ -3,9 +3,14 @@
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import functions as F
+
+from chartmill.plans.compaction import DEFAULT_FILE_BYTES
 from chartmill.schemas import WAREHOUSE_TABLES
 from chartmill.session import run_together
+from chartmill.sources import files
 from chartmill.sources.datasets import read_table
+from chartmill.sources.tables import Table
 from chartmill.sources.warehouse import Warehouse
 
 
@@ -14,7 +19,13 @@ def restore_tables(snapshot: str, warehouse: Warehouse, names: Iterable[str] = W
     tables = {name: warehouse.table(name) for name in names}
     if present := [name for name, table in tables.items() if table.versions()]:
         raise FileExistsError(f"{warehouse.folder} already has {', '.join(present)}")
-    spark = warehouse.spark
-    run_together(
-        spark, [partial(table.rewrite, read_table(spark, snapshot, name), "restored") for name, table in tables.items()]
-    )
+    run_together(warehouse.spark, [partial(_restore, snapshot, name, table) for name, table in tables.items()])
+
+
+def _restore(snapshot: str, name: str, table: Table) -> None:
+    """An export that fills several files is written in ranges of ids, like a large load."""
+    spark, export = table.spark, f"{snapshot}/{name}.parquet"
+    rows = read_table(spark, snapshot, name)
+    if table.key and files.exists(spark, export) and files.total_bytes(spark, export) > DEFAULT_FILE_BYTES:
+        rows = rows.repartitionByRange(table.key, F.hash(*rows.columns))
+    table.rewrite(rows, "restored")

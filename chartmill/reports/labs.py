@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.clinical import REPORTING_YEAR, age_group
 from chartmill.functions.dates import is_month, month_number, month_text
-from chartmill.functions.numbers import rounded_mean, rounded_percentage
+from chartmill.functions.numbers import rounded_percentage
 from chartmill.operators.frames import top_rows
+from chartmill.operators.means import digit_subtotals, with_rounded_mean
 from chartmill.sources.datasets import read_table
 
 TEST = ("test_name", "unit")
@@ -31,19 +32,28 @@ def _result_counts() -> list[Column]:
 
 
 def lab_statistics(observations: DataFrame) -> DataFrame:
-    """Volume, mean, range and abnormal rate of every test, from a table or a stream.
+    """Volume, mean, range and abnormal rate of every test.
 
     Results without a reference range stay in the rate's denominator.
     """
-    grouped = (
-        numeric_results(observations)
-        .groupBy(*TEST)
-        .agg(
-            *_result_counts(),
-            rounded_mean(F.col("value")).alias("avg_value"),
-            F.round(F.min("value"), 2).alias("min_value"),
-            F.round(F.max("value"), 2).alias("max_value"),
-        )
+    return finish_lab_statistics(lab_subtotals(observations))
+
+
+def lab_subtotals(observations: DataFrame) -> DataFrame:
+    """The one aggregation behind `lab_statistics` that sees every row, over a table or a stream."""
+    extremes = F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    return digit_subtotals(numeric_results(observations), TEST, "value", *_result_counts(), *extremes)
+
+
+def finish_lab_statistics(subtotals: DataFrame) -> DataFrame:
+    """`lab_statistics` from `lab_subtotals`."""
+    grouped = with_rounded_mean(
+        subtotals,
+        TEST,
+        "avg_value",
+        *(F.sum(count).alias(count) for count in ("total_results", "abnormal_count")),
+        F.round(F.min("min_value"), 2).alias("min_value"),
+        F.round(F.max("max_value"), 2).alias("max_value"),
     )
     columns = ["test_name", "total_results", "avg_value", "min_value", "max_value", "unit", "abnormal_count"]
     return grouped.select(*columns, _abnormal_rate().alias("abnormal_rate"))
@@ -61,7 +71,8 @@ def summarize_labs(observations: DataFrame, limit: int | None = 20) -> DataFrame
 
 def list_abnormal(observations: DataFrame) -> DataFrame:
     """Every result outside its reference range, newest first and undated ones last."""
-    abnormal = observations.where("is_abnormal").withColumnRenamed("display", "test_name")
+    # A scan can test the value even where the flag is derived.
+    abnormal = observations.where("is_abnormal AND value IS NOT NULL").withColumnRenamed("display", "test_name")
     result = ["test_name", "value", "unit", "reference_low", "reference_high"]
     listed = abnormal.select("observation_id", "patient_id", *result, "effective_date")
     return listed.orderBy(F.desc_nulls_last("effective_date"), "observation_id")

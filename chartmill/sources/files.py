@@ -1,8 +1,19 @@
 """File and folder operations on any file system that Spark can reach."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+class FolderSize(NamedTuple):
+    """The data files directly in a folder."""
+
+    files: int = 0
+    bytes: int = 0
 
 
 def _java_class(spark: SparkSession, name: str):
@@ -36,7 +47,32 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match a glob pattern."""
     literal_folder = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # One string crosses from the JVM, as every call to it is slow.
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(_java_class(spark, "FileUtil").stat2Paths(found))
+    return sorted(paths.mkString("\0").split("\0"))
+
+
+def folder_sizes(spark: SparkSession, folders: Sequence[str]) -> dict[str, FolderSize]:
+    """The size of each of the folders that `matching` gave, from Spark's own listing. No file is opened."""
+    sizes = dict.fromkeys(folders, FolderSize())
+    if folders:
+        listed = spark.read.format("binaryFile").load(list(folders))
+        totals = listed.groupBy(F.regexp_replace("path", "/[^/]*$", "")).agg(F.count("*"), F.sum("length"))
+        sizes |= {folder: FolderSize(*size) for folder, *size in totals.collect()}
+    return sizes
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths of the empty files below a folder whose names match. Spark lists them, but no scan has them."""
+    listed = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True).load(folder)
+    if listed.count() == len(listed._jdf.inputFiles()):
+        return []
+    scanned = listed.select("_metadata.file_path").toLocalIterator()
+    paths = {urlsplit(uri).path for uri in listed.inputFiles()} - {urlsplit(uri).path for (uri,) in scanned}
+    return sorted(map(unquote, paths))
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:

@@ -6,23 +6,28 @@
 The first form is what a simple downloader writes. The second packs many pages into splittable files
 with the columns of `LANDED_PAGES`, and is the one to use for large volumes. In both, `page_id`
 gives the order of arrival. All digits of a name make the id, so a zero-padded `<run>-<page>.json`
-works too. Files may be gzipped. Files with other names, and empty ones, are passed over.
+works too. Files may be gzipped.
+
+No JSON file or line is passed over. An empty file, a file without a digit in its name and a line that
+is no whole page are marked `is_broken` and end in the rejects. A name that has too many digits, or
+that begins with `_` or `.` and so is hidden from Spark, fails the load.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.operators.frames import no_rows, stack
+from chartmill.operators.frames import literal_rows, no_rows, stack
+from chartmill.operators.json_objects import with_json_object
 from chartmill.schemas import LANDED_PAGES, RESOURCE_KINDS, ResourceKind, ddl
 from chartmill.sources import files
 
 # By default a file stream passes over files that are a week older than the newest one.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-_PACKED_FILES = "part-*.{json,json.gz}"
-_SINGLE_FILES = "[0-9]*.{json,json.gz}"
+_JSON_FILES = "*.{json,json.gz,JSON,JSON.gz}"
+_PACKED_PREFIX = "part-"
 _OTHER_TYPES_FOLDER = "Other"
 
 
@@ -44,8 +49,27 @@ def land_pages(pages: DataFrame, landing: str, kinds: Sequence[ResourceKind] = R
 
 
 def read_pages(spark: SparkSession, landing: str, resource_type: str) -> DataFrame:
-    """The pages in one type's folder, with the columns of `LANDED_PAGES`. The folder must exist."""
-    return _scan(spark, lambda: spark.read, landing, resource_type)
+    """The pages in one type's folder, which must exist: the columns of `LANDED_PAGES`, `file` and `is_broken`."""
+    pages = _scan(spark, lambda: spark.read, landing, resource_type)
+    empty = find_empty_files(spark, landing, resource_type)
+    return stack([pages, as_broken_pages(empty, resource_type)]) if empty else pages
+
+
+def find_empty_files(spark: SparkSession, landing: str, resource_type: str) -> DataFrame | None:
+    """Each empty `file` in one type's folder, if there is any. Hidden files, which no scan has either, raise."""
+    folder = f"{landing}/{resource_type}"
+    if hidden := [path for depth in ("", "*/") for path in files.matching(spark, folder, f"{depth}[_.]{_JSON_FILES}")]:
+        raise ValueError(f"cannot read the hidden file {hidden[0]}")
+    paths = files.empty_files(spark, folder, _JSON_FILES)
+    return literal_rows(spark, {"file": "string"}, [(path,) for path in paths]) if paths else None
+
+
+def as_broken_pages(empty_files: DataFrame, resource_type: str) -> DataFrame:
+    """One page for each empty `file`."""
+    page_id = _page_id(F.substring_index("file", "/", -1))
+    return empty_files.withColumns(
+        {"page_id": page_id, "resource_type": F.lit(resource_type), "body": F.lit(""), "is_broken": F.lit(True)}
+    )
 
 
 def read_all_pages(spark: SparkSession, landing: str) -> DataFrame:
@@ -54,31 +78,37 @@ def read_all_pages(spark: SparkSession, landing: str) -> DataFrame:
     return stack([no_rows(spark, LANDED_PAGES), *(read_pages(spark, landing, name) for name in names)])
 
 
-def stream_pages(
-    spark: SparkSession, landing: str, resource_type: str, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_pages` as a stream. Files are taken oldest first, and none is too old to be taken."""
-    options = dict(ANY_FILE_AGE)
-    if max_files_per_batch:
-        options["maxFilesPerTrigger"] = str(max_files_per_batch)
-    return _scan(spark, lambda: spark.readStream.options(**options), landing, resource_type)
+def stream_pages(spark: SparkSession, landing: str, resource_type: str) -> DataFrame:
+    """`read_pages` as a stream, less the empty files. A batch has all new files, and none is too old."""
+    return _scan(spark, lambda: spark.readStream.options(**ANY_FILE_AGE), landing, resource_type)
 
 
 def _scan(spark: SparkSession, new_reader: Callable, landing: str, resource_type: str) -> DataFrame:
     folder = f"{landing}/{resource_type}"
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"input folder {folder} does not exist")
-    lines = new_reader().json(
-        folder,
-        ddl({**LANDED_PAGES, "broken_line": "string"}),
-        columnNameOfCorruptRecord="broken_line",
-        pathGlobFilter=_PACKED_FILES,
-        recursiveFileLookup=True,
+
+    def texts(names: str, whole: bool) -> DataFrame:
+        found = new_reader().text(folder, wholetext=whole, pathGlobFilter=names, recursiveFileLookup=True)
+        return found.selectExpr("value", "_metadata.file_path AS file", "_metadata.file_name AS name")
+
+    packed = _packed_pages(texts(_PACKED_PREFIX + _JSON_FILES, whole=False))
+    single = texts(_JSON_FILES, whole=True).where(~F.col("name").startswith(_PACKED_PREFIX))
+    single = single.select("file", _page_id(F.col("name")).alias("page_id"), F.col("value").alias("body"))
+    return stack([packed, single]).withColumns(
+        {"resource_type": F.coalesce("resource_type", F.lit(resource_type)), "is_broken": F.col("page_id").isNull()}
     )
-    # A line that is cut off becomes an unreadable page, so that it reaches the rejects with its text.
-    packed = lines.withColumn("body", F.coalesce("body", "broken_line")).drop("broken_line")
-    texts = new_reader().text(folder, wholetext=True, pathGlobFilter=_SINGLE_FILES, recursiveFileLookup=True)
-    page_id = F.regexp_replace("_metadata.file_name", r"\D", "").try_cast("bigint")
-    page_id = F.coalesce(page_id, F.raise_error(F.concat(F.lit("too many digits in "), "_metadata.file_name")))
-    single = texts.select(page_id.alias("page_id"), F.col("value").alias("body"))
-    return stack([packed, single]).withColumn("resource_type", F.coalesce("resource_type", F.lit(resource_type)))
+
+
+def _packed_pages(lines: DataFrame) -> DataFrame:
+    """One page per line. A line that is cut off, or is no page for another reason, has no id and is its own body."""
+    as_text = ddl(dict.fromkeys(LANDED_PAGES, "string"))
+    parsed = with_json_object(lines.where("value != ''"), F.col("value"), as_text, "page")
+    described = [f"try_cast(page.{name} AS {kind}) AS {name}" for name, kind in LANDED_PAGES.items() if name != "body"]
+    return parsed.selectExpr(*described, "if(page.page_id IS NULL, value, page.body) AS body", "file")
+
+
+def _page_id(file_name: Column) -> Column:
+    digits = F.regexp_replace(file_name, r"\D", "")
+    too_many = F.raise_error(F.concat(F.lit("too many digits in "), file_name))
+    return F.when(digits != "", F.coalesce(digits.try_cast("bigint"), too_many))

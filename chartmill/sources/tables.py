@@ -3,14 +3,14 @@
     <table>/v00000001/load=<tag>/part-*.parquet
 
 A write goes to a hidden staging folder and is then renamed into place. Appends add a `load=` folder
-to the newest version; a rewrite adds the next version. The newest version is an ordinary
-partitioned Parquet folder that any engine can read.
+to the newest version; a rewrite adds the next version. A rewrite may keep loads of earlier versions
+where they are: it then has an empty folder `_kept/<version>/load=<tag>` for each.
 
 A tag is written once: repeating a write under the same tag changes nothing, which makes a replayed
 stream batch harmless. A table must have one writer at a time, on a file system with atomic renames.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -21,6 +21,7 @@ from chartmill.schemas import Columns, ddl
 from chartmill.sources import files
 
 _VERSIONS = "v[0-9]*"
+_KEPT = "_kept"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -30,25 +31,54 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """A table with declared columns in its own folder.
 
-    `editions_kept` is for a report that is rewritten again and again: of the versions that this
+    Files are sorted by `key`, if there is one, so that a search for a few keys can skip most of them.
+    `editions_kept` is for a report that is rewritten whole again and again: of the versions that this
     object has written itself, only that many stay.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, columns: Columns, editions_kept: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: Columns,
+        editions_kept: int | None = None,
+        key: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.columns = columns
+        self.key = key
         self._editions_kept = editions_kept
         self._own_versions: list[files.OwnFolder] = []
 
     def versions(self) -> list[str]:
-        """The version folders, oldest first. All but the last are superseded."""
+        """The version folders, oldest first."""
         return files.matching(self.spark, self.folder, _VERSIONS)
 
-    def loads(self, tag_prefix: str = "") -> list[str]:
-        """The folders that hold the table's rows as of now, or those written under tags with a prefix."""
-        versions = self.versions()
-        return files.matching(self.spark, versions[-1], f"load={tag_prefix}*") if versions else []
+    def loads(self) -> list[str]:
+        """The folders that hold the table's rows as of now."""
+        if not (versions := self.versions()):
+            return []
+        root = versions[-1].rpartition("/")[0]
+        kept = [f"{root}/{load}" for load in self.kept_by(files.name_of(versions[-1]))]
+        return kept + files.matching(self.spark, versions[-1], "load=*")
+
+    def kept_by(self, version: str) -> list[str]:
+        """The loads of earlier versions, as `<version>/load=<tag>`, that belong to the version of this name."""
+        notes = files.matching(self.spark, f"{self.folder}/{version}/{_KEPT}", "*/*")
+        return [note.rpartition(f"/{_KEPT}/")[2] for note in notes]
+
+    def count_new_loads(self) -> int:
+        """The number of loads since the last rewrite, its own included."""
+        return sum(len(files.matching(self.spark, version, "load=*")) for version in self.versions()[-1:])
+
+    def written(self, tag_prefix: str = "") -> list[str]:
+        """The loads that were ever written under tags with a prefix, superseded ones included."""
+        return files.matching(self.spark, self.folder, f"{_VERSIONS}/load={tag_prefix}*")
+
+    def superseded(self) -> list[str]:
+        """The loads whose rows a rewrite has replaced."""
+        return sorted(set(self.written()) - set(self.loads()))
 
     def has(self, tag: str) -> bool:
         """Whether a write under this tag was committed."""
@@ -88,14 +118,21 @@ class Table:
         staged.commit()
         return staged.read()
 
-    def rewrite(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make the rows, which may be computed from the table itself, its whole content."""
+    def rewrite(
+        self, rows: DataFrame, tag: str | None = None, kept: Sequence[str] = (), based_on: list[str] | None = None
+    ) -> None:
+        """Make the rows, which may be computed from the table itself, and the `kept` loads its whole content.
+
+        This fails if the table comes to differ from the loads in `based_on`, by default the present ones.
+        """
         tag = tag or files.unique_name("rewrite")
         if self.has(tag):
             return
-        versions, replaced = self.versions(), self.loads()
+        versions, replaced = self.versions(), self.loads() if based_on is None else based_on
         newest = int(files.name_of(versions[-1]).removeprefix("v")) if versions else 0
         with self._staged(rows, tag) as version:
+            for load in kept:
+                files.make_folder(self.spark, "/".join([version.path, _KEPT, *load.split("/")[-2:]]))
             self.require_unchanged(replaced)
             version.rename(self._version(newest + 1))
         self._own_versions.append(version)
@@ -104,7 +141,13 @@ class Table:
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
         """Write rows into a new folder with the table's columns, matched by name."""
-        conform(rows, self.columns).write.parquet(folder)
+        rows = conform(rows, self.columns)
+        (rows.sortWithinPartitions(self.key) if self.key else rows).write.parquet(folder)
+
+    def unfinished(self) -> dict[str, str]:
+        """The folders, by tag, of writes that were staged but neither committed nor discarded."""
+        folders = files.matching(self.spark, self.folder, "_staging-*/load=*")
+        return {files.name_of(folder).removeprefix("load="): folder for folder in folders}
 
     @contextmanager
     def _staged(self, rows: DataFrame, tag: str) -> Iterator[files.OwnFolder]:

@@ -1,6 +1,7 @@
 """The warehouse: four clinical tables, the run log and the rejects, under one folder."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from threading import Lock
 from typing import NamedTuple
@@ -9,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.operators.frames import literal_rows
-from chartmill.schemas import STORED_TABLES, WAREHOUSE_TABLES
+from chartmill.schemas import RESOURCE_KINDS, STORED_TABLES, WAREHOUSE_TABLES
+from chartmill.sources import files
 from chartmill.sources.tables import Table
 
 SUCCESS = "success"
 
+_KEYS = {kind.table: kind.key for kind in RESOURCE_KINDS}
+
 Clock = Callable[[], datetime]
 
 
@@ -46,11 +50,10 @@ class Warehouse:
         self.spark = spark
         self.folder = folder
         self._run_id_lock = Lock()
-        self._last_run_id: int | None = None
 
     def table(self, name: str) -> Table:
         """A clinical table, the run log or the rejects."""
-        return Table(self.spark, f"{self.folder}/{name}", STORED_TABLES[name])
+        return Table(self.spark, f"{self.folder}/{name}", STORED_TABLES[name], key=_KEYS.get(name))
 
     @property
     def rejects(self) -> Table:
@@ -61,24 +64,47 @@ class Warehouse:
         """The rows of a table as of now."""
         return self.table(name).read()
 
-    def create_tables(self) -> None:
-        """Create those of the five tables that are absent."""
+    def prepare(self) -> None:
+        """Create those of the five tables that are absent, and log the loads that a killed job stored unlogged."""
         for name in WAREHOUSE_TABLES:
             self.table(name).create()
+        run_log = self.table("run_log")
+        for tag, folder in run_log.unfinished().items():
+            if any(self.table(name).has(tag) for name in _KEYS):
+                run_log.append(run_log.read([folder]), tag)
 
-    def log(self, entries: Sequence[LogEntry], tag: str | None = None) -> range:
+    def log(self, entries: Sequence[LogEntry]) -> range:
         """Append entries to the run log; return the consecutive run ids that they got."""
-        run_ids = self._take_run_ids(len(entries))
-        run_log = self.table("run_log")
+        with self.logging(entries, files.unique_name("append")) as run_ids:
+            return run_ids
+
+    @contextmanager
+    def logging(self, entries: Sequence[LogEntry], tag: str) -> Iterator[range]:
+        """Log entries for the load that the block commits under the same tag; give their run ids.
+
+        The entries are written before the block and published after it. If the job is stopped in
+        between, `prepare` publishes them, provided that the load was committed.
+        """
+        run_ids, run_log = self._take_run_ids(len(entries)), self.table("run_log")
         numbered = [(run_id, *entry) for run_id, entry in zip(run_ids, entries, strict=True)]
-        run_log.append(literal_rows(self.spark, run_log.columns, numbered), tag)
-        return run_ids
+        staged = run_log.stage(literal_rows(self.spark, run_log.columns, numbered), tag)
+        try:
+            yield run_ids
+        except Exception:
+            staged.discard()
+            raise
+        staged.commit()
 
     def _take_run_ids(self, count: int) -> range:
-        """Ids after all that are logged, and after those that this object's other threads are about to log."""
-        newest = self.read("run_log").select("run_id").orderBy(F.desc("run_id")).first()
-        last_logged = newest.run_id if newest else 0
+        """Ids after all that were given out. The last one is the name of a folder, so the log need not be read."""
+        counter = f"{self.folder}/run_log/_last_run_id"
         with self._run_id_lock:
-            last = last_logged if self._last_run_id is None else max(last_logged, self._last_run_id)
-            self._last_run_id = last + count
+            if noted := files.matching(self.spark, counter, "*"):
+                last = int(files.name_of(noted[0]))
+            else:
+                newest = self.read("run_log").select("run_id").orderBy(F.desc("run_id")).first()
+                last = newest.run_id if newest else 0
+                files.make_folder(self.spark, f"{counter}/{last}")
+            if count:
+                files.rename(self.spark, f"{counter}/{last}", f"{counter}/{last + count}")
         return range(last + 1, last + count + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from chartmill.ingest.batches import checked_batch
 from chartmill.ingest.versions import ARRIVAL_ORDER
 from chartmill.operators.dedup import new_records
+from chartmill.plans.compaction import tidy
 from chartmill.schemas import OBSERVATION, ddl
 from chartmill.sources.tables import Table
 from chartmill.streaming.sinks import LiveReport, start_batches
@@ -34,11 +35,12 @@ def start_alerts(
     """
     spark = arrivals.sparkSession
     alerts = Table(spark, f"{output}/alerts", ALERTS)
-    seen = Table(spark, f"{output}/seen", {"identity": "string", "alert": f"struct<{ddl(ALERTS)}>"})
+    seen = Table(spark, f"{output}/seen", {"identity": "string", "alert": f"struct<{ddl(ALERTS)}>"}, key="identity")
     by_id = F.concat(F.lit("id "), "observation_id")
     identity = F.coalesce(by_id, F.concat(F.lit("arrival "), F.col("arrival_id").cast("string")))
 
     def raise_alerts(raw: DataFrame, tag: str) -> None:
+        tidy(seen)
         with checked_batch(raw, OBSERVATION, ARRIVAL_ORDER) as batch:
             results = batch.records().select(identity.alias("identity"), "arrival_id", _alert().alias("alert"))
             earlier = seen.read().select("identity").union(known.select(by_id))

@@ -5,15 +5,22 @@ would grow without end. The tables themselves are the state.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from chartmill.operators.frames import stack
+from chartmill.plans.compaction import tidy
 from chartmill.plans.etl import stage_pages
 from chartmill.schemas import RESOURCE_KINDS, ResourceKind
-from chartmill.session import run_together
-from chartmill.sources.landing import stream_pages
+from chartmill.session import started_together
+from chartmill.sources.landing import as_broken_pages, find_empty_files, stream_pages
+from chartmill.sources.scratch import scratch_folder
+from chartmill.sources.tables import Table
 from chartmill.sources.warehouse import Clock, LogEntry, Warehouse, utc_now
 from chartmill.streaming.sinks import start_batches
 
@@ -34,16 +41,17 @@ def ingest_stream(
     its own with one log row per batch. A type that fails is logged and stops where it was, so the
     next start retries its pages, while the other types go on.
 
-    Within a batch an id's first version is the one with the lowest page id. Between batches the
-    earlier batch wins, so pages should land in the order of their ids.
+    All pages that wait are loaded in the order of their ids, whichever files hold them. With
+    `max_files_per_batch` they are cut into ranges of ids, each with about that many files' worth of
+    pages. A page that lands after one with a higher id was loaded counts as the later one.
     """
-    warehouse.create_tables()
+    warehouse.prepare()
     started = []
 
     def follow(kind: ResourceKind) -> bool:
-        loader = _BatchLoader(kind, warehouse, clock)
+        loader = _BatchLoader(kind, landing, warehouse, f"{checkpoint}/{kind.table}/notes", clock, max_files_per_batch)
         try:
-            pages = stream_pages(warehouse.spark, landing, kind.resource_type, max_files_per_batch)
+            pages = stream_pages(warehouse.spark, landing, kind.resource_type)
             query = start_batches(pages, loader.load, f"{checkpoint}/{kind.table}", interval)
             started.append(query)
             query.awaitTermination()
@@ -53,29 +61,74 @@ def ingest_stream(
             return False
         return True
 
-    try:
-        outcomes = run_together(warehouse.spark, [partial(follow, kind) for kind in RESOURCE_KINDS])
-    finally:
-        for query in started:
-            query.stop()
-    return [kind.table for kind, succeeded in zip(RESOURCE_KINDS, outcomes, strict=True) if not succeeded]
+    with started_together(warehouse.spark, [partial(follow, kind) for kind in RESOURCE_KINDS]) as outcomes:
+        try:
+            return [kind.table for kind, outcome in zip(RESOURCE_KINDS, outcomes, strict=True) if not outcome.result()]
+        finally:
+            for query in started:
+                query.stop()
 
 
 @dataclass
 class _BatchLoader:
-    """Loads one kind's batches. It keeps a batch's own error, which Spark would bury in a stack trace."""
+    """Loads one kind's batches. It keeps a batch's own error, which Spark would bury in a stack trace.
+
+    What it decides about a batch is written to `notes` first, so that a replayed batch is loaded alike.
+    """
 
     kind: ResourceKind
+    landing: str
     warehouse: Warehouse
+    notes: str
     clock: Clock
+    max_files: int | None
     error: Exception | None = None
 
     def load(self, pages: DataFrame, tag: str) -> None:
         try:
-            run_at = self.clock()
-            load = stage_pages(pages, self.kind, self.warehouse, run_at, tag)
-            load.commit()
-            self.warehouse.log([LogEntry(run_at, self.kind.table, load.records_extracted, load.records_loaded)], tag)
+            pages = self._with_new_empty_files(pages, tag)
+            if not (cuts := self._cuts(pages, tag)):
+                self._store(pages, tag)
+                return
+            with scratch_folder(self.warehouse.spark, "pages") as folder:
+                for number, part in _page_ranges(pages, cuts, folder.path):
+                    self._store(part, f"{tag}-{number}")
         except Exception as error:
             self.error = error
             raise
+
+    def _store(self, pages: DataFrame, tag: str) -> None:
+        run_at, table = self.clock(), self.kind.table
+        tidy(self.warehouse.table(table))
+        load = stage_pages(pages, self.kind, self.warehouse, run_at, tag)
+        load.commit_and_log(self.warehouse, [LogEntry(run_at, table, load.records_extracted, load.records_loaded)])
+
+    def _with_new_empty_files(self, pages: DataFrame, tag: str) -> DataFrame:
+        spark, resource_type = self.warehouse.spark, self.kind.resource_type
+        if not (empty := find_empty_files(spark, self.landing, resource_type)):
+            return pages
+        noted = Table(spark, f"{self.notes}/empty_files", {"file": "string"})
+        new = empty.join(noted.read(), "file", "left_anti")
+        if not noted.has(tag) and new.isEmpty():
+            return pages
+        return stack([pages, as_broken_pages(noted.append(new, tag), resource_type)])
+
+    def _cuts(self, pages: DataFrame, tag: str) -> list[int]:
+        """The page ids after which the waiting pages are cut."""
+        noted = Table(self.warehouse.spark, f"{self.notes}/cuts", {"page_id": "bigint"})
+        parts = ceil(pages.select("file").distinct().count() / self.max_files) if self.max_files else 1
+        if parts <= 1 and not noted.has(tag):
+            return []
+        shares = [part / parts for part in range(1, parts)] or [1.0]
+        cuts = pages.select(F.explode(F.percentile_approx("page_id", shares)).alias("page_id"))
+        return sorted({cut for (cut,) in noted.append(cuts, tag).collect()})
+
+
+def _page_ranges(pages: DataFrame, cuts: list[int], folder: str) -> Iterator[tuple[int, DataFrame]]:
+    """The pages between the cuts, in order. They are written apart once, so that no range reads the others."""
+    number = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("page_id")))
+    numbered = pages.withColumn("range", number)
+    numbered.write.partitionBy("range").parquet(folder)
+    written = pages.sparkSession.read.schema(numbered.schema).parquet(folder)
+    for (number,) in sorted(written.select("range").distinct().collect()):
+        yield number, written.where(F.col("range") == number)

@@ -29,6 +29,8 @@ def follow_table(table: Table, checkpoint: str) -> DataFrame:
     if not files.matching(spark, note, "*"):
         files.make_folder(spark, f"{note}/{files.name_of(table.create())}")
     first_version = files.name_of(files.matching(spark, note, "*")[0])
-    version, tag = (F.regexp_extract("_metadata.file_path", r"/(v\d+)/load=([^/]*)/[^/]*$", group) for group in (1, 2))
-    appended_later = (version > first_version) & ~tag.startswith(COMPACTION_TAGS)
-    return _follow_folder(spark, table.folder, table.columns).where((version == first_version) | appended_later)
+    load = F.regexp_extract("_metadata.file_path", r"/(v\d+/load=[^/]*)/[^/]*$", 1)
+    version = F.substring_index(load, "/", 1)
+    at_first = (version == first_version) | load.isin(table.kept_by(first_version))
+    appended_later = (version > first_version) & ~load.contains(f"/load={COMPACTION_TAGS}")
+    return _follow_folder(spark, table.folder, table.columns).where(at_first | appended_later)

@@ -56,7 +56,7 @@ def replay(rows: DataFrame, arrival: str, start: Callable[..., LiveReport], part
 
 def _streamed_records(warehouse: Warehouse, kind: ResourceKind) -> DataFrame:
     table = warehouse.table(kind.table)
-    return table.read(table.loads(STREAM_TAGS)).select(
+    return table.read(table.written(STREAM_TAGS)).select(
         F.lit(kind.table).alias("table_name"),
         F.col(kind.key).alias("record_id"),
         "patient_id",

@@ -1,20 +1,18 @@
 """Running a stream batch by batch, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chartmill.session import in_session, private_session
 from chartmill.sources.tables import Table
 
 STREAM_TAGS = "stream-"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_STATE_PARTITIONS = 64
-_settings_lock = Lock()
 
 BatchWriter = Callable[[DataFrame, str], None]
 
@@ -26,21 +24,16 @@ class LiveReport(NamedTuple):
     published: Table
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that is started in this block few state partitions.
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own that has few shuffle partitions.
 
-    A stream copies the session's shuffle partitions when it first starts, and saves each of them in
+    A stream copies its session's shuffle partitions when it first starts, and saves each of them in
     every batch. A number that suits a cluster's batch jobs is far too many for an aggregated report.
     """
-    with _settings_lock:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        few = min(int(usual), spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, few)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    spark = private_session(stream.sparkSession)
+    usual = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS))
+    return in_session(stream, spark)
 
 
 def start_batches(

@@ -3,40 +3,48 @@
 None of them has a watermark: however late a row comes, it still updates its group.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.clinical import ENCOUNTER_CLASSES
 from chartmill.ingest.batches import checked_batch
 from chartmill.ingest.versions import ARRIVAL_ORDER
+from chartmill.plans.compaction import tidy
 from chartmill.reports.encounters import count_by_month
-from chartmill.reports.labs import lab_statistics
+from chartmill.reports.labs import finish_lab_statistics, lab_subtotals
 from chartmill.reports.runs import weekly_health
 from chartmill.schemas import ENCOUNTER
 from chartmill.sources.tables import Table
-from chartmill.streaming.sinks import LiveReport, small_state, start_batches
+from chartmill.streaming.sinks import LiveReport, start_batches, with_small_state
 
 # Earlier editions stay for a while, because someone may still be reading them.
 _EDITIONS_KEPT = 10
 
 
-def _publish_aggregate(report: DataFrame, output: str, checkpoint: str, interval: str | None) -> LiveReport:
-    published = Table(report.sparkSession, output, dict(report.dtypes), _EDITIONS_KEPT)
+def _publish_aggregate(
+    totals: DataFrame,
+    output: str,
+    checkpoint: str,
+    interval: str | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> LiveReport:
+    published = Table(totals.sparkSession, output, dict(finish(totals).dtypes), _EDITIONS_KEPT)
 
     def publish(edition: DataFrame, tag: str) -> None:
         if published.has(tag):
             # A replayed batch must still be computed, or Spark would not save its state.
             edition.write.format("noop").mode("append").save()
         else:
-            published.rewrite(edition, tag)
+            published.rewrite(finish(edition), tag)
 
-    with small_state(report.sparkSession):
-        return LiveReport(start_batches(report, publish, checkpoint, interval, "complete"), published)
+    return LiveReport(start_batches(with_small_state(totals), publish, checkpoint, interval, "complete"), published)
 
 
 def start_lab_summary(observations: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> LiveReport:
     """Keep the statistics of every test current from a stream of stored observations."""
-    return _publish_aggregate(lab_statistics(observations), output, checkpoint, interval)
+    return _publish_aggregate(lab_subtotals(observations), output, checkpoint, interval, finish_lab_statistics)
 
 
 def start_run_health(run_log: DataFrame, output: str, checkpoint: str, interval: str | None = None) -> LiveReport:
@@ -54,11 +62,13 @@ def start_encounter_trends(
     """
     spark = arrivals.sparkSession
     counts = ["total_encounters", *ENCOUNTER_CLASSES]
-    counted = Table(spark, f"{output}/counted", dict.fromkeys(["encounter_id", "class", "start_date"], "string"))
+    described_by = dict.fromkeys([ENCOUNTER.key, "class", "start_date"], "string")
+    counted = Table(spark, f"{output}/counted", described_by, key=ENCOUNTER.key)
     columns = {"month": "string", **dict.fromkeys(counts, "bigint")}
     published = Table(spark, f"{output}/trends", columns, _EDITIONS_KEPT)
 
     def add_batch(raw: DataFrame, tag: str) -> None:
+        tidy(counted)
         with checked_batch(raw, ENCOUNTER, ARRIVAL_ORDER) as batch:
             added = counted.append(batch.records_missing_from(counted.read()), tag)
         both = published.read().unionByName(count_by_month(added))

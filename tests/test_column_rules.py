@@ -2,6 +2,7 @@
 
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal, localcontext
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.clinical import age_group, is_abnormal, local_patient_id, without_patient_prefix
 from chartmill.functions.dates import date_kind, normalize_date, real_day
-from chartmill.functions.numbers import parse_number, rounded_mean, rounded_percentage
+from chartmill.functions.numbers import parse_number, rounded_percentage
 from chartmill.functions.text import WHITE_SPACE, fill_code, fold_code, repair_encoding, strip
+from chartmill.operators.means import digit_subtotals, with_rounded_mean
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -122,7 +124,8 @@ def means_of(spark, groups: list[list[float]]) -> list[float]:
     values = frame(
         spark, "group bigint, value double", [(group, value) for group, each in enumerate(groups) for value in each]
     )
-    return [mean for _, mean in sorted(rows_of(values.repartition(5).groupBy("group").agg(rounded_mean(values.value))))]
+    means = with_rounded_mean(digit_subtotals(values.repartition(5), ["group"], "value"), ["group"], "mean")
+    return [mean for _, mean in sorted(rows_of(means))]
 
 
 def test_means_equal_exact_decimal_arithmetic(spark):
@@ -146,8 +149,16 @@ def test_means_equal_exact_decimal_arithmetic(spark):
         ]
         for _ in range(500)
     ]
-    groups = on_or_near_a_half + at_random
-    with localcontext(prec=60):
+    of_any_magnitude = [
+        *map(list, permutations([1e17, 3.0, -1e17])),
+        [1.7976931348623157e308] * 3,
+        [2e23, 0.015, -1e23, -1e23],
+        [0.01, -5e-324],
+        [-0.01, 1e-30],
+        *([random.uniform(-1, 1) * 10.0 ** random.randrange(-30, 300) for _ in range(3)] for _ in range(100)),
+    ]
+    groups = on_or_near_a_half + at_random + of_any_magnitude
+    with localcontext(prec=800):
         exact = [sum(Decimal(repr(value)) for value in group) / len(group) for group in groups]
         assert means_of(spark, groups) == [float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)) for mean in exact]
 

@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import signal
+import threading
 from datetime import datetime
 from pathlib import Path
 
@@ -9,16 +11,19 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from chartmill.ingest.pages import unnest_first_entries, unnest_pages
+from chartmill.ingest.validate import find_entry_rejects, find_rejects
 from chartmill.plans.backfill import run_backfill
-from chartmill.plans.dry_runs import ingest_observations
+from chartmill.plans.dry_runs import bundle_entries, etl_full_run, ingest_observations
 from chartmill.plans.duckdb_sql import OBSERVATIONS_AFTER_LOAD
 from chartmill.plans.etl import load_landing, run_etl, stage_pages
 from chartmill.plans.restore import restore_tables
 from chartmill.schemas import ENCOUNTER, PATIENT
 from chartmill.sources.landing import land_pages
-from chartmill.sources.tables import ConcurrentWriteError, Table
+from chartmill.sources.tables import ConcurrentWriteError, StagedRows, Table
 from chartmill.sources.warehouse import LogEntry, Warehouse
-from tests.building import NOON, bundle, land, table_frame
+from chartmill.streaming.replays import stream_ingest
+from tests.building import NOON, bundle, land, table_frame, write_snapshot
 from tests.clinic import land_clinic
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
@@ -52,6 +57,19 @@ def stop_after_writing(write, rows) -> None:
     raise SystemExit
 
 
+def interrupt_while_writing(write, rows) -> None:
+    signal.pthread_kill(threading.main_thread().ident, signal.SIGUSR1)
+    write(rows)
+
+
+@pytest.fixture
+def interruptible():
+    """Let SIGUSR1 act as Ctrl-C does. SIGINT itself would cancel every job of the shared session."""
+    earlier = signal.signal(signal.SIGUSR1, signal.default_int_handler)
+    yield
+    signal.signal(signal.SIGUSR1, earlier)
+
+
 def test_a_second_run_adds_only_records_without_an_id(spark, landing, warehouse):
     land(landing, "Patient", 1, bundle({"id": "a", "gender": "first"}, {"id": ""}, {}))
     land(landing, "Encounter", 1, bundle({"id": ""}))
@@ -109,6 +127,46 @@ def test_file_names_give_the_order(landing, warehouse):
     assert rows_of(warehouse.read("patients"), "gender") == [("1-009.json.gz",)]
 
 
+def test_every_landed_file_and_line_is_loaded_or_rejected(landing, warehouse):
+    page = bundle({"id": "a"})
+    no_pages = ["[]", "null", page, json.dumps({"page_id": 5, "body": page}) * 2]
+    landed = {"page-1.json": page, "2.json": "", "sub folder/3 %.json": "", "notes.json": page, "4.JSON": bundle({})}
+    for name, text in {**landed, "part-0.json": "\n".join(no_pages)}.items():
+        (landing / "Patient" / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / "Patient" / name).write_text(text)
+    load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert_same_rows(rows_of(warehouse.read("patients"), "patient_id"), [("a",), (None,)])
+    rejects = rows_of(warehouse.rejects.read().where("reason = 'unreadable_page'"), "page_id", "raw_text")
+    assert_same_rows(rejects, [(2, ""), (3, ""), (None, page), *((None, line) for line in no_pages)])
+
+
+def test_a_file_that_spark_would_not_see_fails_the_load(landing, warehouse):
+    land(landing, "Patient", "_1", bundle({"id": "a"}))
+    (result,) = load_landing(str(landing), warehouse, kinds=[PATIENT])
+    assert "hidden file" in result.entry.status and result.entry.status.endswith("_1.json")
+
+
+def test_a_page_of_25_megabytes_loads_whole(spark, tmp_path):
+    body = bundle(*({"id": str(number), "note": "x" * 50_000} for number in range(500)))
+    snapshot = write_snapshot(tmp_path, bundle_pages=[{"page_id": 1, "resource_type": "Patient", "body": body}])
+    assert bundle_entries(spark, snapshot).count() == stream_ingest(spark, snapshot).count() == 500
+    assert rows_of(etl_full_run(spark, snapshot), "records_loaded") == [(500,), (0,), (0,), (0,)]
+
+
+def test_unlisted_fields_may_be_of_any_size_and_depth(spark):
+    values = ["[" * 1100 + "]" * 1100, "1" * 1200, '"' + "x" * 21_000_000 + '"']
+    raw = table_frame(spark, "patient_resources", [{"resource": f'{{"extra": {value}, "id": "a"}}'} for value in values])
+    assert find_rejects(raw, PATIENT).count() == 0
+
+
+@pytest.mark.parametrize("ending", ['],"x":[1', '],"_ended":true} junk', '],"_values":[{}', ",{}", "]}", ',{"x":[1'])
+def test_text_after_an_object_makes_it_unreadable(spark, ending):
+    raw = table_frame(spark, "patient_resources", [{"resource": '{"id":"a"}' + ending}])
+    assert rows_of(find_rejects(raw, PATIENT), "reason") == [("unreadable",)]
+    pages = table_frame(spark, "bundle_pages", [{"resource_type": "Patient", "body": bundle({"id": "a"}) + ending}])
+    assert rows_of(find_entry_rejects(unnest_pages(pages)), "reason") == [("unreadable_page",)]
+
+
 def test_a_page_that_cannot_be_ordered_fails_the_load(landing, warehouse):
     land(landing, "Patient", 10**20, bundle({"id": "a"}))
     (result,) = load_landing(str(landing), warehouse, kinds=[PATIENT])
@@ -138,6 +196,12 @@ def test_the_cap_counts_entries_before_validation(landing, warehouse, cap, last_
     assert (result.entry.records_extracted, result.entry.records_loaded) == (extracted, loaded)
 
 
+def test_a_capped_run_reads_on_past_empty_pages_but_no_further(spark):
+    body = F.when(F.col("id") < 10, bundle()).when(F.col("id") < 500, bundle({})).otherwise(F.raise_error("too far"))
+    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("Patient").alias("resource_type"), body.alias("body"))
+    assert sorted(rows_of(unnest_first_entries(pages, 2), "page_id")) == [(10,), (11,)]
+
+
 def test_a_failing_type_is_logged_and_the_others_load(spark, landing, warehouse, monkeypatch):
     for resource_type in ("Patient", "MedicationRequest", "Encounter"):
         (landing / resource_type).mkdir(parents=True)
@@ -153,9 +217,11 @@ def test_a_failing_type_is_logged_and_the_others_load(spark, landing, warehouse,
     assert list(Path(warehouse.folder).glob("*/_staging*")) == []
 
 
-def test_a_stopped_run_leaves_whole_loads_and_can_be_run_again(spark, landing, warehouse, monkeypatch):
-    with monkeypatch.context() as during_first_run, pytest.raises(SystemExit):
-        break_writes(during_first_run, "observations", stop_after_writing)
+@pytest.mark.usefixtures("interruptible")
+@pytest.mark.parametrize("stop", [stop_after_writing, interrupt_while_writing])
+def test_a_stopped_run_leaves_whole_loads_and_can_be_run_again(spark, landing, warehouse, monkeypatch, stop):
+    with monkeypatch.context() as during_first_run, pytest.raises((SystemExit, KeyboardInterrupt)):
+        break_writes(during_first_run, "observations", stop)
         run_etl(spark, land_clinic(landing), warehouse.folder)
     assert rows_of(warehouse.read("run_log"), "run_id", "resource") == [(1, "patients")]
     assert [warehouse.read(name).count() for name in ("patients", "observations", "encounters")] == [5, 0, 0]
@@ -163,6 +229,23 @@ def test_a_stopped_run_leaves_whole_loads_and_can_be_run_again(spark, landing, w
     assert rows_of(restarted, *COUNTS) == [(2, 6, 0, 5), (3, 5, 5, 5), (4, 5, 5, 5), (5, 5, 5, 5)]
 
 
+@pytest.mark.parametrize(("stopped_before", "logged"), [("patients", []), ("run_log", [(1, "patients", 5)])])
+def test_a_load_is_logged_just_if_it_was_stored(spark, landing, warehouse, monkeypatch, stopped_before, logged):
+    commit = StagedRows.commit
+
+    def commit_or_stop(staged: StagedRows) -> None:
+        if staged.table.folder.endswith(stopped_before):
+            raise SystemExit
+        commit(staged)
+
+    with monkeypatch.context() as during_first_run, pytest.raises(SystemExit):
+        during_first_run.setattr(StagedRows, "commit", commit_or_stop)
+        load_landing(land_clinic(landing), warehouse, kinds=[PATIENT])
+    for _ in range(2):
+        load_landing(str(landing), Warehouse(spark, warehouse.folder), kinds=[])
+    assert rows_of(warehouse.read("run_log"), "run_id", "resource", "records_loaded") == logged
+
+
 def test_of_two_overlapping_loads_the_second_stores_nothing(spark, warehouse):
     pages = table_frame(spark, "bundle_pages", [{"page_id": 1, "body": bundle({"id": "a"})}])
     first, second = (stage_pages(pages, PATIENT, warehouse, NOON, tag) for tag in ("first", "second"))
@@ -178,6 +261,13 @@ def test_run_ids_continue_after_another_job(spark, warehouse):
     assert [list(job.log([entry, entry])) for job in jobs] == [[1, 2], [3, 4], [5, 6]]
 
 
+def test_a_log_append_neither_lists_nor_reads_the_log(spark, warehouse, monkeypatch):
+    entry = LogEntry(NOON, "patients", 0, 0)
+    warehouse.log([entry])
+    monkeypatch.delattr(Table, "loads")
+    assert list(Warehouse(spark, warehouse.folder).log([entry])) == [2]
+
+
 def test_a_lost_cache_and_retried_tasks_change_nothing(spark, awkward, monkeypatch):
     def fail_first_attempt(batches):
         yield from batches
@@ -234,6 +324,13 @@ def test_backfill_stores_the_other_kinds_before_it_fails(warehouse, two_days, mo
     ) == [("patients",)]
 
 
+def test_a_stopped_backfill_has_logged_what_it_stored(warehouse, two_days, monkeypatch, interruptible):
+    break_writes(monkeypatch, "encounters", interrupt_while_writing)
+    with pytest.raises(KeyboardInterrupt):
+        run_backfill({PATIENT: two_days, ENCOUNTER: two_days}, warehouse)
+    assert [warehouse.read(name).count() for name in ("patients", "encounters", "run_log")] == [2, 0, 2]
+
+
 def test_restoring_never_replaces_a_table(awkward, warehouse):
     restore_tables(awkward, warehouse, ["run_log"])
     with pytest.raises(FileExistsError, match="run_log"):

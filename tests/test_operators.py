@@ -193,13 +193,13 @@ def test_only_unseen_ids_and_all_null_ids_are_new(spark, either_size):
     assert_same_rows(rows_of(new_records(batch, 7, stored, "id", ["arrival"])), expected)
 
 
-@pytest.mark.parametrize(("allowed_bytes", "most_strays"), [(2**20, 400), (2200, 20_000), (100, 98_000)])
-def test_prefilter_keeps_every_match_and_few_others(spark, allowed_bytes, most_strays):
-    table = spark.range(100_000).selectExpr("concat('id-', id) AS key", "id < 2000 AS wanted")
+@pytest.mark.parametrize(("allowed_bytes", "batch_rows"), [(2**20, 2000), (2200, 2000), (100, 2000), (0, 100)])
+def test_prefilter_keeps_every_match_and_few_others(spark, allowed_bytes, batch_rows):
+    table = spark.range(100_000).selectExpr("concat('id-', id) AS key", f"id < {batch_rows} AS wanted")
     with session_settings(spark, {BROADCAST_BYTES: str(allowed_bytes)}):
-        kept = dict(rows_of(possibly_in(table, table.where("wanted"), 2000, "key").groupBy("wanted").count()))
-    assert kept[True] == 2000
-    assert kept[False] <= most_strays
+        kept = dict(rows_of(possibly_in(table, table.where("wanted"), batch_rows, "key").groupBy("wanted").count()))
+    assert kept[True] == batch_rows
+    assert kept.get(False, 0) <= 400
 
 
 def test_components_of_long_chains_stars_and_tangles(spark, random, either_size):

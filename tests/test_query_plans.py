@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from chartmill.ingest.clean import clean_observations
-from chartmill.operators.dedup import new_records
+from chartmill.operators import prefilter
 from chartmill.reports import encounters, lab_series, labs, medications, overview, patients, runs
+from chartmill.session import BROADCAST_BYTES
 from chartmill.sources.datasets import read_table
+from chartmill.sources.scratch import materialize
 from tests.building import session_settings
 
 
@@ -37,7 +39,7 @@ def test_reports_read_only_the_columns_they_need(spark, sample, report, scans):
 @pytest.mark.parametrize(
     ("report", "shuffles"),
     [
-        (labs.lab_result_summary, 1),
+        (labs.lab_result_summary, 2),
         (medications.medication_summary, 1),
         (encounters.encounter_trends, 1),
         (runs.run_history, 0),
@@ -53,6 +55,10 @@ def test_the_stored_flag_is_filtered_in_the_scan(spark, sample, warehouse):
     assert "EqualTo(is_abnormal,true)" in plan_of(labs.abnormal_results(spark, warehouse.folder))
 
 
+def test_a_snapshot_is_filtered_in_the_scan_too(spark, sample):
+    assert "PushedFilters: [IsNotNull(value)" in plan_of(labs.abnormal_results(spark, sample))
+
+
 def test_json_is_parsed_once_whatever_is_filtered(spark, sample):
     plan = plan_of(clean_observations(spark, sample).where("is_abnormal").where("patient_id IS NOT NULL"))
     assert plan.count("from_json(") == 1
@@ -68,12 +74,15 @@ def test_patient_summary_shuffles_each_side_once(spark, sample, as_if_huge):
     assert plan_of(patients.patient_summary(spark, sample)).count("Exchange") == 2
 
 
-def test_only_a_counted_small_batch_is_broadcast(spark, sample):
-    stored = read_table(spark, sample, "observations")
-    batch = stored.where("is_abnormal")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        small, large = (
-            plan_of(new_records(batch, rows, stored, "observation_id", ["loaded_at"])) for rows in (10**3, 10**10)
-        )
-    assert small.count("BroadcastExchange") == 1
-    assert "Broadcast" not in large and large.count("Exchange hashpartitioning") == 2
+@pytest.mark.parametrize(("batch_rows", "turns", "pushed"), [(3, 0, "EqualTo"), (500, 0, ""), (1500, 3, "Than")])
+def test_stored_ids_are_not_shuffled_at_any_batch_size(spark, sample, monkeypatch, batch_rows, turns, pushed):
+    stored = read_table(spark, sample, "observations").select("observation_id")
+    batch = spark.range(batch_rows).selectExpr("concat('o-', id) AS observation_id")
+    plans = []
+    monkeypatch.setattr(prefilter, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    with session_settings(spark, {BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        narrowed = plan_of(prefilter.possibly_in(stored, batch, batch_rows, "observation_id"))
+    assert len(plans) == turns
+    for plan in plans or [narrowed]:
+        above_scan, scan = plan.split("FileScan")
+        assert "Exchange" not in above_scan and re.search(rf"PushedFilters: \[[^]]*{pushed}", scan)

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from chartmill.plans.compaction import compact
+from chartmill.plans.compaction import compact, tidy
 from chartmill.sources import files
 from chartmill.sources.csv_files import read_csv, write_csv
 from chartmill.sources.datasets import read_table
@@ -82,19 +82,43 @@ def fragmented(spark, table) -> Table:
 
 
 def test_compaction_keeps_every_row_and_is_repeatable(fragmented):
-    old_version = fragmented.versions()
+    old_loads = fragmented.loads()
     outcome = compact(fragmented)
-    assert (outcome.files_before, outcome.files_after, outcome.superseded) == (12, 1, old_version)
+    assert (outcome.files_before, outcome.files_after, outcome.superseded) == (12, 1, old_loads)
     again = compact(fragmented)
-    assert (again.files_before, again.files_after, again.superseded) == (1, 1, old_version)
+    assert (again.files_before, again.files_after, again.superseded) == (1, 1, old_loads)
     assert ids(fragmented) == sorted([0, 1, 2] * 4)
 
 
-def test_compaction_aims_at_the_target_size(spark, fragmented):
-    size = files.total_bytes(spark, fragmented.versions()[-1])
+def test_compaction_aims_at_the_target_size(fragmented):
+    size = sum(path.stat().st_size for path in Path(fragmented.folder).rglob("*.parquet"))
     assert compact(fragmented, target_file_bytes=size // 3 + 1).files_after == 3
 
 
+def test_compaction_leaves_full_files_where_they_are(spark, fragmented):
+    full = fragmented.append(spark.range(10, 9000, numPartitions=1)).inputFiles()
+    for round_number in range(2):
+        fragmented.append(spark.range(3, 4, numPartitions=1))
+        outcome = compact(fragmented, target_file_bytes=20_000)
+        assert outcome.files_after == 2 and set(full) < set(fragmented.read().inputFiles())
+        assert len(outcome.superseded) == 5 + 2 * round_number
+    assert ids(fragmented) == sorted([0, 1, 2] * 4 + [3, 3, *range(10, 9000)])
+
+
+def test_small_loads_are_merged_as_they_gather(spark, table):
+    most_loads = 0
+    for number in range(30):
+        tidy(table)
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        most_loads = max(most_loads, len(table.loads()))
+    assert most_loads == 24 and ids(table) == list(range(30))
+
+
+def test_files_are_sorted_by_the_key(spark, table):
+    keyed = Table(spark, table.folder, table.columns, key="id")
+    assert rows_of(keyed.append(spark.range(3, 0, -1, numPartitions=1)), "id") == [(1,), (2,), (3,)]
+
+
 def test_compaction_that_stops_midway_changes_nothing(fragmented, monkeypatch):
     def stop(*_):
         raise SystemExit

@@ -2,12 +2,15 @@
 
 import json
 from functools import partial
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chartmill.plans.compaction import compact
+from chartmill.plans.etl import load_landing
 from chartmill.reports.labs import lab_statistics
+from chartmill.schemas import PATIENT
 from chartmill.sources.tables import StagedRows, Table
 from chartmill.sources.warehouse import LogEntry, Warehouse
 from chartmill.streaming import duckdb_sql, replays
@@ -59,6 +62,32 @@ def test_a_restart_takes_only_the_new_pages(tmp_path, warehouse, ingest):
     assert warehouse.rejects.read().count() == 1
 
 
+def test_mixed_files_taken_one_at_a_time_equal_the_batch_load(spark, tmp_path, warehouse, ingest, monkeypatch):
+    def page(page_id: int) -> str:
+        return bundle({"id": f"by two {page_id // 2}", "gender": str(page_id)}, {"id": "all", "gender": str(page_id)}, {})
+
+    landing = tmp_path / "landing"
+    for page_id in (7, 2):
+        land(landing, "Patient", page_id, page(page_id))
+    for part, page_ids in enumerate([(1, 4, 9), (8, 3), (5, 0, 6)]):
+        lines = [json.dumps({"page_id": page_id, "body": page(page_id)}) for page_id in page_ids]
+        (landing / "Patient" / f"part-{part}.json").write_text("\n".join(lines))
+    crash_once_after(monkeypatch, StagedRows, "commit", lambda staged: staged.tag.endswith("-0-1"))
+    assert ingest(max_files_per_batch=1) == ["patients"]
+    assert ingest() == []
+    at_once = Warehouse(spark, str(tmp_path / "at once"))
+    load_landing(str(landing), at_once, kinds=[PATIENT])
+    assert_same_rows(*(rows_of(each.read("patients").drop("loaded_at")) for each in (warehouse, at_once)))
+    assert [extracted for extracted, _, status in patient_loads(warehouse) if status == "success"] == [6] * 5
+
+
+def test_an_empty_file_is_rejected_once(tmp_path, warehouse, ingest):
+    for page_id, body in enumerate(["", bundle({"id": "a"})]):
+        land(tmp_path / "landing", "Patient", page_id, body)
+        assert ingest() == []
+    assert rows_of(warehouse.rejects.read(), "page_id", "reason", "raw_text") == [(0, "unreadable_page", "")]
+
+
 def test_a_batch_replayed_after_a_crash_stores_nothing_twice(tmp_path, warehouse, ingest, monkeypatch):
     for resource_type in ("Patient", "Encounter"):
         land(tmp_path / "landing", resource_type, 1, bundle({"id": "a"}, {}, "withheld"))
@@ -130,6 +159,17 @@ def test_lab_summary_follows_the_warehouse_across_a_crash(spark, tmp_path, wareh
     assert store_and_refresh(71) == rows_of(lab_statistics(table.read())) == [("Pulse", 3, 77, 60, 100, None, 1, 33.3)]
 
 
+def test_the_streamed_mean_is_exact_in_any_order(spark):
+    orders = list(permutations([1e17, 3.0, -1e17]))
+    rows = [
+        {"display": str(order), "value": value, "reference_low": arrival}
+        for order in orders
+        for arrival, value in enumerate(order)
+    ]
+    summary = replays.replay(table_frame(spark, "observations", rows), "reference_low", start_lab_summary, parts=3)
+    assert rows_of(summary, "avg_value") == [(1.0,)] * len(orders)
+
+
 def test_a_compaction_makes_no_stream_count_a_row_twice(tmp_path, warehouse):
     def runs_counted_by(name: str) -> int:
         checkpoint = str(tmp_path / name / "checkpoint")
@@ -139,19 +179,22 @@ def test_a_compaction_makes_no_stream_count_a_row_twice(tmp_path, warehouse):
         return report.published.read().first().total_runs
 
     entry = LogEntry(NOON, "patients", 1, 1)
+    warehouse.log([entry] * 2000)
     warehouse.log([entry])
-    assert runs_counted_by("started early") == 1
+    assert runs_counted_by("started early") == 2001
     warehouse.log([entry])
-    assert compact(warehouse.table("run_log")).files_after == 1
+    assert compact(warehouse.table("run_log"), target_file_bytes=10_000).files_after == 2
     warehouse.log([entry])
-    assert runs_counted_by("started early") == runs_counted_by("started late") == 3
+    assert runs_counted_by("started early") == runs_counted_by("started late") == 2003
 
 
-def test_a_live_report_keeps_few_state_partitions_on_a_wide_session(spark, tmp_path, warehouse):
+def test_a_live_report_keeps_few_state_partitions_on_a_wide_session(spark, tmp_path, warehouse, monkeypatch):
     run_log, checkpoint = warehouse.table("run_log"), str(tmp_path / "checkpoint")
     warehouse.log([LogEntry(NOON, "patients", 1, 1)])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        report = start_run_health(follow_table(run_log, checkpoint), str(tmp_path / "output"), checkpoint)
+        with monkeypatch.context() as while_starting:
+            while_starting.setattr(spark.conf, "set", None)
+            report = start_run_health(follow_table(run_log, checkpoint), str(tmp_path / "output"), checkpoint)
         report.query.awaitTermination()
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert report.query.lastProgress.stateOperators[0].numShufflePartitions <= 64
