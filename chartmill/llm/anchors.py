@@ -23,6 +23,10 @@ class Runs(NamedTuple):
     starts: np.ndarray
     sizes: np.ndarray
 
+    def select(self, which: np.ndarray | slice) -> "Runs":
+        """Some of the runs."""
+        return Runs(*(field[which] for field in self))
+
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Runs:
     """Every window that lies within one of the texts, in runs of at most `LONGEST_RUN`.

@@ -93,7 +93,8 @@ def _statistics() -> dict[str, Column]:
         "capital_share": ratio("n_capitals", "word_chars"),
         "digit_share": ratio("n_digits", "word_chars"),
         "punctuation_share": ratio("n_punctuation", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        # Unlike the share of distinct words, this hardly falls as a text gets longer.
+        "word_variety": F.log1p("n_distinct_words") / F.log(F.col("n_words") + 2),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
     }

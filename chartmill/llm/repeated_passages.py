@@ -158,19 +158,21 @@ def _pieces(window: int, gram: int, batches: Batches) -> Batches:
             if "runs" in rows.schema.names:
                 listed = np.repeat(offsets[:-1], rows["runs"].value_lengths())
                 listed += rows["runs"].flatten().to_numpy() // LONGEST_RUN
-                runs = Runs(*np.array(runs)[:, np.isin(runs.starts, listed)])
-            sizes = runs.sizes + window - 1
-            columns = {
-                "start": rows["start"].to_numpy()[runs.texts] + runs.starts - offsets[runs.texts],
-                "bucket": runs.anchors,
-                "text": cut_bytes(data[ranges(runs.starts, sizes)], offsets_of(sizes)),
-            }
-            yield pa.record_batch({name: rows[name].take(runs.texts) for name in _DOCUMENT} | columns)
+                runs = runs.select(np.isin(runs.starts, listed))
+            for some in map(runs.select, slices(runs.sizes, _BYTES_PER_SLICE)):
+                sizes = some.sizes + window - 1
+                columns = {
+                    "start": rows["start"].to_numpy()[some.texts] + some.starts - offsets[some.texts],
+                    "bucket": some.anchors,
+                    "text": cut_bytes(data[ranges(some.starts, sizes)], offsets_of(sizes)),
+                }
+                yield pa.record_batch({name: rows[name].take(some.texts) for name in _DOCUMENT} | columns)
 
 
 def _earliest_runs(window: int, pieces: pa.Table) -> pa.Table:
     """The runs of windows in whole buckets that do not repeat an earlier window."""
-    pieces = pieces.sort_by([(name, "ascending") for name in ("bucket", *_DOCUMENT, "start")], null_placement="at_start")
+    order = [(name, "ascending") for name in ("bucket", *_DOCUMENT, "start")]
+    pieces = pieces.sort_by(order, null_placement="at_start")
     data, offsets = joined_bytes(pieces["text"].combine_chunks())
     windows = np.diff(offsets) - window + 1
     suffixes = ranges(offsets[:-1], windows)

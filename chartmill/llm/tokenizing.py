@@ -86,7 +86,8 @@ class Tokenizer:
         distinct_data, distinct_offsets = joined_bytes(words.dictionary)
         encoding = self.byte_pairs.encode(distinct_data, distinct_offsets)
         is_token = encoding != INSIDE
-        by_word = _lists(encoding[is_token].astype(np.int32), offsets_of(is_token)[distinct_offsets]).take(words.indices)
+        distinct_ids = _lists(encoding[is_token].astype(np.int32), offsets_of(is_token)[distinct_offsets])
+        by_word = distinct_ids.take(words.indices)
         return by_word.values.to_numpy(), by_word.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
 

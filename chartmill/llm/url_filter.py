@@ -80,8 +80,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (),
         score = F.lit(model.block_rate)
     rows = rows.withColumns({"block_score": score, "deciding": _deciding_rule(rules)})
     learned = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
-    verdict = F.coalesce("deciding.verdict", learned)
-    return restored(rows, "host", "path", rule=F.col("deciding.rule"), verdict=verdict, block_score=F.col("block_score"))
+    rows = rows.withColumns({"rule": F.col("deciding.rule"), "verdict": F.coalesce("deciding.verdict", learned)})
+    return restored(rows, "host", "path", "rule", "verdict", "block_score")
 
 
 def _deciding_rule(rules: Sequence[UrlRule]) -> Column:

@@ -44,7 +44,7 @@ def test_deep_trees_recall_pairs_at_the_threshold_and_link_none_below(spark):
     chance = np.random.default_rng(0)
     originals = unit(chance.standard_normal((1500, 48)) + 0.5)
     vectors = np.vstack([originals, turned(originals[:750], 0.9301, chance), turned(originals[750:], 0.9299, chance)])
-    found, true = (np.array(rows)[:, 1] for rows in (linked(spark, vectors, Forest(leaf_size=64)), brute_force(vectors)))
+    found, true = np.array([linked(spark, vectors, Forest(leaf_size=64)), brute_force(vectors)])[:, :, 1]
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum() > 0
 
 

@@ -51,7 +51,8 @@ def test_notices_and_odd_rows_are_labelled(spark):
 
 def test_every_template_finds_itself_anywhere_in_a_text(spark):
     texts = [f"{prose(n, n % 3)} {template.text.upper()} {prose(n, n % 2)}" for n, template in enumerate(TEMPLATES)]
-    for number, labels, score in rows_of(scan_licenses(documents(spark, enumerate(texts))), "doc_id", "labels", "score"):
+    scanned = scan_licenses(documents(spark, enumerate(texts)))
+    for number, labels, score in rows_of(scanned, "doc_id", "labels", "score"):
         assert TEMPLATES[number].label in labels.split(",") and score == 1
 
 

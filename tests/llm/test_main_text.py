@@ -27,17 +27,18 @@ LONE_PAGES = {
     <header><h1>Title</h1></header><p>One <span class="ad">buy <span>now</span> cheap</span>two</p><aside>s</aside>
     <form><p>f</form><p hidden>h<p><a href=x>three</a></article></div>
     <section id="comments"><article>reader</article></section><footer>f</footer>""": "Title\nOne two\nthree",
-    "<div><a href=a>Home</a> | <a href=b>About</a></div><div>Some <a href=c>linked</a> prose</div>": "Some linked prose",
+    "<div><a href=a>Home</a> | <a href=b>Us</a></div><div>Some <a href=c>linked</a> prose</div>": "Some linked prose",
     "<div>Hello</div><h1>Title</h1><main><p>The body of the page</main>": "Title\nThe body of the page",
     "<div>" * 5000 + "deep" + "</span>" * 5000: "deep",
     "<p>&#" + "9" * 5000 + ";": "�",
     "<p>long<h2>part</h2>" * 20_000: "\n".join(["long", "part"] * 20_000),
 }
 
+MARKUP = "<p> </p> <li> <td> <tr> </ul> <a> </a> <div ='\" < > <!-- &# x <script> </ <svg>".split()
+
+leaves = st.tuples(st.sampled_from("ab"))
 shapes = st.recursive(
-    st.tuples(st.sampled_from("ab")),
-    lambda children: st.builds(lambda label, rest: (label, *rest), st.sampled_from("ab"), st.lists(children, max_size=5)),
-    max_leaves=14,
+    leaves, lambda trees: st.builds(lambda top, rest: (*top, *rest), leaves, st.lists(trees, max_size=5)), max_leaves=14
 )
 
 
@@ -69,7 +70,7 @@ def test_alignment_is_a_largest_matching_that_keeps_labels_and_order(one, other)
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> </ul> <a> </a> <div ='\" < > <!-- &# x <script> </ <svg>".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_parses(pieces):
     shape, blocks = parse_page("".join(pieces))
     assert all(block.text and block.node.slot < len(labels_of(json.loads(shape))) for block in blocks)

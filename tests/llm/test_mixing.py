@@ -26,7 +26,8 @@ def corpus(spark):
 
 def test_expected_tokens_meet_the_targets(corpus):
     mixture = fit_mixture(*corpus, {"news": 2, "law": 2, "absent": 1})
-    drawn = collect_intact(draw_copies(corpus[0], mixture), "doc_id", "n_tokens", "domain", "posteriors", "rate", "n_copies")
+    results = ("n_tokens", "domain", "posteriors", "rate", "n_copies")
+    drawn = collect_intact(draw_copies(corpus[0], mixture), "doc_id", *results)
     assert len(drawn) == corpus[0].count()
     assert all(0 <= rate <= 4 and abs(copies - rate) < 1 for *_, rate, copies in drawn)
     predicted = {doc_id: domain for doc_id, _, domain, *_ in drawn}

@@ -55,7 +55,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, monkeypatch
     assert filtered == {key: row for key, row in raw.items() if key not in JUNK}
     assert distinct == {key: row for key, row in filtered.items() if key not in (COPY, NEAR_COPY)}
     assert {key for key, row in distinct.items() if cut.get(key) != row} == {QUOTING, EXCERPT} and EXCERPT not in cut
-    assert cut[QUOTING].text == raw[QUOTING].text.removesuffix(PASSAGE) and cut[QUOTING].n_chars == len(cut[QUOTING].text)
+    assert cut[QUOTING].text == raw[QUOTING].text.removesuffix(PASSAGE)
+    assert cut[QUOTING].n_chars == len(cut[QUOTING].text)
     assert mixed.items() <= cut.items()
     languages = [row.lang for row in mixed.values()]
     assert languages.count("de") == 21 and languages.count("en") == pytest.approx(21 * 0.5 / 0.19, abs=15)
@@ -74,7 +75,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, planted, monkeypatch
     ],
 )
 def test_each_stage_takes_odd_rows(spark, planted, name, kept):
-    docs = with_clashing_columns(corpus_table(spark, [(*row, None) for row in odd_documents()]), "kept", "spans", "rate")
+    docs = corpus_table(spark, [(*row, None) for row in odd_documents()])
+    docs = with_clashing_columns(docs, "kept", "spans", "rate")
     result = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, planted))
     assert name == "tokens" or result.dtypes == docs.dtypes
     assert_same_rows(collect_intact(result, "doc_id"), [odd_documents()[place][:1] for place in kept])

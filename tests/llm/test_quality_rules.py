@@ -21,7 +21,7 @@ def brute_force(doc_id: int | None, text: str | None) -> tuple:
     starts = {}
     for start in range(len(words) - 4):
         starts.setdefault(tuple(words[start : start + 5]), []).append(start)
-    repeated = len({start + step for found in starts.values() if len(found) > 1 for start in found for step in range(5)})
+    repeated = len({start + step for found in starts.values() if found[1:] for start in found for step in range(5)})
     dup_lines = sum(line in lines[:place] for place, line in enumerate(lines) if re.search("[^ \t-\r]", line))
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
@@ -71,7 +71,13 @@ def test_the_rules_agree_with_held_out_labels(spark, large_sample):
     rules = learn_quality_rules(docs, labels.where(~is_held_out), sample_size=1500)
     judged = judge_quality(docs.join(labels.where(is_held_out), "doc_id"), rules).where("NOT base_failed")
     kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
-    assert kept[1] > 0.99 and kept[0] < 0.05
+    assert kept[1] > 0.995 and kept[0] < 0.05
+
+
+def test_length_alone_rejects_no_good_document(spark, large_sample):
+    good = read_corpus_table(spark, large_sample, "labels").where("quality = 1")
+    long = quality_verdicts(spark, large_sample).join(good, "doc_id").where("n_words > 2000 AND NOT base_failed")
+    assert set(rows_of(long, "kept")) == {(True,)}
 
 
 def test_the_sample_has_its_counts(spark, sample):

@@ -55,12 +55,12 @@ def test_every_character_is_of_the_same_kind_as_in_the_library(theirs):
 
 
 def test_pairs_are_compatible_just_if_they_encode_to_themselves(ours, theirs):
-    lefts, rights = np.random.default_rng(0).integers(3000, size=(2, 20_000))
+    pairs = np.random.default_rng(0).integers(3000, size=(20_000, 2))
     expected = [
-        [token.id for token in theirs.model.tokenize(theirs.id_to_token(left) + theirs.id_to_token(right))] == [left, right]
-        for left, right in zip(lefts.tolist(), rights.tolist(), strict=True)
+        [token.id for token in theirs.model.tokenize("".join(map(theirs.id_to_token, pair)))] == pair
+        for pair in pairs.tolist()
     ]
-    assert ours.byte_pairs.compatible(lefts, rights).tolist() == expected and len(set(expected)) == 2
+    assert ours.byte_pairs.compatible(*pairs.T).tolist() == expected and len(set(expected)) == 2
 
 
 @settings(deadline=None, database=None)
