@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. All but the last ret
 extra ones included, and none needs a row: no documents give no documents. The corpus folder supplies `labels`.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from chartmill.llm.repeated_passages import remove_repeats
 from chartmill.llm.shingles import Similarity
 from chartmill.llm.steps import stored_steps
 from chartmill.llm.tokenizing import encode_documents, load_tokenizer
+from chartmill.session import build_session
 from chartmill.sources.scratch import materialize
 
 
@@ -74,3 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
