@@ -75,7 +75,9 @@ def load_landing(
             return [_load(batch, kind, warehouse, run_at) for kind, batch in zip(kinds, batches, strict=True)]
 
 
-def stage_pages(pages: DataFrame, kind: ResourceKind, warehouse: Warehouse, loaded_at: datetime, tag: str) -> StagedLoad:
+def stage_pages(
+    pages: DataFrame, kind: ResourceKind, warehouse: Warehouse, loaded_at: datetime, tag: str
+) -> StagedLoad:
     """Unnest, validate, flatten and clean pages of one kind, and write what is new."""
     with checked_batch(unnest_pages(pages), kind, PAGE_ORDER) as batch:
         return stage_load(batch, warehouse, _timestamp(loaded_at), tag)

@@ -102,7 +102,8 @@ def _with_clues(texts: DataFrame) -> DataFrame:
     """Add what each way of writing finds, and take its words out of the `rest` of the text."""
     rows = texts.withColumn("text", _plain_wording(F.col("frequency"))).withColumn("rest", F.col("text"))
     slots = F.split(null_if_empty(F.regexp_extract("rest", _SLOTS, 1)), "-").cast("array<double>")
-    for name, clue, pattern in [*((name, _per_day(rate), rate) for name, rate in _RATES.items()), ("slots", slots, _SLOTS)]:
+    for name, pattern in {**_RATES, "slots": _SLOTS}.items():
+        clue = slots if name == "slots" else _per_day(pattern)
         rows = rows.withColumns({name: clue, "rest": F.regexp_replace("rest", pattern, _TAKEN_OUT)})
     return rows.withColumns(
         {

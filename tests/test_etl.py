@@ -155,7 +155,7 @@ def test_a_page_of_25_megabytes_loads_whole(spark, tmp_path):
 
 def test_unlisted_fields_may_be_of_any_size_and_depth(spark):
     values = ["[" * 1100 + "]" * 1100, "1" * 1200, '"' + "x" * 21_000_000 + '"']
-    raw = table_frame(spark, "patient_resources", [{"resource": f'{{"extra": {value}, "id": "a"}}'} for value in values])
+    raw = table_frame(spark, "patient_resources", [{"resource": f'{{"x": {value}, "id": "a"}}'} for value in values])
     assert find_rejects(raw, PATIENT).count() == 0
 
 
@@ -198,7 +198,7 @@ def test_the_cap_counts_entries_before_validation(landing, warehouse, cap, last_
 
 def test_a_capped_run_reads_on_past_empty_pages_but_no_further(spark):
     body = F.when(F.col("id") < 10, bundle()).when(F.col("id") < 500, bundle({})).otherwise(F.raise_error("too far"))
-    pages = spark.range(1000).select(F.col("id").alias("page_id"), F.lit("Patient").alias("resource_type"), body.alias("body"))
+    pages = spark.range(1000).select("id", F.lit("Patient"), body).toDF("page_id", "resource_type", "body")
     assert sorted(rows_of(unnest_first_entries(pages, 2), "page_id")) == [(10,), (11,)]
 
 

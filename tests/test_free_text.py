@@ -97,7 +97,8 @@ def test_a_label_maps_to_its_test_however_often_it_was_garbled(spark):
     for _ in range(9):
         names.append(names[-1].encode().decode("latin-1"))
     rows = [{"code": "v", "display": "Vélorin"}, *({"display": name} for name in names)]
-    assert set(rows_of(map_labels(table_frame(spark, "observations", rows)), "test_code", "test_name")) == {("v", "Vélorin")}
+    mapped = map_labels(table_frame(spark, "observations", rows))
+    assert set(rows_of(mapped, "test_code", "test_name")) == {("v", "Vélorin")}
 
 
 def test_very_long_names_and_labels_are_matched_whole_and_quickly(spark):

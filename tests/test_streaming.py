@@ -64,7 +64,7 @@ def test_a_restart_takes_only_the_new_pages(tmp_path, warehouse, ingest):
 
 def test_mixed_files_taken_one_at_a_time_equal_the_batch_load(spark, tmp_path, warehouse, ingest, monkeypatch):
     def page(page_id: int) -> str:
-        return bundle({"id": f"by two {page_id // 2}", "gender": str(page_id)}, {"id": "all", "gender": str(page_id)}, {})
+        return bundle(*({"id": shared, "gender": str(page_id)} for shared in (f"pair {page_id // 2}", "all")), {})
 
     landing = tmp_path / "landing"
     for page_id in (7, 2):
