@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.columns import restored, set_aside
 from chartmill.llm.domains import domain_posteriors, fit_domain_model
-from chartmill.operators.skew import join_on
+from chartmill.operators.skew import salted_join
 from chartmill.sources.scratch import materialize
 
 
@@ -95,7 +95,8 @@ def _text_hash() -> Column:
 def _drawn(docs: DataFrame, mixture: Mixture, seed: int) -> DataFrame:
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 32) / 2**32
     drawn = mixture.rates.withColumn("n_copies", F.floor(F.col("rate") + chance))
-    return join_on(set_aside(docs, doc_id=F.col("doc_id"), text_hash=_text_hash()), drawn, ["doc_id", "text_hash"])
+    rows = set_aside(docs, doc_id=F.col("doc_id"), text_hash=_text_hash())
+    return salted_join(rows, drawn, ["doc_id", "text_hash"])
 
 
 def _expected_tokens(members: DataFrame, rate: Column, domains: int) -> list[float]:
