@@ -1,6 +1,7 @@
 """File and folder operations on any file system that Spark can reach."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 from uuid import uuid4
@@ -16,8 +17,9 @@ class FolderSize(NamedTuple):
     bytes: int = 0
 
 
-def _java_class(spark: SparkSession, name: str):
-    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+@lru_cache(maxsize=32)
+def _java_class(spark: SparkSession, name: str, package: str = "org.apache.hadoop.fs"):
+    return getattr(spark._jvm, f"{package}.{name}")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -51,7 +53,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     if not found:
         return []
     # One string crosses from the JVM, as every call to it is slow.
-    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(_java_class(spark, "FileUtil").stat2Paths(found))
+    paths = _java_class(spark, "Predef", "scala").genericWrapArray(_java_class(spark, "FileUtil").stat2Paths(found))
     return sorted(paths.mkString("\0").split("\0"))
 
 

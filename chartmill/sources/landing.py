@@ -52,7 +52,7 @@ def read_pages(spark: SparkSession, landing: str, resource_type: str) -> DataFra
     """The pages in one type's folder, which must exist: the columns of `LANDED_PAGES`, `file` and `is_broken`."""
     pages = _scan(spark, lambda: spark.read, landing, resource_type)
     empty = find_empty_files(spark, landing, resource_type)
-    return stack([pages, as_broken_pages(empty, resource_type)]) if empty else pages
+    return pages if empty is None else stack([pages, as_broken_pages(empty, resource_type)])
 
 
 def find_empty_files(spark: SparkSession, landing: str, resource_type: str) -> DataFrame | None:

@@ -105,7 +105,7 @@ class _BatchLoader:
 
     def _with_new_empty_files(self, pages: DataFrame, tag: str) -> DataFrame:
         spark, resource_type = self.warehouse.spark, self.kind.resource_type
-        if not (empty := find_empty_files(spark, self.landing, resource_type)):
+        if (empty := find_empty_files(spark, self.landing, resource_type)) is None:
             return pages
         noted = Table(spark, f"{self.notes}/empty_files", {"file": "string"})
         new = empty.join(noted.read(), "file", "left_anti")
