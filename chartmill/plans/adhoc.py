@@ -52,29 +52,27 @@ def warehouse_sql(spark: SparkSession, folder: str, statement: str = CATEGORY_RE
     only, so the session's own views are left alone. A query can still read whatever the session can.
     """
     session = private_session(spark)
-    is_query = _require_read_only(session, statement)
     register_views(session, folder)
-    answer = session.sql(statement)
-    if is_query:
-        plan = answer._jdf.queryExecution().analyzed().toJSON()
-        if found := re.search(rf'"class":"[\w.]*\.({"|".join(_FORBIDDEN)})"', plan):
-            raise ValueError(f"a read-only query cannot use {_FORBIDDEN[found[1]]}")
-    return in_session(answer, spark)
+    _require_read_only(session, statement)
+    return in_session(session.sql(statement), spark)
 
 
-def _require_read_only(spark: SparkSession, statement: str) -> bool:
-    """Raise unless Spark's parser takes the statement for one that only reads; tell whether it is a query."""
-    parser = spark._jsparkSession.sessionState().sqlParser()
-    plan = parser.parsePlan(statement)
+def _require_read_only(spark: SparkSession, statement: str) -> None:
+    """Raise unless Spark's parser and analyzer find that the statement only reads."""
+    state = spark._jsparkSession.sessionState()
+    plan = state.sqlParser().parsePlan(statement)
     if plan.nodeName().startswith(("Describe", "Show")):
-        return False
-    is_query = plan.nodeName() != "ExplainCommand"
-    if not is_query:
+        return
+    if plan.nodeName() == "ExplainCommand":
+        # Even planning a query can evaluate parts of it.
         plan, statement = plan.logicalPlan(), _EXPLAIN.sub("", statement, count=1)
     # The grammar of a bare query has no closing semicolon. Both readings must give the same kind of plan.
-    if parser.parseQuery(statement.replace(";", " ")).nodeName() != plan.nodeName():
+    if state.sqlParser().parseQuery(statement.replace(";", " ")).nodeName() != plan.nodeName():
         raise ValueError("only queries, EXPLAIN, DESCRIBE and SHOW are allowed")
-    return is_query
+    without_running = spark._jvm.org.apache.spark.sql.execution.CommandExecutionMode.SKIP()
+    resolved = state.executePlan(plan, without_running).analyzed().toJSON()
+    if found := re.search(rf'"class":"[\w.]*\.({"|".join(_FORBIDDEN)})"', resolved):
+        raise ValueError(f"a read-only query cannot use {_FORBIDDEN[found[1]]}")
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
