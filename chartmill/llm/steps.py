@@ -22,7 +22,7 @@ def stored_steps(rows: DataFrame) -> Iterator[Store]:
     not of all steps together. The setting changes neither plans nor results.
     """
     spark = rows.sparkSession
-    earlier = spark.conf.get(_RELEASE_SHUFFLE_FILES)
+    earlier = spark.conf.get(_RELEASE_SHUFFLE_FILES, None)
     spark.conf.set(_RELEASE_SHUFFLE_FILES, "true")
     try:
         with scratch_folder(spark, "steps") as folder:
@@ -34,4 +34,7 @@ def stored_steps(rows: DataFrame) -> Iterator[Store]:
 
             yield store
     finally:
-        spark.conf.set(_RELEASE_SHUFFLE_FILES, earlier)
+        if earlier is None:
+            spark.conf.unset(_RELEASE_SHUFFLE_FILES)
+        else:
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, earlier)
