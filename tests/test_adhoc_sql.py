@@ -53,7 +53,7 @@ def test_a_query_can_be_explained(spark, awkward):
         "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
         "SELECT * FROM patients WHERE city IN (SELECT IDENTIFIER('java_' || 'method')('java.lang.Math', 'random'))",
         "EXPLAIN SELECT reflect('java.lang.Math', 'random') FROM VALUES (1)",
-        "SELECT count(CASE WHEN true THEN transform(array(1), x -> reflect('java.lang.Math', 'random')) END)",
+        "SELECT CASE WHEN true THEN transform(array(1), x -> reflect('java.lang.Math', 'random')) END",
         "SELECT try_reflect('java.lang.Math', 'random')",
         "FROM patients INSERT OVERWRITE DIRECTORY '<path>' USING csv SELECT city",
         "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '<path>' USING csv SELECT * FROM one",
