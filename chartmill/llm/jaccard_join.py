@@ -3,9 +3,8 @@
 Within a tile, bit counts of the signatures bound each pair's overlap from above (Sandes et al., "Bitmap
 filter", 2020), and only pairs that might be similar have their sorted arrays intersected.
 
-Tiling whole size bands would be quadratic in the corpus, so each band is first divided without loss. Equal
-sets are reduced to one. Each set gives up its commonest keys, which come from boilerplate, and joins the
-group of the least document under each key that remains. Two similar sets always share a group.
+Tiling whole size bands would be quadratic in the corpus, so equal sets are reduced to one and each band is
+first divided, without loss, into `candidate_groups`.
 """
 
 from functools import partial
@@ -16,17 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from chartmill.llm.candidate_groups import GROUP, group_by_parts, group_by_rare_shingles
 from chartmill.llm.classes import linked_classes
 from chartmill.llm.columns import all_given, given, restored, set_aside, utf8, with_fields
-from chartmill.llm.shingles import BANDS, Similarity, bitmap_signatures, overlap, overlap_bounds
+from chartmill.llm.shingles import Similarity, bitmap_signatures, overlap, overlap_bounds
 from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.tiles import TILE, block_size_for, hashed_block, in_tiles, tile_pairs
 from chartmill.llm.workers import map_groups, row_udf
-from chartmill.operators.skew import Lookup, find_heavy_keys, salted_join
+from chartmill.operators.skew import Lookup
 from chartmill.sources.scratch import materialize
 
-_GROUP = ["leader", "band"]
-
 # Blocks of long documents have fewer members, so that a tile stays within some tens of megabytes.
 _SHINGLES_PER_BLOCK = 2**21
 
@@ -91,71 +89,75 @@ class _Join:
         self._copy_links = sets.where(is_copy).selectExpr("node AS one", "doc_id AS other", "1d AS jaccard")
 
         keys = sets.where(~is_copy).select(F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-        self._members = store(self._groups(keys))
+        members = group_by_parts(keys, self.sketches.select(F.explode("keys").alias("key")), similarity)
+        is_first = F.row_number().over(Window.partitionBy("node").orderBy(*GROUP)) == 1
+        self._members = store(members.withColumn("is_first", is_first))
 
-        needed = Lookup(self._members.select(F.col("node").alias("doc_id")).distinct(), ["doc_id"]).join(texts)
-        shingles = row_udf(partial(_packed_shingles, similarity), "binary")("text").alias("shingles")
+        grouped_ids = self._members.where("is_first").selectExpr("node AS doc_id")
+        needed = Lookup(grouped_ids, ["doc_id"], is_stored=True).join(texts)
+        shingles = row_udf(partial(_signed_shingles, similarity), "array<long>")("text").alias("shingles")
         self._shingles = store(needed.distinct().select(F.col("doc_id").alias("node"), shingles))
 
     def all_links(self) -> DataFrame:
         """Every link, from all tiles of all groups."""
-        tiles = in_tiles(self._sized(self._members), _block_among("blocks"), F.col("blocks"), F.col("blocks"))
+        tiles = in_tiles(self._sized(F.lit(True)), _block_among("blocks"), F.col("blocks"), F.col("blocks"))
         links = self._compare(tiles.withColumn("known", F.col("node")), merge=False)
         return links.union(self._copy_links).groupBy("one", "other").agg(F.max("jaccard").alias("jaccard"))
 
     def classes(self) -> Lookup:
         """The classes, found without comparing documents that are already known to be in one.
 
-        Each document is first compared with one block of its first group. That ties a crowd of near copies
-        together in linear time. Then, in every group, those outside its largest class are compared with all.
+        Each document is first compared with one block of its first group, the one with the most central member.
+        That ties a crowd of near copies together in linear time. Then, in every group, those outside its largest
+        class are compared with all. A group with several blocks of those is first divided by rare shingles.
         """
-        first_groups = self._store(self._members.groupBy("node", "band").agg(F.min("leader").alias("leader")))
-        tiles = in_tiles(self._sized(first_groups), _block_among("blocks"), F.col("blocks"), F.lit(1))
+        is_first, is_centre = F.col("is_first"), F.col("node").eqNullSafe(F.col("centre"))
+        block = F.when(is_centre, 0).otherwise(_block_among("blocks"))
+        tiles = in_tiles(self._sized(is_first).where(is_first | is_centre), block, F.col("blocks"), F.lit(1))
         links = self._compare(tiles.withColumn("known", F.col("node")), merge=True)
         classes = linked_classes(self._store(links.union(self._copy_links)))
 
-        members = classes.join(self._members, "left").select(*_GROUP, "node", F.coalesce("root", "node").alias("known"))
-        largest, size = F.max(F.struct("count", "known")), F.sum("count")
-        shares = members.groupBy(*_GROUP, "known").count().groupBy(*_GROUP)
-        shares = shares.agg(
-            largest["known"].alias("largest"),
-            self._blocks(largest["count"], size).alias("inside"),
-            self._blocks(size - largest["count"], size).alias("outside"),
-        )
         inside, outside = F.col("inside"), F.col("outside")
-        unsettled = Lookup(shares.where(outside > 0), _GROUP)
-        if unsettled.rows.isEmpty():
+        groups, members = self._unsettled(self._members, classes)
+        if not groups.where(outside > 1).isEmpty():
+            crowd = members.where(outside > 1).groupBy("node").agg(F.explode(F.collect_set("band")).alias("band"))
+            crowd = self._store(crowd.join(self._shingles, "node"))
+            finer = group_by_rare_shingles(crowd, self._similarity, self._store)
+            regrouped = members.where(outside <= 1).select(*finer.columns).union(finer).distinct()
+            groups, members = self._unsettled(self._store(regrouped), classes)
+        if groups.isEmpty():
             return classes
         is_inside = F.col("known") == F.col("largest")
         block = F.when(is_inside, outside + _block_among("inside")).otherwise(_block_among("outside"))
-        more = self._compare(in_tiles(unsettled.join(members), block, outside + inside, outside), merge=True)
+        more = self._compare(in_tiles(members, block, outside + inside, outside), merge=True)
         return linked_classes(self._store(more.select("one", "other").union(classes.rows)))
 
-    def _groups(self, keys: DataFrame) -> DataFrame:
-        """The groups (`leader`, `band`) of each `node`."""
-        spare_keys = F.get(F.lit([self._similarity.spare_keys(band) for band in range(BANDS)]), F.col("band"))
-        commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("sets"), "key")
-        return (
-            _shared_keys(keys, self.sketches.select(F.explode("keys").alias("key")))
-            .withColumn("band", F.pmod("key", F.lit(BANDS)).cast("int"))
-            .withColumn("rank", F.row_number().over(commonest_first))
-            .where(F.col("rank") > spare_keys)
-            .select(*_GROUP, "node")
-            .distinct()
+    def _unsettled(self, members: DataFrame, classes: Lookup) -> tuple[DataFrame, DataFrame]:
+        """The groups with several `known` classes, and their members: blocks `inside` and `outside` the `largest`."""
+        members = classes.join(members, "left").select(*GROUP, "node", F.coalesce("root", "node").alias("known"))
+        largest, size = F.max(F.struct("count", "known")), F.sum("count")
+        shares = members.groupBy(*GROUP, "known").count().groupBy(*GROUP)
+        shares = shares.agg(
+            largest["known"].alias("largest"),
+            self._blocks(largest["count"], size).alias("inside"),
+            self._blocks(size - largest["count"], size).alias("outside"),
         )
+        unsettled = Lookup(shares.where(F.col("outside") > 0), GROUP)
+        return unsettled.rows, unsettled.join(members)
 
     def _blocks(self, members: Column, group_size: Column) -> Column:
         return F.ceil(members / block_size_for(group_size, self._largest_block))
 
-    def _sized(self, members: DataFrame) -> DataFrame:
-        """The members with the number of `blocks` of their group."""
-        sizes = members.groupBy(*_GROUP).agg(self._blocks(F.count("*"), F.count("*")).alias("blocks"))
-        return Lookup(sizes.where(F.col("blocks") > 1), _GROUP).join(members, "left").fillna({"blocks": 1})
+    def _sized(self, takes_part: Column) -> DataFrame:
+        """The members with the number of `blocks` that those who take part fill and, if several, their `centre`."""
+        size, centre = F.count_if(takes_part), F.max_by("node", F.struct("centrality", "node"))
+        sizes = self._members.groupBy(*GROUP).agg(self._blocks(size, size).alias("blocks"), centre.alias("centre"))
+        return Lookup(sizes.where(F.col("blocks") > 1), GROUP).join(self._members, "left").fillna({"blocks": 1})
 
     def _compare(self, tiles: DataFrame, merge: bool) -> DataFrame:
         return map_groups(
-            tiles.select(*_GROUP, *TILE, "block", "node", "known").join(self._shingles, "node"),
-            [*_GROUP, *TILE],
+            tiles.select(*GROUP, *TILE, "block", "node", "known").join(self._shingles, "node"),
+            [*GROUP, *TILE],
             partial(_tile_links, self._similarity, merge),
             "one long, other long, jaccard double",
         )
@@ -165,34 +167,18 @@ def _block_among(blocks: str) -> Column:
     return hashed_block(F.col(blocks), "leader", "node")
 
 
-def _shared_keys(keys: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """The rows (`node`, `key`) of keys that several `sets` have, with the least of those as `leader`.
-
-    A window does that in one shuffle, but only for keys that are light enough for one task.
-    """
-    figures = {"leader": F.min("node"), "sets": F.count("*")}
-    heavy = find_heavy_keys(sized_by, ["key"])
-    light = keys.where(~heavy.is_heavy) if heavy else keys
-    counted = light.withColumns({name: figure.over(Window.partitionBy("key")) for name, figure in figures.items()})
-    if heavy:
-        crowds = keys.where(heavy.is_heavy).distinct()
-        totals = crowds.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
-        counted = counted.unionByName(salted_join(crowds, totals, ["key"]))
-    return counted.where(F.col("sets") > 1)
-
-
 def _sketch(similarity: Similarity, text: bytes) -> tuple[int, bytes, np.ndarray]:
     shingles = similarity.shingles(text)
     return len(shingles), xxh3_128_digest(shingles), similarity.keys(shingles)
 
 
-def _packed_shingles(similarity: Similarity, text: bytes) -> bytes:
-    return similarity.shingles(text).tobytes()
+def _signed_shingles(similarity: Similarity, text: bytes) -> np.ndarray:
+    return similarity.shingles(text).view(np.int64)
 
 
 def _tile_links(similarity: Similarity, merge: bool, tile: pa.Table) -> pa.Table:
     """The links between members of different `known` classes. With `merge`, each link joins two classes."""
-    sets = [np.frombuffer(packed, np.uint64) for packed in tile["shingles"].to_pylist()]
+    sets = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]
     sizes, signatures = np.array([len(shingles) for shingles in sets]), bitmap_signatures(sets)
     nodes, known = tile["node"].to_pylist(), tile["known"].to_numpy().copy()
     links = []

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartmill.llm import jaccard_join
 from chartmill.llm.classes import linked_classes
 from chartmill.llm.duckdb_sql import SHINGLE_CLASSES
 from chartmill.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_classes
@@ -25,11 +26,13 @@ def shingle_set(text: str | None, size: int) -> set[tuple]:
 
 def brute_force_links(rows, similarity: Similarity) -> dict[tuple[int, int], float]:
     sets = [(doc_id, shingle_set(text, similarity.words)) for doc_id, text in rows if doc_id is not None]
-    return {
-        (min(one, other), max(one, other)): len(ours & theirs) / len(ours | theirs)
-        for (one, ours), (other, theirs) in combinations(sets, 2)
-        if one != other and ours & theirs and 100 * len(ours & theirs) >= similarity.percent * len(ours | theirs)
-    }
+    links = {}
+    for (one, ours), (other, theirs) in combinations(sets, 2):
+        shared = len(ours & theirs)
+        union = len(ours) + len(theirs) - shared
+        if one != other and shared and 100 * shared >= similarity.percent * union:
+            links[min(one, other), max(one, other)] = shared / union
+    return links
 
 
 def near_copies() -> list[tuple[int, str]]:
@@ -84,6 +87,20 @@ def test_classes_equal_brute_force(spark, request, similarity, block_size, is_hu
     assert_same_rows(rows_of(similarity_classes(docs, similarity, block_size)), expected)
 
 
+def test_a_crowd_around_the_threshold_is_sorted_out_in_a_few_rows_each(spark, monkeypatch):
+    rows = list(enumerate(edited(prose("crowd", 150), n, (n + 1) % 7) for n in range(500)))
+    tiled, map_groups = [], jaccard_join.map_groups
+
+    def counting(tiles, *rest):
+        tiled.append(tiles.count())
+        return map_groups(tiles, *rest)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    found = dict(rows_of(similarity_classes(documents(spark, rows)), "doc_id", "component_id"))
+    assert found == least_linked(dict(rows), brute_force_links(rows, Similarity()))
+    assert len(set(found.values())) > 100 and sum(tiled) < 10 * len(rows)
+
+
 def test_every_link_between_different_texts_is_listed(spark):
     rows = near_copies()
     pairs = rows_of(similar_pairs(documents(spark, [*rows, (200, rows[7][1])]), block_size=8))
