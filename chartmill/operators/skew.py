@@ -6,6 +6,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chartmill.session import broadcast_bytes, heavy_group_rows
 from chartmill.sources.scratch import materialize
@@ -33,7 +34,9 @@ def find_heavy_keys(rows: DataFrame, keys: Sequence[str]) -> HeavyKeys | None:
     spark = rows.sparkSession
     threshold, partitions = heavy_group_rows(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    key_hash = F.xxhash64(*keys)
+    # The other side of a join may hold the same whole number in a type of another width.
+    is_whole = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    key_hash = F.xxhash64(*(F.col(key).cast("long") if key in is_whole else key for key in keys))
     heaviest = (
         rows.select(*keys)
         .sample(fraction, seed=0)

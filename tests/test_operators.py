@@ -184,6 +184,10 @@ def test_first_arrival_is_kept_whole(spark):
         assert_same_rows(actual, [("a", 1, None, "z", 3), (None, 3, "n", "n", 1), (None, 3, "n", "n", 1)])
 
 
+def test_a_salted_join_matches_whole_numbers_of_different_width(spark, as_if_huge):
+    assert salted_join(spark.range(40).selectExpr("id AS fact", "int(0) AS id"), spark.range(1), ["id"]).count() == 40
+
+
 def test_only_unseen_ids_and_all_null_ids_are_new(spark, either_size):
     batch = frame(
         spark, "id string, arrival bigint", [("a", 2), ("a", 1), (None, 3), (None, 3), ("b", 4), ("B", 5), ("", 6)]
