@@ -4,12 +4,13 @@ A set is a `node` with keys, each of which belongs to a size band. It joins the
 least node under each key that it keeps, so a set is in few groups however many keys it shares.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.llm.classes import linked_classes
 from chartmill.llm.shingles import BANDS, Similarity
 from chartmill.llm.steps import Store
-from chartmill.operators.skew import HeavyKeys, find_heavy_keys, salted_join
+from chartmill.operators.skew import Lookup, find_heavy_keys, salted_join
 
 GROUP = ["leader", "band"]
 
@@ -20,42 +21,68 @@ def group_by_parts(keys: DataFrame, sized_by: DataFrame, similarity: Similarity)
     A node's `centrality` sums how many sets have each of its keys. Among near copies, the original has the highest.
     """
     spare_keys = F.get(F.lit([similarity.spare_keys(band) for band in range(BANDS)]), F.col("band"))
-    ranked = _ranked(keys, find_heavy_keys(sized_by, ["key"]))
+    ranked = _ranked(keys, sized_by)
     ranked = ranked.withColumn("centrality", F.sum("sets").over(Window.partitionBy("node", "band")))
     return ranked.where(F.col("rank") > spare_keys).select(*GROUP, "node", "centrality").distinct()
 
 
-def group_by_rare_shingles(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Finer groups for sets (`node`, `band`, `shingles`) that all have much in common, at a row per shingle.
+def group_by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Finer groups for the members of groups whose `sets` (`node`, `shingles`) all have much in common.
 
     If a shingle is the rarest that two sets share, their overlap is at most its rank in either, counted from the
     commonest (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", WWW 2008). So a set keeps a
-    shingle only if that overlap could be enough for some set that has it.
+    shingle only if that overlap could be enough for some set that has it. The shingles of a crowd's centre count
+    as the commonest and make one key together, so only what a set adds to them takes a row per shingle.
     """
-    shingles = sets.select("node", "band", F.size("shingles").alias("size"), F.explode("shingles").alias("hash"))
-    keys = shingles.selectExpr("node", "size", f"hash - pmod(hash, {BANDS}) + band AS key")
-    heavy, percent = find_heavy_keys(keys, ["key"]), similarity.percent
-    rare = _ranked(keys, heavy).where(f"100L * rank >= {percent}L * size")
-    largest_partner = f"{100 + percent}L * rank div {percent} - size"
-    rare = store(rare.selectExpr("node", "band", "key", "size", f"{largest_partner} AS reach"))
-    compared = _with_figures(rare, heavy, leader=F.min("node"), least_size=F.min("size"), most_reach=F.max("reach"))
+    differences = store(_beside_centre(members, sets, store))
+    added = differences.select("node", "size", "shared", "band", "crowd", F.explode("added").alias("shingle"))
+    added = added.selectExpr("node", "size", "shared", _key("crowd, shingle"))
+    added = _ranked(added, added).selectExpr("node", "band", "size", "key", "shared + rank AS rank")
+    ranked = added.union(differences.selectExpr("node", "band", "size", _key("crowd"), "shared AS rank"))
+
+    percent = similarity.percent
+    largest_partner = F.expr(f"{100 + percent}L * rank div {percent} - size")
+    rare = store(ranked.where(f"100L * rank >= {percent}L * size").withColumn("reach", largest_partner))
+    figures = F.min("node").alias("leader"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    compared = Lookup(rare.groupBy("key").agg(*figures), ["key"]).join(rare)
     return compared.where("least_size <= reach AND size <= most_reach").select(*GROUP, "node")
 
 
-def _ranked(keys: DataFrame, heavy: HeavyKeys | None) -> DataFrame:
-    """The keys that several sets have, with their `leader`, and their `rank` in the node's band, commonest first."""
-    counted = _with_figures(keys, heavy, leader=F.min("node"), sets=F.count("*"))
-    shared = counted.where(F.col("sets") > 1).withColumn("band", F.pmod("key", F.lit(BANDS)).cast("int"))
-    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("sets"), "key")
-    return shared.repartition("node").withColumn("rank", F.row_number().over(commonest_first))
+def _beside_centre(members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
+    """Per `node` and `band`: the number of shingles `shared` with the centre of its `crowd`, and those `added`.
+
+    A crowd is all groups that members tie together, so two sets of one group always have the same centre.
+    """
+    crowds = linked_classes(store(members.selectExpr("leader AS one", "node AS other")))
+    members = crowds.join(members, "left").withColumn("crowd", F.coalesce("root", "node"))
+    centres = members.groupBy("crowd").agg(F.max_by("node", F.struct("centrality", "node")).alias("node"))
+    centres = centres.join(sets, "node").groupBy("crowd").agg(F.min("shingles").alias("centre"))
+    nodes = members.groupBy("node").agg(F.min("crowd").alias("crowd"), F.collect_set("band").alias("bands"))
+    return (
+        Lookup(centres, ["crowd"])
+        .join(nodes.join(sets, "node"))
+        .selectExpr("node", "crowd", "bands", "size(shingles) AS size", "array_except(shingles, centre) AS added")
+        .selectExpr("node", "crowd", "explode(bands) AS band", "size", "size - size(added) AS shared", "added")
+    )
+
 
+def _key(columns: str) -> str:
+    return f"xxhash64({columns}) - pmod(xxhash64({columns}), {BANDS}) + band AS key"
 
-def _with_figures(keys: DataFrame, heavy: HeavyKeys | None, **figures: Column) -> DataFrame:
-    """The rows with aggregates over their `key`. A window needs just one shuffle, but only suits light keys."""
+
+def _ranked(keys: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """The keys that several `sets` have, with their `leader` and their `rank` in the node's band, commonest first.
+
+    A window counts the sets in one shuffle, but only suits keys that are light enough for one task.
+    """
+    figures = {"leader": F.min("node"), "sets": F.count("*")}
+    heavy = find_heavy_keys(sized_by, ["key"])
     light = keys.where(~heavy.is_heavy) if heavy else keys
-    described = light.withColumns({name: figure.over(Window.partitionBy("key")) for name, figure in figures.items()})
-    if not heavy:
-        return described
-    crowds = keys.where(heavy.is_heavy)
-    totals = crowds.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
-    return described.unionByName(salted_join(crowds.distinct(), totals, ["key"]))
+    counted = light.withColumns({name: figure.over(Window.partitionBy("key")) for name, figure in figures.items()})
+    if heavy:
+        common = keys.where(heavy.is_heavy)
+        totals = common.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
+        counted = counted.unionByName(salted_join(common.distinct(), totals, ["key"]))
+    shared = counted.where(F.col("sets") > 1).withColumn("band", F.pmod("key", F.lit(BANDS)).cast("int"))
+    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("sets"), "key")
+    return shared.repartition("node").withColumn("rank", F.row_number().over(commonest_first))

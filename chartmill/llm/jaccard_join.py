@@ -120,9 +120,7 @@ class _Join:
         inside, outside = F.col("inside"), F.col("outside")
         groups, members = self._unsettled(self._members, classes)
         if not groups.where(outside > 1).isEmpty():
-            crowd = members.where(outside > 1).groupBy("node").agg(F.explode(F.collect_set("band")).alias("band"))
-            crowd = self._store(crowd.join(self._shingles, "node"))
-            finer = group_by_rare_shingles(crowd, self._similarity, self._store)
+            finer = group_by_rare_shingles(members.where(outside > 1), self._shingles, self._similarity, self._store)
             regrouped = members.where(outside <= 1).select(*finer.columns).union(finer).distinct()
             groups, members = self._unsettled(self._store(regrouped), classes)
         if groups.isEmpty():
@@ -134,7 +132,7 @@ class _Join:
 
     def _unsettled(self, members: DataFrame, classes: Lookup) -> tuple[DataFrame, DataFrame]:
         """The groups with several `known` classes, and their members: blocks `inside` and `outside` the `largest`."""
-        members = classes.join(members, "left").select(*GROUP, "node", F.coalesce("root", "node").alias("known"))
+        members = classes.join(members, "left").withColumn("known", F.coalesce("root", "node")).drop("root")
         largest, size = F.max(F.struct("count", "known")), F.sum("count")
         shares = members.groupBy(*GROUP, "known").count().groupBy(*GROUP)
         shares = shares.agg(
