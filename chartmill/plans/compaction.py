@@ -54,6 +54,9 @@ def _merge_small_loads(table: Table, target_file_bytes: int) -> None:
     wanted = max(1, ceil(sum(size.bytes for size in small.values()) / target_file_bytes))
     if wanted < sum(size.files for size in small.values()):
         rows = table.read(list(small))
-        merged = rows.repartitionByRange(wanted, table.key) if table.key and wanted > 1 else rows.coalesce(wanted)
+        if wanted == 1:
+            merged = rows.coalesce(1)
+        else:
+            merged = rows.repartitionByRange(wanted, table.key) if table.key else rows.repartition(wanted)
         kept = [load for load in loads if load not in small]
         table.rewrite(merged, files.unique_name(COMPACTION_TAGS), kept, based_on=loads)
