@@ -4,7 +4,7 @@ A set is a `node` with keys, each of which belongs to a size band. It joins the
 least node under each key that it keeps, so a set is in few groups however many keys it shares.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.llm.classes import linked_classes
@@ -21,7 +21,7 @@ def group_by_parts(keys: DataFrame, sized_by: DataFrame, similarity: Similarity)
     A node's `centrality` sums how many sets have each of its keys. Among near copies, the original has the highest.
     """
     spare_keys = F.get(F.lit([similarity.spare_keys(band) for band in range(BANDS)]), F.col("band"))
-    ranked = _ranked(keys, sized_by)
+    ranked = _shared_keys(keys, sized_by).repartition("node").withColumn("rank", _rank_within("node", "band"))
     ranked = ranked.withColumn("centrality", F.sum("sets").over(Window.partitionBy("node", "band")))
     return ranked.where(F.col("rank") > spare_keys).select(*GROUP, "node", "centrality").distinct()
 
@@ -35,21 +35,24 @@ def group_by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: Simi
     as the commonest and make one key together, so only what a set adds to them takes a row per shingle.
     """
     differences = store(_beside_centre(members, sets, store))
-    added = differences.select("node", "size", "shared", "band", "crowd", F.explode("added").alias("shingle"))
-    added = added.selectExpr("node", "size", "shared", _key("crowd, shingle"))
-    added = _ranked(added, added).selectExpr("node", "band", "size", "key", "shared + rank AS rank")
-    ranked = added.union(differences.selectExpr("node", "band", "size", _key("crowd"), "shared AS rank"))
+    described = ["node", "bands", "size"]
+    added = differences.select(*described, "shared", "crowd", F.explode("added").alias("shingle"))
+    added = added.selectExpr(*described, "shared", "xxhash64(crowd, shingle) AS key")
+    counts = Lookup(added.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1"), ["key"])
+    added = counts.join(added).select(*described, "key", (F.col("shared") + _rank_within("node")).alias("rank"))
+    ranked = added.union(differences.selectExpr(*described, "xxhash64(crowd) AS key", "shared AS rank"))
 
     percent = similarity.percent
-    largest_partner = F.expr(f"{100 + percent}L * rank div {percent} - size")
-    rare = store(ranked.where(f"100L * rank >= {percent}L * size").withColumn("reach", largest_partner))
+    rare = ranked.where(f"100L * rank >= {percent}L * size")
+    largest_partner = f"{100 + percent}L * rank div {percent} - size"
+    rare = store(rare.selectExpr("node", "size", "key", "explode(bands) AS band", f"{largest_partner} AS reach"))
     figures = F.min("node").alias("leader"), F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-    compared = Lookup(rare.groupBy("key").agg(*figures), ["key"]).join(rare)
+    compared = Lookup(rare.groupBy("key", "band").agg(*figures), ["key", "band"]).join(rare)
     return compared.where("least_size <= reach AND size <= most_reach").select(*GROUP, "node")
 
 
 def _beside_centre(members: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
-    """Per `node` and `band`: the number of shingles `shared` with the centre of its `crowd`, and those `added`.
+    """Per `node`: its `bands`, the number of shingles `shared` with the centre of its `crowd`, and those `added`.
 
     A crowd is all groups that members tie together, so two sets of one group always have the same centre.
     """
@@ -62,16 +65,17 @@ def _beside_centre(members: DataFrame, sets: DataFrame, store: Store) -> DataFra
         Lookup(centres, ["crowd"])
         .join(nodes.join(sets, "node"))
         .selectExpr("node", "crowd", "bands", "size(shingles) AS size", "array_except(shingles, centre) AS added")
-        .selectExpr("node", "crowd", "explode(bands) AS band", "size", "size - size(added) AS shared", "added")
+        .selectExpr("*", "size - size(added) AS shared")
     )
 
 
-def _key(columns: str) -> str:
-    return f"xxhash64({columns}) - pmod(xxhash64({columns}), {BANDS}) + band AS key"
+def _rank_within(*columns: str) -> Column:
+    """The place of a key, counted from the one that the most `sets` have."""
+    return F.row_number().over(Window.partitionBy(*columns).orderBy(F.desc("sets"), "key"))
 
 
-def _ranked(keys: DataFrame, sized_by: DataFrame) -> DataFrame:
-    """The keys that several `sets` have, with their `leader` and their `rank` in the node's band, commonest first.
+def _shared_keys(keys: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """The keys that several `sets` have, with their `band` and `leader`.
 
     A window counts the sets in one shuffle, but only suits keys that are light enough for one task.
     """
@@ -83,6 +87,4 @@ def _ranked(keys: DataFrame, sized_by: DataFrame) -> DataFrame:
         common = keys.where(heavy.is_heavy)
         totals = common.groupBy("key").agg(*(figure.alias(name) for name, figure in figures.items()))
         counted = counted.unionByName(salted_join(common.distinct(), totals, ["key"]))
-    shared = counted.where(F.col("sets") > 1).withColumn("band", F.pmod("key", F.lit(BANDS)).cast("int"))
-    commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("sets"), "key")
-    return shared.repartition("node").withColumn("rank", F.row_number().over(commonest_first))
+    return counted.where(F.col("sets") > 1).withColumn("band", F.pmod("key", F.lit(BANDS)).cast("int"))
