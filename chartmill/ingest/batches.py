@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row
@@ -61,6 +61,35 @@ def checked_batch(raw: DataFrame, kind: ResourceKind, order: Sequence[str]) -> I
         rows.unpersist()
 
 
+@dataclass(frozen=True)
+class PlannedLoad:
+    """A batch with those of its `records` that are new to the table's loads in `checked_against`."""
+
+    batch: CheckedBatch
+    warehouse: Warehouse
+    records: DataFrame
+    checked_against: list[str]
+
+
+def plan_load(batch: CheckedBatch, warehouse: Warehouse) -> PlannedLoad:
+    """Set a batch against its table as it is now."""
+    table = warehouse.table(batch.kind.table)
+    loads = table.loads()
+    return PlannedLoad(batch, warehouse, batch.records_missing_from(table.read(loads)), loads)
+
+
+@contextmanager
+def computed_ahead(load: PlannedLoad) -> Iterator[PlannedLoad]:
+    """The load with its new records found and cached for the `with` block, so that only writing them is left."""
+    records = load.records.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # A cache keeps every shuffle partition, however small, and each would become a file.
+        tasks = records.count() // heavy_group_rows(load.warehouse.spark) + 1
+        yield replace(load, records=records.coalesce(tasks))
+    finally:
+        records.unpersist()
+
+
 @dataclass(frozen=True)
 class StagedLoad:
     """A load whose files are written but not yet visible.
@@ -102,14 +131,13 @@ class StagedLoad:
         self.records.discard()
 
 
-def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag: str) -> StagedLoad:
+def stage_load(load: PlannedLoad, loaded_at: Column, tag: str) -> StagedLoad:
     """Write a batch's rejects and its new records under a tag that no other load or table shares.
 
     A large load is written in ranges of ids, so that later searches for an id skip all its files but one.
     The count of new records is taken from the files.
     """
-    table = warehouse.table(batch.kind.table)
-    loads = table.loads()
+    batch, warehouse = load.batch, load.warehouse
 
     def stage_rejects() -> StagedRows | None:
         if not batch.rejected:
@@ -117,15 +145,16 @@ def stage_load(batch: CheckedBatch, warehouse: Warehouse, loaded_at: Column, tag
         return warehouse.rejects.stage(batch.rejects().hint("rebalance"), tag)
 
     def stage_records() -> StagedRows:
-        records = batch.records_missing_from(table.read(loads)).withColumn("loaded_at", loaded_at)
+        records = load.records.withColumn("loaded_at", loaded_at)
         if batch.accepted > heavy_group_rows(warehouse.spark):
             records = records.repartitionByRange(batch.kind.key, *batch.order)
-        return table.stage(records, tag)
+        return warehouse.table(batch.kind.table).stage(records, tag)
 
     attempts = attempt_together(warehouse.spark, [stage_records, stage_rejects])
     try:
         records, rejects = (attempt.result() for attempt in attempts)
-        return StagedLoad(batch.accepted, records.read().count(), batch.last_arrival, rejects, records, loads)
+        loaded = records.read().count()
+        return StagedLoad(batch.accepted, loaded, batch.last_arrival, rejects, records, load.checked_against)
     except BaseException:
         for written in filter(None, finished_results(attempts)):
             written.discard()

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import checked_batch, stage_load
+from chartmill.ingest.batches import checked_batch, plan_load, stage_load
 from chartmill.reports.overview import count_records
 from chartmill.schemas import ResourceKind
 from chartmill.sources import files
@@ -38,7 +38,7 @@ def _load_days(raw: DataFrame, kind: ResourceKind, warehouse: Warehouse) -> rang
     dated = raw.select("arrival_id", "resource", F.to_date("fetched_at").cast("timestamp_ntz").alias("loaded_at"))
     with checked_batch(dated, kind, ["loaded_at", "arrival_id"]) as batch:
         extracted = dict(batch.records().groupBy("loaded_at").count().collect())
-        load = stage_load(batch, warehouse, F.col("loaded_at"), files.unique_name("backfill"))
+        load = stage_load(plan_load(batch, warehouse), F.col("loaded_at"), files.unique_name("backfill"))
     loaded = dict(load.records.read().groupBy("loaded_at").count().collect())
     entries = [LogEntry(day, kind.table, count, loaded.get(day, 0)) for day, count in sorted(extracted.items())]
     return load.commit_and_log(warehouse, entries)

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.ingest.batches import CheckedBatch, StagedLoad, checked_batch, stage_load
+from chartmill.ingest.batches import PlannedLoad, StagedLoad, checked_batch, computed_ahead, plan_load, stage_load
 from chartmill.ingest.pages import PAGE_ORDER, unnest_first_entries, unnest_pages
 from chartmill.plans.compaction import tidy
 from chartmill.reports.overview import count_records
@@ -59,20 +59,22 @@ def load_landing(
 ) -> list[LoadResult]:
     """Load the given kinds and log one row for each. A kind that fails does not stop the others.
 
-    The pages of all kinds are parsed side by side, but each kind is stored and logged before the next
-    one's records are written. A stop at any moment leaves whole loads only, and loses no finished one.
+    All kinds are parsed and set against their tables side by side, but each is stored and logged before the
+    next one's records are written. A stop at any moment leaves whole loads only, and loses no finished one.
     """
     spark, run_at = warehouse.spark, clock()
     warehouse.prepare()
     with ExitStack() as caches:
 
-        def parse(kind: ResourceKind) -> CheckedBatch:
+        def plan(kind: ResourceKind) -> PlannedLoad:
+            tidy(warehouse.table(kind.table))
             pages = read_pages(spark, landing, kind.resource_type)
             entries = unnest_pages(pages) if max_records is None else unnest_first_entries(pages, max_records)
-            return caches.enter_context(checked_batch(entries, kind, PAGE_ORDER))
+            load = plan_load(caches.enter_context(checked_batch(entries, kind, PAGE_ORDER)), warehouse)
+            return load if kind == kinds[0] else caches.enter_context(computed_ahead(load))
 
-        with started_together(spark, [partial(parse, kind) for kind in kinds]) as batches:
-            return [_load(batch, kind, warehouse, run_at) for kind, batch in zip(kinds, batches, strict=True)]
+        with started_together(spark, [partial(plan, kind) for kind in kinds]) as plans:
+            return [_load(planned, kind, warehouse, run_at) for kind, planned in zip(kinds, plans, strict=True)]
 
 
 def stage_pages(
@@ -80,18 +82,17 @@ def stage_pages(
 ) -> StagedLoad:
     """Unnest, validate, flatten and clean pages of one kind, and write what is new."""
     with checked_batch(unnest_pages(pages), kind, PAGE_ORDER) as batch:
-        return stage_load(batch, warehouse, _timestamp(loaded_at), tag)
+        return stage_load(plan_load(batch, warehouse), _timestamp(loaded_at), tag)
 
 
 def _timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _load(batch: Future[CheckedBatch], kind: ResourceKind, warehouse: Warehouse, run_at: datetime) -> LoadResult:
+def _load(planned: Future[PlannedLoad], kind: ResourceKind, warehouse: Warehouse, run_at: datetime) -> LoadResult:
     """Store and log one kind, or log why it could not be stored."""
     try:
-        tidy(warehouse.table(kind.table))
-        load = stage_load(batch.result(), warehouse, _timestamp(run_at), files.unique_name("run"))
+        load = stage_load(planned.result(), _timestamp(run_at), files.unique_name("run"))
         entry = LogEntry(run_at, kind.table, load.records_extracted, load.records_loaded)
         (run_id,) = load.commit_and_log(warehouse, [entry])
     except Exception as error:

@@ -246,6 +246,16 @@ def test_a_load_is_logged_just_if_it_was_stored(spark, landing, warehouse, monke
     assert rows_of(warehouse.read("run_log"), "run_id", "resource", "records_loaded") == logged
 
 
+def test_kinds_that_wait_their_turn_get_one_file_and_leave_no_cache(spark, landing, warehouse):
+    for resource_type in ("Patient", "Observation", "MedicationRequest", "Encounter"):
+        land(landing, resource_type, 1, bundle({}, *({"id": str(number % 50)} for number in range(80))))
+    spark.catalog.clearCache()
+    results = load_landing(str(landing), warehouse)
+    assert [(result.entry.records_extracted, result.entry.records_loaded) for result in results] == [(81, 51)] * 4
+    assert [len(warehouse.read(result.entry.resource).inputFiles()) for result in results[1:]] == [1, 1, 1]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_of_two_overlapping_loads_the_second_stores_nothing(spark, warehouse):
     pages = table_frame(spark, "bundle_pages", [{"page_id": 1, "body": bundle({"id": "a"})}])
     first, second = (stage_pages(pages, PATIENT, warehouse, NOON, tag) for tag in ("first", "second"))
