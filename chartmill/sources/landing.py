@@ -14,6 +14,7 @@ that begins with `_` or `.` and so is hidden from Spark, fails the load.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.frames import literal_rows, no_rows, stack
 from chartmill.operators.json_objects import with_json_object
 from chartmill.schemas import LANDED_PAGES, RESOURCE_KINDS, ResourceKind, ddl
+from chartmill.session import run_together
 from chartmill.sources import files
 
 # By default a file stream passes over files that are a week older than the newest one.
@@ -75,7 +77,8 @@ def as_broken_pages(empty_files: DataFrame, resource_type: str) -> DataFrame:
 def read_all_pages(spark: SparkSession, landing: str) -> DataFrame:
     """The pages in all folders of the landing folder."""
     names = [files.name_of(path) for path in files.matching(spark, landing, "[A-Z]*")]
-    return stack([no_rows(spark, LANDED_PAGES), *(read_pages(spark, landing, name) for name in names)])
+    folders = run_together(spark, [partial(read_pages, spark, landing, name) for name in names])
+    return stack([no_rows(spark, LANDED_PAGES), *folders])
 
 
 def stream_pages(spark: SparkSession, landing: str, resource_type: str) -> DataFrame:
