@@ -21,6 +21,10 @@ from chartmill.sources.scratch import materialize
 # A suffix's block rate starts from the overall rate, weighted like this many URLs.
 _PRIOR_URLS = 20
 
+# A URL gets its suffix statistics from the other folds. A rare suffix would otherwise give away the URL's own
+# label, and the trees would learn nothing that holds for new URLs.
+_FOLDS = 5
+
 
 class UrlRule(NamedTuple):
     """A verdict for the URLs of a host and its subdomains whose path starts with `path`."""
@@ -55,10 +59,7 @@ def fit_url_model(labelled: DataFrame, sample_size: int = 20_000, trees: int = 1
     block_rate = examples.agg(F.avg("label")).first()[0] or 0.0
     if block_rate in (0.0, 1.0):
         return UrlModel(None, {}, block_rate)
-    suffixes = {}
-    for name, suffix in _suffixes().items():
-        counts = F.count("*").alias(f"{name}_urls"), F.sum("label").alias(f"{name}_blocked")
-        suffixes[name] = Lookup(examples.groupBy(suffix.alias(name)).agg(*counts), [name])
+    suffixes = {name: _suffix_statistics(examples, name, suffix) for name, suffix in _suffixes().items()}
     sample = examples.distinct().orderBy(F.xxhash64("url"), "url", "label").limit(sample_size)
     training = materialize(_with_features(sample, suffixes, block_rate).select("features", "label"))
     boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0)
@@ -100,6 +101,19 @@ def _suffixes() -> dict[str, Column]:
     }
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("url"), F.lit(_FOLDS))
+
+
+def _suffix_statistics(examples: DataFrame, name: str, suffix: Column) -> Lookup:
+    """Per suffix, how many URLs have it outside each fold, and how many of those are blocked."""
+    outside = [F.col("fold") != fold for fold in range(_FOLDS)]
+    urls = F.array(*map(F.count_if, outside))
+    blocked = F.array(*(F.count_if(counts & (F.col("label") == 1)) for counts in outside))
+    folded = examples.select(suffix.alias(name), _fold().alias("fold"), "label")
+    return Lookup(folded.groupBy(name).agg(urls.alias(f"{name}_urls"), blocked.alias(f"{name}_blocked")), [name])
+
+
 def _with_features(rows: DataFrame, suffixes: dict[str, Lookup], block_rate: float) -> DataFrame:
     rows = rows.withColumns({"host": host_of("url"), "path": path_of("url"), "query": query_of("url"), **_suffixes()})
     features = [
@@ -113,7 +127,7 @@ def _with_features(rows: DataFrame, suffixes: dict[str, Lookup], block_rate: flo
     ]
     for name, statistics in suffixes.items():
         rows = statistics.join(rows, "left")
-        urls, blocked = (F.coalesce(f"{name}_{count}", F.lit(0)) for count in ("urls", "blocked"))
+        urls, blocked = (F.coalesce(F.get(f"{name}_{count}", _fold()), F.lit(0)) for count in ("urls", "blocked"))
         features += [F.log1p(urls), (blocked + _PRIOR_URLS * block_rate) / (urls + _PRIOR_URLS)]
     return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
 

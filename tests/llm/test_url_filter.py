@@ -61,6 +61,17 @@ def test_the_trees_judge_held_out_and_odd_urls(spark):
     assert judge_urls(labelled(spark, []), model).count() == 0
 
 
+def test_a_rare_suffix_does_not_give_away_its_label(spark):
+    def with_own_suffix(number: int) -> tuple[str, bool]:
+        """Deep paths are unwanted, but a tenth of the labels are wrong."""
+        is_deep = number % 3 == 0
+        return f"https://a.test/{'x/' * 6 * is_deep}file.{number}", is_deep != (random.Random(number).random() < 0.1)
+
+    model = fit_url_model(labelled(spark, map(with_own_suffix, range(1000, 1900))), trees=3, depth=2)
+    judged = rows_of(judge_urls(labelled(spark, map(with_own_suffix, range(2000, 2600))), model), "blocked", "verdict")
+    assert sum(blocked == (verdict == "block") for blocked, verdict in judged) >= 0.85 * 600
+
+
 def test_where_no_rule_fits_the_unwanted_hosts_are_blocked(spark, large_sample):
     unruled = url_verdicts(spark, large_sample).where("rule IS NULL")
     assert set(rows_of(unruled.selectExpr("host LIKE '%adult%'", "verdict"))) == {(True, "block"), (False, "allow")}
