@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.classes import least_reachable, linked_classes
 from chartmill.llm.columns import restored, set_aside
-from chartmill.llm.projection_forest import Forest, as_matrix, grow_leaves
+from chartmill.llm.projection_forest import Forest, as_matrix, grow_forest
 from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.tiles import TILE, hashed_block, in_tiles, tile_pairs
 from chartmill.llm.workers import map_groups
@@ -68,9 +68,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 def _compare_leaves(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
     """Rows (`node`, `n_links`, `root`): what one tile adds to a node's links, and the least node they lead to."""
-    trees = forest.trees_for(points.count())
+    leaves, trees = grow_forest(points, forest, store)
     blocks = F.ceil(F.coalesce(2 * F.col("count") / forest.leaf_size, F.lit(1))).alias("blocks")
-    places = grow_leaves(points, forest, trees, store).groupBy("node")
+    places = leaves.groupBy("node")
     placed = store(places.agg(F.collect_list(F.struct("leaf", blocks)).alias("places")).join(points, "node"))
     members = placed.select("node", "vector", "copies", F.col("places.leaf").alias("leaves"), F.inline("places"))
     compare, passes = partial(_tile_links, forest.threshold), ceil(trees / _TREES_PER_PASS)
@@ -88,7 +88,7 @@ def _tile_links(threshold: float, tile: pa.Table) -> pa.Table:
     norms = np.linalg.norm(vectors, axis=1)
     linked = tile_pairs(tile) & (vectors @ vectors.T / np.outer(norms, norms) >= threshold)
     if linked.any():
-        linked &= ~_met_before(tile)
+        linked &= ~_met_before(tile, (linked | linked.T).any(axis=1))
     nodes, (ones, others) = tile["node"].to_numpy(), np.nonzero(linked)
     n_links = (linked | linked.T) @ tile["copies"].to_numpy()
     linked_nodes, roots = least_reachable(nodes[ones], nodes[others])
@@ -96,11 +96,11 @@ def _tile_links(threshold: float, tile: pa.Table) -> pa.Table:
     return pa.table({"node": linked_nodes, "n_links": in_node_order[in_node_order > 0], "root": roots})
 
 
-def _met_before(tile: pa.Table) -> np.ndarray:
-    """A square mask of the pairs of rows that share a leaf with a smaller id than this one."""
+def _met_before(tile: pa.Table, has_links: np.ndarray) -> np.ndarray:
+    """A square mask of the pairs of rows with links that share a leaf with a smaller id than this one."""
     lists = tile["leaves"].combine_chunks()
     leaves, owners = lists.flatten().to_numpy(), np.repeat(np.arange(len(tile)), lists.value_lengths())
-    is_earlier = leaves < tile["leaf"][0].as_py()
+    is_earlier = has_links[owners] & (leaves < tile["leaf"][0].as_py())
     earlier, columns = np.unique(leaves[is_earlier], return_inverse=True)
     membership = np.zeros((len(tile), len(earlier)), np.float32)
     membership[owners[is_earlier], columns] = 1

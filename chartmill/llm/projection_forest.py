@@ -10,7 +10,7 @@ from math import ceil, log, log2, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.llm.steps import Store
@@ -23,6 +23,7 @@ from chartmill.operators.skew import Lookup
 _SPILL = 0.27
 _PARTING = 0.15
 
+_CELLS = "node long, cell long, parent_count long, depth long"
 _DIRECTIONS = 1021
 _COMPONENTS_PER_SLICE = 2**19
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -51,33 +52,63 @@ class Forest:
         """The distance between two unit vectors at the threshold."""
         return sqrt(2 - 2 * self.threshold)
 
+    def missed_at(self, depth: float | Column) -> float | Column:
+        """The chance that one tree parts a pair at the threshold within this many levels."""
+        return 1 - (1 - _PARTING * self.reach) ** depth
+
     def trees_for(self, vectors: int) -> int:
-        """The number of trees for this many vectors."""
-        depth = 2 + log2(max(1.0, vectors / self.leaf_size))
-        missed = 1 - (1 - _PARTING * self.reach) ** depth
+        """The number of trees to start with: enough for this many vectors if they split evenly."""
+        missed = self.missed_at(2 + log2(max(1.0, vectors / self.leaf_size)))
         return max(self.min_trees, ceil(log(1 - self.recall) / log(missed)) if missed else 1)
 
 
-def grow_leaves(points: DataFrame, forest: Forest, trees: int, store: Store) -> DataFrame:
-    """Each `leaf` of each `node` of the points (`node`, `label`, `vector`). Labels and lengths have own trees.
+def grow_forest(points: DataFrame, forest: Forest, store: Store) -> tuple[DataFrame, float]:
+    """The leaves of the points (`node`, `label`, `vector`), and the mean number of trees that a point is in.
+
+    Labels and lengths have own trees. Vectors that share a direction split unevenly and end up deeper than their
+    number suggests, so the depth is measured: a label gets more trees until the recall holds even for the vector
+    whose leaves lie deepest on average. Few trees overstate that depth, so a step at most doubles their number.
+    """
+    vectors = points.count()
+    trees = forest.trees_for(vectors)
+    points = points.select("node", "label", "vector", F.size("vector").alias("length"))
+    growing = points.withColumns({"grown": F.lit(0), "wanted": F.lit(trees)})
+    needed = F.ceil(log(1 - forest.recall) / F.log(forest.missed_at(F.max("depth")))).alias("needed")
+    wanted = F.least("needed", 2 * F.col("grown")).cast("int")
+    leaves = []
+    while True:
+        leaves.append(_grow_leaves(growing, forest, store))
+        depths = stack(leaves).groupBy("node").agg(F.avg("depth").alias("depth"))
+        labels = growing.join(depths, "node").groupBy("label", "length", F.col("wanted").alias("grown"))
+        labels = labels.agg(needed, F.count("*").alias("vectors")).where(F.col("needed") > F.col("grown"))
+        lacking = Lookup(labels.withColumn("wanted", wanted), ["label", "length"])
+        added = lacking.rows.agg(F.sum(F.col("vectors") * (F.col("wanted") - F.col("grown")))).first()[0]
+        if not added:
+            return stack(leaves), trees
+        growing, trees = lacking.join(points), trees + added / vectors
+
+
+def _grow_leaves(points: DataFrame, forest: Forest, store: Store) -> DataFrame:
+    """Each `leaf`, with its `depth`, of each `node` in the trees that are numbered from `grown` up to `wanted`.
 
     Each round counts the cells and takes those that are too large down as many levels as their size calls for.
     A cell that a round did not halve holds near copies, which no plane parts; it becomes a leaf and keeps its
     `count`, which is null for all leaves of the proper size.
     """
-    roots = F.array(*(F.xxhash64("label", F.size("vector"), F.lit(tree)) for tree in range(trees)))
+    roots = F.transform(F.sequence("grown", F.col("wanted") - 1), lambda tree: F.xxhash64("label", "length", tree))
     cells = points.select("node", F.explode(roots).alias("cell"), F.lit(None).cast("long").alias("parent_count"))
+    cells = cells.withColumn("depth", F.lit(0).cast("long"))
     must_split = F.col("count").isNotNull() & F.coalesce(2 * F.col("count") <= F.col("parent_count"), F.lit(True))
     leaves = []
     while True:
         counts = cells.groupBy("cell", "parent_count").count()
         large = Lookup(counts.where(F.col("count") > forest.leaf_size), ["cell", "parent_count"])
         cells = large.join(cells, "left")
-        leaves.append(cells.where(~must_split).select("node", F.col("cell").alias("leaf"), "count"))
+        leaves.append(cells.where(~must_split).select("node", F.col("cell").alias("leaf"), "count", "depth"))
         if large.rows.where(must_split).isEmpty():
             return stack(leaves)
-        splitting = cells.where(must_split).join(points, "node").select("node", "cell", "count", "vector")
-        cells = store(map_batches(splitting, partial(_descend, forest), "node long, cell long, parent_count long"))
+        splitting = cells.where(must_split).join(points, "node").select("node", "cell", "count", "depth", "vector")
+        cells = store(map_batches(splitting, partial(_descend, forest), _CELLS))
 
 
 def as_matrix(vectors: pa.Array) -> np.ndarray:
@@ -109,7 +140,8 @@ def _split_cells(forest: Forest, rows: pa.RecordBatch) -> pa.RecordBatch:
         owners = np.concatenate([owners[stays], owners[below], owners[above]])
         cells = np.concatenate([cells[stays], _child(cells[below], 1), _child(cells[above], 2)])
     columns = {"node": rows["node"].take(owners), "cell": cells.view(np.int64), "parent_count": counts[owners]}
-    return pa.record_batch(columns)
+    depths = rows["depth"].to_numpy() + levels.astype(np.int64)
+    return pa.record_batch(columns | {"depth": depths[owners]})
 
 
 def _child(cells: np.ndarray, side: int) -> np.ndarray:

@@ -1,12 +1,13 @@
 """Near-duplicate embeddings against a comparison of all pairs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from chartmill.llm.embedding_duplicates import link_embeddings
-from chartmill.llm.projection_forest import Forest
+from chartmill.llm.projection_forest import Forest, grow_forest
+from chartmill.llm.steps import stored_steps
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.building import collect_intact, table, with_clashing_columns
 from tests.llm.graphs import least_linked
@@ -48,6 +49,27 @@ def test_deep_trees_recall_pairs_at_the_threshold_and_link_none_below(spark):
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum() > 0
 
 
+def test_vectors_that_share_a_direction_get_trees_until_the_recall_holds(spark):
+    chance, forest = np.random.default_rng(2), Forest(leaf_size=8)
+    originals = turned(unit(np.ones((3000, 64))), np.sqrt(0.8), chance)
+    vectors = np.vstack([originals, turned(originals, 0.9301, chance)]).tolist()
+    rows = [*((node, 0, vector) for node, vector in enumerate(vectors)), (-1, 1, vectors[0])]
+    points, leaves = table(spark, "node long, label int, vector array<double>", rows), defaultdict(set)
+    with stored_steps(points) as store:
+        for place in grow_forest(store(points), forest, store)[0].select("node", "leaf").toArrow().to_pylist():
+            leaves[place["node"]].add(place["leaf"])
+    assert np.mean([bool(leaves[node] & leaves[node + 3000]) for node in range(3000)]) >= forest.recall
+    assert len(leaves[-1]) == forest.min_trees
+
+
+def test_links_in_added_trees_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(Forest, "trees_for", lambda forest, vectors: 1)
+    chance = np.random.default_rng(3)
+    originals = unit(chance.standard_normal((100, 32)))
+    vectors = np.vstack([originals, turned(originals, 0.9301, chance)])
+    assert linked(spark, vectors, Forest(recall=0.9999, leaf_size=128)) == brute_force(vectors)
+
+
 def test_crowds_chains_and_copies_are_counted_once(spark, either_size):
     chance = np.random.default_rng(1)
     others = unit(chance.standard_normal((100, 32)))
