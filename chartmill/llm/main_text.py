@@ -23,7 +23,7 @@ _OUTLINE = "shape string, texts array<struct<slot int, digest long, in_article b
 
 
 def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3) -> Lookup:
-    """For each `host` that has a template, its `exemplar` and the `constants` (slot, digest) within it.
+    """For each `host` with at least `min_pages`, its `exemplar` and the `constants` (slot, digest) within it, if any.
 
     A text is constant if it fills its slot on `min_share` of all the host's pages and on at least `min_pages`,
     or twice as many inside a marked article. Pages with equal content count once, and pages without a host
@@ -35,7 +35,8 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
         outlines = store(outlines.where(F.size("texts") > 0).distinct())
         shapes = outlines.groupBy("host", "shape").count()
         commonest = F.max_by("shape", F.struct("count", "shape")).alias("exemplar")
-        hosts = Lookup(shapes.groupBy("host").agg(commonest, F.sum("count").alias("pages")), ["host"])
+        hosts = shapes.groupBy("host").agg(commonest, F.sum("count").alias("pages"))
+        hosts = Lookup(hosts.where(F.col("pages") >= min_pages), ["host"])
 
         matched = row_udf(align, "array<int>")("shape", "exemplar").alias("matched")
         aligned = F.transform("texts", lambda text: text.withField("slot", F.get("matched", text.slot)))
@@ -49,7 +50,7 @@ def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3
             .groupBy("host")
             .agg(F.collect_list(F.array("slot", "digest")).alias("constants"))
         )
-        return Lookup(hosts.join(constants).drop("pages"), ["host"])
+        return Lookup(hosts.rows.join(constants, "host", "left").drop("pages"), ["host"])
 
 
 def extract_main_text(pages: DataFrame, wrappers: Lookup | None = None) -> DataFrame:
@@ -65,15 +66,18 @@ def extract_main_text(pages: DataFrame, wrappers: Lookup | None = None) -> DataF
     return restored(with_fields(wrapped, F.struct(text.alias("text"))), "text", n_chars=F.length("text").cast("long"))
 
 
-def _candidates(html: bytes) -> tuple[str, list[Block]]:
-    """The page's shape and the blocks that its markup does not rule out."""
-    shape, blocks = parse_page(html.decode(errors="replace"))
+def _parse(html: bytes) -> tuple[str, list[Block]]:
+    return parse_page(html.decode(errors="replace"))
+
+
+def _by_markup(blocks: list[Block]) -> list[Block]:
+    """The blocks that the tags suggest as the main text, for a page that no wrapper can judge."""
     if article := [block for block in blocks if block.region == Region.ARTICLE]:
-        return shape, article
+        return article
     prose = [block for block in blocks if not block.mostly_links]
     main = [block for block in prose if block.region == Region.MAIN or block.node.label.startswith("h1")]
     is_marked = any(block.region == Region.MAIN for block in main)
-    return shape, main if is_marked and 4 * _length(main) >= _length(prose) else prose
+    return main if is_marked and 4 * _length(main) >= _length(prose) else prose
 
 
 def _length(blocks: list[Block]) -> int:
@@ -85,16 +89,23 @@ def _digest(block: Block) -> int:
 
 
 def _outline(html: bytes) -> tuple[str, list[tuple[int, int, bool]]]:
-    shape, blocks = _candidates(html)
+    shape, blocks = _parse(html)
     return shape, sorted({(block.node.slot, _digest(block), block.region == Region.ARTICLE) for block in blocks})
 
 
 def _main_text(html: bytes, exemplar: str | None, constants: list[list[int]] | None) -> str:
-    shape, blocks = _candidates(html)
-    if constants and blocks:
-        slots, template = align(shape, exemplar), set(map(tuple, constants))
+    shape, blocks = _parse(html)
+    varying = []
+    if exemplar and blocks:
+        slots, template = align(shape, exemplar), set(map(tuple, constants or []))
         varying = [block for block in blocks if (slots[block.node.slot], _digest(block)) not in template]
-        # A marked article that is mostly constant is one article under many addresses, not a template.
-        if varying and (blocks[0].region != Region.ARTICLE or 2 * _length(varying) >= _length(blocks)):
-            blocks = varying
-    return "\n".join(block.text for block in blocks)
+    return "\n".join(block.text for block in _content(blocks, varying))
+
+
+def _content(blocks: list[Block], varying: list[Block]) -> list[Block]:
+    """The varying blocks, and with them a story that is constant only because it has many addresses."""
+    marked, kept = _by_markup(blocks), set(map(id, varying))
+    constant = [block for block in marked if id(block) not in kept]
+    if _length(constant) > _length(varying) and (constant[0].region == Region.ARTICLE or len(constant) == len(marked)):
+        kept.update(map(id, constant))
+    return [block for block in blocks if id(block) in kept]

@@ -101,6 +101,24 @@ def test_constant_nodes_are_template_although_no_markup_says_so(spark, either_si
     assert dict(rows_of(extracted, "url", "text")) == {url: "\n".join(lines) for url, _, lines in cases}
 
 
+def test_varying_slots_are_content_outside_article_and_main_too(spark):
+    forms = {
+        "teaser": "<main><h1>{0}</h1><p>{1}</p></main><section><article>{2}</article></section>",
+        "lead": "<div>Welcome</div><main><p>{0}</main><div><p>{1}<p>{2}</div><aside>{0}</aside>",
+        "plug": "<main><h1><a href=x>{0}</a></h1><p>{1}<p>{2}</main><article>Read our book</article>",
+    }
+    stories = [[prose((number, line), 12) for line in range(3)] for number in range(6)]
+    cases = [
+        (f"http://{host}.test/{number}", form.format(*story), story)
+        for host, form in forms.items()
+        for number, story in enumerate(stories)
+    ]
+    same = prose("same", 30)
+    cases += [(f"http://same.test/{n}", f"<p>Hi<main>{same}</main><div>{n}", [same, str(n)]) for n in range(6)]
+    extracted = extract_main_text(pages_of(spark, [case[:2] for case in cases]))
+    assert dict(rows_of(extracted, "url", "text")) == {url: "\n".join(lines) for url, _, lines in cases}
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages_of(spark, [])).count() == 0
 
