@@ -1,56 +1,67 @@
 """Extracting the main text of web pages by wrapper induction.
 
-The commonest tree of a host is its exemplar, and every page of the host is aligned with it. A text that
-fills the same slot on nearly all pages is template. What varies is content, unless the markup declares it
-furniture: adverts, menus and reader comments vary too.
+A wrapper is induced for all pages of a host, and one for each group of them that shares a template of its own,
+such as a layout or a language. The commonest tree of a group is its exemplar, and every page of the group is
+aligned with it. A text that fills the same slot on nearly all of them is template. What varies is content, unless
+the markup declares it furniture: adverts, menus and reader comments vary too.
 
 Only shapes and hashes of texts are shuffled to learn the wrappers, and no host is gathered in one task.
 """
 
+import json
+from collections.abc import Iterator
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from chartmill.llm.columns import given, restored, set_aside, utf8, with_fields
 from chartmill.llm.page_trees import Block, Region, parse_page
-from chartmill.llm.steps import stored_steps
+from chartmill.llm.steps import Store, stored_steps
 from chartmill.llm.tree_matching import align
 from chartmill.llm.urls import host_of
 from chartmill.llm.workers import row_udf
-from chartmill.operators.skew import Lookup
+from chartmill.operators.frames import stack
+from chartmill.operators.skew import Lookup, salted_join
 
-_OUTLINE = "shape string, texts array<struct<slot int, digest long, in_article boolean>>"
+_OUTLINE = "shape string, texts array<struct<slot int, place long, digest long, in_article boolean, prose int>>"
+_GROUP = ["host", "anchor"]
 
 
 def induce_wrappers(pages: DataFrame, min_share: float = 0.8, min_pages: int = 3) -> Lookup:
-    """For each `host` with at least `min_pages`, its `exemplar` and the `constants` (slot, digest) within it, if any.
+    """For each `host` with at least `min_pages`, its `wrappers` (`anchor`, `exemplar`, `constants`).
+
+    A wrapper serves the pages that hold its anchor text, or all pages if it has none. A text (slot, digest) is
+    constant if it fills its slot on `min_share` of the group's pages and on at least `min_pages`, or twice as many
+    inside a marked article. Pages with equal content count once, and pages without a host or without text not at all.
 
-    A text is constant if it fills its slot on `min_share` of all the host's pages and on at least `min_pages`,
-    or twice as many inside a marked article. Pages with equal content count once, and pages without a host
-    or without text not at all.
+    Two kinds of group share content, not a template, and get no wrapper: near copies, whose own constants are over
+    `min_share` of their prose, and pages that only agree on one value of a field, such as a category.
     """
     with stored_steps(pages) as store:
         hosted = pages.select(host_of("url").alias("host"), "html").where(F.col("host") != "")
         outlines = with_fields(hosted, row_udf(_outline, _OUTLINE)(utf8("html"))).drop("html")
-        outlines = store(outlines.where(F.size("texts") > 0).distinct())
-        shapes = outlines.groupBy("host", "shape").count()
+        outlines = outlines.where(F.size("texts") > 0).distinct()
+        outlines = store(outlines.withColumn("page", F.monotonically_increasing_id()))
+        repeats = _partial_repeats(outlines, min_share, min_pages)
+        members = outlines.withColumns({"anchor": F.lit(None).cast("long"), "owns_place": F.lit(False)})
+        if not repeats.rows.isEmpty():
+            members = stack([members, store(outlines.join(_anchors(outlines, repeats, min_share, store), "page"))])
+        shapes = members.groupBy(*_GROUP, "shape").count()
         commonest = F.max_by("shape", F.struct("count", "shape")).alias("exemplar")
-        hosts = shapes.groupBy("host").agg(commonest, F.sum("count").alias("pages"))
-        hosts = Lookup(hosts.where(F.col("pages") >= min_pages), ["host"])
+        groups = shapes.groupBy(*_GROUP).agg(commonest, F.sum("count").alias("pages"))
+        groups = Lookup(groups.where(F.col("pages") >= min_pages), _GROUP)
 
         matched = row_udf(align, "array<int>")("shape", "exemplar").alias("matched")
         aligned = F.transform("texts", lambda text: text.withField("slot", F.get("matched", text.slot)))
-        texts = with_fields(hosts.join(outlines), F.struct(matched)).select("host", "pages", F.inline(aligned))
+        texts = with_fields(groups.join(members), F.struct(matched))
+        texts = texts.select(*_GROUP, "owns_place", "pages", F.inline(aligned))
         needed = F.greatest(min_share * F.col("pages"), F.when(F.col("in_article"), 2 * min_pages).otherwise(min_pages))
-        constants = (
-            texts.where(F.col("slot").isNotNull())
-            .groupBy("host", "slot", "digest", needed.alias("needed"))
-            .count()
-            .where(F.col("count") >= F.col("needed"))
-            .groupBy("host")
-            .agg(F.collect_list(F.array("slot", "digest")).alias("constants"))
-        )
-        return Lookup(hosts.rows.join(constants, "host", "left").drop("pages"), ["host"])
+        counts = texts.groupBy(*_GROUP, "owns_place", "slot", "digest", needed.alias("needed"))
+        counts = repeats.join(counts.agg(F.count("*").alias("count"), F.sum("prose").alias("prose")), "left")
+        wrappers = F.collect_list(F.struct("anchor", "exemplar", "constants")).alias("wrappers")
+        return Lookup(groups.join(_templates(counts, min_share)).groupBy("host").agg(wrappers), ["host"])
 
 
 def extract_main_text(pages: DataFrame, wrappers: Lookup | None = None) -> DataFrame:
@@ -62,10 +73,50 @@ def extract_main_text(pages: DataFrame, wrappers: Lookup | None = None) -> DataF
     read as far as it goes, and nothing is cut for length. Repeated rows stay repeated; no pages give no rows.
     """
     wrapped = (wrappers or induce_wrappers(pages)).join(set_aside(pages, host=host_of("url")), "left")
-    text = row_udf(_main_text, "string")(utf8(given("html")), "exemplar", "constants")
+    text = row_udf(_main_text, "string")(utf8(given("html")), "wrappers")
     return restored(with_fields(wrapped, F.struct(text.alias("text"))), "text", n_chars=F.length("text").cast("long"))
 
 
+def _partial_repeats(outlines: DataFrame, min_share: float, min_pages: int) -> Lookup:
+    """The number of `holders` of each text that recurs, but on too few pages to be constant for the whole host."""
+    held = outlines.select("host", F.explode(F.array_distinct("texts.digest")).alias("digest"))
+    repeats = held.groupBy("host", "digest").agg(F.count("*").alias("holders")).where(F.col("holders") >= min_pages)
+    repeats = salted_join(repeats, outlines.groupBy("host").count(), ["host"], sized_by=outlines)
+    return Lookup(repeats.where(F.col("holders") < min_share * F.col("count")).drop("count"), ["host", "digest"])
+
+
+def _anchors(outlines: DataFrame, repeats: Lookup, min_share: float, store: Store) -> DataFrame:
+    """The texts that may tell each `page`'s template from the host's others.
+
+    An `anchor` is a page's commonest repeat in a place, outside articles, that hardly ever is filled without one.
+    It `owns_place` if hardly any page fills that place without it.
+    """
+    texts = outlines.select("host", "page", F.inline("texts")).where(~F.col("in_article"))
+    commonest = F.max(F.struct("holders", F.col("digest").alias("anchor"))).alias("commonest")
+    choices = repeats.join(texts, "left").groupBy("host", "page", "place").agg(commonest)
+    choices = store(choices.select("host", "page", "place", "commonest.*"))
+    places = choices.groupBy("host", "place").agg(F.count("*").alias("filled"), F.count("holders").alias("repeated"))
+    places = places.where(F.col("repeated") >= min_share * F.col("filled"))
+    anchors = salted_join(choices.where(F.col("holders").isNotNull()), places, ["host", "place"])
+    return anchors.select("page", "anchor", (F.col("holders") >= min_share * F.col("filled")).alias("owns_place"))
+
+
+def _templates(counts: DataFrame, min_share: float) -> DataFrame:
+    """The `constants` of each host and of each group with a template. A group's own are rare outside it."""
+    is_host, count = F.col("anchor").isNull(), F.col("count")
+    is_constant = F.col("slot").isNotNull() & (count >= F.col("needed"))
+    is_own = is_constant & (count >= min_share * F.col("holders"))
+    groups = counts.groupBy(*_GROUP, "owns_place").agg(
+        F.collect_list(F.when(is_constant, F.array("slot", "digest"))).alias("constants"),
+        F.count_if(is_own).alias("own_texts"),
+        F.sum(F.when(is_own, F.col("prose")).otherwise(0)).alias("own"),
+        F.sum(F.when(is_constant, 0).otherwise(F.col("prose"))).alias("varying"),
+    )
+    are_copies = F.col("own") > min_share * (F.col("own") + F.col("varying"))
+    is_field = F.col("own_texts") < F.when(F.col("owns_place"), 1).otherwise(2)
+    return groups.where(is_host | ~(are_copies | is_field)).select(*_GROUP, "constants")
+
+
 def _parse(html: bytes) -> tuple[str, list[Block]]:
     return parse_page(html.decode(errors="replace"))
 
@@ -84,22 +135,49 @@ def _length(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def _digest(block: Block) -> int:
-    return xxh3_64_intdigest(block.text.encode()) >> 1
+@lru_cache(maxsize=256)
+def _places(shape: str) -> list[int]:
+    """For each slot, a hash of the labels that lead to it. Slots that can be aligned have the same place."""
+
+    def walk(tree: list, above: int) -> Iterator[int]:
+        place = xxh3_64_intdigest(tree[0].encode(), above) >> 1
+        yield place
+        for child in tree[1:]:
+            yield from walk(child, place)
+
+    return list(walk(json.loads(shape), 0))
+
+
+def _digest(block: Block, places: list[int]) -> int:
+    return xxh3_64_intdigest(block.text.encode(), places[block.node.slot]) >> 1
 
 
-def _outline(html: bytes) -> tuple[str, list[tuple[int, int, bool]]]:
+def _outline(html: bytes) -> tuple[str, list[tuple[int, int, int, bool, int]]]:
     shape, blocks = _parse(html)
-    return shape, sorted({(block.node.slot, _digest(block), block.region == Region.ARTICLE) for block in blocks})
+    places = _places(shape)
+    texts = {
+        (block.node.slot, places[block.node.slot], _digest(block, places), block.region == Region.ARTICLE): block
+        for block in blocks
+    }
+    return shape, sorted((*text, 0 if block.mostly_links else len(block.text)) for text, block in texts.items())
 
 
-def _main_text(html: bytes, exemplar: str | None, constants: list[list[int]] | None) -> str:
+def _main_text(html: bytes, wrappers: list[dict] | None) -> str:
     shape, blocks = _parse(html)
-    varying = []
-    if exemplar and blocks:
-        slots, template = align(shape, exemplar), set(map(tuple, constants or []))
-        varying = [block for block in blocks if (slots[block.node.slot], _digest(block)) not in template]
-    return "\n".join(block.text for block in _content(blocks, varying))
+    content = _content(blocks, _varying(shape, blocks, wrappers)) if wrappers else _by_markup(blocks)
+    return "\n".join(block.text for block in content)
+
+
+def _varying(shape: str, blocks: list[Block], wrappers: list[dict]) -> list[Block]:
+    """The blocks that are constant in none of the wrappers that serve the page."""
+    places = _places(shape)
+    texts = [(block, _digest(block, places)) for block in blocks]
+    anchors = {None, *(digest for _, digest in texts)}
+    for wrapper in wrappers:
+        if wrapper["constants"] and wrapper["anchor"] in anchors:
+            slots, template = align(shape, wrapper["exemplar"]), set(map(tuple, wrapper["constants"]))
+            texts = [(block, digest) for block, digest in texts if (slots[block.node.slot], digest) not in template]
+    return [block for block, _ in texts]
 
 
 def _content(blocks: list[Block], varying: list[Block]) -> list[Block]:

@@ -119,6 +119,25 @@ def test_varying_slots_are_content_outside_article_and_main_too(spark):
     assert dict(rows_of(extracted, "url", "text")) == {url: "\n".join(lines) for url, _, lines in cases}
 
 
+def test_each_template_of_a_host_has_its_own_wrapper(spark, either_size):
+    english = "<div>Welcome</div><div><h2>{}</h2><p>{}</div><div>Imprint</div><p>Acme"
+    german = "<div>Willkommen</div><div><h2>{}</h2><p>{}</div><div>Impressum</div><p>Acme"
+    tabular = "<table><tr><th>From the archive<td><h3>{}</h3><p>{}</table>"
+    cases = []
+    for number in range(10):
+        title, story = prose(("title", number), 3), prose(("story", number), 30)
+        for host, form, lines in [
+            ("languages", english if number < 6 else german, [title, story]),
+            ("layouts", english if number < 6 else tabular, [title, story]),
+            ("categories", english, ["Sports" if number < 6 else "Politics", story]),
+            ("reprints", english, [title, story if number < 6 else prose("reprint", 30)]),
+            ("revisions", english, [str(number), "<p>".join(prose((number < 6, line), 30) for line in range(2))]),
+        ]:
+            cases.append((f"http://{host}.test/{number}", form.format(*lines), "\n".join(lines).replace("<p>", "\n")))
+    extracted = extract_main_text(pages_of(spark, [case[:2] for case in cases]))
+    assert dict(rows_of(extracted, "url", "text")) == {url: text for url, _, text in cases}
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages_of(spark, [])).count() == 0
 
